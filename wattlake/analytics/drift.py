@@ -1,0 +1,55 @@
+"""Which fields each event source really sends."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wattlake.functions.documents import json_type, object_members
+from wattlake.operators.events import source_of
+from wattlake.operators.messages import parse_messages
+from wattlake.sources.schemas import EVENT_FIELDS
+from wattlake.sources.scratch import materialize
+
+
+def field_usage(messages: DataFrame) -> DataFrame:
+    """One row per source, top-level field and JSON type, with how often and when it was seen.
+
+    A redelivered message counts once. Messages are reduced to their layout, the list of their
+    keys and types, before any shuffle, and only the few distinct layouts are unfolded.
+    """
+    types = F.transform_values(object_members("document"), lambda _, value: json_type(value))
+    seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+    layouts = materialize(
+        parse_messages(messages)
+        .where("reason IS NULL")
+        .select(
+            "message_id",
+            "enqueued_at",
+            source_of("document").alias("source"),
+            F.map_entries(types).alias("layout"),
+        )
+        .distinct()
+        .groupBy("source", "layout")
+        .agg(
+            F.count("*").alias("events"),
+            F.min("enqueued_at").alias("first_seen"),
+            F.max("enqueued_at").alias("last_seen"),
+        )
+    )
+    fields = (
+        layouts.select("*", F.inline("layout").alias("field_name", "json_type"))
+        .groupBy("source", "field_name", "json_type")
+        .agg(F.sum("events").alias("events"), *seen)
+    )
+    totals = layouts.groupBy("source").agg(F.sum("events").alias("source_events"))
+    return fields.join(totals, "source").select(
+        "source",
+        "field_name",
+        "json_type",
+        "events",
+        F.expr("events / source_events AS share"),
+        "first_seen",
+        "last_seen",
+        F.col("field_name").isin(*EVENT_FIELDS).alias("is_declared"),
+    )

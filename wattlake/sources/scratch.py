@@ -1,0 +1,42 @@
+"""Working space that all executors share and that outlives any of them."""
+
+from __future__ import annotations
+
+import functools
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+@functools.cache
+def _local_root() -> tempfile.TemporaryDirectory[str]:
+    """A folder that this process makes on first use and removes when it ends."""
+    return tempfile.TemporaryDirectory(prefix="wattlake-", ignore_cleanup_errors=True)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        return _local_root().name
+    raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+
+
+def new_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder that ``spark.checkpoint.dir`` names."""
+    return f"{_shared_root(spark)}/wattlake-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into shared storage and read them from there.
+
+    This cuts the lineage in a way that survives lost executors. Unlike an RDD checkpoint, the
+    result can be read by column and has a known size, from which Spark picks later joins.
+    """
+    path = new_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
