@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattlake.functions.columns import all_present
 from wattlake.functions.numbers import round_half_even, sum_or_zero
 from wattlake.functions.text import fold
 from wattlake.functions.times import day_of_month_bit, month_start
@@ -64,7 +65,7 @@ def daily_movements(lines: DataFrame) -> DataFrame:
     one. Grouping the entries then compares all exports at once.
     """
     holdings = (
-        lines.dropna(subset=["facility_id", "customer"])
+        lines.where(all_present("facility_id", "customer"))
         .groupBy(*_FACILITY_DAY, "customer")
         .agg(sum_or_zero("rack_count").alias("held"))
     )
@@ -88,7 +89,7 @@ def daily_movements(lines: DataFrame) -> DataFrame:
         .when(F.expr("racks < previous_racks"), "reduced")
     )
     return (
-        entries.dropna(subset=["billing_date", "previous_date"])
+        entries.where(all_present("billing_date", "previous_date"))
         .groupBy(*_FACILITY_DAY, "customer", "previous_date")
         .agg(F.max("previous_racks").alias("previous_racks"), F.max("racks").alias("racks"))
         .withColumn("movement", movement)

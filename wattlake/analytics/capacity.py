@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattlake.functions.columns import all_present
 from wattlake.functions.times import day_of_month_bit, hour_start, hours, month_start
 from wattlake.operators.joins import asof_join
 from wattlake.operators.ranking import value_ranks
@@ -70,6 +71,7 @@ def headroom(reports: DataFrame, peak_window_hours: int = 168) -> DataFrame:
 def _latest_with_peak(reports: DataFrame, window_hours: int) -> DataFrame:
     pair = ["facility_id", "rack_type"]
     units = ["total_rack_units", "occupied_rack_units"]
+    reports = reports.withColumn("day", F.to_date("report_timestamp")).where(all_present("day"))
     latest = reports.groupBy(*pair, "facility_region").agg(
         F.max("report_timestamp").alias("report_timestamp"),
         *[F.max_by(column, "report_timestamp").alias(column) for column in units],
@@ -77,9 +79,7 @@ def _latest_with_peak(reports: DataFrame, window_hours: int) -> DataFrame:
     # Joining day by day splits the largest site and skips the days outside the window.
     since = F.col("report_timestamp") - hours(window_hours)
     days = F.explode(F.sequence(F.to_date(since), F.to_date("report_timestamp")))
-    loads = reports.selectExpr(
-        *pair, "report_timestamp AS at", "date(report_timestamp) AS day", "server_utilization_pct"
-    )
+    loads = reports.selectExpr(*pair, "day", "report_timestamp AS at", "server_utilization_pct")
     free = F.try_subtract(*units)
     return (
         latest.withColumn("day", days)

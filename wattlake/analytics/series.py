@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattlake.functions.columns import all_present, with_column_once
 from wattlake.functions.times import hour_start, hours, whole_hours_between
 from wattlake.operators.facilities import keep_known
 from wattlake.operators.history import version_history
@@ -23,7 +24,7 @@ def find_gaps(typed: DataFrame, facilities: DataFrame) -> DataFrame:
     """
     by_hour = Window.partitionBy(*SERIES_KEY).orderBy("hour")
     delivered = (
-        latest_readings(typed.dropna(subset=READING_KEY))
+        latest_readings(typed.where(all_present(*READING_KEY)))
         .groupBy(*SERIES_KEY, hour_start("measurement_timestamp").alias("hour"))
         .agg(F.bool_or(is_usable()).alias("is_present"))
         .withColumn("delivery", F.row_number().over(by_hour).cast("bigint"))
@@ -140,10 +141,11 @@ def revision_history(typed: DataFrame) -> DataFrame:
     demand, ingested = "energy_demand_mwh", "bronze_ingestion_timestamp"
     first_readable = F.min_by(demand, F.when(F.isnotnull(demand), F.col("reading_id")))
     pulls = (
-        typed.dropna(subset=READING_KEY)
+        with_column_once(typed, ingested, F.col(ingested))
+        .where(all_present(*READING_KEY, ingested))
         .groupBy(*READING_KEY, ingested)
-        .agg(F.when(F.isnotnull(ingested), first_readable).alias(demand))
-        .where(F.isnotnull(demand))
+        .agg(first_readable.alias(demand))
+        .where(all_present(demand))
     )
     return version_history(pulls, READING_KEY, ingested, demand).selectExpr(
         "facility_id",

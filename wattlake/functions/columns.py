@@ -13,11 +13,20 @@ def as_column(column: ColumnLike) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def all_present(*columns: str) -> Column:
+    """Whether none of the columns is null.
+
+    Unlike ``dropna``, this is pushed into scans. Placed before a frame is joined to its own
+    aggregate, it also keeps both branches alike, so that Spark computes their shared part once.
+    """
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for a costly expression, such as a parse, that later steps filter on.
+    """``withColumn`` for a costly expression, such as a parse, that must run once per row.
 
-    Catalyst pushes a filter through a projection by copying the expression into every predicate
-    that mentions it. It cannot do so through a generator, so a one-element ``explode`` keeps the
-    cost at one evaluation per row. Filters on other columns still reach the scan.
+    Catalyst copies a projected expression into every filter that it pushes down, and generated
+    code defers it into the loop of a later ``explode``. Neither happens to the output of a
+    generator, hence this one-element ``explode``. Filters on other columns still reach the scan.
     """
     return rows.withColumn(name, F.explode(F.array(value)))

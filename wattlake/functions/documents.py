@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,14 +20,23 @@ def text_at(document: ColumnLike, path: str) -> Column:
     return F.try_variant_get(document, f"$.{path}", "string")
 
 
-def field_at(document: ColumnLike, path: str) -> Column:
-    """Like :func:`text_at`, but an absent field is ``''``. An explicit null stays null."""
-    return F.coalesce(text_at(document, path), F.when(F.isnull(value_at(document, path)), ""))
+def texts_at(document: ColumnLike, paths: Iterable[str]) -> Column:
+    """:func:`text_at` for several paths, as a struct nested like the document.
+
+    One cast walks the object once, where separate lookups would each search it from the start.
+    No two paths may begin with the same key.
+    """
+
+    def field(path: str) -> str:
+        key, _, rest = path.partition(".")
+        return f"`{key}`: struct<{field(rest)}>" if rest else f"`{key}`: string"
+
+    return F.try_variant_get(document, "$", f"struct<{', '.join(map(field, paths))}>")
 
 
-def id_at(document: ColumnLike, path: str) -> Column:
-    """Like :func:`text_at`, but an absent or null field is ``''``."""
-    return F.coalesce(text_at(document, path), F.lit(""))
+def blank_if_absent(text: ColumnLike, document: ColumnLike, path: str) -> Column:
+    """The ``text`` read from a path, or ``''`` if the path is absent. A JSON null stays null."""
+    return F.coalesce(text, F.when(F.isnull(value_at(document, path)), ""))
 
 
 def is_object(document: ColumnLike) -> Column:

@@ -92,9 +92,9 @@ def _clip_in_passes(values: DataFrame, groups: DataFrame, max_deviations: float)
     """Clip groups of any size. Each pass narrows the range of the values that remain."""
     ranges = groups.selectExpr("key", "readings", "double('-inf') AS low", "double('inf') AS high")
     mean, reach = F.col("baseline_mwh"), F.col("baseline_std_mwh") * max_deviations
-    has_outliers = F.coalesce(
-        (F.col("lowest") < mean - reach) | (F.col("highest") > mean + reach), F.lit(False)
-    )
+    lowest, highest = F.col("lowest"), F.col("highest")
+    # The mean of equal values can be off in its last digit, which must not make outliers of them.
+    has_outliers = (lowest < highest) & ((lowest < mean - reach) | (highest > mean + reach))
     settled: list[DataFrame] = []
     while not ranges.isEmpty():
         remaining = lookup(values, ranges, "key", "inner", ["mwh"]).where("mwh BETWEEN low AND high")

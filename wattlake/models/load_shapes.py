@@ -46,8 +46,10 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4) -> tuple[DataFrame, Dat
     cluster with its ``mean_shape``.
     """
     shapes = materialize(shapes).withColumn("features", array_to_vector(F.col("shape")))
-    if count := shapes.count():
-        labelled = _fit(shapes, count, clusters).transform(shapes)
+    # k-means fails when asked for more clusters than there are distinct shapes.
+    clusters = shapes.select(F.xxhash64("shape")).distinct().limit(clusters).count()
+    if clusters > 1:
+        labelled = _fit(shapes, clusters).transform(shapes)
     else:
         labelled = shapes.withColumn("prediction", F.lit(0))
     means = materialize(_cluster_means(labelled))
@@ -61,16 +63,17 @@ def cluster_shapes(shapes: DataFrame, clusters: int = 4) -> tuple[DataFrame, Dat
     return days, means.select("cluster", "cluster_size", "mean_shape")
 
 
-def _fit(shapes: DataFrame, count: int, clusters: int) -> KMeansModel:
+def _fit(shapes: DataFrame, clusters: int) -> KMeansModel:
     """The best of a few seeded starts.
 
     Seeding samples by partition and position, so rows get a layout that depends only on the data.
     """
-    tasks = math.ceil(count / _SHAPES_PER_TASK)
+    tasks = math.ceil(shapes.count() / _SHAPES_PER_TASK)
     laid_out = shapes.repartition(tasks, *DAY_KEY).sortWithinPartitions(*DAY_KEY).select("features")
     with cached(laid_out):
-        starts = [KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-4) for seed in _SEEDS]
-        models = run_together(shapes.sparkSession, *[partial(start.fit, laid_out) for start in starts])
+        starts = [KMeans(k=clusters, initSteps=clusters, maxIter=100, seed=seed) for seed in _SEEDS]
+        fits = [partial(start.fit, laid_out) for start in starts]
+        models = run_together(shapes.sparkSession, *fits)
     # Costs are compared in six digits, so that summation noise never picks between equal fits.
     return min(models, key=lambda model: float(f"{model.summary.trainingCost:.6g}"))
 

@@ -90,7 +90,8 @@ def demand_records(responses: DataFrame, days_back: int = DEFAULT_DAYS_BACK) ->
     return (
         _add_look_back(parse_responses(responses), days_back)
         .select("*", F.posexplode("records").alias("record_index", "record"))
-        .where(_verdict(record) == "kept")
+        .transform(with_column_once, "_period", parse_wall_clock(record["period"]))
+        .where(_is_asked_for(record) & _in_look_back(F.col("_period")))
         .select(
             *[column for column in responses.columns if column != "body"],
             "record_index",
@@ -107,21 +108,22 @@ def bronze_energy(
     The facility follows from the region that was asked for; an unmapped region gets a marked id,
     so that its rows stay visible. ``_is_valid`` only says that a value came with the record.
     """
-    region = F.col("eia_region")
-    labels = {
-        "facility_id": F.coalesce("facility_id", F.concat(F.lit("UNKNOWN-"), region)),
-        "eia_region": region,
-        "_ingestion_timestamp": iso_text("fetched_at"),
-        "_source_system": F.lit(SOURCE_SYSTEM),
-        "_source_endpoint": F.lit(SOURCE_ENDPOINT),
-        "_batch_id": F.concat_ws("_", F.lit("eia"), region, compact_text("fetched_at")),
-    }
-    mapped = lookup(responses, grid_regions, "eia_region", "left", ["response_id"])
-    return demand_records(mapped.withColumns(labels), days_back).select(
+    batch_id = F.concat_ws("_", F.lit("eia"), "eia_region", compact_text("fetched_at"))
+    labelled = (
+        lookup(responses, grid_regions, "eia_region", "left", ["response_id"])
+        .transform(with_column_once, "_ingestion_timestamp", iso_text("fetched_at"))
+        .transform(with_column_once, "_batch_id", batch_id)
+    )
+    return demand_records(labelled, days_back).select(
         "response_id",
         "record_index",
         *_BRONZE_NAMES.values(),
-        *labels,
+        F.expr("coalesce(facility_id, 'UNKNOWN-' || eia_region) AS facility_id"),
+        "eia_region",
+        "_ingestion_timestamp",
+        F.lit(SOURCE_SYSTEM).alias("_source_system"),
+        F.lit(SOURCE_ENDPOINT).alias("_source_endpoint"),
+        "_batch_id",
         F.isnotnull("eia_value").alias("_is_valid"),
     )
 
@@ -149,17 +151,23 @@ def first_page(records: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) -> DataFr
 
 
 def _add_look_back(responses: DataFrame, days_back: int) -> DataFrame:
-    last_hour = hour_start(utc_clock("fetched_at"))
-    first_hour = last_hour - hours(24 * days_back)
-    return responses.withColumns({"_first_hour": first_hour, "_last_hour": last_hour})
+    dated = with_column_once(responses, "_last_hour", hour_start(utc_clock("fetched_at")))
+    return with_column_once(dated, "_first_hour", F.col("_last_hour") - hours(24 * days_back))
+
+
+def _is_asked_for(record: Column) -> Column:
+    return (record["type"] == DEMAND_TYPE) & (record["respondent"] == F.col("eia_region"))
+
+
+def _in_look_back(period: Column) -> Column:
+    return period.between(F.col("_first_hour"), F.col("_last_hour"))
 
 
 def _verdict(record: Column) -> Column:
-    is_asked_for = (record["type"] == DEMAND_TYPE) & (record["respondent"] == F.col("eia_region"))
     period = parse_wall_clock(record["period"])
     return (
-        F.when(~F.coalesce(is_asked_for, F.lit(False)), "other_series")
-        .when(period.between(F.col("_first_hour"), F.col("_last_hour")), "kept")
+        F.when(~F.coalesce(_is_asked_for(record), F.lit(False)), "other_series")
+        .when(_in_look_back(period), "kept")
         .when(period.isNull(), "bad_period")
         .otherwise("outside_window")
     )

@@ -18,7 +18,7 @@ from wattlake.functions.documents import (
 from wattlake.functions.hashing import uuid_from
 from wattlake.functions.text import empty_to_null
 from wattlake.operators import events
-from wattlake.sources.schemas import TICKET_FIELDS
+from wattlake.sources.schemas import EVENT_FIELDS, TICKET_FIELDS
 
 CHANNEL = "push"
 
@@ -88,9 +88,10 @@ def push_arrivals(pushes: DataFrame) -> DataFrame:
         .fillna({"element_index": events.WHOLE_BODY})
         .transform(with_column_once, "event", value_at("envelope", "data"))
         .withColumn("reason", reason)
+        .transform(events.add_event_fields, "event")
         .select(
             *events.arrival_columns(CHANNEL, "push_id", "received_at"),
-            *events.event_columns("event"),
+            *EVENT_FIELDS,
             F.to_json("event").alias("record_json"),
             empty_to_null(text_at("envelope", "id")).alias("envelope_id"),
             "push_source",

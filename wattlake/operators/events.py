@@ -20,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.functions.columns import ColumnLike
-from wattlake.functions.documents import text_at
+from wattlake.functions.columns import ColumnLike, with_column_once
+from wattlake.functions.documents import text_at, texts_at
 from wattlake.functions.text import empty_to_null
 from wattlake.functions.times import utc_date
 from wattlake.sources.schemas import EVENT_FIELDS
@@ -55,13 +55,16 @@ def arrival_columns(channel: str, item_id: str, arrived_at: str) -> list[Column]
 
 def source_of(event: ColumnLike) -> Column:
     """The source that an event document names, or ``unknown``."""
-    return F.coalesce(empty_to_null(text_at(event, "source")), F.lit(UNKNOWN_SOURCE))
+    return _known_source(text_at(event, "source"))
 
 
-def event_columns(event: ColumnLike) -> list[Column]:
-    """The event fields of a document as unparsed text; null where absent."""
-    others = [text_at(event, name).alias(name) for name in EVENT_FIELDS if name != "source"]
-    return [source_of(event).alias("source"), *others]
+def add_event_fields(rows: DataFrame, event: str) -> DataFrame:
+    """Add the event fields of a document column as unparsed text; null where absent."""
+    return (
+        with_column_once(rows, "_fields", texts_at(event, EVENT_FIELDS))
+        .selectExpr("* EXCEPT (_fields)", "_fields.*")
+        .withColumn("source", _known_source("source"))
+    )
 
 
 def accepted(arrivals: DataFrame) -> DataFrame:
@@ -82,3 +85,7 @@ def traffic_by_day(events: DataFrame) -> DataFrame:
         F.count_distinct(empty_to_null("ticket_id")).alias("tickets"),
         F.count_distinct(*rfi).alias("rfis"),
     )
+
+
+def _known_source(text: ColumnLike) -> Column:
+    return F.coalesce(empty_to_null(text), F.lit(UNKNOWN_SOURCE))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.columns import ColumnLike, as_column
 from wattlake.functions.numbers import percent, round_half_even
+from wattlake.operators.facilities import keep_known
 
 # The price of electricity, and the mean daily availability from which each SLA tier is met.
 USD_PER_KWH = 0.08
@@ -53,11 +54,11 @@ def sla_tier(availability_pct: Column) -> Column:
     )
 
 
-def facility_energy_kpis(readings: DataFrame) -> DataFrame:
-    """Daily energy KPIs per facility from Silver energy; its grid regions count together."""
+def facility_energy_kpis(readings: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Daily energy KPIs per known facility from Silver energy; its grid regions count together."""
     mean = "avg_hourly_demand_mwh"
     return (
-        readings.groupBy("facility_id", "facility_metro", "facility_region", "measurement_date")
+        readings.groupBy("facility_id", "measurement_date")
         .agg(
             F.sum("energy_demand_mwh").alias("total_energy_mwh"),
             F.avg("energy_demand_mwh").alias(mean),
@@ -76,6 +77,7 @@ def facility_energy_kpis(readings: DataFrame) -> DataFrame:
                 "data_completeness_pct": percent("data_points", F.lit(24), 1),
             }
         )
+        .transform(_locate, facilities, "measurement_date")
     )
 
 
@@ -101,7 +103,7 @@ def regional_performance(kpis: DataFrame, usd_per_kwh: float = USD_PER_KWH) -> D
     )
 
 
-def capacity_summary(reports: DataFrame) -> DataFrame:
+def capacity_summary(reports: DataFrame, facilities: DataFrame) -> DataFrame:
     """Daily utilization, cooling, network and SLA tier per known facility from Silver capacity.
 
     The ``*_hours`` columns count reports, so several rack types can take them past 24. The server
@@ -109,8 +111,7 @@ def capacity_summary(reports: DataFrame) -> DataFrame:
     """
     day = F.to_date("report_timestamp").alias("report_date")
     return (
-        reports.where("facility_metro IS NOT NULL")
-        .groupBy("facility_id", "facility_metro", day)
+        reports.groupBy("facility_id", day)
         .agg(
             F.avg("server_utilization_pct").alias("avg_server_utilization_pct"),
             F.max("server_utilization_pct").alias("max_server_utilization_pct"),
@@ -127,6 +128,7 @@ def capacity_summary(reports: DataFrame) -> DataFrame:
             F.max("failed_servers").alias("total_failed_servers"),
         )
         .withColumn("sla_tier", sla_tier(F.col("avg_availability_pct")))
+        .transform(_locate, facilities.drop("facility_region"), "report_date")
     )
 
 
@@ -167,6 +169,16 @@ def add_gold_audit(table: DataFrame, name: str, run_time: datetime) -> DataFrame
     return table.withColumns(dict(zip(AUDIT_COLUMNS, map(F.lit, values), strict=True)))
 
 
+def _locate(days: DataFrame, facilities: DataFrame, day: str) -> DataFrame:
+    """Keep the days of known facilities, and lead each with its facility's columns.
+
+    The list is joined after aggregating, so one that is too large to broadcast costs a shuffle of
+    daily rows and not of readings.
+    """
+    own = days.drop("facility_id").columns
+    return keep_known(days, facilities, day).selectExpr(*facilities.columns, *own)
+
+
 def _mean_of_rounded(column: str, places: int) -> Column:
     """The mean of values with fixed decimal places, summed exactly as whole numbers.
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattlake.functions.columns import all_present
+
 
 def version_history(rows: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
     """One row per key and run of equal values, in time order.
@@ -22,6 +24,7 @@ def version_history(rows: DataFrame, key: Sequence[str], time: str, value: str)
     in_day = Window.partitionBy(*day_key).orderBy(time)
     runs = (
         rows.select(*key, time, value, F.to_date(time).alias("_day"))
+        .where(all_present(*day_key))
         .withColumn("_before", F.lag(value).over(in_day))
         .where(~F.equal_null("_before", value))
         .withColumns({"_run": F.row_number().over(in_day), "_until": F.lead(time).over(in_day)})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wattlake.functions.columns import with_column_once
 from wattlake.functions.documents import is_object, to_json_with_nulls
 from wattlake.operators import events
+from wattlake.sources.schemas import EVENT_FIELDS
 
 CHANNEL = "queue"
 DEFAULT_QUEUE = "integration-events"
@@ -39,11 +40,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 def message_arrivals(messages: DataFrame, channel: str = CHANNEL) -> DataFrame:
     """One arrival per message. ``record_json`` is the unchanged body, so no field is lost."""
     return (
-        parse_messages(messages)
+        events.add_event_fields(parse_messages(messages), "document")
         .withColumn("element_index", F.lit(events.WHOLE_BODY))
         .select(
             *events.arrival_columns(channel, "message_id", "enqueued_at"),
-            *events.event_columns("document"),
+            *EVENT_FIELDS,
             F.col("body").alias("record_json"),
         )
     )

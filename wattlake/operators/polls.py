@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.columns import with_column_once
-from wattlake.functions.documents import array_elements, field_at, id_at, is_object, text_at
+from wattlake.functions.documents import array_elements, blank_if_absent, is_object, texts_at
 from wattlake.functions.times import hours_between, iso_text, parse_instant
 from wattlake.operators import events
 from wattlake.operators.joins import lookup
@@ -16,6 +16,16 @@ from wattlake.sources.schemas import RFI_FIELDS
 CHANNEL = "poll"
 DEFAULT_LOOKBACK_HOURS = 1
 
+# Where each event field lies in a polled record: first the ids, then the fields that may be null.
+RFI_ID_PATHS = {"project_id": "project_id", "rfi_id": "id"}
+RFI_PATHS = {
+    "subject": "subject",
+    "status": "status",
+    "created_by": "created_by.email",
+    "created_at": "created_at",
+    "updated_at": "updated_at",
+}
+
 
 def split_responses(responses: DataFrame) -> DataFrame:
     """One row per ``record`` of a response, or per unusable response, with any refusal ``reason``."""
@@ -34,6 +44,22 @@ def split_responses(responses: DataFrame) -> DataFrame:
     )
 
 
+def normalize_rfis(records: DataFrame) -> DataFrame:
+    """Add the fields of an RFI event to split responses that have their ``company_id``."""
+    ids = {name: F.expr(f"coalesce(_fields.{path}, '')") for name, path in RFI_ID_PATHS.items()}
+    copied = {
+        name: blank_if_absent(f"_fields.{path}", "record", path) for name, path in RFI_PATHS.items()
+    }
+    labels = {
+        "source": F.lit(events.RFI_SOURCE),
+        "event_type": F.lit("rfi_updated"),
+        "ingested_at": iso_text("fetched_at", "+00:00"),
+    }
+    fields = texts_at("record", (RFI_ID_PATHS | RFI_PATHS).values())
+    read = with_column_once(records, "_fields", fields)
+    return read.withColumns(ids | copied | labels).drop("_fields")
+
+
 def malformed_polls(responses: DataFrame) -> DataFrame:
     """Dead letters for the bodies that are no array and the records that are no object."""
     origin = events.arrival_columns(CHANNEL, "response_id", "fetched_at")
@@ -50,14 +76,14 @@ def poll_arrivals(
     record affects no other.
     """
     listed = lookup(responses, projects, "project_id", "inner", ["response_id"])
-    updated_at = parse_instant(text_at("record", "updated_at"))
+    age_hours = hours_between(parse_instant("updated_at"), "fetched_at")
     reason = F.coalesce("reason", F.when(F.isnull("age_hours"), events.UNREADABLE_TIME))
     return (
-        split_responses(listed)
-        .transform(with_column_once, "age_hours", hours_between(updated_at, "fetched_at"))
+        normalize_rfis(split_responses(listed))
+        .transform(with_column_once, "age_hours", age_hours)
         .where(F.isnull("age_hours") | (F.col("age_hours") < lookback_hours))
         .withColumn("reason", reason)
-        .select(*events.arrival_columns(CHANNEL, "response_id", "fetched_at"), *_rfi_columns())
+        .select(*events.arrival_columns(CHANNEL, "response_id", "fetched_at"), *RFI_FIELDS)
     )
 
 
@@ -74,19 +100,3 @@ def as_rfis(queued_events: DataFrame) -> DataFrame:
         "int(split_part(item_id, ':', 2)) AS record_index",
         *RFI_FIELDS,
     )
-
-
-def _rfi_columns() -> list[Column]:
-    return [
-        F.lit(events.RFI_SOURCE).alias("source"),
-        F.lit("rfi_updated").alias("event_type"),
-        iso_text("fetched_at", "+00:00").alias("ingested_at"),
-        F.col("company_id"),
-        id_at("record", "project_id").alias("project_id"),
-        id_at("record", "id").alias("rfi_id"),
-        field_at("record", "subject").alias("subject"),
-        field_at("record", "status").alias("status"),
-        field_at("record", "created_by.email").alias("created_by"),
-        field_at("record", "created_at").alias("created_at"),
-        field_at("record", "updated_at").alias("updated_at"),
-    ]

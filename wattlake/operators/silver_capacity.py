@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.functions.columns import with_column_once
+from wattlake.functions.columns import all_present, with_column_once
 from wattlake.functions.numbers import finite, parse_number, percent
 from wattlake.functions.times import parse_wall_clock
 from wattlake.operators.facilities import add_facility, keep_known
@@ -28,7 +28,6 @@ EFFICIENT_PUE = 1.5
 
 _NUMBERS_AS_TEXT = ("server_utilization_pct", "cooling_efficiency_pue", "network_throughput_gbps")
 _DOUBLES = ("cooling_temp_celsius", "network_utilization_pct")
-_REQUIRED = ("facility_id", "report_timestamp", "server_utilization_pct")
 _FLAGS = {
     "is_high_utilization": f"server_utilization_pct > {HIGH_UTILIZATION_PCT}",
     "is_cooling_alert": f"cooling_temp_celsius > {COOLING_ALERT_CELSIUS}",
@@ -108,7 +107,7 @@ def account_for_exports(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def _is_usable() -> Column:
-    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in _REQUIRED))
+    return all_present("facility_id", "report_timestamp", "server_utilization_pct")
 
 
 def _precedence() -> list[Column]:

@@ -46,8 +46,6 @@ LOW_DEMAND_MWH = 5000
 HIGH_DEMAND_MWH = 15000
 SILVER_VERSION = "1.0"
 
-_DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
-
 
 def cast_readings(bronze: DataFrame) -> DataFrame:
     """Give Bronze readings their Silver names and types. Unreadable values become null."""
@@ -71,17 +69,17 @@ def is_weekend(day: Column | str) -> Column:
 
 def add_calendar(readings: DataFrame) -> DataFrame:
     """Add the date, its parts, the weekday name and the weekend and peak-hour flags."""
-    day, hour = F.to_date("measurement_timestamp"), F.hour("measurement_timestamp")
-    return readings.withColumns(
+    first_peak, last_peak = PEAK_HOURS
+    dated = readings.withColumn("measurement_date", F.to_date("measurement_timestamp"))
+    return dated.withColumns(
         {
-            "measurement_date": day,
-            "measurement_year": F.year(day),
-            "measurement_month": F.month(day),
-            "measurement_day": F.dayofmonth(day),
-            "measurement_hour": hour,
-            "day_of_week": F.get(F.split(F.lit(_DAY_NAMES), " "), F.weekday(day)),
-            "is_weekend": is_weekend(day),
-            "is_peak_hour": hour.between(*PEAK_HOURS),
+            "measurement_year": F.year("measurement_date"),
+            "measurement_month": F.month("measurement_date"),
+            "measurement_day": F.dayofmonth("measurement_date"),
+            "measurement_hour": F.hour("measurement_timestamp"),
+            "day_of_week": F.date_format("measurement_date", "EEEE"),
+            "is_weekend": is_weekend("measurement_date"),
+            "is_peak_hour": F.hour("measurement_timestamp").between(first_peak, last_peak),
         }
     )
 
@@ -106,15 +104,19 @@ def latest_readings(typed: DataFrame) -> DataFrame:
     return keep_first(typed, READING_KEY, [rank.desc() for rank in _precedence(typed)])
 
 
+def usable_readings(typed: DataFrame) -> DataFrame:
+    """The usable winning readings, of any facility, with calendar columns and demand tier."""
+    usable = add_calendar(latest_readings(typed).where(is_usable()))
+    return usable.withColumn("demand_tier", demand_tier(F.col("energy_demand_mwh")))
+
+
 def current_readings(typed: DataFrame, facilities: DataFrame) -> DataFrame:
     """The Silver rows, with every column that depends only on the row itself.
 
     Reports start here, which spares them the extra pass that the daily mean and the audit counts
     of :func:`promote_readings` need.
     """
-    usable = latest_readings(typed).where(is_usable())
-    known = keep_known(add_calendar(usable), facilities, "measurement_timestamp")
-    return known.withColumn("demand_tier", demand_tier(F.col("energy_demand_mwh")))
+    return keep_known(usable_readings(typed), facilities, "measurement_timestamp")
 
 
 def distinct_rows(typed: DataFrame) -> DataFrame:
@@ -159,7 +161,8 @@ def promote_readings(
     day = ["facility_id", "measurement_date"]
     above_mean = F.col("energy_demand_mwh") - F.col("mean_demand_mwh")
     return readings.join(report.select(*day, "mean_demand_mwh"), day, "left").select(
-        *readings.columns,
+        *readings.drop("demand_tier").columns,
+        "demand_tier",
         percent(above_mean, "mean_demand_mwh", 2).alias("demand_vs_daily_avg"),
         F.lit(run_time.isoformat()).alias("_silver_promotion_timestamp"),
         F.lit("silver").alias("_silver_layer"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.columns import with_column_once
-from wattlake.functions.documents import field_at, id_at, is_object, value_at
+from wattlake.functions.documents import blank_if_absent, is_object, texts_at, value_at
 from wattlake.functions.hashing import hmac_sha256
 from wattlake.functions.times import iso_text
 from wattlake.operators import events
@@ -75,25 +75,43 @@ def judge_deliveries(deliveries: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def normalize_tickets(judged: DataFrame) -> DataFrame:
+    """Add the fields of a ticket event to judged deliveries, all as unparsed text."""
+    has_id = ~F.to_json(value_at("ticket", "ticket_id")).isin(*_NO_ID)
+    copied = {
+        name: blank_if_absent(f"_fields.{path}", "ticket", path)
+        for name, path in TICKET_PATHS.items()
+    }
+    derived = {
+        "source": F.lit(events.TICKET_SOURCE),
+        "event_type": F.when(has_id, "ticket_updated").otherwise("ticket_created"),
+        "ingested_at": iso_text("received_at", "+00:00"),
+        "ticket_id": F.expr("coalesce(_fields.ticket_id, '')"),
+        "raw_payload": F.expr("IF(reason IS NULL, string(body), NULL)"),
+    }
+    fields = texts_at("ticket", ["ticket_id", *TICKET_PATHS.values()])
+    return with_column_once(judged, "_fields", fields).withColumns(copied | derived).drop("_fields")
+
+
 def audit_admission(deliveries: DataFrame, settings: Settings) -> DataFrame:
     """One row per delivery, with the answer that its sender is due."""
     is_accepted = F.isnull("reason")
     status_code = F.when(is_accepted, 200).when(F.col("signature_valid"), 400).otherwise(401)
-    return judge_deliveries(deliveries, settings).select(
+    return normalize_tickets(judge_deliveries(deliveries, settings)).select(
         "delivery_id",
         "signature_valid",
         status_code.alias("status_code"),
         "outcome",
-        F.when(is_accepted, id_at("ticket", "ticket_id")).alias("ticket_id"),
+        F.when(is_accepted, F.col("ticket_id")).alias("ticket_id"),
     )
 
 
 def webhook_arrivals(deliveries: DataFrame, settings: Settings) -> DataFrame:
     """One arrival per delivery: a normalized ticket event or a refusal."""
     return (
-        judge_deliveries(deliveries, settings)
+        normalize_tickets(judge_deliveries(deliveries, settings))
         .withColumn("element_index", F.lit(events.WHOLE_BODY))
-        .select(*events.arrival_columns(CHANNEL, "delivery_id", "received_at"), *_ticket_columns())
+        .select(*events.arrival_columns(CHANNEL, "delivery_id", "received_at"), *TICKET_FIELDS)
     )
 
 
@@ -107,16 +125,4 @@ def as_tickets(ticket_events: DataFrame) -> DataFrame:
 def accepted_tickets(deliveries: DataFrame, settings: Settings) -> DataFrame:
     """The normalized ticket of every accepted delivery. Retries stay."""
     admitted = judge_deliveries(deliveries, settings).where("reason IS NULL")
-    return admitted.select("delivery_id", "received_at", *_ticket_columns())
-
-
-def _ticket_columns() -> list[Column]:
-    has_id = ~F.to_json(value_at("ticket", "ticket_id")).isin(*_NO_ID)
-    return [
-        F.lit(events.TICKET_SOURCE).alias("source"),
-        F.when(has_id, "ticket_updated").otherwise("ticket_created").alias("event_type"),
-        iso_text("received_at", "+00:00").alias("ingested_at"),
-        id_at("ticket", "ticket_id").alias("ticket_id"),
-        *[field_at("ticket", path).alias(name) for name, path in TICKET_PATHS.items()],
-        F.expr("IF(reason IS NULL, string(body), NULL) AS raw_payload"),
-    ]
+    return normalize_tickets(admitted).select("delivery_id", "received_at", *TICKET_FIELDS)

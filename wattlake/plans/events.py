@@ -11,13 +11,13 @@ from wattlake.analytics.drift import field_usage
 from wattlake.functions.times import compact_text, utc_date
 from wattlake.operators import envelopes, events, messages, polls, webhooks
 from wattlake.plans.views import Views
-from wattlake.session import cached
 from wattlake.settings import Settings
 from wattlake.sources.batches import content_name
 from wattlake.sources.event_store import DEFAULT_LIMIT, EventStore
 from wattlake.sources.inputs import read_input
 from wattlake.sources.lakehouse import Lakehouse
 from wattlake.sources.schemas import EVENT_FIELDS
+from wattlake.sources.tables import cluster_by
 
 
 def webhook_admission(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +51,8 @@ def envelope_push_ingest(
     pushes = read_input(spark, data_dir, "envelope_pushes")
     newest = pushes.select(compact_text(F.max("received_at"))).first()[0]
     batch_id = F.lit(f"batch_{newest}_push_{content_name(pushes.select('push_id'))}")
-    with cached(envelopes.push_arrivals(pushes)) as arrivals:
-        store.land_arrivals(arrivals, batch_id, "push_source" if file_by_first_source else "source")
+    file_under = "push_source" if file_by_first_source else "source"
+    store.land_arrivals(envelopes.push_arrivals(pushes), batch_id, file_under)
     batch = store.events().where(F.col("batch_id") == batch_id)
     return envelopes.as_envelopes(batch).select(
         "push_id", "envelope_index", "push_source", *EVENT_FIELDS, "record_json"
@@ -112,6 +112,6 @@ def event_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _land_queue_by_day(spark: SparkSession, data_dir: str, output_dir: str | None) -> EventStore:
     store = EventStore(Lakehouse(spark, output_dir))
-    batch_id = F.date_format(utc_date("arrived_at"), "'batch_'yyyyMMdd'_000000'")
-    store.land(Views(spark, data_dir).queued_events, batch_id)
+    dated = Views(spark, data_dir).queued_events.withColumn("day", utc_date("arrived_at"))
+    store.land(cluster_by(dated, ["day"]), F.date_format("day", "'batch_'yyyyMMdd'_000000'"))
     return store

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattlake.functions.times import wall_clock_literal
 from wattlake.operators import gold
 from wattlake.operators.changes import kpi_changes
-from wattlake.operators.silver_energy import current_readings
+from wattlake.operators.silver_energy import usable_readings
 from wattlake.plans import stages
 from wattlake.plans.views import Views
 from wattlake.session import run_together
@@ -61,7 +61,7 @@ def gold_late_data_refresh(
     is_recent = F.col("bronze_ingestion_timestamp") >= wall_clock_literal(since)
 
     def kpis_of(readings: DataFrame) -> DataFrame:
-        return materialize(gold.facility_energy_kpis(current_readings(readings, views.facilities)))
+        return materialize(gold.facility_energy_kpis(usable_readings(readings), views.facilities))
 
     def store_first_build() -> DataFrame:
         kpis = kpis_of(typed.where(~is_recent.eqNullSafe(True)))

@@ -11,7 +11,7 @@ from wattlake.operators.profiles import profile_bronze_energy
 from wattlake.plans import stages
 from wattlake.plans.views import Views
 from wattlake.sources.exports import BILLING_EXPORTS, CAPACITY_EXPORTS, write_exports
-from wattlake.sources.inputs import read_input
+from wattlake.sources.inputs import read_for_parsing, read_input
 from wattlake.sources.lakehouse import Lakehouse
 
 # The input table and the export feed of each Bronze table that is loaded from CSV.
@@ -62,7 +62,7 @@ def energy_response_audit(
     spark: SparkSession, data_dir: str, *, days_back: int = DEFAULT_DAYS_BACK
 ) -> DataFrame:
     """Show per demand response whether it was readable and what became of its records."""
-    responses = read_input(spark, data_dir, "energy_responses")
+    responses = read_for_parsing(spark, data_dir, "energy_responses")
     return demand_responses.audit_responses(responses, days_back)
 
 
@@ -70,7 +70,7 @@ def energy_first_n(
     spark: SparkSession, data_dir: str, *, page_size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
     """Return the first page of demand records of each grid region, earliest period first."""
-    records = demand_responses.demand_records(read_input(spark, data_dir, "energy_responses"))
+    records = demand_responses.demand_records(read_for_parsing(spark, data_dir, "energy_responses"))
     return demand_responses.first_page(records, page_size)
 
 
@@ -81,7 +81,7 @@ def energy_ingest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_responses(lake: Lakehouse, views: Views, days_back: int) -> DataFrame:
     """Load a data folder's demand responses into Bronze energy, and return that table."""
-    responses, grid_regions = views.input("energy_responses"), views.input("grid_regions")
+    responses, grid_regions = views.to_parse("energy_responses"), views.input("grid_regions")
     return stages.store_bronze_energy(lake, responses, grid_regions, days_back)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.numbers import percent
+from wattlake.operators import gold
 from wattlake.operators.demand_responses import DEFAULT_DAYS_BACK
 from wattlake.operators.profiles import profile_coverage, profile_gold, union_labelled
 from wattlake.plans import stages
@@ -50,7 +51,8 @@ def silver_to_gold_run(
 ) -> DataFrame:
     """Build and store all four Gold tables, and summarize what was stored."""
     lake, views = Lakehouse(spark, output_dir), Views(spark, data_dir)
-    return _profile_gold(stages.store_gold(lake, views.readings, views.reports, views.run_time))
+    tables = stages.store_gold(lake, views.energy_kpis, views.capacity_summary, views.run_time)
+    return _profile_gold(tables)
 
 
 def sources_to_gold_run(
@@ -70,7 +72,9 @@ def sources_to_gold_run(
         lambda: _energy_layers(lake, views, days_back),
         lambda: _capacity_layers(lake, views),
     )
-    tables = stages.store_gold(lake, readings, reports, views.run_time)
+    kpis = gold.facility_energy_kpis(readings, views.facilities)
+    summary = gold.capacity_summary(reports, views.facilities)
+    tables = stages.store_gold(lake, kpis, summary, views.run_time)
     lake.table("gold_report").replace(_profile_gold(tables))
     return tables["ml_features"].orderBy("facility_id", "date")
 

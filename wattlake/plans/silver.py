@@ -12,7 +12,6 @@ from wattlake.operators.silver_energy import cast_readings
 from wattlake.plans import stages
 from wattlake.plans.quality import energy_quality_suite
 from wattlake.plans.views import Views
-from wattlake.sources.batches import content_name
 from wattlake.sources.lakehouse import Lakehouse
 
 
@@ -39,7 +38,7 @@ def gated_silver_promotion(
     """
     lake, views = Lakehouse(spark, output_dir), Views(spark, data_dir)
     lake.table("energy_quality_report").replace(energy_quality_suite(spark, data_dir))
-    clean, rejected = split_by_flag(views.input("energy_readings"))
+    clean, rejected = split_by_flag(views.to_parse("energy_readings"))
     stages.store_quarantine(lake, rejected, views.run_time)
     return stages.store_silver_energy(lake, clean, views.facilities, views.run_time).select(
         "measurement_timestamp",
@@ -60,13 +59,9 @@ def energy_silver_upsert(
 ) -> DataFrame:
     """Store Silver energy, merge the newly pulled demand into it and list what that changed."""
     lake, views = Lakehouse(spark, output_dir), Views(spark, data_dir)
-    history, responses = views.input("energy_readings"), views.input("energy_responses")
-    pulled = bronze_energy(responses, views.input("grid_regions"))
-    batches = {
-        f"history_{content_name(history.select('reading_id'))}": history,
-        f"pulls_{content_name(responses.select('response_id'))}": pulled,
-    }
-    for batch_id, bronze in batches.items():
-        typed = cast_readings(bronze)
+    pulled = bronze_energy(views.to_parse("energy_responses"), views.input("grid_regions"))
+    batches = {"energy_readings": views.typed_readings, "energy_responses": cast_readings(pulled)}
+    for table, typed in batches.items():
+        batch_id = views.batch_name(table)
         stages.merge_silver_energy(lake, typed, batch_id, views.facilities, views.run_time)
     return reading_changes(before=views.readings, after=lake.table("silver_energy").read())

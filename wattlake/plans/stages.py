@@ -116,11 +116,11 @@ def dated_silver_capacity(bronze: DataFrame, facilities: DataFrame, run_time: da
 
 
 def store_gold(
-    lake: Lakehouse, readings: DataFrame, reports: DataFrame, run_time: datetime
+    lake: Lakehouse, energy_days: DataFrame, capacity_days: DataFrame, run_time: datetime
 ) -> dict[str, DataFrame]:
-    """Replace the four Gold tables from Silver energy and capacity, and return them by name.
+    """Replace the four Gold tables from energy KPIs and a capacity summary; return them by name.
 
-    Silver is aggregated once. The other two tables are built from the first two as stored, so all
+    The other two tables are built from these two as stored, so Silver is aggregated once and all
     four agree with each other.
     """
 
@@ -129,8 +129,8 @@ def store_gold(
 
     kpis, summary = run_together(
         lake.spark,
-        lambda: store("facility_energy_kpis", gold.facility_energy_kpis(readings)),
-        lambda: store("capacity_summary", gold.capacity_summary(reports)),
+        lambda: store("facility_energy_kpis", energy_days),
+        lambda: store("capacity_summary", capacity_days),
     )
     ordered_features = gold.ml_features(kpis, summary).sortWithinPartitions("facility_id", "date")
     regional, features = run_together(

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wattlake.analytics import rfis, tickets
 from wattlake.functions.times import utc_date
 from wattlake.plans.views import Views
-from wattlake.sources.batches import content_name
 from wattlake.sources.lakehouse import Lakehouse
 
 
@@ -41,10 +40,8 @@ def rfi_status_history(
 ) -> DataFrame:
     """Merge the queued and then the polled RFI events into a stored history of status periods."""
     lake, views = Lakehouse(spark, output_dir), Views(spark, data_dir)
-    queue = content_name(views.input("queue_messages").select("message_id"))
-    merge_rfi_events(lake, views.queued_events, f"queue_{queue}")
-    polls = content_name(views.input("rfi_responses").select("response_id"))
-    merge_rfi_events(lake, views.polled_events, f"polls_{polls}")
+    merge_rfi_events(lake, views.queued_events, views.batch_name("queue_messages"))
+    merge_rfi_events(lake, views.polled_events, views.batch_name("rfi_responses"))
     return lake.table("rfi_status_history").read().drop("cohort_date")
 
 

@@ -18,7 +18,8 @@ from wattlake.operators import (
     webhooks,
 )
 from wattlake.settings import Settings
-from wattlake.sources.inputs import read_input
+from wattlake.sources.batches import content_name
+from wattlake.sources.inputs import read_for_parsing, read_input
 
 
 class Views:
@@ -34,6 +35,15 @@ class Views:
         """An input table."""
         return read_input(self.spark, self.data_dir, table)
 
+    def to_parse(self, table: str) -> DataFrame:
+        """An input table whose text is about to be parsed."""
+        return read_for_parsing(self.spark, self.data_dir, table)
+
+    def batch_name(self, table: str) -> str:
+        """A name for an input table's present rows as one batch, from their ids."""
+        rows = self.input(table)
+        return f"{table}_{content_name(rows.select(rows.columns[0]))}"
+
     @cached_property
     def facilities(self) -> DataFrame:
         """The facility list."""
@@ -42,7 +52,7 @@ class Views:
     @cached_property
     def typed_readings(self) -> DataFrame:
         """All Bronze energy rows, under their Silver names and types."""
-        return silver_energy.cast_readings(self.input("energy_readings"))
+        return silver_energy.cast_readings(self.to_parse("energy_readings"))
 
     @cached_property
     def readings(self) -> DataFrame:
@@ -52,7 +62,7 @@ class Views:
     @cached_property
     def typed_reports(self) -> DataFrame:
         """All capacity lines, with their Silver types."""
-        return silver_capacity.cast_reports(self.input("capacity_reports"))
+        return silver_capacity.cast_reports(self.to_parse("capacity_reports"))
 
     @cached_property
     def reports(self) -> DataFrame:
@@ -62,12 +72,14 @@ class Views:
     @cached_property
     def energy_kpis(self) -> DataFrame:
         """The daily energy KPIs per facility."""
-        return gold.facility_energy_kpis(self.readings)
+        readings = silver_energy.usable_readings(self.typed_readings)
+        return gold.facility_energy_kpis(readings, self.facilities)
 
     @cached_property
     def capacity_summary(self) -> DataFrame:
         """The daily capacity summary per facility."""
-        return gold.capacity_summary(self.reports)
+        reports = silver_capacity.current_reports(self.typed_reports)
+        return gold.capacity_summary(reports, self.facilities)
 
     @cached_property
     def features(self) -> DataFrame:
@@ -82,7 +94,7 @@ class Views:
     @cached_property
     def tickets(self) -> DataFrame:
         """The ticket events of all accepted webhook deliveries."""
-        return webhooks.accepted_tickets(self.input("webhook_deliveries"), self.settings)
+        return webhooks.accepted_tickets(self.to_parse("webhook_deliveries"), self.settings)
 
     @cached_property
     def ticket_versions(self) -> DataFrame:
@@ -92,15 +104,15 @@ class Views:
     @cached_property
     def polled_events(self) -> DataFrame:
         """The RFI events of the listed projects' polls."""
-        responses, projects = self.input("rfi_responses"), self.input("rfi_projects")
+        responses, projects = self.to_parse("rfi_responses"), self.input("rfi_projects")
         return events.accepted(polls.poll_arrivals(responses, projects))
 
     @cached_property
     def queued_events(self) -> DataFrame:
         """The events of all decodable queue messages."""
-        return events.accepted(messages.message_arrivals(self.input("queue_messages")))
+        return events.accepted(messages.message_arrivals(self.to_parse("queue_messages")))
 
     @cached_property
     def pushed_events(self) -> DataFrame:
         """The events of all usable broker envelopes."""
-        return events.accepted(envelopes.push_arrivals(self.input("envelope_pushes")))
+        return events.accepted(envelopes.push_arrivals(self.to_parse("envelope_pushes")))

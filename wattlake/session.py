@@ -30,6 +30,17 @@ def build_session(
     return builder.config(map={**_SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def with_conf(spark: SparkSession, conf: Mapping[str, str | None]) -> SparkSession:
+    """A copy of a session with some settings changed or, for ``None``, unset."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in conf.items():
+        if value is None:
+            copy.conf.unset(key)
+        else:
+            copy.conf.set(key, value)
+    return copy
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one fills the cores that another leaves idle.
 

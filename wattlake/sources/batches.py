@@ -37,13 +37,13 @@ class BatchLog:
         self.day = day
         self._table = Table(spark, path, (day, _BATCH))
 
-    def append(self, rows: DataFrame, batch_id: int | str) -> list[str]:
+    def append(self, rows: DataFrame, batch_id: int | str, *, clustered: bool = False) -> list[str]:
         """Store a batch, over any earlier attempt at it, and return the days that it touches.
 
         A batch id stands for fixed content: other rows need another id.
         """
         batch = rows.withColumn(_BATCH, F.lit(str(batch_id)))
-        return self._table.overwrite_partitions(batch).partitions
+        return self._table.overwrite_partitions(batch, clustered=clustered).partitions
 
     def append_by_key(self, rows: DataFrame, key: Sequence[str], batch_id: int | str) -> list[str]:
         """Like :meth:`append`, for entities such as tickets whose changes span many days.

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wattlake.operators.events import ORIGIN_COLUMNS, accepted, refused
 from wattlake.operators.ranking import first_rows
-from wattlake.session import run_together
 from wattlake.sources.lakehouse import Lakehouse
 from wattlake.sources.schemas import EVENT_FIELDS
 from wattlake.sources.tables import partitions_of
@@ -51,7 +50,8 @@ class EventStore:
         """Store events as a batch under each one's source, and return their number.
 
         Other batches stay; landing a batch again replaces it. ``file_under`` names the column
-        whose value the events are filed under.
+        whose value the events are filed under. They are not shuffled, since one source usually
+        sends most of them: each task writes a file for each source and batch that it holds.
         """
         optional = [
             name if name in events.columns else F.expr(f"string(NULL) AS {name}")
@@ -64,7 +64,7 @@ class EventStore:
             source_key(F.col(file_under)).alias("source_key"),
             batch_id.alias("batch_id"),
         )
-        written = self.bronze.overwrite_partitions(rows)
+        written = self.bronze.overwrite_partitions(rows, clustered=True)
         log.info("landed %d events of %d sources", written.rows, len(written.partitions))
         return written.rows
 
@@ -77,12 +77,9 @@ class EventStore:
     def land_arrivals(
         self, arrivals: DataFrame, batch_id: Column, file_under: str = "source"
     ) -> int:
-        """Store both the events and the refusals of a cached batch; return the number of events."""
-        landed, _ = run_together(
-            arrivals.sparkSession,
-            lambda: self.land(accepted(arrivals), batch_id, file_under),
-            lambda: self.keep_refused(arrivals, batch_id),
-        )
+        """Store both the events and the refusals of a batch, and return the number of events."""
+        landed = self.land(accepted(arrivals), batch_id, file_under)
+        self.keep_refused(arrivals, batch_id)
         return landed
 
     def publish(self, envelopes: DataFrame) -> int:

@@ -11,13 +11,16 @@ import re
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from wattlake.session import with_conf
 from wattlake.sources import files, schemas
 from wattlake.sources.inputs import bounded_stream_reader
 from wattlake.sources.scratch import materialize
+from wattlake.sources.tables import cluster_by
 
 # RFC 4180: quotes are doubled, a backslash is plain text and spaces belong to the value.
 _DIALECT = {
@@ -31,6 +34,9 @@ _READ_OPTIONS = {**_DIALECT, "multiLine": True, "recursiveFileLookup": True}
 # Values may hold line breaks, so one task must read a whole file. This keeps the files small.
 _MAX_LINES_PER_FILE = 1_000_000
 
+# ``monotonically_increasing_id`` keeps the position within the task in its lower 33 bits.
+_IDS_PER_TASK = 2**33
+
 
 @dataclass(frozen=True)
 class ExportFeed:
@@ -53,10 +59,6 @@ class ExportFeed:
         """The name of the export with that ``yyyyMMdd`` stamp."""
         return F.concat(F.lit(f"{self.prefix}_"), stamp, F.lit(".csv"))
 
-    def stamp_of(self, path: str) -> Column:
-        """The ``yyyyMMdd`` stamp in a column of file paths."""
-        return F.substring(F.substring_index(path, f"{self.prefix}_", -1), 1, 8)
-
 
 CAPACITY_EXPORTS = ExportFeed("server_capacity", schemas.CAPACITY_LINE, "export_date", True)
 NUMBERED_CAPACITY_EXPORTS = ExportFeed(
@@ -70,7 +72,7 @@ def write_exports(rows: DataFrame, feed: ExportFeed, folder: str) -> None:
     if feed.keeps_order:
         rows = rows.repartitionByRange(feed.date_column, "line_id")
     else:
-        rows = rows.hint("rebalance", feed.date_column)
+        rows = cluster_by(rows, [feed.date_column])
     rows = rows.withColumn("export", feed.export_name(F.date_format(feed.date_column, "yyyyMMdd")))
     if feed.keeps_order:
         rows = rows.sortWithinPartitions("export", "line_id")
@@ -102,48 +104,59 @@ def read_exports(
         if (match := pattern.fullmatch(name))
         and first_day.isoformat() <= "-".join(match.groups()) <= last_day.isoformat()
     ]
-    lines = spark.read.schema(feed.schema).options(**_READ_OPTIONS).csv(paths)
-    lines = lines.withColumn("_file", F.col("_metadata.file_path"))
     if feed.keeps_order:
-        lines = _number_lines(lines, feed)
-    return _name_export(lines, feed)
+        return _read_numbered(spark, feed, paths)
+    return _name_export(_read_lines(spark.read.schema(feed.schema), paths), feed).drop("_file")
 
 
 def stream_exports(spark: SparkSession, feed: ExportFeed, folder: str) -> DataFrame:
     """Watch a folder that receives one feed's exports, adding the same two columns."""
-    lines = bounded_stream_reader(spark, feed.schema).options(**_READ_OPTIONS).csv(folder)
-    return _name_export(lines.withColumn("_file", F.col("_metadata.file_path")), feed)
+    lines = _read_lines(bounded_stream_reader(spark, feed.schema), folder)
+    return _name_export(lines, feed).drop("_file")
+
+
+def _read_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
+    lines = reader.options(**_READ_OPTIONS).csv(path)
+    return lines.withColumn("_file", F.col("_metadata.file_path"))
 
 
-def _name_export(lines: DataFrame, feed: ExportFeed) -> DataFrame:
-    stamp = feed.stamp_of("_file")
-    return lines.withColumns(
+def _name_export(rows: DataFrame, feed: ExportFeed) -> DataFrame:
+    stamp = F.substring(F.substring_index("_file", f"{feed.prefix}_", -1), 1, 8)
+    return rows.withColumns(
         {"_source_file": feed.export_name(stamp), "export_date": F.try_to_date(stamp, "yyyyMMdd")}
-    ).drop("_file")
+    )
 
 
-def _number_lines(lines: DataFrame, feed: ExportFeed) -> DataFrame:
-    """Add ``line_id``: 1, 2, 3, ... through the files of each export, in order.
+def _read_numbered(spark: SparkSession, feed: ExportFeed, paths: list[str]) -> DataFrame:
+    """Read exports with a ``line_id`` that runs 1, 2, 3, ... through the files of each.
 
-    Scan positions only order the lines within a file. The numbers therefore do not depend on how
-    files are packed into tasks, nor on where an export was cut into files.
+    CSV has no row index. But if every task reads exactly one file, a line's position in its task
+    is its position in the file, on any retry and without a shuffle. A first pass counts the lines
+    of each file, to continue the numbers from one part of an export to the next.
     """
+    # Spark packs no second file into a task once opening the first is said to have filled it.
+    task_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    one_file_per_task = with_conf(
+        spark,
+        {"spark.sql.files.openCostInBytes": task_bytes, "spark.sql.files.maxPartitionNum": None},
+    )
+    lines = _read_lines(one_file_per_task.read.schema(feed.schema), paths)
+
     # Part numbers outgrow their zero padding, so shorter names come first.
     earlier_files = (
-        Window.partitionBy(feed.stamp_of("_file"))
+        Window.partitionBy("_source_file")
         .orderBy(F.length("_file"), "_file")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = materialize(
-        lines.groupBy("_file")
-        .count()
-        .select("_file", F.coalesce(F.sum("count").over(earlier_files), F.lit(0)).alias("_offset"))
+    parts = materialize(
+        _name_export(lines.groupBy("_file").count(), feed)
+        .withColumn("_lines_before", F.zeroifnull(F.sum("count").over(earlier_files)))
+        .drop("count")
     )
-    in_file = Window.partitionBy("_file").orderBy("_position")
+    position_in_task = F.monotonically_increasing_id() % _IDS_PER_TASK
     return (
-        lines.withColumn("_position", F.monotonically_increasing_id())
-        .withColumn("_position", F.row_number().over(in_file))
-        .join(offsets, "_file")
-        .withColumn("line_id", F.col("_offset") + F.col("_position"))
-        .drop("_offset", "_position")
+        lines.withColumn("line_id", position_in_task)
+        .join(parts, "_file")
+        .withColumn("line_id", F.expr("_lines_before + line_id + 1"))
+        .drop("_file", "_lines_before")
     )

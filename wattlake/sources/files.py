@@ -19,10 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a file, as opposed to a folder or nothing."""
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The length of a file in bytes; ``None`` for a folder or a missing path."""
     system, location = _locate(spark, path)
-    return system.exists(location) and system.getFileStatus(location).isFile()
+    if system.exists(location) and (status := system.getFileStatus(location)).isFile():
+        return status.getLen()
+    return None
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

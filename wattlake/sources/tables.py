@@ -17,6 +17,9 @@ from wattlake.sources import files
 _SCHEMA_FILE = "_schema.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Dates are few and large. With fewer buckets than this, several would collide in one task.
+_MIN_BUCKETS = 200
+
 
 class Written(NamedTuple):
     """What a write stored: its number of rows and the top-level partitions that they went to."""
@@ -41,6 +44,17 @@ def in_partitions(day: ColumnLike, partitions: Collection[str]) -> Column:
     return as_column(day).isin(dates)
 
 
+def cluster_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows together before a write, so that it gets few files.
+
+    Adaptive execution then merges small partitions and splits large ones into tasks of even size.
+    """
+    if not columns:
+        return rows
+    buckets = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_BUCKETS)
+    return rows.hint("rebalance", buckets, *columns)
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder, optionally partitioned by dates or plain names.
@@ -92,7 +106,7 @@ class Table:
         ``clustered`` says that each task already holds few partitions, which saves a shuffle.
         """
         if not clustered:
-            rows = self._cluster(rows)
+            rows = cluster_by(rows, self.partition_by)
         writer = rows.write.partitionBy(*self.partition_by).mode("overwrite")
         writer.option("partitionOverwriteMode", "static").parquet(self.path)
         self._declare(rows.schema)
@@ -100,7 +114,9 @@ class Table:
 
     def overwrite_partitions(self, rows: DataFrame, *, clustered: bool = False) -> Written:
         """Replace the partitions that ``rows`` fall in and keep all others."""
-        return self._write(rows if clustered else self._cluster(rows), "overwrite")
+        if not clustered:
+            rows = cluster_by(rows, self.partition_by)
+        return self._write(rows, "overwrite")
 
     def rebuild_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
         """Make ``rows`` the content of these top-level partitions, emptying those without rows."""
@@ -112,11 +128,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows. Unlike the other writes, this is repeatable only if the caller makes it so."""
-        return self._write(self._cluster(rows), "append")
-
-    def _cluster(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together in few files, but split oversized partitions."""
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        return self._write(cluster_by(rows, self.partition_by), "append")
 
     def _write(self, rows: DataFrame, mode: str) -> Written:
         self._declare(rows.schema)

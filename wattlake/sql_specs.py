@@ -7,6 +7,7 @@ available as tables, and the shorthands below stand for the rules by which text
 
 from __future__ import annotations
 
+import functools
 import re
 from importlib import resources
 
@@ -47,9 +48,14 @@ _SHORTHAND_CALL = re.compile(rf"\b({'|'.join(_SHORTHANDS)})\(([\w.]+)\)")
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def statement_names() -> set[str]:
+    """The names of all statements: those of jobs, and the building blocks that they share."""
+    return set(_statements())
+
+
 def load_sql(name: str) -> str:
     """The named statement as one self-contained query."""
-    return compose_sql(_read(name))
+    return compose_sql(_statements()[name])
 
 
 def compose_sql(statement: str) -> str:
@@ -65,14 +71,16 @@ def _used_by(statement: str) -> dict[str, str]:
     tables: dict[str, str] = {}
     for names in _USES.findall(statement):
         for name in names.split(", "):
-            text = _read(name)
+            text = _statements()[name]
             tables |= {**_used_by(text), name: text}
     return tables
 
 
-def _read(name: str) -> str:
-    for folder in _FOLDERS:
-        file = resources.files("wattlake").joinpath(f"{folder}/{name}.sql")
-        if file.is_file():
-            return file.read_text(encoding="utf-8")
-    raise KeyError(f"no SQL statement named {name}")
+@functools.cache
+def _statements() -> dict[str, str]:
+    return {
+        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
+        for folder in _FOLDERS
+        for file in resources.files("wattlake").joinpath(folder).iterdir()
+        if file.name.endswith(".sql")
+    }

@@ -15,7 +15,7 @@ from wattlake.settings import Settings
 from wattlake.sources.batches import BatchLog
 from wattlake.sources.inputs import stream_input
 from wattlake.sources.lakehouse import Lakehouse
-from wattlake.streaming.runner import run_batches
+from wattlake.streaming.runner import NO_BATCH, run_batches
 
 _TICKET_STATE = (
     "delivery_id",
@@ -51,8 +51,9 @@ def webhook_reject_rate_stream(
     windows = reject_rates(webhooks.judge_deliveries(deliveries, Settings.of(spark)))
     table = lake.table("webhook_reject_rates")
 
-    def handle(all_windows: DataFrame, _: int) -> None:
-        table.replace(all_windows)
+    def handle(all_windows: DataFrame, number: int) -> None:
+        if number != NO_BATCH or not table.exists():
+            table.replace(all_windows)
 
     run_batches(windows, handle, lake.checkpoint("webhook_reject_rates"), "complete")
     return table.read()

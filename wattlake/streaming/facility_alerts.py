@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.functions.columns import ColumnLike, as_column
+from wattlake.functions.columns import ColumnLike, all_present, as_column
 from wattlake.functions.numbers import sum_or_zero
 from wattlake.functions.times import hour_start, hours
 from wattlake.operators.facilities import keep_known
@@ -63,7 +63,7 @@ def demand_cooling_join_stream(
 
 def load_signals(bronze: DataFrame) -> DataFrame:
     """Each timed capacity line as counts of 0 or 1 for the window that starts at its hour."""
-    reports = add_flags(cast_reports(bronze)).dropna(subset=["facility_id", "report_timestamp"])
+    reports = add_flags(cast_reports(bronze)).where(all_present("facility_id", "report_timestamp"))
     return reports.select(
         "facility_id",
         hour_start("report_timestamp").alias("window_start"),
@@ -101,7 +101,7 @@ def raise_alerts(counts: DataFrame, facilities: DataFrame) -> DataFrame:
 def high_demand_signals(bronze: DataFrame) -> DataFrame:
     """Each high demand reading, under its facility and hour."""
     high = cast_readings(bronze).where(F.col("energy_demand_mwh") > HIGH_DEMAND_MWH)
-    return high.dropna(subset=["facility_id", "measurement_timestamp"]).select(
+    return high.where(all_present("facility_id", "measurement_timestamp")).select(
         "facility_id",
         hour_start("measurement_timestamp").alias("hour_start"),
         F.lit(1).alias("high_readings"),
@@ -112,7 +112,7 @@ def high_demand_signals(bronze: DataFrame) -> DataFrame:
 def cooling_signals(bronze: DataFrame) -> DataFrame:
     """Each cooling alert, once under every hour whose demand may have caused it."""
     alerts = add_flags(cast_reports(bronze)).where("is_cooling_alert")
-    return alerts.dropna(subset=["facility_id", "report_timestamp"]).select(
+    return alerts.where(all_present("facility_id", "report_timestamp")).select(
         "facility_id",
         _hours_up_to(hour_start("report_timestamp"), COOLING_LAG_HOURS).alias("hour_start"),
         F.lit(1).alias("alert_lines"),

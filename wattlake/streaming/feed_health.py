@@ -27,12 +27,12 @@ def energy_batch_quality_stream(
 ) -> DataFrame:
     """Keep running quality results for every Bronze energy batch as its rows arrive."""
     lake, grid_regions = Lakehouse(spark, output_dir), read_input(spark, data_dir, "grid_regions")
-    tallies = lake.log("energy_batch_quality_log", "pull_date")
+    received = lake.log("energy_batch_quality_log", "pull_date")
     results = lake.table("energy_batch_quality")
 
     def handle(checked: DataFrame, number: int) -> None:
-        days = tallies.append(count_per_key(checked), number)
-        results.rebuild_partitions(judge_pulls(tallies.read(days), grid_regions), days)
+        days = received.append(checked, number)
+        results.rebuild_partitions(judge_pulls(received.read(days), grid_regions), days)
 
     checked = check_readings(stream_input(spark, data_dir, "energy_readings"))
     run_batches(checked, handle, lake.checkpoint("energy_batch_quality"))
@@ -79,21 +79,15 @@ def check_readings(bronze: DataFrame) -> DataFrame:
     )
 
 
-def count_per_key(counts: DataFrame) -> DataFrame:
-    """Add up checked readings, or earlier sums of them, per batch and natural key."""
+def judge_pulls(checked: DataFrame, grid_regions: DataFrame) -> DataFrame:
+    """One row of quality results per Bronze batch, from all of its :func:`check_readings`."""
     totals = [sum_or_zero(name).alias(name) for name in _ROW_COUNTS]
-    return counts.groupBy(*_PULL, *suites.ENERGY_UNIQUE.key).agg(*totals)
-
-
-def judge_pulls(tallies: DataFrame, grid_regions: DataFrame) -> DataFrame:
-    """One row of quality results per Bronze batch, from the tallies of all of its parts."""
+    repeated = sum_or_zero("records", where=F.col("records") > 1).alias("duplicate_records")
     facilities = (
-        count_per_key(tallies)
+        checked.groupBy(*_PULL, *suites.ENERGY_UNIQUE.key)
+        .agg(*totals)
         .groupBy(*_PULL, "facility_id")
-        .agg(
-            *[F.sum(name).alias(name) for name in _ROW_COUNTS],
-            sum_or_zero("records", where=F.col("records") > 1).alias("duplicate_records"),
-        )
+        .agg(*totals, repeated)
     )
     return (
         Listed("facility_id", grid_regions)

@@ -28,7 +28,7 @@ def energy_gold_stream(
 
     def handle(typed: DataFrame, number: int) -> None:
         days = stages.merge_silver_energy(lake, typed, number, facilities, run_time)
-        kpis = gold.facility_energy_kpis(lake.table("silver_energy").read(days))
+        kpis = gold.facility_energy_kpis(lake.table("silver_energy").read(days), facilities)
         stages.refresh_energy_gold(lake, materialize(kpis), days, run_time)
 
     readings = cast_readings(stream_input(spark, data_dir, "energy_readings"))
@@ -54,7 +54,7 @@ def capacity_file_pickup_stream(
     bronze, silver = lake.log("bronze_capacity_log", "report_date"), lake.table("silver_capacity")
 
     def handle(lines: DataFrame, number: int) -> None:
-        days = bronze.append(lines, number)
+        days = bronze.append(lines, number, clustered=True)
         promoted = stages.dated_silver_capacity(bronze.read(days), facilities, run_time)
         silver.rebuild_partitions(promoted, days)
 

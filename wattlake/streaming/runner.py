@@ -11,7 +11,8 @@ from wattlake.settings import Settings
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_NO_BATCH = -1
+# The number of the empty batch that a handler gets when nothing has arrived.
+NO_BATCH = -1
 
 
 def run_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
@@ -45,4 +46,4 @@ def run_batches(
     spark = stream.sparkSession
     run_query(spark, stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_note), checkpoint)
     if not handled:
-        handle(spark.createDataFrame([], stream.schema).limit(0), _NO_BATCH)
+        handle(spark.createDataFrame([], stream.schema).limit(0), NO_BATCH)
