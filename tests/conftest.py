@@ -17,7 +17,14 @@ from wattlake.session import build_session
 from wattlake.sources.schemas import INPUT_TABLES
 from wattlake.sources.tables import Table, partition_name
 
-JVM_OPTIONS = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=400m", "-XX:+UseParallelGC")
+# The tests run many short jobs, for which a quick start beats peak speed.
+# They also run under the ASCII default charset of a host without a locale.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=400m",
+    "-XX:+UseParallelGC",
+    "-Dfile.encoding=US-ASCII",
+)
 
 
 @pytest.fixture(scope="session")
@@ -30,9 +37,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
-            # The tests run many short jobs with the same plans, so start-up cost is all there is.
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",

@@ -23,6 +23,7 @@ _ODD_NUMBERS = (None, "", "n/a", "NaN", "12,5", "12d", "1e999", "\t7", " 80 ", "
 _ODD_TIMES = (None, "", "soon", "2025-02-30T01", "2025-03-09", "2025-03-09 02", "2025-03-09T24")
 _ODD_FACILITIES = (None, "", "a-1", " A-1", "GONE")
 _ODD_BODIES = (None, "", "null", "7", '"text"', "[]", "{}", "<html>", '{"a": [1', "{'a': 1}")
+_DISGUISED = '{"email": "x", "ticket_id": 1, "data": {}, "updated_at": "2020-01-01T00"}'
 _SOURCES = ("Procore", "fuel/tanks", "météo feed", "007", "__HIVE_DEFAULT_PARTITION__", "x" * 300)
 
 
@@ -60,7 +61,7 @@ class _Maker:
         return self.mostly(self.pick(*usual), _ABSENT, None, "")
 
     def nested(self, key: str, *usual: str) -> Any:
-        return self.mostly(self.document(**{key: self.field(*usual)}), _ABSENT, None, "flat", [1])
+        return self.mostly(self.document(**{key: self.field(*usual)}), _ABSENT, None, _DISGUISED, [1])
 
     def body(self, document: Any) -> str | None:
         return self.mostly(json.dumps(document, ensure_ascii=self.pick(True, False)), *_ODD_BODIES)
@@ -98,9 +99,9 @@ class _Maker:
                     respondent=self.mostly(region, _ABSENT, "r1"),
                     type=self.mostly("D", "d", None),
                     value=self.mostly(self.demand(), _ABSENT, 17, 17.5, True, share=0.7),
-                    **{"value-units": self.field("MWh")},
+                    **{"value-units": self.field("MW·h")},
                 ),
-                *(None, 5, "text", []),
+                *(None, 5, _DISGUISED, []),
                 share=0.97,
             )
             for _ in range(self.random.randrange(25))
@@ -163,11 +164,11 @@ class _Maker:
             ticket_priority=self.field("low", " Urgent"),
             requester=self.nested("email", "ana@one.example", " ANA@one.example", "bo@two.example"),
             agent=self.nested("email", "cy@desk.example"),
-            group=self.nested("name", "Cooling", "Power"),
+            group=self.nested("name", "Cooling", "Énergie"),
             ticket_created_at=self.instant_text(self.instant()),
             ticket_updated_at=self.instant_text(self.instant()),
         )
-        wrapped = {"freshdesk_webhook": self.mostly(ticket, None, "flat"), "ticket_id": 99}
+        wrapped = {"freshdesk_webhook": self.mostly(ticket, None, _DISGUISED), "ticket_id": 99}
         text = self.body(self.pick(ticket, wrapped))
         body = self.mostly(None if text is None else text.encode(), b'{"a": "\xff"}', share=0.98)
         return {
@@ -184,12 +185,12 @@ class _Maker:
                 self.document(
                     id=self.field(1, "1", 2, 3),
                     project_id=self.field(70, "71"),
-                    subject=self.field("Move the drain"),
+                    subject=self.field("Move the ½ inch drain"),
                     status=self.field("draft", " Open", "closed"),
                     created_by=self.nested("email", "di@site.example"),
                     updated_at=self.instant_text(fetched_at - timedelta(minutes=self.pick(-5, 0, 60))),
                 ),
-                *(None, "text", []),
+                *(None, "", _DISGUISED, []),
             )
             for _ in range(self.random.randrange(6))
         ]
@@ -220,7 +221,7 @@ class _Maker:
                     subject="of the envelope",
                     data=self.mostly(self.event(), _ABSENT, None, '{"source": "x"}', [], {}),
                 ),
-                *(None, 3, []),
+                *(None, 3, _DISGUISED, []),
             )
             for _ in range(self.random.randrange(1, 5))
         ]

@@ -85,11 +85,16 @@ def test_folding_trims_only_spaces(spark):
 def test_absent_null_and_misplaced_fields_are_told_apart(spark):
     bodies = ['{"a": {"b": 7}}', '{"a": {"b": null}}', '{"a": {"B": 7}}', '{"a": "b"}', "[1]"]
     document = F.parse_json("x")
-    value = documents.texts_at(document, ["a.b"])["a"]["b"]
+    value = documents.read_object("x", ["a.b"])["a"]["b"]
     read = apply(spark, "string", bodies, documents.blank_if_absent(value, document, "a.b"))
     assert read == ["7", None, "", "", ""]
 
 
+def test_one_stray_element_does_not_cost_an_array_its_objects(spark):
+    [read] = apply(spark, "string", ['[{"a": "é"}, 5, {"a": 1.0}]'], documents.read_objects("x", ["a"]))
+    assert (read[0], read[2]) == ({"a": "é"}, {"a": "1.0"})
+
+
 def test_json_types(spark):
     bodies = ['"1"', "1", "1.5e300", "true", "null", '{"a": 1}', "[]"]
     types = apply(spark, "string", bodies, documents.json_type(F.parse_json("x")))

@@ -23,14 +23,14 @@ def final_plan(result):
     [
         ("regional_performance", 1),
         ("ml_features", 2),
-        ("energy_revision_history", 1),
+        ("energy_gap_report", 1),
         ("demand_anomaly_alerts", 1),
         ("demand_capacity_asof", 2),
         ("hourly_demand_forecast", 1),
-        ("billing_daily_movements", 1),
+        ("billing_revenue_summary", 1),
         ("customer_energy_allocation", 2),
         ("ticket_backlog_daily", 1),
-        ("rfi_open_aging", 2),
+        ("ticket_channel_reconciliation", 2),
     ],
 )
 def test_reports_read_each_table_once_and_stay_in_the_jvm(spark, sample_dir, job, fact_scans):

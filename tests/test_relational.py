@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tests.helpers import assert_same_rows, frame, rows_of, session_conf, values
 from wattlake.operators.components import component_roots
 from wattlake.operators.history import version_history
-from wattlake.operators.joins import asof_join, join_nulls_equal, lookup
+from wattlake.operators.joins import asof_join, join_back, lookup
 from wattlake.operators.ranking import exact_percentiles, first_rows, keep_first, value_ranks
 from wattlake.operators.regression import fit_least_squares
 
@@ -37,11 +37,12 @@ def test_first_rows_numbers_each_key_and_treats_nulls_as_one(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_lookup_gives_the_same_rows_when_the_dimension_is_too_large_to_broadcast(spark, how):
+@pytest.mark.parametrize("spread_by", ["n", None])
+def test_a_dimension_too_large_to_broadcast_gives_the_same_rows(spark, how, spread_by):
     facts = frame(spark, "n int, k string", list(enumerate(["hot"] * 50 + ["b", "gone", None])))
     dimension = frame(spark, "k string, label string", [("hot", "H"), ("b", "B"), ("idle", "I")])
     with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
-        salted = lookup(facts, dimension, "k", how, ["n"])
+        salted = lookup(facts, dimension, "k", how, spread_by)
         assert "Broadcast" not in salted._jdf.queryExecution().executedPlan().toString()
         assert salted.columns[:2] == ["n", "k"]
         assert_same_rows(rows_of(salted), rows_of(facts.join(dimension, "k", how)))
@@ -50,7 +51,7 @@ def test_lookup_gives_the_same_rows_when_the_dimension_is_too_large_to_broadcast
 def test_null_keys_can_be_made_to_match(spark):
     left = frame(spark, "k string, l int", [(None, 1), ("", 2)])
     right = frame(spark, "k string, r int", [(None, 9)])
-    assert values(join_nulls_equal(left, right, ["k"], "left"), "l", "r") == [(1, 9), (2, None)]
+    assert values(join_back(left, right, ["k"], "left"), "l", "r") == [(1, 9), (2, None)]
 
 
 @few_examples
@@ -68,9 +69,10 @@ def test_asof_join_finds_the_latest_row_in_reach(spark, lefts, rights):
     assert_same_rows(rows_of(asof_join(left, right, "k", "lt", "rt", 3, "n")), expected)
 
 
+@pytest.mark.parametrize("max_rows", [0, 7, 1000])
 @few_examples
 @given(st.dictionaries(st.tuples(keys, clocks), st.sampled_from([1, 1, 1, 2]), min_size=12))
-def test_version_history_merges_runs_across_days(spark, observations):
+def test_version_history_merges_runs_across_days(spark, max_rows, observations):
     expected = []
     for key in "ab":
         timeline = sorted((time, v) for (k, time), v in observations.items() if k == key)
@@ -88,8 +90,8 @@ def test_version_history_merges_runs_across_days(spark, observations):
             for number, (time, value) in enumerate(starts, 1)
         ]
     rows = [(key, time, value) for (key, time), value in observations.items()]
-    history = version_history(frame(spark, "k string, t timestamp_ntz, v int", rows), ["k"], "t", "v")
-    assert_same_rows(rows_of(history), expected)
+    data = frame(spark, "k string, t timestamp_ntz, v int", rows)
+    assert_same_rows(rows_of(version_history(data, ["k"], "t", "v", max_rows)), expected)
 
 
 @few_examples

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.text import fold
 from wattlake.operators.components import component_roots
+from wattlake.operators.joins import join_back
 from wattlake.sources.scratch import materialize
 
 
@@ -24,7 +25,7 @@ def link_accounts(records: DataFrame) -> DataFrame:
         .agg(F.min("billing_date").alias("first_billed"), F.max("billing_date").alias("last_billed"))
     )
     ids = sightings.groupBy("customer_id").agg(F.min("name").alias("node"), *dates)
-    roots = component_roots(sightings.join(ids, "customer_id").select("name", "node"))
+    roots = component_roots(join_back(sightings, ids, ["customer_id"]).select("name", "node"))
 
     # An id without any name is an account of its own.
     members = ids.join(roots, "node", "left").selectExpr(
@@ -38,15 +39,6 @@ def link_accounts(records: DataFrame) -> DataFrame:
         .join(other_names, F.expr("account.name = root"), "left")
         .withColumn("account_names", F.expr("IF(account.name IS NULL, 0, 1 + zeroifnull(count))"))
     )
-    return (
-        members.select("customer_id", "account")
-        .join(accounts, "account")
-        .select(
-            "customer_id",
-            "account_id",
-            "account_ids",
-            "account_names",
-            "first_billed",
-            "last_billed",
-        )
+    return join_back(members.select("customer_id", "account"), accounts, ["account"]).select(
+        "customer_id", "account_id", "account_ids", "account_names", "first_billed", "last_billed"
     )

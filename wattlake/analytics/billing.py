@@ -14,8 +14,10 @@ from wattlake.functions.times import day_of_month_bit, month_start
 from wattlake.operators.export_lines import null_non_finite
 from wattlake.operators.facilities import add_facility, keep_known
 from wattlake.operators.gold import energy_cost
+from wattlake.operators.joins import join_back
 from wattlake.operators.suites import INVOICE_STATUSES
 from wattlake.sources.schemas import BILLING_LINE
+from wattlake.sources.scratch import materialize
 
 _FACILITY_DAY = ["facility_id", "billing_date"]
 
@@ -64,7 +66,7 @@ def daily_movements(lines: DataFrame) -> DataFrame:
     Every holding is entered twice, as the present of its own export and as the past of the next
     one. Grouping the entries then compares all exports at once.
     """
-    holdings = (
+    holdings = materialize(
         lines.where(all_present("facility_id", "customer"))
         .groupBy(*_FACILITY_DAY, "customer")
         .agg(sum_or_zero("rack_count").alias("held"))
@@ -103,16 +105,18 @@ def allocate_energy(lines: DataFrame, kpis: DataFrame) -> DataFrame:
     The energy of a day without qualifying lines goes to a null customer, so nothing is lost.
     """
     claims = (
-        lines.where("power_allocation_kw > 0 AND customer IS NOT NULL")
+        lines.where(all_present(*_FACILITY_DAY, "customer") & F.expr("power_allocation_kw > 0"))
         .groupBy(*_FACILITY_DAY, "customer")
         .agg(F.sum("power_allocation_kw").alias("kw"))
     )
     totals = claims.groupBy(*_FACILITY_DAY).agg(F.sum("kw").alias("total_kw"))
     energy = kpis.selectExpr("facility_id", "measurement_date AS billing_date", "total_energy_mwh")
+    days = energy.join(totals, _FACILITY_DAY, "left")
+    shares = join_back(claims, days, _FACILITY_DAY).unionByName(
+        days.where("total_kw IS NULL"), allowMissingColumns=True
+    )
     return (
-        energy.join(totals, _FACILITY_DAY, "left")
-        .join(claims, _FACILITY_DAY, "left")
-        .groupBy(month_start("billing_date").alias("month"), "facility_id", "customer")
+        shares.groupBy(month_start("billing_date").alias("month"), "facility_id", "customer")
         .agg(
             F.count("*").alias("days"),
             F.expr("sum(total_energy_mwh * coalesce(kw / total_kw, 1)) AS allocated_mwh"),
@@ -134,8 +138,7 @@ def revenue_at_risk(lines: DataFrame, summary: DataFrame) -> DataFrame:
     risky_days = F.bit_or(F.when(is_at_risk, day_of_month_bit("billing_date"))).alias("day_set")
     share = F.expr("IF(revenue_usd >= 0.01, at_risk_revenue_usd / revenue_usd, NULL)")
     return (
-        lines.where("customer IS NOT NULL")
-        .join(tiers, _FACILITY_DAY, "left")
+        join_back(lines.where("customer IS NOT NULL"), tiers, _FACILITY_DAY, "left")
         .groupBy("customer", "month", "facility_id")
         .agg(risky_days, *[usd.alias(name) for name, usd in amounts.items()])
         .groupBy("customer", "month")
@@ -186,7 +189,7 @@ def active_customers(records: DataFrame, facilities: DataFrame) -> DataFrame:
     A null region stands for all regions. The lines are read once into one HyperLogLog sketch per
     region and day; every longer period and the overall figure is a union of those sketches.
     """
-    billed = keep_known(records.where("customer_id IS NOT NULL"), facilities, "customer_id")
+    billed = keep_known(records.where("customer_id IS NOT NULL"), facilities)
     # Sketches ignore empty text, so ids are hashed first.
     sketch = F.hll_sketch_agg(F.xxhash64("customer_id"), _SKETCH_PRECISION)
     days = (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.documents import json_type, object_members
 from wattlake.operators.events import source_of
+from wattlake.operators.joins import join_back
 from wattlake.operators.messages import parse_messages
 from wattlake.sources.schemas import EVENT_FIELDS
 from wattlake.sources.scratch import materialize
@@ -26,7 +27,7 @@ def field_usage(messages: DataFrame) -> DataFrame:
         .select(
             "message_id",
             "enqueued_at",
-            source_of("document").alias("source"),
+            source_of("body").alias("source"),
             F.map_entries(types).alias("layout"),
         )
         .distinct()
@@ -43,7 +44,7 @@ def field_usage(messages: DataFrame) -> DataFrame:
         .agg(F.sum("events").alias("events"), *seen)
     )
     totals = layouts.groupBy("source").agg(F.sum("events").alias("source_events"))
-    return fields.join(totals, "source").select(
+    return join_back(fields, totals, ["source"]).select(
         "source",
         "field_name",
         "json_type",

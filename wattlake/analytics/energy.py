@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattlake.functions.numbers import sum_or_zero
 from wattlake.functions.times import day_of_month_bit, hour_start, month_start
 from wattlake.operators.gold import energy_cost
+from wattlake.operators.joins import join_back
 from wattlake.operators.ranking import first_rows
 from wattlake.sources.scratch import materialize
 
@@ -132,7 +133,7 @@ def batch_lineage(typed: DataFrame, readings: DataFrame) -> DataFrame:
     )
     gold_days = batches.where("rows_used > 0").groupBy(*day).agg(F.sum("energy_mwh").alias("total"))
     share = F.try_divide("energy_mwh", "total").alias("energy_share")
-    return batches.join(gold_days, day).select(*batches.columns, share)
+    return join_back(batches, gold_days, day).select(*batches.columns, share)
 
 
 def feature_correlations(features: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from wattlake.functions.columns import all_present, with_column_once
 from wattlake.functions.times import hour_start, hours, whole_hours_between
 from wattlake.operators.facilities import keep_known
 from wattlake.operators.history import version_history
-from wattlake.operators.joins import join_nulls_equal
+from wattlake.operators.joins import join_back
 from wattlake.operators.silver_energy import READING_KEY, SERIES_KEY, is_usable, latest_readings
 
 
@@ -92,7 +92,7 @@ def find_anomalies(
     )
     z_score = F.expr("try_divide(energy_demand_mwh - baseline_mean_mwh, baseline_std_mwh)")
     return (
-        join_nulls_equal(readings, suspects, hour_key)
+        join_back(readings, suspects, hour_key)
         .select(*READING_KEY, "energy_demand_mwh", *baseline, z_score.alias("z_score"))
         .where(F.abs("z_score") > max_z)
         .withColumn("direction", F.expr("IF(z_score > 0, 'spike', 'drop')"))

@@ -12,7 +12,7 @@ from wattlake.functions.columns import with_column_once
 from wattlake.functions.text import fold
 from wattlake.functions.times import hours, hours_between, parse_instant, utc_clock
 from wattlake.operators.events import TICKET_SOURCE
-from wattlake.operators.joins import join_nulls_equal
+from wattlake.operators.joins import join_back
 from wattlake.operators.ranking import exact_percentiles, keep_first
 from wattlake.sources.scratch import materialize
 
@@ -67,7 +67,7 @@ def resolution_times(versions: DataFrame) -> DataFrame:
         F.avg("hours").alias("mean_hours"),
     )
     spread = exact_percentiles(tickets, group, "hours", {"median_hours": 0.5, "p90_hours": 0.9})
-    return join_nulls_equal(totals, spread, group, "left")
+    return join_back(totals, spread, group, "left")
 
 
 def daily_backlog(

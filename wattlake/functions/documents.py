@@ -1,7 +1,14 @@
-"""Access to JSON documents held as ``variant``, which tells absent from null and 0 from "0"."""
+"""Reading JSON documents.
+
+Two readers share the work. A parsed ``variant`` answers questions of shape: it tells an absent
+field from a null one, and an object from a string that holds one. ``from_json`` supplies the text,
+because ``variant`` respells numbers and decodes strings in the JVM's default charset, which garbles
+them wherever that is not UTF-8.
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -10,28 +17,39 @@ from pyspark.sql import functions as F
 from wattlake.functions.columns import ColumnLike
 
 
-def value_at(document: ColumnLike, path: str) -> Column:
-    """The value at a dotted path. It is SQL null only if absent; a JSON null is a value."""
-    return F.try_variant_get(document, f"$.{path}", "variant")
+def text_schema(paths: Iterable[str]) -> str:
+    """The struct type that reads each of these dotted paths as text.
 
+    Such a field holds a string's content or another value's JSON text, and null if it is absent,
+    null or below something that is no object.
+    """
+    below = defaultdict(list)
+    for path in paths:
+        key, *rest = path.split(".", 1)
+        below[key] += rest
+    fields = [f"`{key}`: {text_schema(rest) if rest else 'string'}" for key, rest in below.items()]
+    return f"struct<{', '.join(fields)}>"
 
-def text_at(document: ColumnLike, path: str) -> Column:
-    """A string's content or another value's JSON text; null if absent or null."""
-    return F.try_variant_get(document, f"$.{path}", "string")
 
+def read_object(text: ColumnLike, paths: Iterable[str]) -> Column:
+    """Some paths of a JSON object as a :func:`text_schema` struct."""
+    return F.from_json(text, text_schema(paths))
 
-def texts_at(document: ColumnLike, paths: Iterable[str]) -> Column:
-    """:func:`text_at` for several paths, as a struct nested like the document.
 
-    One cast walks the object once, where separate lookups would each search it from the start.
-    No two paths may begin with the same key.
+def read_objects(text: ColumnLike, paths: Iterable[str]) -> Column:
+    """:func:`read_object` for each element of a JSON array, or for a lone object.
+
+    The typed reader gives up on a whole array over one element that is no object. Only such
+    arrays are split into elements first and read one by one.
     """
+    schema = text_schema(paths)
+    one_by_one = F.transform(F.from_json(text, "array<string>"), lambda e: F.from_json(e, schema))
+    return F.coalesce(F.from_json(text, f"array<{schema}>"), one_by_one)
 
-    def field(path: str) -> str:
-        key, _, rest = path.partition(".")
-        return f"`{key}`: struct<{field(rest)}>" if rest else f"`{key}`: string"
 
-    return F.try_variant_get(document, "$", f"struct<{', '.join(map(field, paths))}>")
+def value_at(document: ColumnLike, path: str) -> Column:
+    """The value at a dotted path. It is SQL null only if absent; a JSON null is a value."""
+    return F.try_variant_get(document, f"$.{path}", "variant")
 
 
 def blank_if_absent(text: ColumnLike, document: ColumnLike, path: str) -> Column:
@@ -39,9 +57,9 @@ def blank_if_absent(text: ColumnLike, document: ColumnLike, path: str) -> Column
     return F.coalesce(text, F.when(F.isnull(value_at(document, path)), ""))
 
 
-def is_object(document: ColumnLike) -> Column:
-    """Whether the value is a JSON object; never null."""
-    return F.isnotnull(F.try_variant_get(document, "$", "struct<>"))
+def is_object(document: ColumnLike, path: str | None = None) -> Column:
+    """Whether the document, or its value at a dotted path, is a JSON object; never null."""
+    return F.isnotnull(F.try_variant_get(document, f"$.{path}" if path else "$", "struct<>"))
 
 
 def array_elements(document: ColumnLike) -> Column:
@@ -68,5 +86,5 @@ def json_type(value: ColumnLike) -> Column:
 
 
 def to_json_with_nulls(value: Column) -> Column:
-    """JSON text in which null fields are written out, so that a reader can tell them from absent."""
+    """JSON text with its null fields written out, so that a reader can tell them from absent."""
     return F.to_json(value, {"ignoreNullFields": "false"})

@@ -97,7 +97,7 @@ def _clip_in_passes(values: DataFrame, groups: DataFrame, max_deviations: float)
     has_outliers = (lowest < highest) & ((lowest < mean - reach) | (highest > mean + reach))
     settled: list[DataFrame] = []
     while not ranges.isEmpty():
-        remaining = lookup(values, ranges, "key", "inner", ["mwh"]).where("mwh BETWEEN low AND high")
+        remaining = lookup(values, ranges, "key", "inner").where("mwh BETWEEN low AND high")
         remaining = materialize(remaining.select("key", "readings", "mwh"))
         figures = materialize(
             remaining.groupBy("key", "readings").agg(

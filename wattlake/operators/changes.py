@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.operators.silver_energy import LANDING_ORDER
@@ -10,26 +10,32 @@ from wattlake.operators.silver_energy import LANDING_ORDER
 _RESTATED_FROM_MWH = 0.001
 
 
-def reading_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+def reading_changes(before: DataFrame, after: DataFrame, was_touched: Column) -> DataFrame:
     """One row per hour and series in either state of Silver energy, with its ``action``.
 
     That is ``insert``, ``delete``, ``update`` (another Bronze row won, even with the same value)
-    or ``unchanged``.
+    or ``unchanged``. Only the rows that meet ``was_touched`` can differ and are compared.
     """
-    # Packed into a struct, null regions match each other.
-    key = "struct(measurement_timestamp, facility_id, source_region) AS key"
-    origin = f"struct({', '.join(name for name in LANDING_ORDER if name in before.columns)})"
-    old = before.selectExpr(key, f"{origin} AS old_row", "energy_demand_mwh AS previous_demand_mwh")
+    key = ["measurement_timestamp", "facility_id", "source_region"]
     values = ["energy_demand_mwh", "demand_tier", "bronze_batch_id"]
-    new = after.selectExpr(key, f"{origin} AS new_row", *values)
+    previous = "energy_demand_mwh AS previous_demand_mwh"
+    origin = f"struct({', '.join(name for name in LANDING_ORDER if name in before.columns)})"
+    old = before.where(was_touched).selectExpr(*key, previous, f"{origin} AS origin").alias("old")
+    new = after.where(was_touched).selectExpr(*key, *values, f"{origin} AS origin").alias("new")
     action = (
-        F.when(F.isnull("old_row"), "insert")
-        .when(F.isnull("new_row"), "delete")
-        .when(F.equal_null("old_row", "new_row"), "unchanged")
+        F.when(F.isnull("old.origin"), "insert")
+        .when(F.isnull("new.origin"), "delete")
+        .when(F.equal_null("old.origin", "new.origin"), "unchanged")
         .otherwise("update")
     )
-    compared = old.join(new, "key", "full")
-    return compared.select("key.*", action.alias("action"), "previous_demand_mwh", *values)
+    compared = old.join(new, [F.expr(f"old.{name} <=> new.{name}") for name in key], "full").select(
+        *[F.coalesce(f"old.{name}", f"new.{name}").alias(name) for name in key],
+        action.alias("action"),
+        "previous_demand_mwh",
+        *values,
+    )
+    untouched = after.where(~was_touched).selectExpr(*key, "'unchanged'", previous, *values)
+    return compared.union(untouched)
 
 
 def kpi_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.operators.joins import join_back
 from wattlake.sources.scratch import materialize
 
 
@@ -33,14 +34,15 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Point every node's larger neighbours at the smallest node around it."""
     around = _both_directions(links)
     smallest = around.groupBy("centre").agg(F.min(F.least("centre", "neighbour")).alias("root"))
-    return links.withColumnRenamed("root", "centre").join(smallest, "centre").select("node", "root")
+    larger = links.withColumnRenamed("root", "centre")
+    return join_back(larger, smallest, ["centre"]).select("node", "root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point every node and its smaller neighbours at the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
     return (
-        links.join(smallest, "node")
+        join_back(links, smallest, ["node"])
         .selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
         .distinct()
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.columns import with_column_once
-from wattlake.functions.documents import is_object
+from wattlake.functions.documents import array_elements, is_object, read_object, read_objects, text_schema, value_at
 from wattlake.functions.times import (
     compact_text,
     hour_start,
@@ -36,8 +36,7 @@ SOURCE_SYSTEM = "EIA_API"
 SOURCE_ENDPOINT = "electricity/rto/region-data"
 
 _BRONZE_NAMES = {key: "eia_" + key.replace("-", "_") for key in RECORD_KEYS}
-_RECORDS_TYPE = "array<struct<" + ", ".join(f"`{key}`: string" for key in RECORD_KEYS) + ">>"
-_BODY_SCHEMA = f"response struct<data: {_RECORDS_TYPE}>, _misfit string"
+_BODY_SCHEMA = f"response struct<data: array<{text_schema(RECORD_KEYS)}>>, _misfit string"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_misfit",
     "allowSingleQuotes": "false",
@@ -49,14 +48,17 @@ _VERDICTS = ("other_series", "bad_period", "outside_window", "kept")
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``records`` (``response.data``, or null) and ``status``: ok, no_data or unreadable.
 
-    Bodies are read with the declared schema. That reader gives up on a whole array over one
-    element that is no object, so the few bodies that don't fit take the slower ``variant`` path.
+    Bodies are read with the declared schema. The few that don't fit it, perhaps over one element
+    that is no object, are looked at again element by element.
     """
     declared = F.from_json("body", _BODY_SCHEMA, _STRICT_JSON)
     document = F.try_parse_json("body")
-    records = F.when(F.isnull("_body._misfit"), F.col("_body.response.data")).otherwise(
-        F.try_variant_get(document, "$.response.data", _RECORDS_TYPE)
+    salvaged = F.zip_with(
+        array_elements(value_at(document, "response.data")),
+        read_objects(read_object("body", ["response.data"])["response"]["data"], RECORD_KEYS),
+        lambda element, record: F.when(is_object(element), record),
     )
+    records = F.when(F.isnull("_body._misfit"), F.col("_body.response.data")).otherwise(salvaged)
     status = (
         F.when(F.array_size("records") > 0, "ok")
         .when(is_object(document), "no_data")
@@ -110,7 +112,7 @@ def bronze_energy(
     """
     batch_id = F.concat_ws("_", F.lit("eia"), "eia_region", compact_text("fetched_at"))
     labelled = (
-        lookup(responses, grid_regions, "eia_region", "left", ["response_id"])
+        lookup(responses, grid_regions, "eia_region", "left", "response_id")
         .transform(with_column_once, "_ingestion_timestamp", iso_text("fetched_at"))
         .transform(with_column_once, "_batch_id", batch_id)
     )

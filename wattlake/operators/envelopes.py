@@ -8,13 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.columns import with_column_once
-from wattlake.functions.documents import (
-    array_elements,
-    is_object,
-    text_at,
-    to_json_with_nulls,
-    value_at,
-)
+from wattlake.functions.documents import array_elements, is_object, read_objects, to_json_with_nulls
 from wattlake.functions.hashing import uuid_from
 from wattlake.functions.text import empty_to_null
 from wattlake.operators import events
@@ -63,43 +57,66 @@ def ticket_envelopes(tickets: DataFrame) -> DataFrame:
     return wrap_envelopes(tickets, "delivery_id", TICKET_FIELDS, TICKET_EVENT_TYPE, subject)
 
 
-def push_arrivals(pushes: DataFrame) -> DataFrame:
-    """One arrival per envelope of a push, or per unusable push. Redelivered envelopes stay.
+def judge_pushes(pushes: DataFrame) -> DataFrame:
+    """Add ``reasons``: for each envelope of a push, why it is refused, or null for an event.
 
-    A body is one envelope or an array of them. Events also get their ``envelope_id``, their
-    ``data`` as ``record_json`` and, as ``push_source``, the source of their push's first event.
+    A body is one envelope or an array of them. For any other body, ``reasons`` itself is null.
     """
     envelopes = F.coalesce(
         array_elements("document"), F.when(is_object("document"), F.array("document"))
     )
-    payloads = F.transform("envelopes", lambda envelope: value_at(envelope, "data"))
-    first_event = F.get(F.filter(payloads, is_object), 0)
-    reason = (
-        F.when(F.isnull("document"), events.INVALID_JSON)
-        .when(~is_object("envelope"), events.WRONG_SHAPE)
-        .when(~is_object("event"), events.NO_DATA)
+    parsed = with_column_once(pushes, "document", F.try_parse_json("body"))
+    return with_column_once(parsed, "reasons", F.transform(envelopes, _refusal))
+
+
+def malformed_pushes(pushes: DataFrame) -> DataFrame:
+    """Dead letters for the pushes and envelopes that carry no event."""
+    return events.refused(_split(judge_pushes(pushes)))
+
+
+def push_arrivals(pushes: DataFrame) -> DataFrame:
+    """One arrival per envelope or unusable push. Redelivered envelopes stay.
+
+    Events also get their ``envelope_id``, their ``data`` as ``record_json`` and, as
+    ``push_source``, the source of their push's first event.
+    """
+    first_usable = F.array_position(F.transform("reasons", F.isnull), True).cast("int") - 1
+    first_event = F.get("contents", first_usable)
+    content = F.get("contents", "element_index")
+    read = (
+        judge_pushes(pushes)
+        .transform(with_column_once, "contents", read_objects("body", ["id", "data"]))
+        .transform(with_column_once, "push_source", events.source_of(first_event["data"]))
     )
-    return (
-        pushes.transform(with_column_once, "document", F.try_parse_json("body"))
-        .transform(with_column_once, "envelopes", envelopes)
-        .withColumn("push_source", events.source_of(first_event))
-        .select("*", F.posexplode_outer("envelopes").alias("element_index", "envelope"))
-        .where("element_index IS NOT NULL OR envelopes IS NULL")
-        .fillna({"element_index": events.WHOLE_BODY})
-        .transform(with_column_once, "event", value_at("envelope", "data"))
-        .withColumn("reason", reason)
-        .transform(events.add_event_fields, "event")
-        .select(
-            *events.arrival_columns(CHANNEL, "push_id", "received_at"),
-            *EVENT_FIELDS,
-            F.to_json("event").alias("record_json"),
-            empty_to_null(text_at("envelope", "id")).alias("envelope_id"),
-            "push_source",
-        )
+    arrivals = _split(
+        read,
+        content["data"].alias("record_json"),
+        empty_to_null(content["id"]).alias("envelope_id"),
+        F.col("push_source"),
     )
+    return events.add_event_fields(arrivals, "record_json")
 
 
 def as_envelopes(pushed_events: DataFrame) -> DataFrame:
     """Pushed events with ``push_id``, ``envelope_index`` and ``received_at`` as their origin."""
     names = {"item_id": "push_id", "element_index": "envelope_index", "arrived_at": "received_at"}
     return pushed_events.withColumnsRenamed(names).withColumn("push_id", F.expr("bigint(push_id)"))
+
+
+def _refusal(envelope: Column) -> Column:
+    return (
+        F.when(is_object(envelope, "data"), None)
+        .when(is_object(envelope), events.NO_DATA)
+        .otherwise(events.WRONG_SHAPE)
+    )
+
+
+def _split(judged: DataFrame, *columns: Column) -> DataFrame:
+    """One arrival per envelope or unusable push, with further columns."""
+    reason = (
+        F.when(F.isnull("document"), events.INVALID_JSON)
+        .when(F.isnull("reasons"), events.WRONG_SHAPE)
+        .otherwise(F.col("element"))
+    )
+    envelopes = events.explode_elements(judged, "reasons").withColumn("reason", reason)
+    return envelopes.select(*events.arrival_columns(CHANNEL, "push_id", "received_at"), *columns)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.columns import ColumnLike, with_column_once
-from wattlake.functions.documents import text_at, texts_at
+from wattlake.functions.documents import read_object
 from wattlake.functions.text import empty_to_null
 from wattlake.functions.times import utc_date
 from wattlake.sources.schemas import EVENT_FIELDS
@@ -53,15 +53,27 @@ def arrival_columns(channel: str, item_id: str, arrived_at: str) -> list[Column]
     ]
 
 
-def source_of(event: ColumnLike) -> Column:
-    """The source that an event document names, or ``unknown``."""
-    return _known_source(text_at(event, "source"))
+def explode_elements(items: DataFrame, elements: str) -> DataFrame:
+    """One row per ``element`` of an array column, with its ``element_index``.
+
+    An item whose array is null gives one row for its whole body; an empty array gives none.
+    """
+    return (
+        items.select("*", F.posexplode_outer(elements).alias("element_index", "element"))
+        .where(F.isnotnull("element_index") | F.isnull(elements))
+        .fillna({"element_index": WHOLE_BODY})
+    )
+
+
+def source_of(event_json: ColumnLike) -> Column:
+    """The source that an event names, or ``unknown``."""
+    return _known_source(read_object(event_json, ["source"])["source"])
 
 
-def add_event_fields(rows: DataFrame, event: str) -> DataFrame:
-    """Add the event fields of a document column as unparsed text; null where absent."""
+def add_event_fields(rows: DataFrame, event_json: str) -> DataFrame:
+    """Add the event fields of a JSON text column as unparsed text; null where absent."""
     return (
-        with_column_once(rows, "_fields", texts_at(event, EVENT_FIELDS))
+        with_column_once(rows, "_fields", read_object(event_json, EVENT_FIELDS))
         .selectExpr("* EXCEPT (_fields)", "_fields.*")
         .withColumn("source", _known_source("source"))
     )

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from wattlake.operators.joins import lookup
 
 
-def add_facility(rows: DataFrame, facilities: DataFrame, spread_by: str) -> DataFrame:
+def add_facility(rows: DataFrame, facilities: DataFrame, spread_by: str | None = None) -> DataFrame:
     """Add ``facility_metro`` and ``facility_region``, which are null for unknown facilities.
 
     ``spread_by`` names a column, usually the time, that varies within a facility.
     """
-    return lookup(rows, facilities, "facility_id", "left", [spread_by])
+    return lookup(rows, facilities, "facility_id", "left", spread_by)
 
 
-def keep_known(rows: DataFrame, facilities: DataFrame, spread_by: str) -> DataFrame:
+def keep_known(rows: DataFrame, facilities: DataFrame, spread_by: str | None = None) -> DataFrame:
     """Like :func:`add_facility`, but drop the rows of unknown facilities."""
-    return lookup(rows, facilities, "facility_id", "inner", [spread_by])
+    return lookup(rows, facilities, "facility_id", "inner", spread_by)
 
 
 def count_unknown(rows: DataFrame, facilities: DataFrame) -> DataFrame:

@@ -7,43 +7,62 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlake.functions.columns import all_present
+from wattlake.operators.skew import MAX_ROWS_PER_KEY, hot_keys
+from wattlake.sources.scratch import materialize
 
 
-def version_history(rows: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
+def version_history(
+    rows: DataFrame, key: Sequence[str], time: str, value: str, max_rows: int = MAX_ROWS_PER_KEY
+) -> DataFrame:
     """One row per key and run of equal values, in time order.
 
-    ``rows`` must have one non-null value per key and time. The result has the key, the value,
+    ``rows`` must have one value per key and time, and no nulls. The result has the key, the value,
     ``version_number`` (from 1), ``valid_from``, ``valid_to`` (null for the last version) and
-    ``previous_value``.
-
-    No task sees a key's whole history. Runs are found within each day; one summary row per day
-    then tells each day how it connects to the days around it.
+    ``previous_value``. Keys with far more than ``max_rows`` rows are split by day.
     """
-    day_key = [*key, "_day"]
-    in_day = Window.partitionBy(*day_key).orderBy(time)
-    runs = (
-        rows.select(*key, time, value, F.to_date(time).alias("_day"))
-        .where(all_present(*day_key))
-        .withColumn("_before", F.lag(value).over(in_day))
-        .where(~F.equal_null("_before", value))
-        .withColumns({"_run": F.row_number().over(in_day), "_until": F.lead(time).over(in_day)})
-    )
+    rows = materialize(rows.select(*key, time, value))
+    is_hot = hot_keys(rows, key, max_rows)
+    if is_hot is None:
+        return _runs(rows, key, time, value)
+    ordinary = _runs(rows.where(~is_hot), key, time, value)
+    return ordinary.unionByName(_runs_by_day(rows.where(is_hot), key, time, value))
+
+
+def _runs(rows: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
+    in_order = Window.partitionBy(*key).orderBy(time)
     return (
-        runs.join(_connect_days(runs, key, time, value), day_key)
-        .where("_run > 1 OR NOT _continues")
+        rows.withColumn("previous_value", F.lag(value).over(in_order))
+        .where(~F.equal_null("previous_value", value))
         .select(
             *key,
             value,
-            F.expr("CAST(_number_base + _run AS INT) AS version_number"),
+            F.row_number().over(in_order).alias("version_number"),
             F.col(time).alias("valid_from"),
-            F.coalesce("_until", "_next_change").alias("valid_to"),
-            F.coalesce("_before", "_carried").alias("previous_value"),
+            F.lead(time).over(in_order).alias("valid_to"),
+            "previous_value",
+        )
+    )
+
+
+def _runs_by_day(rows: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
+    """Find the runs within each day; one summary row per day then connects them across days."""
+    day_key = [*key, "_day"]
+    runs = _runs(rows.withColumn("_day", F.to_date(time)), day_key, time, value)
+    return (
+        runs.join(_connect_days(runs, key, value), day_key)
+        .where("version_number > 1 OR NOT _continues")
+        .select(
+            *key,
+            value,
+            F.expr("int(_number_base + version_number) AS version_number"),
+            "valid_from",
+            F.coalesce("valid_to", "_next_change").alias("valid_to"),
+            F.coalesce("previous_value", "_carried").alias("previous_value"),
         )
     )
 
 
-def _connect_days(runs: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
+def _connect_days(runs: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """Per key and day: the value carried in, where numbering stands and the next later change."""
     forward = Window.partitionBy(*key).orderBy("_day")
     later_days = (
@@ -54,11 +73,11 @@ def _connect_days(runs: DataFrame, key: Sequence[str], time: str, value: str) ->
     return (
         runs.groupBy(*key, "_day")
         .agg(
-            F.min_by(value, time).alias("_opening"),
-            F.max_by(value, time).alias("_closing"),
+            F.min_by(value, "valid_from").alias("_opening"),
+            F.max_by(value, "valid_from").alias("_closing"),
             F.count("*").alias("_runs"),
-            F.min(time).alias("_first_run_at"),
-            F.min("_until").alias("_second_run_at"),
+            F.min("valid_from").alias("_first_run_at"),
+            F.min("valid_to").alias("_second_run_at"),
         )
         .withColumn("_carried", F.lag("_closing").over(forward))
         .withColumn("_continues", F.equal_null("_carried", "_opening"))

@@ -19,31 +19,40 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str, spread_by: Sequence[str]
+    facts: DataFrame, dimension: DataFrame, key: str, how: str, spread_by: str | None = None
 ) -> DataFrame:
     """Join facts to a dimension with one row per key. ``how`` is inner, left, semi or anti.
 
     Dimensions grow with the business, so one is broadcast only if its size allows. Otherwise the
-    join is salted by the ``spread_by`` columns of the facts, which spreads a hot key over many
-    tasks and leaves adaptive execution free to split those further.
+    join is salted, which spreads a hot key over many tasks and leaves adaptive execution free to
+    split those further. The salt comes from ``spread_by``, a column that varies within a key.
+    Without one it comes from the task that holds the row, which also separates exact copies but
+    keeps later filters from being pushed below the join.
     """
     if fits_broadcast(dimension):
         joined = facts.join(F.broadcast(dimension), key, how)
     else:
-        salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), _SALTS))
+        salt = F.hash(spread_by) if spread_by else F.spark_partition_id()
+        salted = facts.withColumn("_salt", F.pmod(salt, _SALTS))
         copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         joined = salted.join(copies, [key, "_salt"], how).drop("_salt")
     own = facts.columns
     return joined.select(*own, *[column for column in joined.columns if column not in own])
 
 
-def join_nulls_equal(
-    left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
+def join_back(
+    rows: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti equi-join in which a null key matches a null key."""
-    other = {column: f"_right_{column}" for column in key}
-    matches = [F.equal_null(column, other[column]) for column in key]
-    return left.join(right.withColumnsRenamed(other), matches, how).drop(*other.values())
+    """Join rows to a table about their keys, such as their own aggregate. Null keys are equal.
+
+    Such a table may be nearly as large as the rows, so it is neither broadcast nor copied for
+    salting; adaptive execution splits the hot keys. It can do that only if both sides come straight
+    from a shuffle of their own. A plain equi-join would reuse the aggregate's partitioning and put
+    a hot key into one task, whereas a null-safe one never does.
+    """
+    other = {column: f"_other_{column}" for column in key}
+    matches = F.expr(" AND ".join(f"`{column}` <=> `{other[column]}`" for column in key))
+    return rows.join(per_key.withColumnsRenamed(other), matches, how).drop(*other.values())
 
 
 def asof_join(

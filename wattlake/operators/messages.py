@@ -40,7 +40,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 def message_arrivals(messages: DataFrame, channel: str = CHANNEL) -> DataFrame:
     """One arrival per message. ``record_json`` is the unchanged body, so no field is lost."""
     return (
-        events.add_event_fields(parse_messages(messages), "document")
+        events.add_event_fields(parse_messages(messages), "body")
         .withColumn("element_index", F.lit(events.WHOLE_BODY))
         .select(
             *events.arrival_columns(channel, "message_id", "enqueued_at"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.columns import with_column_once
-from wattlake.functions.documents import array_elements, blank_if_absent, is_object, texts_at
+from wattlake.functions.documents import array_elements, blank_if_absent, is_object, read_objects
 from wattlake.functions.times import hours_between, iso_text, parse_instant
 from wattlake.operators import events
 from wattlake.operators.joins import lookup
@@ -36,16 +36,15 @@ def split_responses(responses: DataFrame) -> DataFrame:
     return (
         responses.transform(with_column_once, "document", F.try_parse_json("body"))
         .transform(with_column_once, "records", array_elements("document"))
-        .select("*", F.posexplode_outer("records").alias("element_index", "record"))
-        .where("element_index IS NOT NULL OR records IS NULL")
+        .transform(events.explode_elements, "records")
+        .withColumnRenamed("element", "record")
         .withColumn("reason", reason)
-        .fillna({"element_index": events.WHOLE_BODY})
         .drop("document", "records")
     )
 
 
-def normalize_rfis(records: DataFrame) -> DataFrame:
-    """Add the fields of an RFI event to split responses that have their ``company_id``."""
+def normalize_rfis(responses: DataFrame) -> DataFrame:
+    """Split responses that have their ``company_id``, and add the fields of an RFI event."""
     ids = {name: F.expr(f"coalesce(_fields.{path}, '')") for name, path in RFI_ID_PATHS.items()}
     copied = {
         name: blank_if_absent(f"_fields.{path}", "record", path) for name, path in RFI_PATHS.items()
@@ -55,9 +54,13 @@ def normalize_rfis(records: DataFrame) -> DataFrame:
         "event_type": F.lit("rfi_updated"),
         "ingested_at": iso_text("fetched_at", "+00:00"),
     }
-    fields = texts_at("record", (RFI_ID_PATHS | RFI_PATHS).values())
-    read = with_column_once(records, "_fields", fields)
-    return read.withColumns(ids | copied | labels).drop("_fields")
+    return (
+        with_column_once(responses, "_all", read_objects("body", (RFI_ID_PATHS | RFI_PATHS).values()))
+        .transform(split_responses)
+        .withColumn("_fields", F.get("_all", "element_index"))
+        .withColumns(ids | copied | labels)
+        .drop("_all", "_fields")
+    )
 
 
 def malformed_polls(responses: DataFrame) -> DataFrame:
@@ -75,11 +78,11 @@ def poll_arrivals(
     ones are passed over, and those without a readable update time are refused. A bad response or
     record affects no other.
     """
-    listed = lookup(responses, projects, "project_id", "inner", ["response_id"])
-    age_hours = hours_between(parse_instant("updated_at"), "fetched_at")
+    listed = lookup(responses, projects, "project_id", "inner", "response_id")
+    age_hours = F.when(F.isnull("reason"), hours_between(parse_instant("updated_at"), "fetched_at"))
     reason = F.coalesce("reason", F.when(F.isnull("age_hours"), events.UNREADABLE_TIME))
     return (
-        normalize_rfis(split_responses(listed))
+        normalize_rfis(listed)
         .transform(with_column_once, "age_hours", age_hours)
         .where(F.isnull("age_hours") | (F.col("age_hours") < lookback_hours))
         .withColumn("reason", reason)

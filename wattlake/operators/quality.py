@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.numbers import finite, parse_number, sum_or_zero
 from wattlake.functions.times import hours, parse_wall_clock
-from wattlake.operators.joins import join_nulls_equal, lookup
+from wattlake.operators.joins import join_back, lookup
 from wattlake.operators.ranking import first_rows
 
 _MAX_EXAMPLES = 20
@@ -140,7 +140,7 @@ class Unique(TableCheck):
 
     def mark(self, rows: DataFrame, flag: str) -> DataFrame:
         repeated = rows.groupBy(*self.key).agg((F.count("*") > 1).alias(flag)).where(flag)
-        return join_nulls_equal(rows, repeated, self.key, "left")
+        return join_back(rows, repeated, self.key, "left")
 
 
 @dataclass(frozen=True)
@@ -174,7 +174,7 @@ class Listed(TableCheck):
         )
 
     def mark(self, rows: DataFrame, flag: str) -> DataFrame:
-        matched = lookup(rows, self._listed(), self.column, "left", rows.columns)
+        matched = lookup(rows, self._listed(), self.column, "left")
         return matched.withColumn(flag, F.isnull("_listed")).drop("_listed")
 
     def _listed(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.columns import ColumnLike
-from wattlake.operators.joins import join_nulls_equal
+from wattlake.operators.joins import join_back
 
 _BANDS_PER_DOUBLING = 128
 
@@ -60,7 +60,7 @@ def value_ranks(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     )
     in_band = F.sum("at").over(earlier.partitionBy(*key, "_band").orderBy(value))
     return (
-        join_nulls_equal(values.withColumn("_below_in_band", in_band), bands, [*key, "_band"])
+        join_back(values.withColumn("_below_in_band", in_band), bands, [*key, "_band"])
         .withColumn("below", F.zeroifnull("_below_band") + F.zeroifnull("_below_in_band"))
         .select(*key, value, "below", "at", F.expr("_total - below - at AS above"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.columns import with_column_once
-from wattlake.functions.documents import blank_if_absent, is_object, texts_at, value_at
+from wattlake.functions.documents import blank_if_absent, is_object, read_object, value_at
 from wattlake.functions.hashing import hmac_sha256
 from wattlake.functions.times import iso_text
 from wattlake.operators import events
@@ -49,7 +49,7 @@ def verify_signatures(deliveries: DataFrame, settings: Settings) -> DataFrame:
 
 
 def judge_deliveries(deliveries: DataFrame, settings: Settings) -> DataFrame:
-    """Add ``signature_valid``, the ``reason`` for a refusal, the ``outcome`` and the ``ticket``.
+    """Add ``signature_valid``, the parsed ``document``, any refusal ``reason`` and the ``outcome``.
 
     Bodies without a valid signature are never parsed.
     """
@@ -64,22 +64,20 @@ def judge_deliveries(deliveries: DataFrame, settings: Settings) -> DataFrame:
         .when(F.col("signature_valid"), events.INVALID_JSON)
         .otherwise(events.INVALID_SIGNATURE)
     )
-    ticket = F.coalesce(value_at("document", WRAPPER_KEY), "document")
     return (
         verify_signatures(deliveries, settings)
         .transform(with_column_once, "document", F.try_parse_json(text))
-        .transform(with_column_once, "ticket", ticket)
         .withColumn("reason", reason)
         .withColumn("outcome", outcome)
-        .drop("document")
     )
 
 
 def normalize_tickets(judged: DataFrame) -> DataFrame:
     """Add the fields of a ticket event to judged deliveries, all as unparsed text."""
-    has_id = ~F.to_json(value_at("ticket", "ticket_id")).isin(*_NO_ID)
+    ticket = F.coalesce("_wrapped", "document")
+    has_id = ~F.to_json(value_at(ticket, "ticket_id")).isin(*_NO_ID)
     copied = {
-        name: blank_if_absent(f"_fields.{path}", "ticket", path)
+        name: blank_if_absent(f"_fields.{path}", ticket, path)
         for name, path in TICKET_PATHS.items()
     }
     derived = {
@@ -89,8 +87,15 @@ def normalize_tickets(judged: DataFrame) -> DataFrame:
         "ticket_id": F.expr("coalesce(_fields.ticket_id, '')"),
         "raw_payload": F.expr("IF(reason IS NULL, string(body), NULL)"),
     }
-    fields = texts_at("ticket", ["ticket_id", *TICKET_PATHS.values()])
-    return with_column_once(judged, "_fields", fields).withColumns(copied | derived).drop("_fields")
+    paths, body = ["ticket_id", *TICKET_PATHS.values()], derived["raw_payload"]
+    wrapped = read_object(body, [f"{WRAPPER_KEY}.{path}" for path in paths])[WRAPPER_KEY]
+    fields = F.when(F.isnull("_wrapped"), read_object(body, paths)).otherwise(wrapped)
+    return (
+        judged.transform(with_column_once, "_wrapped", value_at("document", WRAPPER_KEY))
+        .transform(with_column_once, "_fields", fields)
+        .withColumns(copied | derived)
+        .drop("_wrapped", "_fields")
+    )
 
 
 def audit_admission(deliveries: DataFrame, settings: Settings) -> DataFrame:

@@ -11,10 +11,10 @@ from wattlake.analytics.drift import field_usage
 from wattlake.functions.times import compact_text, utc_date
 from wattlake.operators import envelopes, events, messages, polls, webhooks
 from wattlake.plans.views import Views
+from wattlake.session import run_together
 from wattlake.settings import Settings
-from wattlake.sources.batches import content_name
 from wattlake.sources.event_store import DEFAULT_LIMIT, EventStore
-from wattlake.sources.inputs import read_input
+from wattlake.sources.inputs import read_for_parsing
 from wattlake.sources.lakehouse import Lakehouse
 from wattlake.sources.schemas import EVENT_FIELDS
 from wattlake.sources.tables import cluster_by
@@ -22,7 +22,7 @@ from wattlake.sources.tables import cluster_by
 
 def webhook_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every webhook delivery: is its signature genuine, and is it accepted or refused?"""
-    deliveries = read_input(spark, data_dir, "webhook_deliveries")
+    deliveries = read_for_parsing(spark, data_dir, "webhook_deliveries")
     return webhooks.audit_admission(deliveries, Settings.of(spark))
 
 
@@ -47,12 +47,16 @@ def envelope_push_ingest(
     Each event is filed under its own source, or with ``file_by_first_source`` under that of its
     push's first event. The batch is named after its pushes, so a rerun replaces it.
     """
-    store = EventStore(Lakehouse(spark, output_dir))
-    pushes = read_input(spark, data_dir, "envelope_pushes")
+    store, views = EventStore(Lakehouse(spark, output_dir)), Views(spark, data_dir)
+    pushes = views.input("envelope_pushes")
     newest = pushes.select(compact_text(F.max("received_at"))).first()[0]
-    batch_id = F.lit(f"batch_{newest}_push_{content_name(pushes.select('push_id'))}")
+    batch_id = F.lit(f"batch_{newest}_{views.batch_name('envelope_pushes')}")
     file_under = "push_source" if file_by_first_source else "source"
-    store.land_arrivals(envelopes.push_arrivals(pushes), batch_id, file_under)
+    run_together(
+        spark,
+        lambda: store.land(views.pushed_events, batch_id, file_under),
+        lambda: store.keep_refused(envelopes.malformed_pushes(pushes), batch_id),
+    )
     batch = store.events().where(F.col("batch_id") == batch_id)
     return envelopes.as_envelopes(batch).select(
         "push_id", "envelope_index", "push_source", *EVENT_FIELDS, "record_json"
@@ -98,7 +102,7 @@ def event_dead_letters(
     channels = [
         events.refused(webhooks.webhook_arrivals(views.input("webhook_deliveries"), views.settings)),
         polls.malformed_polls(views.input("rfi_responses")),
-        events.refused(envelopes.push_arrivals(views.input("envelope_pushes"))),
+        envelopes.malformed_pushes(views.input("envelope_pushes")),
         events.refused(messages.message_arrivals(views.input("queue_messages"))).distinct(),
     ]
     letters = reduce(lambda left, right: left.unionByName(right), channels)
@@ -107,7 +111,7 @@ def event_dead_letters(
 
 def event_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields each source sends through the queue, with their types and dates."""
-    return field_usage(read_input(spark, data_dir, "queue_messages"))
+    return field_usage(read_for_parsing(spark, data_dir, "queue_messages"))
 
 
 def _land_queue_by_day(spark: SparkSession, data_dir: str, output_dir: str | None) -> EventStore:

@@ -13,10 +13,9 @@ from wattlake.operators.changes import kpi_changes
 from wattlake.operators.silver_energy import usable_readings
 from wattlake.plans import stages
 from wattlake.plans.views import Views
-from wattlake.session import run_together
 from wattlake.sources.lakehouse import Lakehouse
 from wattlake.sources.scratch import materialize
-from wattlake.sources.tables import in_partitions, partitions_of
+from wattlake.sources.tables import partitions_of
 
 
 def facility_energy_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,25 +52,19 @@ def gold_late_data_refresh(
     """Refresh only the Gold days that recently ingested readings touch, and list the changes.
 
     Gold is first stored as it stood before the last ``recent_days`` days of ingestion, today
-    included. Then the dates of the readings ingested since are rebuilt; no other is rewritten.
+    included. Then the dates of the readings ingested since are rebuilt; no other is rewritten. A
+    copy of the first build is kept, so a rerun repeats only the refresh and lists the same changes.
     """
     lake, views = Lakehouse(spark, output_dir), Views(spark, data_dir)
-    typed, day = views.typed_readings, F.to_date("measurement_timestamp")
-    since = datetime.combine(views.run_time.date(), time.min) - timedelta(days=recent_days - 1)
-    is_recent = F.col("bronze_ingestion_timestamp") >= wall_clock_literal(since)
-
-    def kpis_of(readings: DataFrame) -> DataFrame:
-        return materialize(gold.facility_energy_kpis(usable_readings(readings), views.facilities))
-
-    def store_first_build() -> DataFrame:
-        kpis = kpis_of(typed.where(~is_recent.eqNullSafe(True)))
-        days = partitions_of(kpis, "measurement_date")
-        stages.refresh_energy_gold(lake, kpis, days, views.run_time)
-        return kpis
-
-    before, touched = run_together(
-        spark, store_first_build, lambda: partitions_of(typed.where(is_recent), day)
-    )
-    refreshed = kpis_of(typed.where(in_partitions(day, touched)))
-    stages.refresh_energy_gold(lake, refreshed, touched, views.run_time)
-    return kpi_changes(before, after=lake.table("gold_facility_energy_kpis").read())
+    typed, facilities, run_time = views.typed_readings, views.facilities, views.run_time
+    since = datetime.combine(run_time.date(), time.min) - timedelta(days=recent_days - 1)
+    is_recent = (F.col("bronze_ingestion_timestamp") >= wall_clock_literal(since)).eqNullSafe(True)
+
+    first_build = lake.table(f"energy_kpis_before_{since:%Y%m%d}")
+    if not first_build.exists():
+        earlier = usable_readings(typed.where(~is_recent))
+        kpis = materialize(gold.facility_energy_kpis(earlier, facilities))
+        stages.refresh_energy_gold(lake, kpis, partitions_of(kpis, "measurement_date"), run_time)
+        first_build.replace(kpis)
+    stages.refresh_touched_gold(lake, typed, is_recent, facilities, run_time)
+    return kpi_changes(first_build.read(), lake.table("gold_facility_energy_kpis").read())

@@ -37,11 +37,16 @@ def capacity_csv_ingest(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    export_dir: str | None = None,
     days_back: int | None = None,
 ) -> DataFrame:
-    """Write the daily server-capacity CSV exports and load them into Bronze."""
+    """Write the daily server-capacity CSV exports and load them into Bronze.
+
+    With ``export_dir``, the exports that were delivered to that folder are loaded instead.
+    ``days_back`` limits the load to that many days, today included.
+    """
     lake, views = Lakehouse(spark, output_dir), Views(spark, data_dir)
-    bronze = export_and_load(lake, views, "bronze_capacity", days_back)
+    bronze = load_exports(lake, views, "bronze_capacity", export_dir, days_back)
     return bronze.select(*CAPACITY_EXPORTS.schema.names, *AUDIT_COLUMNS)
 
 
@@ -50,11 +55,16 @@ def billing_csv_ingest(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    export_dir: str | None = None,
     days_back: int | None = None,
 ) -> DataFrame:
-    """Write the daily billing CSV exports and load them into Bronze."""
+    """Write the daily billing CSV exports and load them into Bronze.
+
+    With ``export_dir``, the exports that were delivered to that folder are loaded instead.
+    ``days_back`` limits the load to that many days, today included.
+    """
     lake, views = Lakehouse(spark, output_dir), Views(spark, data_dir)
-    bronze = export_and_load(lake, views, "bronze_billing", days_back)
+    bronze = load_exports(lake, views, "bronze_billing", export_dir, days_back)
     return bronze.select(*BILLING_EXPORTS.schema.names, *AUDIT_COLUMNS)
 
 
@@ -85,11 +95,15 @@ def load_responses(lake: Lakehouse, views: Views, days_back: int) -> DataFrame:
     return stages.store_bronze_energy(lake, responses, grid_regions, days_back)
 
 
-def export_and_load(
-    lake: Lakehouse, views: Views, table: str, days_back: int | None = None
+def load_exports(
+    lake: Lakehouse, views: Views, table: str, export_dir: str | None, days_back: int | None = None
 ) -> DataFrame:
-    """Write a Bronze table's daily exports to ``exports``, load that folder and return the table."""
+    """Load a Bronze table from a folder of daily exports, and return it.
+
+    Without such a folder, the exports are first written from the input table to ``exports``.
+    """
     source, feed = _CSV_SOURCES[table]
-    folder = lake.path("exports")
-    write_exports(views.input(source), feed, folder)
-    return stages.store_bronze_lines(lake, table, feed, folder, views.run_time, days_back)
+    if export_dir is None:
+        export_dir = lake.path("exports")
+        write_exports(views.input(source), feed, export_dir)
+    return stages.store_bronze_lines(lake, table, feed, export_dir, views.run_time, days_back)

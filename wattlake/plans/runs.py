@@ -1,4 +1,8 @@
-"""Jobs that run several layers in order and store every table on the way."""
+"""Jobs that run several layers in order and store every table on the way.
+
+``days_back`` is the look-back of the demand responses. ``export_dir`` names a folder of delivered
+CSV exports; without it they are written from the input tables first.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +14,7 @@ from wattlake.operators import gold
 from wattlake.operators.demand_responses import DEFAULT_DAYS_BACK
 from wattlake.operators.profiles import profile_coverage, profile_gold, union_labelled
 from wattlake.plans import stages
-from wattlake.plans.ingest import export_and_load, load_responses
+from wattlake.plans.ingest import load_exports, load_responses
 from wattlake.plans.views import Views
 from wattlake.session import run_together
 from wattlake.sources.lakehouse import Lakehouse
@@ -29,6 +33,7 @@ def sources_to_silver_run(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    export_dir: str | None = None,
     days_back: int = DEFAULT_DAYS_BACK,
 ) -> DataFrame:
     """Load all three sources, promote energy and capacity, and profile the five stored tables."""
@@ -36,8 +41,8 @@ def sources_to_silver_run(
     (bronze_energy, silver_energy), (bronze_capacity, silver_capacity), billing = run_together(
         spark,
         lambda: _energy_layers(lake, views, days_back),
-        lambda: _capacity_layers(lake, views),
-        lambda: export_and_load(lake, views, "bronze_billing"),
+        lambda: _capacity_layers(lake, views, export_dir),
+        lambda: load_exports(lake, views, "bronze_billing", export_dir),
     )
     bronze = _profile_layer(energy=bronze_energy, capacity=bronze_capacity, billing=billing)
     silver = _profile_layer(energy=silver_energy, capacity=silver_capacity)
@@ -60,6 +65,7 @@ def sources_to_gold_run(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    export_dir: str | None = None,
     days_back: int = DEFAULT_DAYS_BACK,
 ) -> DataFrame:
     """Run Bronze, Silver and Gold from responses and exports, and return the stored features.
@@ -70,7 +76,7 @@ def sources_to_gold_run(
     (_, readings), (_, reports) = run_together(
         spark,
         lambda: _energy_layers(lake, views, days_back),
-        lambda: _capacity_layers(lake, views),
+        lambda: _capacity_layers(lake, views, export_dir),
     )
     kpis = gold.facility_energy_kpis(readings, views.facilities)
     summary = gold.capacity_summary(reports, views.facilities)
@@ -84,8 +90,10 @@ def _energy_layers(lake: Lakehouse, views: Views, days_back: int) -> tuple[DataF
     return bronze, stages.store_silver_energy(lake, bronze, views.facilities, views.run_time)
 
 
-def _capacity_layers(lake: Lakehouse, views: Views) -> tuple[DataFrame, DataFrame]:
-    bronze = export_and_load(lake, views, "bronze_capacity")
+def _capacity_layers(
+    lake: Lakehouse, views: Views, export_dir: str | None
+) -> tuple[DataFrame, DataFrame]:
+    bronze = load_exports(lake, views, "bronze_capacity", export_dir)
     silver = stages.dated_silver_capacity(bronze, views.facilities, views.run_time)
     return bronze, lake.table("silver_capacity").replace(silver)
 

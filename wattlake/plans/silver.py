@@ -13,6 +13,7 @@ from wattlake.plans import stages
 from wattlake.plans.quality import energy_quality_suite
 from wattlake.plans.views import Views
 from wattlake.sources.lakehouse import Lakehouse
+from wattlake.sources.tables import in_partitions
 
 
 def energy_silver(
@@ -59,9 +60,12 @@ def energy_silver_upsert(
 ) -> DataFrame:
     """Store Silver energy, merge the newly pulled demand into it and list what that changed."""
     lake, views = Lakehouse(spark, output_dir), Views(spark, data_dir)
-    pulled = bronze_energy(views.to_parse("energy_responses"), views.input("grid_regions"))
-    batches = {"energy_readings": views.typed_readings, "energy_responses": cast_readings(pulled)}
-    for table, typed in batches.items():
+
+    def merge(table: str, typed: DataFrame) -> list[str]:
         batch_id = views.batch_name(table)
-        stages.merge_silver_energy(lake, typed, batch_id, views.facilities, views.run_time)
-    return reading_changes(before=views.readings, after=lake.table("silver_energy").read())
+        return stages.merge_silver_energy(lake, typed, batch_id, views.facilities, views.run_time)
+
+    merge("energy_readings", views.typed_readings)
+    pulled = bronze_energy(views.to_parse("energy_responses"), views.input("grid_regions"))
+    was_touched = in_partitions("measurement_date", merge("energy_responses", cast_readings(pulled)))
+    return reading_changes(views.readings, lake.table("silver_energy").read(), was_touched)

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.operators import demand_responses, gold, silver_capacity, silver_energy
@@ -17,6 +17,7 @@ from wattlake.session import run_together
 from wattlake.sources.batches import content_name
 from wattlake.sources.exports import ExportFeed, read_exports
 from wattlake.sources.lakehouse import Lakehouse
+from wattlake.sources.tables import Table, in_partitions, partitions_of
 
 log = logging.getLogger(__name__)
 
@@ -149,20 +150,25 @@ def store_gold(
 def refresh_energy_gold(
     lake: Lakehouse, kpis: DataFrame, days: Collection[str], run_time: datetime
 ) -> None:
-    """Make ``kpis`` the stored KPIs of these days, and bring the regional table in line.
+    """Make ``kpis`` the stored KPIs of these days, and bring the regional table in line."""
 
-    ``kpis`` is read twice, so it is best materialized.
-    """
+    def refresh(name: str, rows: DataFrame) -> Table:
+        table = lake.table(f"gold_{name}")
+        table.rebuild_partitions(gold.add_gold_audit(rows, name, run_time), days)
+        return table
 
-    def refresh(name: str, rows: DataFrame) -> None:
-        audited = gold.add_gold_audit(rows, name, run_time)
-        lake.table(f"gold_{name}").rebuild_partitions(audited, days)
+    stored = refresh("facility_energy_kpis", kpis).read(days)
+    refresh("regional_performance", gold.regional_performance(stored))
 
-    run_together(
-        lake.spark,
-        lambda: refresh("facility_energy_kpis", kpis),
-        lambda: refresh("regional_performance", gold.regional_performance(kpis)),
-    )
+
+def refresh_touched_gold(
+    lake: Lakehouse, typed: DataFrame, is_new: Column, facilities: DataFrame, run_time: datetime
+) -> None:
+    """Rebuild the energy Gold of the dates that new readings touch, from all of their readings."""
+    day = F.to_date("measurement_timestamp")
+    touched = partitions_of(typed.where(is_new), day)
+    readings = silver_energy.usable_readings(typed.where(in_partitions(day, touched)))
+    refresh_energy_gold(lake, gold.facility_energy_kpis(readings, facilities), touched, run_time)
 
 
 def _store_promotion_report(lake: Lakehouse, typed: DataFrame, facilities: DataFrame) -> DataFrame:

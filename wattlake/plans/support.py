@@ -58,7 +58,8 @@ def merge_rfi_events(lake: Lakehouse, events: DataFrame, batch_id: int | str) ->
     The events are kept beside the periods, because a late one can split a period in two.
     """
     received = lake.log("rfi_status_log", "cohort_date")
-    statuses = rfis.status_events(events).withColumn("cohort_date", utc_date("updated_at"))
-    cohorts = received.append_by_key(statuses, rfis.RFI_KEY, batch_id)
+    statuses = rfis.status_events(events).distinct()
+    dated = statuses.withColumn("cohort_date", utc_date("updated_at"))
+    cohorts = received.append_by_key(dated, rfis.RFI_KEY, batch_id)
     periods = rfis.status_history(received.read(cohorts), [*rfis.RFI_KEY, "cohort_date"])
     lake.table("rfi_status_history").rebuild_partitions(periods, cohorts)

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a skewed join even where that costs a later operator another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs and micro-batches repeat the same plans. These two let them share generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.hashing import row_hash
+from wattlake.operators.joins import join_back
 from wattlake.session import cached
 from wattlake.sources.tables import Table
 
@@ -58,7 +59,7 @@ class BatchLog:
                 sightings = sightings.union(stored.select(*key, self.day, F.lit(True)))
             home = F.coalesce(F.min(F.when(F.col("_is_stored"), F.col(self.day))), F.min(self.day))
             homes = sightings.groupBy(*key).agg(home.alias(self.day))
-            return self.append(rows.drop(self.day).join(homes, list(key)), batch_id)
+            return self.append(join_back(rows.drop(self.day), homes, key), batch_id)
 
     def days(self) -> list[str]:
         """The days that hold rows, in order."""

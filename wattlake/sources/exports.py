@@ -97,6 +97,8 @@ def read_exports(
 
     Exports of other days are not opened. A value that does not fit its column reads as null.
     """
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(f"no export folder at {folder}")
     pattern = re.compile(rf"(?:export=)?{re.escape(feed.prefix)}_(\d{{4}})(\d\d)(\d\d)\.csv")
     paths = [
         f"{folder}/{name}"
