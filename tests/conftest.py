@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 import shutil
-import threading
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.helpers import STOPPED, add_files
 from tests.odd_tables import odd_tables
 from wattlake import settings
+from wattlake.schemas import INPUT_TABLES
 from wattlake.session import build_session
-from wattlake.sources.schemas import INPUT_TABLES
 from wattlake.sources.tables import Table, partition_name
 
 # The tests run many short jobs, for which a quick start beats peak speed.
@@ -72,29 +73,46 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return add_files(tmp_path_factory.mktemp("empty"), **dict.fromkeys(INPUT_TABLES, ()))
 
 
-@pytest.fixture
-def stop_while_writing(monkeypatch: pytest.MonkeyPatch) -> Callable[[str], None]:
+@pytest.fixture(scope="module")
+def stop_while_writing() -> Iterator[Callable[[Table], None]]:
     """Arrange for a job to die once, at the worst moment of its next write to a table.
 
     The partitions being written vanish, as when a commit is cut off between taking the old files
     away and moving the new ones in.
     """
+    doomed: dict[str, bool] = {}
 
-    def arrange(name: str) -> None:
-        def stopping(write: Callable[..., object]) -> Callable[..., object]:
-            def write_and_stop(table: Table, rows: DataFrame, **options: bool) -> object:
-                if not table.path.endswith(f"/{name}") or not once.acquire(blocking=False):
-                    return write(table, rows, **options)
-                partitions = rows.select(*map(partition_name, table.partition_by)).distinct().collect()
-                write(table, rows, **options)
-                for partition in partitions:
-                    shutil.rmtree(table.folder(*partition))
-                raise RuntimeError(STOPPED)
+    def stopping(write: Callable[..., object]) -> Callable[..., object]:
+        def write_and_stop(table: Table, rows: DataFrame, **options: bool) -> object:
+            if not doomed.pop(table.path, False):
+                return write(table, rows, **options)
+            partitions = rows.select(*map(partition_name, table.partition_by)).distinct().collect()
+            write(table, rows, **options)
+            for partition in partitions:
+                shutil.rmtree(table.folder(*partition))
+            raise RuntimeError(STOPPED)
 
-            return write_and_stop
+        return write_and_stop
 
-        once = threading.Lock()
-        monkeypatch.setattr(Table, "overwrite_partitions", stopping(Table.overwrite_partitions))
-        monkeypatch.setattr(Table, "replace", stopping(Table.replace))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "overwrite_partitions", stopping(Table.overwrite_partitions))
+        patch.setattr(Table, "replace", stopping(Table.replace))
+        yield lambda table: doomed.update({table.path: True})
 
-    return arrange
+
+@pytest.fixture(scope="module")
+def run_ahead(request: pytest.FixtureRequest) -> Iterator[Callable[..., dict[tuple, Future]]]:
+    """Start the work of every selected case of a test. Small jobs mostly wait, so four run at once.
+
+    The work is a function of the test's parameters, and its futures are keyed by their values.
+    """
+
+    def start(test: Callable[..., None], work: Callable[..., object]) -> dict[tuple, Future]:
+        names = inspect.signature(work).parameters
+        items = [item for item in request.session.items if item.function is test]
+        cases = [tuple(item.callspec.params[name] for name in names) for item in items]
+        return {case: pool.submit(work, *case) for case in cases}
+
+    pool = ThreadPoolExecutor(4)
+    yield start
+    pool.shutdown(cancel_futures=True)

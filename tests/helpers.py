@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wattlake.schemas import INPUT_TABLES
 from wattlake.settings import SAMPLE_RUN_TIME, SAMPLE_SECRET
-from wattlake.sources.schemas import INPUT_TABLES
 
 Row = dict[str, Any]
 
@@ -138,12 +138,16 @@ def run_sql(statement: str, data_dir: str) -> list[Row]:
         return database.sql(statement).to_arrow_table().to_pylist()
 
 
-def assert_same_rows(actual: Sequence[Row], expected: Sequence[Row], tolerance: float = 1e-9) -> None:
+def assert_same_rows(
+    actual: Sequence[Row], expected: Sequence[Row], tolerance: float = 1e-9
+) -> None:
     """Compare rows in any order on the expected columns, doubles within a tolerance."""
     assert len(actual) == len(expected)
     if not expected:
         return
-    is_double = {name: any(isinstance(row[name], float) for row in expected) for name in expected[0]}
+    is_double = {
+        name: any(isinstance(row[name], float) for row in expected) for name in expected[0]
+    }
     columns = sorted(is_double, key=is_double.__getitem__)
     got, wanted = (
         sorted((tuple(row[name] for name in columns) for row in rows), key=_sort_key)

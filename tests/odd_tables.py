@@ -61,7 +61,9 @@ class _Maker:
         return self.mostly(self.pick(*usual), _ABSENT, None, "")
 
     def nested(self, key: str, *usual: str) -> Any:
-        return self.mostly(self.document(**{key: self.field(*usual)}), _ABSENT, None, _DISGUISED, [1])
+        return self.mostly(
+            self.document(**{key: self.field(*usual)}), _ABSENT, None, _DISGUISED, [1]
+        )
 
     def body(self, document: Any) -> str | None:
         return self.mostly(json.dumps(document, ensure_ascii=self.pick(True, False)), *_ODD_BODIES)
@@ -86,7 +88,9 @@ class _Maker:
             "eia_type": self.pick("D", None),
             "facility_id": self.mostly(series["facility_id"], *_ODD_FACILITIES, share=0.95),
             "_ingestion_timestamp": self.mostly(pulled_at, *_ODD_TIMES),
-            "_batch_id": self.mostly(f"eia_{series['eia_region']}_{pulled:%Y%m%d}_000000", "manual"),
+            "_batch_id": self.mostly(
+                f"eia_{series['eia_region']}_{pulled:%Y%m%d}_000000", "manual"
+            ),
             "_is_valid": self.mostly(value is not None, False, None),
         }
 
@@ -126,7 +130,9 @@ class _Maker:
             "occupied_rack_units": self.mostly(self.pick(50, 150), None),
             "server_utilization_pct": self.mostly(utilization, *_ODD_NUMBERS),
             "rack_type": self.mostly(self.pick("blade", "gpu"), None, ""),
-            "cooling_temp_celsius": self.mostly(self.pick(20.5, 25, 26, 28), None, math.nan, math.inf),
+            "cooling_temp_celsius": self.mostly(
+                self.pick(20.5, 25, 26, 28), None, math.nan, math.inf
+            ),
             "cooling_efficiency_pue": self.mostly(self.pick("1.25", "1.5", "1.75"), None, "n/a"),
             "active_servers": self.mostly(self.pick(99, 999), None, 0, share=0.97),
             "failed_servers": self.pick(0, 1),
@@ -188,7 +194,9 @@ class _Maker:
                     subject=self.field("Move the ½ inch drain"),
                     status=self.field("draft", " Open", "closed"),
                     created_by=self.nested("email", "di@site.example"),
-                    updated_at=self.instant_text(fetched_at - timedelta(minutes=self.pick(-5, 0, 60))),
+                    updated_at=self.instant_text(
+                        fetched_at - timedelta(minutes=self.pick(-5, 0, 60))
+                    ),
                 ),
                 *(None, "", _DISGUISED, []),
             )
@@ -239,7 +247,9 @@ def odd_tables(seed: int = 1) -> dict[str, list[Row]]:
     reports = [make.report(line_id) for line_id in make.ids(700)]
     billing = [make.billing_line() for _ in range(250)]
     messages = [make.message(number) for number in make.ids(200)]
-    resent = [row | {"line_id": -1 - row["line_id"], "export_date": DAYS[-1]} for row in reports[:30]]
+    resent = [
+        row | {"line_id": -1 - row["line_id"], "export_date": DAYS[-1]} for row in reports[:30]
+    ]
     return {
         "facilities": FACILITIES,
         "grid_regions": GRID_REGIONS,

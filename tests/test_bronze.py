@@ -29,13 +29,20 @@ def record(period, value="1", **others):
 def response(response_id, records, region="R1"):
     body = json.dumps({"response": {"data": records}}) if isinstance(records, list) else records
     fetched_at = at("2025-03-16T02:30:00.25")
-    return {"response_id": response_id, "eia_region": region, "fetched_at": fetched_at, "body": body}
+    return {
+        "response_id": response_id,
+        "eia_region": region,
+        "fetched_at": fetched_at,
+        "body": body,
+    }
 
 
 def test_the_look_back_includes_both_of_its_end_hours(spark):
     periods = ["2025-03-09T01", "2025-03-09T02", "2025-03-16T02", "2025-03-16T02:10", "soon"]
     others = [None, 5, record("2025-03-10T00", type="DF"), record("2025-03-10T00", respondent="R2")]
-    responses = input_frame(spark, "energy_responses", [response(1, [*map(record, periods), *others])])
+    responses = input_frame(
+        spark, "energy_responses", [response(1, [*map(record, periods), *others])]
+    )
     assert values(demand_responses.demand_records(responses), "record_index") == [1, 2]
     assert values(demand_responses.demand_records(responses, days_back=1), "record_index") == [2]
     counts = "records", "other_series", "bad_period", "outside_window", "kept"
@@ -48,7 +55,11 @@ def test_bronze_energy_keeps_text_as_it_came_and_marks_unmapped_regions(spark):
         input_frame(spark, "energy_responses", [response(1, records, "ZZ")]),
         input_frame(spark, "grid_regions", GRID_REGIONS),
     )
-    assert values(bronze, "eia_value", "_is_valid") == [(None, False), ("8850.0", True), ("n/a", True)]
+    assert values(bronze, "eia_value", "_is_valid") == [
+        (None, False),
+        ("8850.0", True),
+        ("n/a", True),
+    ]
     assert set(values(bronze, "facility_id", "_ingestion_timestamp", "_batch_id")) == {
         ("UNKNOWN-ZZ", "2025-03-16T02:30:00.250000", "eia_ZZ_20250316_023000")
     }
@@ -68,7 +79,20 @@ def test_unreadable_responses_are_kept_and_a_rerun_replaces_the_snapshot(spark,
 
 
 def test_awkward_text_survives_the_csv_round_trip(spark, tmp_path):
-    names = ["a,b", 'say "hi"', '"', "C:\\", '\\"', "a\nb", "a\r\nb", "\r", " pad ", " ", "#1", "通信"]
+    names = [
+        "a,b",
+        'say "hi"',
+        '"',
+        "C:\\",
+        '\\"',
+        "a\nb",
+        "a\r\nb",
+        "\r",
+        " pad ",
+        " ",
+        "#1",
+        "通信",
+    ]
     lines = [
         {"facility_id": name, "billing_date": date(2025, 3, 1), "report_source": name}
         for name in [*names, "x" * 5000]
@@ -84,7 +108,9 @@ def test_lines_are_numbered_in_order_across_the_part_files_of_an_export(spark, t
     ids = random.Random(1).sample(range(10_000), 400)
     lines = [report(n, "t", report_hour=n, export_date=date(2025, 3, 1 + (n < 500))) for n in ids]
     with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_exports(input_frame(spark, "capacity_reports", lines), CAPACITY_EXPORTS, str(tmp_path))
+        write_exports(
+            input_frame(spark, "capacity_reports", lines), CAPACITY_EXPORTS, str(tmp_path)
+        )
     assert len(list(tmp_path.glob("*20250301.csv/part-*"))) > 1
 
     expected = [
@@ -120,7 +146,8 @@ def test_writing_a_day_again_replaces_only_that_day_and_the_look_back_ends_today
     first = rows_of(load("first", [17, 18, 19, 20], 1))
     assert len(first) == 4
     assert len({line["_row_hash"] for line in first}) == 1
-    assert values(load("again", [19], 2, days_back=2), "_source_file", "server_utilization_pct") == [
+    recent = load("again", [19], 2, days_back=2)
+    assert values(recent, "_source_file", "server_utilization_pct") == [
         ("server_capacity_20250318.csv", "1"),
         ("server_capacity_20250319.csv", "2"),
     ]

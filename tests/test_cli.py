@@ -32,7 +32,9 @@ def test_a_job_runs_with_its_options_and_saves_its_result(session, sample_dir, t
     target = str(tmp_path / "result")
     options = ["--run-time", "2030-01-02T03:04:05", "--usd-per-kwh", "0", "--save", target]
     cli.main(["regional_performance", sample_dir, *options])
-    saved = values(session.read.parquet(target), "_gold_build_timestamp", "estimated_daily_cost_usd")
+    saved = values(
+        session.read.parquet(target), "_gold_build_timestamp", "estimated_daily_cost_usd"
+    )
     assert set(saved) == {("2030-01-02T03:04:05", 0)}
 
 

@@ -8,7 +8,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import FACILITIES, add_files, assert_same_rows, input_frame, rows_of, run_sql, values
+from tests.helpers import (
+    FACILITIES,
+    add_files,
+    assert_same_rows,
+    input_frame,
+    rows_of,
+    run_sql,
+    values,
+)
 from wattlake.analytics import billing, tickets
 from wattlake.plans.billing import active_customers_approx, customer_account_linking
 from wattlake.plans.energy import demand_percentiles_approx
@@ -42,7 +50,9 @@ def test_customer_estimates_are_close_to_the_exact_counts(spark, data_dir):
     )
     estimates = rows_of(active_customers_approx(spark, data_dir))
     assert {(row["facility_region"], row["billing_date"]) for row in estimates} == {
-        (region, line["billing_date"]) for line in lines for region in (line["facility_region"], None)
+        (region, line["billing_date"]) for line in lines for region in (
+            line["facility_region"], None
+        )
     }
     for row in estimates:
         ages = [
@@ -91,7 +101,9 @@ def test_frequent_requesters_stand_out_from_a_tail_that_overflows_the_sketch(spa
 
 def linked_accounts(data_dir):
     lines = run_sql(
-        compose_sql("SELECT *, fold(customer_name) AS name FROM billing_records WHERE customer_id <> ''"),
+        compose_sql(
+            "SELECT *, fold(customer_name) AS name FROM billing_records WHERE customer_id <> ''"
+        ),
         data_dir,
     )
     while lines:
@@ -115,7 +127,9 @@ def linked_accounts(data_dir):
 
 
 def test_accounts_equal_a_plain_search(spark, data_dir):
-    assert_same_rows(rows_of(customer_account_linking(spark, data_dir)), list(linked_accounts(data_dir)))
+    assert_same_rows(
+        rows_of(customer_account_linking(spark, data_dir)), list(linked_accounts(data_dir))
+    )
 
 
 def test_long_chains_link_but_missing_names_do_not(spark, tmp_path):

@@ -12,10 +12,10 @@ from tests.helpers import add_files, at, data_files, delivery, input_frame, rows
 from wattlake.functions.hashing import hmac_key_blocks
 from wattlake.operators import envelopes, events, messages, polls, webhooks
 from wattlake.plans import events as jobs
+from wattlake.schemas import TICKET_FIELDS
 from wattlake.settings import Settings
 from wattlake.sources.event_store import EventStore, UnknownSourceError
 from wattlake.sources.lakehouse import Lakehouse
-from wattlake.sources.schemas import TICKET_FIELDS
 
 
 @pytest.fixture
@@ -34,9 +34,10 @@ def push(push_id, *payloads):
 
 
 def queued_events(spark, *sources):
+    bodies = [json.dumps({"source": name}) for name in sources]
     rows = [
-        {"message_id": f"m{n}", "enqueued_at": at("2025-03-10"), "body": json.dumps({"source": name})}
-        for n, name in enumerate(sources)
+        {"message_id": f"m{number}", "enqueued_at": at("2025-03-10"), "body": body}
+        for number, body in enumerate(bodies)
     ]
     return events.accepted(messages.message_arrivals(input_frame(spark, "queue_messages", rows)))
 
@@ -70,7 +71,7 @@ def test_the_secret_is_a_setting_and_shows_in_no_plan(spark, settings):
     audit = webhooks.audit_admission(input_frame(spark, "webhook_deliveries", rows), own)
     assert values(audit, "delivery_id", "signature_valid") == [(1, True), (2, False)]
     shown = (audit._jdf.queryExecution().toString() + repr(own)).lower()
-    for form in [secret, secret.encode().hex(), *[block.hex() for block in hmac_key_blocks(secret)]]:
+    for form in [secret, *map(bytes.hex, [secret.encode(), *hmac_key_blocks(secret)])]:
         assert form[:20] not in shown
 
 
@@ -92,7 +93,12 @@ def test_only_a_real_ticket_id_makes_an_update(spark, settings):
 def test_the_poll_look_back_is_strict_and_bad_records_are_refused_alone(spark):
     times = ["2025-03-10T11:00:00Z", "2025-03-10T06:00:00.000001-05:00", "soon"]
     body = json.dumps([*[{"updated_at": time} for time in times], "text"])
-    response = {"response_id": 1, "project_id": "p", "fetched_at": at("2025-03-10T12:00"), "body": body}
+    response = {
+        "response_id": 1,
+        "project_id": "p",
+        "fetched_at": at("2025-03-10T12:00"),
+        "body": body,
+    }
     responses = input_frame(spark, "rfi_responses", [response])
     projects = input_frame(spark, "rfi_projects", [{"project_id": "p", "company_id": "c"}])
     assert values(polls.poll_arrivals(responses, projects), "element_index", "reason") == [
@@ -111,7 +117,9 @@ def test_unwrapping_the_outbox_gives_the_tickets_back(spark, settings, odd_dir,
     unwrapped = envelopes.as_envelopes(envelopes.push_arrivals(pushes))
     deliveries = spark.read.parquet(f"{odd_dir}/webhook_deliveries.parquet")
     tickets = webhooks.accepted_tickets(deliveries, settings)
-    assert values(unwrapped, "push_id", *TICKET_FIELDS) == values(tickets, "delivery_id", *TICKET_FIELDS)
+    assert values(unwrapped, "push_id", *TICKET_FIELDS) == values(
+        tickets, "delivery_id", *TICKET_FIELDS
+    )
 
     stored = rows_of(outbox)
     assert len({row["envelope_id"] for row in stored}) == len(stored)
@@ -136,7 +144,9 @@ def test_push_batches_add_up_but_do_not_repeat(spark, tmp_path, lake):
     store = EventStore(lake)
     assert [json.loads(text) for text in values(batch, "record_json")] == [payload]
     assert values(store.summary(), "source", "total_records", "batch_files") == [("a", 2, 2)]
-    assert values(store.rejects.read(), "item_id", "element_index", "reason") == [("1", 1, "no_data")]
+    assert values(store.rejects.read(), "item_id", "element_index", "reason") == [
+        ("1", 1, "no_data")
+    ]
 
 
 def test_a_whole_push_can_be_filed_under_its_first_source(spark, tmp_path, lake):
@@ -146,7 +156,16 @@ def test_a_whole_push_can_be_filed_under_its_first_source(spark, tmp_path, lake)
 
 
 def test_any_source_name_survives_storage(spark, lake):
-    names = ["a/b", "a_b", "A_b", "..", "météo feed", "007", "__HIVE_DEFAULT_PARTITION__", "x" * 400]
+    names = [
+        "a/b",
+        "a_b",
+        "A_b",
+        "..",
+        "météo feed",
+        "007",
+        "__HIVE_DEFAULT_PARTITION__",
+        "x" * 400,
+    ]
     store = EventStore(lake)
     assert store.land(queued_events(spark, *names), F.lit("batch_1")) == len(names)
     assert len({key.lower() for key in store.bronze.partitions()}) == len(names)

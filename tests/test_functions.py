@@ -53,14 +53,23 @@ def test_wall_clock_times_need_a_real_date_and_hour_and_no_offset(spark):
 
 
 def test_instants_honor_offsets_and_default_to_utc(spark):
-    same = ["2025-03-09T02:30", "2025-03-09T02:30:00Z", "2025-03-09T08+05:30", "2025-03-09T02-00:30"]
+    same = [
+        "2025-03-09T02:30",
+        "2025-03-09T02:30:00Z",
+        "2025-03-09T08+05:30",
+        "2025-03-09T02-00:30",
+    ]
     unreadable = [None, "", "2025-03-09T02:30+0100", "2025-03-09T02:30z", "2025-03-09T02:61Z"]
     parsed = apply(spark, "string", same + unreadable, times.parse_instant("x"))
     assert parsed == [at("2025-03-09T02:30")] * len(same) + [None] * len(unreadable)
 
 
 @pytest.mark.parametrize(
-    "clock", ["2025-03-09T02:30:00.000000", "2025-11-02T06:30:05.120000", "1969-12-31T23:59:59.000001"]
+    "clock", [
+        "2025-03-09T02:30:00.000000",
+        "2025-11-02T06:30:05.120000",
+        "1969-12-31T23:59:59.000001",
+    ]
 )
 def test_instants_are_printed_in_utc_whatever_the_session_zone(spark, clock):
     printed = F.struct(times.iso_text("x", "+00:00"), times.compact_text("x"), times.utc_date("x"))
@@ -91,7 +100,9 @@ def test_absent_null_and_misplaced_fields_are_told_apart(spark):
 
 
 def test_one_stray_element_does_not_cost_an_array_its_objects(spark):
-    [read] = apply(spark, "string", ['[{"a": "é"}, 5, {"a": 1.0}]'], documents.read_objects("x", ["a"]))
+    [read] = apply(
+        spark, "string", ['[{"a": "é"}, 5, {"a": 1.0}]'], documents.read_objects("x", ["a"])
+    )
     assert (read[0], read[2]) == ({"a": "é"}, {"a": "1.0"})
 
 

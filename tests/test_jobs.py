@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.helpers import assert_same_rows, rows_of, run_sql
@@ -18,21 +16,14 @@ NEED_OTHER_INPUT = {"capacity_file_pickup_stream", "power_sensor_stream"}
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
-    """The rows of every selected case. Small jobs mostly wait, so several run at a time."""
-    cases = [
-        (item.callspec.params["job"], item.callspec.params["data"])
-        for item in request.session.items
-        if item.module is request.module
-    ]
-    folders = {data: request.getfixturevalue(data) for _, data in cases}
+def results(spark, run_ahead, sample_dir, odd_dir, empty_dir):
+    folders = {"sample_dir": sample_dir, "odd_dir": odd_dir, "empty_dir": empty_dir}
 
     def run(job, data):
         return rows_of(JOBS[job](spark, folders[data]))
 
-    pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    stated = run_ahead(test_job_matches_its_sql, run)
+    return stated | run_ahead(test_job_without_sql_returns_nothing_for_no_input, run)
 
 
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir", "empty_dir"])

@@ -9,12 +9,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import FACILITIES, add_files, assert_same_rows, frame, reading, rows_of, run_sql, values
+from tests.helpers import (
+    FACILITIES,
+    add_files,
+    assert_same_rows,
+    frame,
+    reading,
+    rows_of,
+    run_sql,
+    values,
+)
 from wattlake.models import baseline, daily_demand, load_shapes, sla_risk
 from wattlake.plans import forecasts
 from wattlake.plans.views import Views
+from wattlake.scratch import materialize
 from wattlake.sources.lakehouse import Lakehouse
-from wattlake.sources.scratch import materialize
 from wattlake.sql_specs import load_sql
 
 
@@ -26,7 +35,8 @@ def group_by(rows, *columns):
 
 
 def clipped_baselines(data_dir):
-    for key, rows in group_by(run_sql(load_sql("energy_silver"), data_dir), *baseline.GROUP_KEY).items():
+    silver = run_sql(load_sql("energy_silver"), data_dir)
+    for key, rows in group_by(silver, *baseline.GROUP_KEY).items():
         kept, removals = np.array([row["energy_demand_mwh"] for row in rows]), 0
         while len(kept) > 1 and (far := abs(kept - kept.mean()) > 3 * kept.std(ddof=1)).any():
             kept, removals = kept[~far], removals + 1
@@ -95,7 +105,9 @@ def test_the_backtest_equals_refitting_in_numpy(request, spark, data):
     ]
     dates, level, total, target = (
         np.array([row[name] for row in examples])
-        for name in ("date", "demand_rolling_7d_avg", "total_energy_mwh", "target_next_day_demand_mwh")
+        for name in (
+            "date", "demand_rolling_7d_avg", "total_energy_mwh", "target_next_day_demand_mwh"
+        )
     )
     weekends = [[day.weekday() >= 5, (day + one_day).weekday() >= 5] for day in dates]
     design = np.c_[np.ones(len(dates)), total / level, weekends]
@@ -104,7 +116,11 @@ def test_the_backtest_equals_refitting_in_numpy(request, spark, data):
     for origin in {day for day in dates if 1 <= (max(day for _, day in days) - day).days <= 7}:
         train, test = dates < origin, dates == origin
         solution, _, rank, _ = np.linalg.lstsq(design[train], (target / level)[train])
-        models = {"last_day": total, "rolling_mean": level, "regression": level * (design @ solution)}
+        models = {
+            "last_day": total,
+            "rolling_mean": level,
+            "regression": level * (design @ solution),
+        }
         for model, forecast in models.items():
             errors, is_fitted = (forecast - target)[test], model != "regression" or rank == 4
             expected.append(
@@ -149,7 +165,9 @@ def test_load_shapes_are_a_good_and_repeatable_local_optimum(spark, larger_sampl
     assert_same_rows(rows_of(forecasts.load_shape_clusters(spark, larger_sample_dir)), days)
 
 
-@pytest.mark.parametrize("levels", [[0.5] * 9, [0.5] * 9 + [0.1], [0.5] * 60 + [0.1, 0.9, 0.500001]])
+@pytest.mark.parametrize(
+    "levels", [[0.5] * 9, [0.5] * 9 + [0.1], [0.5] * 60 + [0.1, 0.9, 0.500001]]
+)
 def test_there_are_fewer_clusters_only_with_fewer_distinct_shapes(spark, levels):
     rows = [("A-1", f"R{n}", date(2025, 3, 1), 1.0, [1.0] + [x] * 23) for n, x in enumerate(levels)]
     key = "facility_id string, source_region string, measurement_date date"
@@ -158,15 +176,21 @@ def test_there_are_fewer_clusters_only_with_fewer_distinct_shapes(spark, levels)
     assert set(values(days, "cluster")) == set(range(len(set(levels))))
 
 
-def test_the_demand_forecast_beats_the_naive_one_on_held_out_days(spark, larger_sample_dir, tmp_path):
-    forecast = rows_of(forecasts.next_day_demand_forecast(spark, larger_sample_dir, output_dir=tmp_path))
+def test_the_demand_forecast_beats_the_naive_one_on_held_out_days(
+    spark, larger_sample_dir, tmp_path
+):
+    forecast = rows_of(
+        forecasts.next_day_demand_forecast(spark, larger_sample_dir, output_dir=tmp_path)
+    )
     features = run_sql(load_sql("ml_features"), larger_sample_dir)
     cutoff = max(row["date"] for row in features) - timedelta(days=7)
     assert len(forecast) == sum(row["date"] >= cutoff for row in features)
     assert all(row["predicted_mwh"] >= 0 for row in forecast)
 
     def error(column):
-        return np.median([abs(row[column] / row["actual_mwh"] - 1) for row in forecast if row["actual_mwh"]])
+        return np.median(
+            [abs(row[column] / row["actual_mwh"] - 1) for row in forecast if row["actual_mwh"]]
+        )
 
     assert error("predicted_mwh") < 0.9 * error("naive_mwh")
     [figures] = rows_of(Lakehouse(spark, tmp_path).table("models/next_day_demand/figures").read())
@@ -181,12 +205,16 @@ def test_the_sla_forecast_ranks_held_out_days_well(spark, larger_sample_dir, tmp
     cutoff = max(day for _, day in tiers) - timedelta(days=7)
     assert len(scored) == sum(day >= cutoff for _, day in tiers)
     for row in scored:
-        tomorrow = tiers.get((row["facility_id"], row["report_date"] + timedelta(days=1)), "unknown")
+        tomorrow = tiers.get(
+            (row["facility_id"], row["report_date"] + timedelta(days=1)), "unknown"
+        )
         assert row["next_day_at_risk"] == (None if tomorrow == "unknown" else tomorrow == "at_risk")
         assert 0 <= row["risk_score"] <= 1
 
     risky, safe = (
-        [row["risk_score"] for row in scored if row["next_day_at_risk"] is label] for label in (True, False)
+        [row["risk_score"] for row in scored if row["next_day_at_risk"] is label] for label in (
+            True, False
+        )
     )
     area = np.mean([(a > b) + (a == b) / 2 for a in risky for b in safe])
     assert area >= 0.85
@@ -201,21 +229,31 @@ def test_the_sla_forecast_ranks_held_out_days_well(spark, larger_sample_dir, tmp
         (sla_risk, "capacity_summary", "report_date", "avg_availability_pct", "risk_score"),
     ],
 )
-def test_forecasts_do_not_look_ahead(spark, larger_sample_dir, tmp_path, model, view, day, measure, output):
+def test_forecasts_do_not_look_ahead(
+    spark, larger_sample_dir, tmp_path, model, view, day, measure, output
+):
     rows = materialize(getattr(Views(spark, larger_sample_dir), view))
     is_later = F.col(day) > date(2025, 3, 14)
-    altered = rows.withColumn(measure, F.when(is_later, F.col(measure) / 2).otherwise(F.col(measure)))
-    original, changed = (
-        values(model.train_and_forecast(version, str(tmp_path)).where(~is_later), "facility_id", day, output)
-        for version in (rows, altered)
+    altered = rows.withColumn(
+        measure, F.when(is_later, F.col(measure) / 2).otherwise(F.col(measure))
     )
+
+    def earlier_forecasts(version):
+        forecast = model.train_and_forecast(version, str(tmp_path))
+        return values(forecast.where(~is_later), "facility_id", day, output)
+
+    original, changed = earlier_forecasts(rows), earlier_forecasts(altered)
     assert original
     assert original == changed
 
 
 def test_forecasts_fall_back_without_training_data(spark, odd_dir, tmp_path):
     views = Views(spark, odd_dir)
-    demand = daily_demand.train_and_forecast(views.features.where("date > '2025-03-10'"), str(tmp_path))
-    assert {naive == predicted for naive, predicted in values(demand, "naive_mwh", "predicted_mwh")} == {True}
+    demand = daily_demand.train_and_forecast(
+        views.features.where("date > '2025-03-10'"), str(tmp_path)
+    )
+    pairs = values(demand, "naive_mwh", "predicted_mwh")
+    assert pairs and all(naive == predicted for naive, predicted in pairs)
     one_outcome = views.capacity_summary.withColumn("sla_tier", F.lit("gold"))
-    assert set(values(sla_risk.train_and_forecast(one_outcome, str(tmp_path)), "risk_score")) == {0.5}
+    risks = sla_risk.train_and_forecast(one_outcome, str(tmp_path))
+    assert set(values(risks, "risk_score")) == {0.5}

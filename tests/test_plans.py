@@ -53,7 +53,9 @@ def test_gold_reads_only_the_bronze_columns_that_it_needs_and_parses_them_once(s
     assert plan.count("RLIKE(") == len(["eia_period", "eia_value", "_ingestion_timestamp"])
 
 
-@pytest.mark.parametrize(("job", "tables"), [("webhook_admission", 1), ("ticket_channel_reconciliation", 2)])
+@pytest.mark.parametrize(
+    ("job", "tables"), [("webhook_admission", 1), ("ticket_channel_reconciliation", 2)]
+)
 def test_bodies_are_verified_and_parsed_once(spark, sample_dir, job, tables):
     plan = final_plan(JOBS[job](spark, sample_dir))
     assert plan.count("parseJson") == tables

@@ -20,7 +20,9 @@ from wattlake.operators.regression import fit_least_squares
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 keys = st.sampled_from(["a", "b"])
-clocks = st.integers(0, 60).map(lambda step: datetime(2025, 3, 8, 20) + timedelta(minutes=90 * step))
+clocks = st.integers(0, 60).map(
+    lambda step: datetime(2025, 3, 8, 20) + timedelta(minutes=90 * step)
+)
 
 
 def test_first_rows_numbers_each_key_and_treats_nulls_as_one(spark):
@@ -55,7 +57,9 @@ def test_null_keys_can_be_made_to_match(spark):
 
 
 @few_examples
-@given(st.lists(st.tuples(keys, clocks), min_size=9), st.lists(st.tuples(keys, clocks), min_size=20))
+@given(
+    st.lists(st.tuples(keys, clocks), min_size=9), st.lists(st.tuples(keys, clocks), min_size=20)
+)
 def test_asof_join_finds_the_latest_row_in_reach(spark, lefts, rights):
     numbered = [(key, time, number) for number, (key, time) in enumerate(rights)]
 

@@ -108,7 +108,9 @@ def test_merging_into_silver_survives_a_stop_and_ignores_repeats(spark, lake, st
     assert_same_rows(merge("under_another_name", revision), merged)
 
 
-def test_a_refresh_rewrites_only_the_dates_that_recent_rows_touch(spark, tmp_path, lake, monkeypatch):
+def test_a_refresh_rewrites_only_the_dates_that_recent_rows_touch(
+    spark, tmp_path, lake, monkeypatch
+):
     recent = {"_ingestion_timestamp": "2025-03-13T00"}
     rows = [reading(day, f"2025-03-0{day}T01", 100) for day in (1, 2, 3)]
     rows += [reading(4, "2025-03-02T01", None, **recent), reading(5, "2025-03-03T02", 5, **recent)]

@@ -79,7 +79,9 @@ def test_which_readings_win_and_which_are_dropped(promote_energy):
 
 
 def test_the_promotion_report_names_unknown_facilities(spark, facilities):
-    rows = [reading(n, "2025-03-08T01", 1, facility_id=name) for n, name in enumerate(["A-1", "X"] * 2)]
+    rows = [
+        reading(n, "2025-03-08T01", 1, facility_id=name) for n, name in enumerate(["A-1", "X"] * 2)
+    ]
     typed = silver_energy.cast_readings(input_frame(spark, "energy_readings", rows))
     columns = "facility_id", "is_known_facility", "duplicates_removed", "invalid_dropped"
     assert values(silver_energy.promotion_report(typed, facilities), *columns, "records_out") == [

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.helpers import data_files, frame, values
-from wattlake.sources import scratch
+from wattlake import scratch
 from wattlake.sources.batches import BatchLog, content_name
 from wattlake.sources.tables import Table
 

@@ -29,11 +29,11 @@ from tests.helpers import (
 from tests.odd_tables import odd_tables
 from wattlake import settings
 from wattlake.jobs import all_jobs
+from wattlake.schemas import NUMBERED_CAPACITY_LINE
 from wattlake.sources.event_store import EventStore
 from wattlake.sources.inputs import read_input, stream_input
 from wattlake.sources.lakehouse import Lakehouse
 from wattlake.sources.queues import Queue
-from wattlake.sources.schemas import NUMBERED_CAPACITY_LINE
 from wattlake.sql_specs import load_sql
 from wattlake.streaming import channels
 
@@ -72,18 +72,32 @@ def run(spark, tmp_path, lake):
     return run
 
 
-@pytest.mark.parametrize(("job", "table"), STREAM_TABLES.items())
-def test_a_stop_in_mid_write_loses_and_repeats_nothing(run, tmp_path, stop_while_writing, job, table):
-    facts = odd_tables()
-    dimensions = {name: facts.pop(name) for name in DIMENSIONS}
-    run(job, **dimensions, **{name: rows[::2] for name, rows in facts.items()})
-    stop_while_writing(table)
-    with pytest.raises(StreamingQueryException, match=STOPPED):
-        run(job, **{name: rows[1::2] for name, rows in facts.items()})
+@pytest.fixture(scope="module")
+def interrupted(spark, tmp_path_factory, run_ahead, stop_while_writing):
+    """Per stream: its rows after two batches with a stop in the second, and after an idle run."""
+    root = tmp_path_factory.mktemp("interrupted")
+
+    def play(job):
+        lake, facts = Lakehouse(spark, root / job / "lake"), odd_tables()
+        dimensions = {name: facts.pop(name) for name in DIMENSIONS}
+
+        def run(**arriving):
+            return all_jobs()[job](spark, add_files(root / job, **arriving), output_dir=lake.folder)
+
+        run(**dimensions, **{name: rows[::2] for name, rows in facts.items()})
+        stop_while_writing(lake.table(STREAM_TABLES[job]))
+        with pytest.raises(StreamingQueryException, match=STOPPED):
+            run(**{name: rows[1::2] for name, rows in facts.items()})
+        return rows_of(run()), rows_of(run())
+
+    return run_ahead(test_a_stop_in_mid_write_loses_and_repeats_nothing, play)
+
 
-    expected = run_sql(load_sql(job), str(tmp_path))
-    assert_same_rows(rows_of(run(job)), expected)
-    assert_same_rows(rows_of(run(job)), expected)
+@pytest.mark.parametrize("job", STREAM_TABLES)
+def test_a_stop_in_mid_write_loses_and_repeats_nothing(interrupted, odd_dir, job):
+    expected = run_sql(load_sql(job), odd_dir)
+    for rows in interrupted[(job,)].result():
+        assert_same_rows(rows, expected)
 
 
 def test_revisions_lower_totals_and_remove_days_but_rewrite_no_other_day(run, lake):
@@ -140,7 +154,8 @@ def test_silences_split_on_late_pulls_and_grow_with_the_clock(spark, run):
         return [reading(0, None, None, _ingestion_timestamp=f"2025-03-{time}") for time in times]
 
     job = "energy_feed_silence_stream"
-    assert values(run(job, energy_readings=pulls("17T00", "19T02", "21T12")), "silent_hours") == [50]
+    first = pulls("17T00", "19T02", "21T12")
+    assert values(run(job, energy_readings=first), "silent_hours") == [50]
     assert values(run(job, energy_readings=pulls("18T01")), "silent_hours") == []
     with session_conf(spark, {settings.RUN_TIME: "2025-03-22T14:00:00"}):
         assert values(run(job), "silent_hours", "resumed_at") == [
@@ -217,7 +232,8 @@ def test_the_queue_is_drained_in_bounded_batches_whose_ids_ascend(spark, tmp_pat
 
 
 def test_polling_reports_only_the_messages_of_its_own_run(spark, odd_dir, lake):
-    queue, projects = Queue.open(spark, lake.path("a queue")), read_input(spark, odd_dir, "rfi_projects")
+    queue = Queue.open(spark, lake.path("a queue"))
+    projects = read_input(spark, odd_dir, "rfi_projects")
 
     def poll():
         responses = stream_input(spark, odd_dir, "rfi_responses")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattlake.functions.text import fold
 from wattlake.operators.components import component_roots
 from wattlake.operators.joins import join_back
-from wattlake.sources.scratch import materialize
+from wattlake.scratch import materialize
 
 
 def link_accounts(records: DataFrame) -> DataFrame:
@@ -21,17 +21,16 @@ def link_accounts(records: DataFrame) -> DataFrame:
     dates = [F.min("first_billed").alias("first_billed"), F.max("last_billed").alias("last_billed")]
     sightings = materialize(
         records.where("customer_id <> ''")
+        .withColumns(dict.fromkeys(["first_billed", "last_billed"], F.col("billing_date")))
         .groupBy("customer_id", fold("customer_name").alias("name"))
-        .agg(F.min("billing_date").alias("first_billed"), F.max("billing_date").alias("last_billed"))
+        .agg(*dates)
     )
     ids = sightings.groupBy("customer_id").agg(F.min("name").alias("node"), *dates)
     roots = component_roots(join_back(sightings, ids, ["customer_id"]).select("name", "node"))
 
     # An id without any name is an account of its own.
-    members = ids.join(roots, "node", "left").selectExpr(
-        "struct(coalesce(root, node) AS name, IF(node IS NULL, customer_id, NULL) AS id) AS account",
-        "* EXCEPT (node, root)",
-    )
+    account = "struct(coalesce(root, node) AS name, IF(node IS NULL, customer_id, NULL) AS id)"
+    members = ids.join(roots, "node", "left").withColumn("account", F.expr(account))
     other_names = roots.groupBy("root").count()
     accounts = (
         members.groupBy("account")

@@ -16,8 +16,8 @@ from wattlake.operators.facilities import add_facility, keep_known
 from wattlake.operators.gold import energy_cost
 from wattlake.operators.joins import join_back
 from wattlake.operators.suites import INVOICE_STATUSES
-from wattlake.sources.schemas import BILLING_LINE
-from wattlake.sources.scratch import materialize
+from wattlake.schemas import BILLING_LINE
+from wattlake.scratch import materialize
 
 _FACILITY_DAY = ["facility_id", "billing_date"]
 

@@ -10,7 +10,7 @@ from wattlake.functions.times import day_of_month_bit, hour_start, hours, month_
 from wattlake.operators.joins import asof_join
 from wattlake.operators.ranking import value_ranks
 from wattlake.operators.silver_energy import READING_KEY
-from wattlake.sources.scratch import materialize
+from wattlake.scratch import materialize
 
 SLA_TIERS = ("platinum", "gold", "at_risk", "unknown")
 

@@ -9,8 +9,8 @@ from wattlake.functions.documents import json_type, object_members
 from wattlake.operators.events import source_of
 from wattlake.operators.joins import join_back
 from wattlake.operators.messages import parse_messages
-from wattlake.sources.schemas import EVENT_FIELDS
-from wattlake.sources.scratch import materialize
+from wattlake.schemas import EVENT_FIELDS
+from wattlake.scratch import materialize
 
 
 def field_usage(messages: DataFrame) -> DataFrame:

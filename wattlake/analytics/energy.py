@@ -10,7 +10,7 @@ from wattlake.functions.times import day_of_month_bit, hour_start, month_start
 from wattlake.operators.gold import energy_cost
 from wattlake.operators.joins import join_back
 from wattlake.operators.ranking import first_rows
-from wattlake.sources.scratch import materialize
+from wattlake.scratch import materialize
 
 _HIERARCHY = ("facility_region", "facility_metro", "facility_id")
 _LEVELS = ("company", "region", "metro", "facility")

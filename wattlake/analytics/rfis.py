@@ -18,8 +18,9 @@ RFI_KEY = ("project_id", "rfi_id")
 
 
 def status_events(events: DataFrame) -> DataFrame:
-    """The RFI, folded ``status`` and ``updated_at`` instant of every RFI event that has them all."""
-    identified = events.where(F.col("source") == RFI_SOURCE).where("project_id <> '' AND rfi_id <> ''")
+    """The RFI, folded ``status`` and ``updated_at`` instant of each event that has them all."""
+    has_ids = F.expr("project_id <> '' AND rfi_id <> ''")
+    identified = events.where((F.col("source") == RFI_SOURCE) & has_ids)
     return (
         with_column_once(identified, "updated_at", parse_instant("updated_at"))
         .select(*RFI_KEY, "updated_at", fold("status").alias("status"))

@@ -57,9 +57,8 @@ def fill_gaps(readings: DataFrame, max_gap_hours: int = 6) -> DataFrame:
         )
     )
     # A gap is unfolded a day at a time, so that a stray far-off date makes no giant array.
-    every_hour = observed.withColumn("day", F.expr("explode(sequence(0, step - 1, 24))")).withColumn(
-        "ahead", F.expr("explode(sequence(day, least(day + 23, step - 1)))")
-    )
+    days = observed.selectExpr("*", "explode(sequence(0, step - 1, 24)) AS day")
+    every_hour = days.selectExpr("*", "explode(sequence(day, least(day + 23, step - 1))) AS ahead")
     is_observed, is_short = F.col("ahead") == 0, F.col("step") <= max_gap_hours + 1
     demand = F.when(is_observed, F.col("mwh")).when(
         is_short, F.expr("mwh + (next_mwh - mwh) * ahead / step")

@@ -14,7 +14,7 @@ from wattlake.functions.times import hours, hours_between, parse_instant, utc_cl
 from wattlake.operators.events import TICKET_SOURCE
 from wattlake.operators.joins import join_back
 from wattlake.operators.ranking import exact_percentiles, keep_first
-from wattlake.sources.scratch import materialize
+from wattlake.scratch import materialize
 
 ACTIVE_STATUSES = ("open", "pending")
 DONE_STATUSES = ("resolved", "closed")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattlake.operators.regression import fit_least_squares
 from wattlake.operators.silver_energy import is_weekend
-from wattlake.sources.scratch import materialize
+from wattlake.scratch import materialize
 
 _PREDICTORS = ["relative_total", "is_weekend", "next_is_weekend"]
 

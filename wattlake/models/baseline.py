@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattlake.functions.times import hour_start
 from wattlake.operators.joins import lookup
 from wattlake.operators.silver_energy import SERIES_KEY
-from wattlake.sources.scratch import materialize
+from wattlake.scratch import materialize
 
 GROUP_KEY = (*SERIES_KEY, "is_weekend", "is_peak_hour")
 
@@ -26,10 +26,11 @@ def robust_baselines(readings: DataFrame, max_deviations: float = 3.0) -> DataFr
     readings between the hours. Such groups are never gathered; they take one distributed
     aggregation per removal instead, with the same result.
     """
+    time = F.col("measurement_timestamp")
     values = readings.select(
         F.struct(*GROUP_KEY).alias("key"),
         F.col("energy_demand_mwh").alias("mwh"),
-        (hour_start("measurement_timestamp") == F.col("measurement_timestamp")).alias("on_the_hour"),
+        (hour_start(time) == time).alias("on_the_hour"),
     )
     groups = values.groupBy("key").agg(
         F.count("*").alias("readings"),
@@ -53,7 +54,7 @@ def _clip_array(values: str, max_deviations: float) -> Column:
         count = F.size(remaining)
 
         def with_mean(mean: Column) -> Column:
-            squares = F.aggregate(remaining, F.lit(0.0), lambda sum_, x: sum_ + (x - mean) * (x - mean))
+            squares = F.aggregate(remaining, F.lit(0.0), lambda s, x: s + (x - mean) * (x - mean))
             return F.struct(
                 remaining.alias("remaining"),
                 removals.alias("rounds"),
@@ -61,7 +62,7 @@ def _clip_array(values: str, max_deviations: float) -> Column:
                 F.sqrt(F.try_divide(squares, count - 1)).alias("baseline_std_mwh"),
             )
 
-        total = F.aggregate(remaining, F.lit(0.0), lambda sum_, x: sum_ + x)
+        total = F.aggregate(remaining, F.lit(0.0), lambda s, x: s + x)
         return _bind(F.try_divide(total, count), with_mean)
 
     def remove_outliers(state: Column, _: Column) -> Column:

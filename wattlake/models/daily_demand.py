@@ -7,15 +7,14 @@ by all facilities, predicts tomorrow's demand as a multiple of that level.
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.numbers import finite, round_half_even
-from wattlake.models.holdout import holdout_cutoff, save_figures
+from wattlake.models.holdout import holdout_cutoff, save_figures, with_vectors
 from wattlake.operators.silver_energy import is_weekend
-from wattlake.sources.scratch import materialize
+from wattlake.scratch import materialize
 
 _LOOKBACK_DAYS = 14
 
@@ -63,7 +62,7 @@ def score(examples: DataFrame, model_dir: str) -> DataFrame:
     model = LinearRegressionModel.load(f"{model_dir}/model")
     # Rounding hides the last-digit noise that the order of a distributed sum leaves in a fit.
     predicted = finite(F.col("level") * (1 + round_half_even(F.col("prediction"), 6)))
-    scored = model.transform(examples.withColumn("features", array_to_vector(F.col("predictors"))))
+    scored = model.transform(with_vectors(examples))
     return scored.withColumn("predicted_mwh", F.greatest(predicted, F.lit(0.0)))
 
 
@@ -79,7 +78,7 @@ def train_and_forecast(features: DataFrame, model_dir: str) -> DataFrame:
 
     if training_rows := training.count():
         regression = LinearRegression(solver="normal", regParam=1e-4)
-        model = regression.fit(training.withColumn("features", array_to_vector(F.col("predictors"))))
+        model = regression.fit(with_vectors(training))
         model.write().overwrite().save(f"{model_dir}/model")
         scored = score(held_out, model_dir)
     else:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,11 @@ def holdout_cutoff(rows: DataFrame, day: str, holdout_days: int = HOLDOUT_DAYS)
     return F.lit(cutoff).cast("date")
 
 
+def with_vectors(examples: DataFrame) -> DataFrame:
+    """Add the ``predictors`` array as the ``features`` vector that MLlib reads."""
+    return examples.withColumn("features", array_to_vector(F.col("predictors")))
+
+
 def save_figures(figures: DataFrame, model_dir: str, cutoff: Column, training_rows: int) -> None:
     """Store one row of quality figures beside a model, with what it was trained on."""
     facts = {"cutoff": cutoff, "training_rows": F.lit(training_rows).cast("bigint")}

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.operators.silver_energy import SERIES_KEY
+from wattlake.scratch import materialize
 from wattlake.session import cached, run_together
-from wattlake.sources.scratch import materialize
 
 DAY_KEY = (*SERIES_KEY, "measurement_date")
 

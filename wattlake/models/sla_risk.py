@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.numbers import round_half_even
-from wattlake.models.holdout import holdout_cutoff, save_figures
+from wattlake.models.holdout import holdout_cutoff, save_figures, with_vectors
 from wattlake.operators.gold import GOLD_AVAILABILITY_PCT
-from wattlake.sources.scratch import materialize
+from wattlake.scratch import materialize
 
 # The area under the ROC curve is computed from scores with this many places.
 _AUC_PLACES = 3
@@ -42,7 +42,7 @@ def risk_examples(summary: DataFrame) -> DataFrame:
 
 def score(examples: DataFrame, model_dir: str) -> DataFrame:
     """Add ``risk_score`` to examples, from the model saved under ``model_dir``."""
-    scored = LogisticRegressionModel.load(f"{model_dir}/model").transform(_with_vectors(examples))
+    scored = LogisticRegressionModel.load(f"{model_dir}/model").transform(with_vectors(examples))
     # Rounding hides the last-digit noise that the order of a distributed sum leaves in a fit.
     probability = round_half_even(vector_to_array(F.col("probability"))[1], 6)
     return scored.select(*examples.columns, probability.alias("risk_score"))
@@ -60,7 +60,7 @@ def train_and_forecast(summary: DataFrame, model_dir: str) -> DataFrame:
 
     training_rows, risky_rows = training.agg(F.count("*"), F.count_if("next_day_at_risk")).first()
     if 0 < risky_rows < training_rows:
-        labelled = _with_vectors(training).withColumn("label", F.expr("double(next_day_at_risk)"))
+        labelled = with_vectors(training).withColumn("label", F.expr("double(next_day_at_risk)"))
         model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(labelled)
         model.write().overwrite().save(f"{model_dir}/model")
         scored = score(held_out, model_dir)
@@ -88,7 +88,3 @@ def forecast_quality(scored: DataFrame) -> DataFrame:
         F.expr("zeroifnull(sum(risky + safe)) AS judged_rows"),
         F.try_divide(pairs_in_order, F.expr("double(sum(risky)) * sum(safe)")).alias("roc_auc"),
     )
-
-
-def _with_vectors(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("features", array_to_vector(F.col("predictors")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.operators.joins import join_back
-from wattlake.sources.scratch import materialize
+from wattlake.scratch import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.columns import with_column_once
-from wattlake.functions.documents import array_elements, is_object, read_object, read_objects, text_schema, value_at
+from wattlake.functions.documents import (
+    array_elements,
+    is_object,
+    read_object,
+    read_objects,
+    text_schema,
+    value_at,
+)
 from wattlake.functions.times import (
     compact_text,
     hour_start,
@@ -131,7 +138,7 @@ def bronze_energy(
 
 
 def audit_responses(responses: DataFrame, days_back: int = DEFAULT_DAYS_BACK) -> DataFrame:
-    """One row per response: its status, and how many of its records were kept or skipped and why."""
+    """One row per response: its status, and how many of its records were kept or why not."""
     verdicts = F.coalesce(F.transform("records", _verdict), F.array())
     judged = with_column_once(
         _add_look_back(parse_responses(responses), days_back), "verdicts", verdicts

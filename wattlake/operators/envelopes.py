@@ -12,7 +12,7 @@ from wattlake.functions.documents import array_elements, is_object, read_objects
 from wattlake.functions.hashing import uuid_from
 from wattlake.functions.text import empty_to_null
 from wattlake.operators import events
-from wattlake.sources.schemas import EVENT_FIELDS, TICKET_FIELDS
+from wattlake.schemas import TICKET_FIELDS
 
 CHANNEL = "push"
 

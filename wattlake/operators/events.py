@@ -24,7 +24,7 @@ from wattlake.functions.columns import ColumnLike, with_column_once
 from wattlake.functions.documents import read_object
 from wattlake.functions.text import empty_to_null
 from wattlake.functions.times import utc_date
-from wattlake.sources.schemas import EVENT_FIELDS
+from wattlake.schemas import EVENT_FIELDS
 
 WHOLE_BODY = -1
 ORIGIN_COLUMNS = ("channel", "item_id", "element_index", "arrived_at")
@@ -42,7 +42,7 @@ UNREADABLE_TIME = "unreadable_time"
 
 
 def arrival_columns(channel: str, item_id: str, arrived_at: str) -> list[Column]:
-    """The leading columns of an arrival, for rows with ``element_index``, ``reason`` and ``body``."""
+    """An arrival's leading columns, for rows with ``element_index``, ``reason`` and ``body``."""
     return [
         F.lit(channel).alias("channel"),
         F.col(item_id).cast("string").alias("item_id"),

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 from wattlake.functions.hashing import row_hash
 from wattlake.functions.numbers import finite
 from wattlake.functions.text import empty_to_null
-from wattlake.sources.schemas import CAPACITY_LINE
+from wattlake.schemas import CAPACITY_LINE
 
 SOURCE_SYSTEM = "CSV_FACILITY_EXPORT"
 AUDIT_COLUMNS = ("_ingestion_timestamp", "_source_system", "_source_file", "_batch_id", "_row_hash")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.operators.skew import MAX_ROWS_PER_KEY, hot_keys
-from wattlake.sources.scratch import materialize
+from wattlake.scratch import materialize
 
 
 def version_history(

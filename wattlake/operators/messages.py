@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattlake.functions.columns import with_column_once
 from wattlake.functions.documents import is_object, to_json_with_nulls
 from wattlake.operators import events
-from wattlake.sources.schemas import EVENT_FIELDS
+from wattlake.schemas import EVENT_FIELDS
 
 CHANNEL = "queue"
 DEFAULT_QUEUE = "integration-events"

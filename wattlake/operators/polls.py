@@ -11,7 +11,7 @@ from wattlake.functions.times import hours_between, iso_text, parse_instant
 from wattlake.operators import events
 from wattlake.operators.joins import lookup
 from wattlake.operators.messages import encode_messages
-from wattlake.sources.schemas import RFI_FIELDS
+from wattlake.schemas import RFI_FIELDS
 
 CHANNEL = "poll"
 DEFAULT_LOOKBACK_HOURS = 1
@@ -28,7 +28,7 @@ RFI_PATHS = {
 
 
 def split_responses(responses: DataFrame) -> DataFrame:
-    """One row per ``record`` of a response, or per unusable response, with any refusal ``reason``."""
+    """One row per ``record`` or unusable response, with any refusal ``reason``."""
     reason = (
         F.when(F.isnull("document"), events.INVALID_JSON)
         .when(~is_object("record"), events.WRONG_SHAPE)
@@ -54,12 +54,13 @@ def normalize_rfis(responses: DataFrame) -> DataFrame:
         "event_type": F.lit("rfi_updated"),
         "ingested_at": iso_text("fetched_at", "+00:00"),
     }
+    texts = read_objects("body", (RFI_ID_PATHS | RFI_PATHS).values())
     return (
-        with_column_once(responses, "_all", read_objects("body", (RFI_ID_PATHS | RFI_PATHS).values()))
+        with_column_once(responses, "_texts", texts)
         .transform(split_responses)
-        .withColumn("_fields", F.get("_all", "element_index"))
+        .withColumn("_fields", F.get("_texts", "element_index"))
         .withColumns(ids | copied | labels)
-        .drop("_all", "_fields")
+        .drop("_texts", "_fields")
     )
 
 

@@ -43,7 +43,9 @@ def profile_bronze_energy(bronze: DataFrame) -> DataFrame:
 
 def profile_coverage(table: DataFrame) -> DataFrame:
     """One row: the ``row_count`` and ``facility_count`` of a Bronze or Silver table."""
-    return table.selectExpr("count(*) AS row_count", "count(DISTINCT facility_id) AS facility_count")
+    return table.selectExpr(
+        "count(*) AS row_count", "count(DISTINCT facility_id) AS facility_count"
+    )
 
 
 def profile_gold(table: DataFrame, entity: str, day: str, energy: str | None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.times import wall_clock_literal
 from wattlake.operators.quality import Check, Fresh, InRange, Listed, NotNull, OneOf, Unique
-from wattlake.sources.schemas import BILLING_LINE
+from wattlake.schemas import BILLING_LINE
 
 ENERGY_SUITE_NAME = "energy_bronze_validation"
 FRESHNESS_HOURS = 25

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.columns import with_column_once
@@ -10,8 +10,8 @@ from wattlake.functions.documents import blank_if_absent, is_object, read_object
 from wattlake.functions.hashing import hmac_sha256
 from wattlake.functions.times import iso_text
 from wattlake.operators import events
+from wattlake.schemas import TICKET_FIELDS
 from wattlake.settings import Settings
-from wattlake.sources.schemas import TICKET_FIELDS
 
 CHANNEL = "webhook"
 ACCEPTED = "accepted"

@@ -11,12 +11,12 @@ from wattlake.analytics.drift import field_usage
 from wattlake.functions.times import compact_text, utc_date
 from wattlake.operators import envelopes, events, messages, polls, webhooks
 from wattlake.plans.views import Views
+from wattlake.schemas import EVENT_FIELDS
 from wattlake.session import run_together
 from wattlake.settings import Settings
 from wattlake.sources.event_store import DEFAULT_LIMIT, EventStore
 from wattlake.sources.inputs import read_for_parsing
 from wattlake.sources.lakehouse import Lakehouse
-from wattlake.sources.schemas import EVENT_FIELDS
 from wattlake.sources.tables import cluster_by
 
 
@@ -99,8 +99,9 @@ def event_dead_letters(
 ) -> DataFrame:
     """Store all that the four channels refuse in one table, with reasons and original bodies."""
     views = Views(spark, data_dir)
+    deliveries = views.input("webhook_deliveries")
     channels = [
-        events.refused(webhooks.webhook_arrivals(views.input("webhook_deliveries"), views.settings)),
+        events.refused(webhooks.webhook_arrivals(deliveries, views.settings)),
         polls.malformed_polls(views.input("rfi_responses")),
         envelopes.malformed_pushes(views.input("envelope_pushes")),
         events.refused(messages.message_arrivals(views.input("queue_messages"))).distinct(),

@@ -13,8 +13,8 @@ from wattlake.operators.changes import kpi_changes
 from wattlake.operators.silver_energy import usable_readings
 from wattlake.plans import stages
 from wattlake.plans.views import Views
+from wattlake.scratch import materialize
 from wattlake.sources.lakehouse import Lakehouse
-from wattlake.sources.scratch import materialize
 from wattlake.sources.tables import partitions_of
 
 

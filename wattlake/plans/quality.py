@@ -98,10 +98,10 @@ def unknown_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
         "capacity": "capacity_reports",
         "billing": "billing_records",
     }
-    return union_labelled(
-        "dataset",
-        {name: count_unknown(views.input(table), views.facilities) for name, table in feeds.items()},
-    )
+    unknown = {
+        name: count_unknown(views.input(table), views.facilities) for name, table in feeds.items()
+    }
+    return union_labelled("dataset", unknown)
 
 
 def capacity_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:

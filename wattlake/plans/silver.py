@@ -67,5 +67,6 @@ def energy_silver_upsert(
 
     merge("energy_readings", views.typed_readings)
     pulled = bronze_energy(views.to_parse("energy_responses"), views.input("grid_regions"))
-    was_touched = in_partitions("measurement_date", merge("energy_responses", cast_readings(pulled)))
+    days = merge("energy_responses", cast_readings(pulled))
+    was_touched = in_partitions("measurement_date", days)
     return reading_changes(views.readings, lake.table("silver_energy").read(), was_touched)

@@ -5,7 +5,8 @@ WITH timelines AS (
     FROM energy_silver WHERE source_region IS NOT NULL GROUP BY ALL
 ), smoothed AS (
     SELECT *, list_reduce(steps, lambda state, step: [
-               state[1] + alpha * (step[1] - state[1]), state[2] + (step[1] - state[1]) ^ 2]) AS state
+               state[1] + alpha * (step[1] - state[1]),
+               state[2] + (step[1] - state[1]) ^ 2]) AS state
     FROM (SELECT *, unnest(range(1, 10)) / 10 AS alpha FROM timelines)
 ), scored AS (
     SELECT *, sum(state[2]) OVER trial AS squares, sum(observations - 1) OVER trial AS errors

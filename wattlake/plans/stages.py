@@ -84,7 +84,11 @@ def store_silver_energy(
 
 
 def merge_silver_energy(
-    lake: Lakehouse, typed: DataFrame, batch_id: int | str, facilities: DataFrame, run_time: datetime
+    lake: Lakehouse,
+    typed: DataFrame,
+    batch_id: int | str,
+    facilities: DataFrame,
+    run_time: datetime,
 ) -> list[str]:
     """Merge a batch of typed readings into stored Silver energy, and return the days it touched.
 
@@ -99,17 +103,21 @@ def merge_silver_energy(
     }
     rows = typed.withColumns({**absent, "measurement_date": F.to_date("measurement_timestamp")})
     received = lake.log("silver_energy_log", "measurement_date")
+    known_days = set(received.days())
     days = received.append(rows, batch_id)
 
     history = received.read(days)
     # A row that came with two batches is still one row in the daily mean and the counts.
-    report = _store_promotion_report(lake, silver_energy.distinct_rows(history), facilities)
+    counted = history if known_days.isdisjoint(days) else silver_energy.distinct_rows(history)
+    report = _store_promotion_report(lake, counted, facilities)
     silver = silver_energy.promote_readings(history, facilities, report, run_time)
     lake.table("silver_energy").rebuild_partitions(silver, days)
     return days
 
 
-def dated_silver_capacity(bronze: DataFrame, facilities: DataFrame, run_time: datetime) -> DataFrame:
+def dated_silver_capacity(
+    bronze: DataFrame, facilities: DataFrame, run_time: datetime
+) -> DataFrame:
     """The Silver rows of Bronze capacity lines, with the ``report_date`` they are stored under."""
     typed = silver_capacity.cast_reports(bronze)
     silver = silver_capacity.promote_reports(typed, facilities, run_time)

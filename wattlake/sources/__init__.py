@@ -1 +1 @@
-"""Everything that touches storage: input tables, CSV exports, stored tables and scratch space."""
+"""Reading and writing: input tables, CSV exports, queues and the stored tables."""

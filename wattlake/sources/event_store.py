@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from wattlake.operators.events import ORIGIN_COLUMNS, accepted, refused
 from wattlake.operators.ranking import first_rows
+from wattlake.schemas import EVENT_FIELDS
 from wattlake.sources.lakehouse import Lakehouse
-from wattlake.sources.schemas import EVENT_FIELDS
 from wattlake.sources.tables import partitions_of
 
 log = logging.getLogger(__name__)

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from wattlake import schemas
+from wattlake.scratch import materialize
 from wattlake.session import with_conf
-from wattlake.sources import files, schemas
+from wattlake.sources import files
 from wattlake.sources.inputs import bounded_stream_reader
-from wattlake.sources.scratch import materialize
 from wattlake.sources.tables import cluster_by
 
 # RFC 4180: quotes are doubled, a backslash is plain text and spaces belong to the value.

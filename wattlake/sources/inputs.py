@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from wattlake.schemas import INPUT_TABLES
 from wattlake.settings import Settings
 from wattlake.sources import files
-from wattlake.sources.schemas import INPUT_TABLES
 
 # The least that Spark gives one scan task by default, and a size that is not worth a shuffle.
 _SCAN_TASK_BYTES = 4 * 2**20

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from wattlake.scratch import new_folder
 from wattlake.sources.batches import BatchLog
-from wattlake.sources.scratch import new_folder
 from wattlake.sources.tables import Table
 
 # The partition columns of each table. Tables that are not listed have none.

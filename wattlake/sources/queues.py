@@ -9,9 +9,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from wattlake.schemas import QUEUE_MESSAGE
 from wattlake.sources import files
 from wattlake.sources.inputs import bounded_stream_reader
-from wattlake.sources.schemas import QUEUE_MESSAGE
 
 # The folder in which Spark's file sink lists the files that it has committed.
 _MANIFEST = "_spark_metadata"

@@ -87,8 +87,9 @@ def _run_channel(
 
     def handle(batch: DataFrame, number: int) -> None:
         nonlocal total
+        batch_id = F.concat(F.lit("batch_"), "_started", F.lit(f"_{name}_{number:010}"))
         with cached(batch):
-            total += store(batch, F.concat(F.lit("batch_"), "_started", F.lit(f"_{name}_{number:010}")))
+            total += store(batch, batch_id)
 
     stamped = arrivals.withColumn("_started", compact_text(F.current_timestamp()))
     run_batches(stamped, handle, lake.checkpoint(name))

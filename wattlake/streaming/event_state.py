@@ -84,7 +84,8 @@ def envelope_dedup_stream(
         cohorts = seen.append_by_key(_first_copies(candidates), ["identity"], number)
         unique.rebuild_partitions(_first_copies(seen.read(cohorts)).drop("identity"), cohorts)
 
-    pushed = events.accepted(envelopes.push_arrivals(stream_input(spark, data_dir, "envelope_pushes")))
+    pushes = stream_input(spark, data_dir, "envelope_pushes")
+    pushed = events.accepted(envelopes.push_arrivals(pushes))
     # An envelope without an id is a copy of no other, so its position identifies it.
     identity = "coalesce('id ' || envelope_id, concat_ws(' ', push_id, envelope_index)) AS identity"
     candidates = envelopes.as_envelopes(pushed).select(
@@ -112,9 +113,8 @@ def ticket_sessions_stream(
         days = [day for day in activity.days() if day >= str(since - timedelta(days=1))]
         rebuilt = sessions.build_sessions(activity.read(days))
         rebuilt = rebuilt.withColumn("session_date", utc_date("session_start"))
-        table.rebuild_partitions(
-            rebuilt.where(F.col("session_date") >= since), [day for day in days if day >= str(since)]
-        )
+        affected = [day for day in days if day >= str(since)]
+        table.rebuild_partitions(rebuilt.where(F.col("session_date") >= since), affected)
 
     stream = sessions.session_events(_ticket_stream(spark, data_dir))
     run_batches(stream, handle, lake.checkpoint("ticket_sessions"))
@@ -192,8 +192,9 @@ def _earliest_affected_start(activity: BatchLog, touched: list[str]) -> date:
     stored = set(activity.days())
     day = date.fromisoformat(touched[0]) - timedelta(days=1)
     while str(day) in stored:
-        slots = activity.read([str(day)]).groupBy("requester").agg(F.count_distinct("slot").alias("n"))
-        if slots.where(F.col("n") == sessions.SLOTS_PER_DAY).isEmpty():
+        requesters = activity.read([str(day)]).groupBy("requester")
+        active = requesters.agg(F.count_distinct("slot").alias("slots"))
+        if active.where(F.col("slots") == sessions.SLOTS_PER_DAY).isEmpty():
             break
         day -= timedelta(days=1)
     return day

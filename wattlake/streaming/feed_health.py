@@ -1,4 +1,4 @@
-"""Jobs that watch the Bronze energy feed: the quality of each pull, and regions that fall silent."""
+"""Jobs that watch the Bronze energy feed: the quality of each pull, and silent regions."""
 
 from __future__ import annotations
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.operators import events, messages, polls, webhooks
+from wattlake.schemas import EVENT_FIELDS
 from wattlake.session import run_together
 from wattlake.settings import Settings
 from wattlake.sources.event_store import EventStore
 from wattlake.sources.inputs import read_input, stream_input
 from wattlake.sources.lakehouse import Lakehouse
 from wattlake.sources.queues import Queue
-from wattlake.sources.schemas import EVENT_FIELDS
 from wattlake.streaming import channels
 
 
@@ -62,7 +62,10 @@ def queue_drain_stream(
 def event_hub_run(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Run webhooks, polls, the queue and pushes into one Bronze table, and summarize its traffic."""
+    """Run webhooks, polls, the queue and pushes into one Bronze table; summarize its traffic.
+
+    The channels run side by side, each from its own checkpoint. One that fails stops no other.
+    """
     lake = Lakehouse(spark, output_dir)
     projects, queue = read_input(spark, data_dir, "rfi_projects"), _open_queue(lake)
 

@@ -10,12 +10,12 @@ from wattlake.operators import gold, silver_capacity
 from wattlake.operators.export_lines import bronze_lines
 from wattlake.operators.silver_energy import cast_readings
 from wattlake.plans import stages
+from wattlake.schemas import CAPACITY_LINE
+from wattlake.scratch import materialize
 from wattlake.settings import Settings
 from wattlake.sources.exports import NUMBERED_CAPACITY_EXPORTS, stream_exports
 from wattlake.sources.inputs import read_input, stream_input
 from wattlake.sources.lakehouse import Lakehouse
-from wattlake.sources.schemas import CAPACITY_LINE
-from wattlake.sources.scratch import materialize
 from wattlake.streaming.runner import run_batches
 
 

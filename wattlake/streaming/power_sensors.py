@@ -26,7 +26,8 @@ def power_sensor_stream(
 ) -> DataFrame:
     """Land the ``sensor_messages`` of a data folder and keep hourly power per facility current."""
     feed = stream_input(spark, data_dir, "sensor_messages")
-    return track_power(feed, read_input(spark, data_dir, "facilities"), Lakehouse(spark, output_dir))
+    facilities = read_input(spark, data_dir, "facilities")
+    return track_power(feed, facilities, Lakehouse(spark, output_dir))
 
 
 def track_power(feed: DataFrame, facilities: DataFrame, lake: Lakehouse) -> DataFrame:
@@ -83,4 +84,5 @@ def hourly_power(measurements: DataFrame, facilities: DataFrame) -> DataFrame:
             F.max("max_kw").alias("peak_sensor_kw"),
         )
     )
-    return keep_known(hours, facilities, "hour_start").withColumn("power_date", F.to_date("hour_start"))
+    known = keep_known(hours, facilities, "hour_start")
+    return known.withColumn("power_date", F.to_date("hour_start"))

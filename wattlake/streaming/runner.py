@@ -44,6 +44,7 @@ def run_batches(
         handle(batch, number)
 
     spark = stream.sparkSession
-    run_query(spark, stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_note), checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_note)
+    run_query(spark, writer, checkpoint)
     if not handled:
         handle(spark.createDataFrame([], stream.schema).limit(0), NO_BATCH)
