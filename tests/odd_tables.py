@@ -62,7 +62,7 @@ class _Maker:
 
     def nested(self, key: str, *usual: str) -> Any:
         return self.mostly(
-            self.document(**{key: self.field(*usual)}), _ABSENT, None, _DISGUISED, [1]
+            self.document(**{key: self.field(*usual)}), _ABSENT, None, "", _DISGUISED, [1]
         )
 
     def body(self, document: Any) -> str | None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,6 +57,27 @@ def monthly_sla(summary: DataFrame) -> DataFrame:
     )
 
 
+def reporting_gaps(summary: DataFrame, today: date) -> DataFrame:
+    """One row per run of days without a usable report, since each facility's first report.
+
+    Such days have no SLA tier at all. A gap ``is_open`` if no report has followed it. Today is
+    never missing, as its export may still come.
+    """
+    resumed = F.lead("report_date").over(Window.partitionBy("facility_id").orderBy("report_date"))
+    until = F.coalesce(resumed, F.lit(today))
+    return (
+        summary.where(F.col("report_date") <= today)
+        .select(
+            "facility_id",
+            F.date_add("report_date", 1).alias("gap_start"),
+            F.date_sub(until, 1).alias("gap_end"),
+            (F.date_diff(until, "report_date") - 1).alias("missing_days"),
+            resumed.isNull().alias("is_open"),
+        )
+        .where("missing_days > 0")
+    )
+
+
 def headroom(reports: DataFrame, peak_window_hours: int = 168) -> DataFrame:
     """Free rack units by the latest report of each facility and rack type, ranked per region."""
     usable = reports.where(

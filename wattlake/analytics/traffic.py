@@ -1,11 +1,14 @@
-"""Which fields each event source really sends."""
+"""Reports on event traffic: its volume, its delay and the fields that each source really sends."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.functions.columns import with_column_once
 from wattlake.functions.documents import json_type, object_members
+from wattlake.functions.text import empty_to_null
+from wattlake.functions.times import hours_between, parse_instant, utc_date
 from wattlake.operators.events import source_of
 from wattlake.operators.joins import join_back
 from wattlake.operators.messages import parse_messages
@@ -13,6 +16,37 @@ from wattlake.schemas import EVENT_FIELDS
 from wattlake.scratch import materialize
 
 
+def traffic_by_day(events: DataFrame) -> DataFrame:
+    """Events, distinct tickets and distinct RFIs per channel, source and UTC date of arrival."""
+    rfi = empty_to_null("project_id"), empty_to_null("rfi_id")
+    return events.groupBy("channel", "source", utc_date("arrived_at").alias("arrival_date")).agg(
+        F.count("*").alias("records"),
+        F.count_distinct(empty_to_null("ticket_id")).alias("tickets"),
+        F.count_distinct(*rfi).alias("rfis"),
+    )
+
+
+def delivery_lag(events: DataFrame, late_after_hours: float = 1) -> DataFrame:
+    """Per channel and UTC date of arrival: how long changes took from their update to the hub.
+
+    Only ``timed_events``, those with a readable ``updated_at``, have a lag. ``early_events``
+    arrived before their own update time, which points to a wrong clock or offset at the source.
+    """
+    lag = hours_between(parse_instant("updated_at"), "arrived_at")
+    return (
+        with_column_once(events, "lag", lag)
+        .groupBy("channel", utc_date("arrived_at").alias("arrival_date"))
+        .agg(
+            F.count("*").alias("events"),
+            F.count("lag").alias("timed_events"),
+            F.count_if(F.col("lag") < 0).alias("early_events"),
+            F.count_if(F.col("lag") > late_after_hours).alias("late_events"),
+            F.avg("lag").alias("mean_lag_hours"),
+            F.max("lag").alias("max_lag_hours"),
+        )
+    )
+
+
 def field_usage(messages: DataFrame) -> DataFrame:
     """One row per source, top-level field and JSON type, with how often and when it was seen.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from wattlake.functions.times import hour_start
 from wattlake.operators.joins import lookup
 from wattlake.operators.silver_energy import SERIES_KEY
+from wattlake.operators.unions import union_all
 from wattlake.scratch import materialize
 
 GROUP_KEY = (*SERIES_KEY, "is_weekend", "is_peak_hour")
@@ -44,7 +44,7 @@ def robust_baselines(readings: DataFrame, max_deviations: float = 3.0) -> DataFr
     )
     parts = [groups.where("is_hourly")]
     parts += _clip_in_passes(values, groups.where("NOT is_hourly"), max_deviations)
-    return reduce(lambda a, b: a.union(b), [part.select("key.*", *_FIGURES) for part in parts])
+    return union_all(part.select("key.*", *_FIGURES) for part in parts)
 
 
 def _clip_array(values: str, max_deviations: float) -> Column:

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from wattlake.functions.columns import ColumnLike, with_column_once
 from wattlake.functions.documents import read_object
 from wattlake.functions.text import empty_to_null
-from wattlake.functions.times import utc_date
 from wattlake.schemas import EVENT_FIELDS
 
 WHOLE_BODY = -1
@@ -89,15 +88,5 @@ def refused(arrivals: DataFrame, *columns: Column) -> DataFrame:
     return arrivals.where("reason IS NOT NULL").select(*ORIGIN_COLUMNS, "reason", "body", *columns)
 
 
-def traffic_by_day(events: DataFrame) -> DataFrame:
-    """Events, distinct tickets and distinct RFIs per channel, source and UTC date of arrival."""
-    rfi = empty_to_null("project_id"), empty_to_null("rfi_id")
-    return events.groupBy("channel", "source", utc_date("arrived_at").alias("arrival_date")).agg(
-        F.count("*").alias("records"),
-        F.count_distinct(empty_to_null("ticket_id")).alias("tickets"),
-        F.count_distinct(*rfi).alias("rfis"),
-    )
-
-
 def _known_source(text: ColumnLike) -> Column:
     return F.coalesce(empty_to_null(text), F.lit(UNKNOWN_SOURCE))

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +9,6 @@ from wattlake.functions.numbers import sum_or_zero
 from wattlake.functions.times import parse_wall_clock
 
 
-def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack frames by column name, with each one's name in a leading ``label`` column."""
-    labelled = [frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items()]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
-
-
 def profile_bronze_energy(bronze: DataFrame) -> DataFrame:
     """One row: size, regions and facilities covered, period range and valid rows."""
     # Several distinct counts multiply their input, so they get one row per series to work on.

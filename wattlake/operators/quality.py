@@ -20,6 +20,7 @@ from wattlake.functions.numbers import finite, parse_number, sum_or_zero
 from wattlake.functions.times import hours, parse_wall_clock
 from wattlake.operators.joins import join_back, lookup
 from wattlake.operators.ranking import first_rows
+from wattlake.operators.unions import union_all
 
 _MAX_EXAMPLES = 20
 
@@ -199,7 +200,7 @@ def run_checks(
         tallies.append(_tally_row_checks(rows, row_checks, by))
     failed = sum_or_zero("records_failed")
     return (
-        reduce(lambda left, right: left.unionByName(right), tallies)
+        union_all(tallies)
         .groupBy(*by, "check_name")
         .agg(
             (failed == 0).alias("passed"),

@@ -18,6 +18,12 @@ def sla_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.monthly_sla(Views(spark, data_dir).capacity_summary)
 
 
+def capacity_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the runs of days on which a facility sent no usable report, to chase its exports."""
+    views = Views(spark, data_dir)
+    return capacity.reporting_gaps(views.capacity_summary, views.run_time.date())
+
+
 def capacity_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where rack space is free now, ranked within each region and rack type."""
     return capacity.headroom(Views(spark, data_dir).reports)

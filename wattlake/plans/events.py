@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.analytics.drift import field_usage
+from wattlake.analytics.traffic import delivery_lag, field_usage
 from wattlake.functions.times import compact_text, utc_date
 from wattlake.operators import envelopes, events, messages, polls, webhooks
+from wattlake.operators.unions import union_all
 from wattlake.plans.views import Views
 from wattlake.schemas import EVENT_FIELDS
 from wattlake.session import run_together
@@ -106,8 +105,8 @@ def event_dead_letters(
         envelopes.malformed_pushes(views.input("envelope_pushes")),
         events.refused(messages.message_arrivals(views.input("queue_messages"))).distinct(),
     ]
-    letters = reduce(lambda left, right: left.unionByName(right), channels)
-    return Lakehouse(spark, output_dir).table("event_dead_letters").replace(letters).drop("body")
+    table = Lakehouse(spark, output_dir).table("event_dead_letters")
+    return table.replace(union_all(channels)).drop("body")
 
 
 def event_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +114,16 @@ def event_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_usage(read_for_parsing(spark, data_dir, "queue_messages"))
 
 
+def event_delivery_lag(
+    spark: SparkSession, data_dir: str, *, late_after_hours: float = 1
+) -> DataFrame:
+    """Show per channel and day how long changes took to reach the hub, to spot backlogs."""
+    views = Views(spark, data_dir)
+    by_webhook = webhooks.webhook_arrivals(views.to_parse("webhook_deliveries"), views.settings)
+    others = [views.polled_events, views.queued_events, views.pushed_events]
+    return delivery_lag(union_all([events.accepted(by_webhook), *others]), late_after_hours)
+
+
 def _land_queue_by_day(spark: SparkSession, data_dir: str, output_dir: str | None) -> EventStore:
     store = EventStore(Lakehouse(spark, output_dir))
     dated = Views(spark, data_dir).queued_events.withColumn("day", utc_date("arrived_at"))

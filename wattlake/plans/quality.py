@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from wattlake.operators import silver_capacity, silver_energy, suites
 from wattlake.operators.export_lines import null_non_finite, repeated_capacity_lines
 from wattlake.operators.facilities import count_unknown
-from wattlake.operators.profiles import union_labelled
 from wattlake.operators.promotion import promotion_totals
 from wattlake.operators.quality import add_failed_checks, add_suite_summary, run_checks
 from wattlake.operators.quarantine import add_quarantine_audit, reexamine, split_by_flag
+from wattlake.operators.unions import union_labelled
 from wattlake.plans import stages
 from wattlake.plans.views import Views
 from wattlake.settings import Settings

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from wattlake.functions.numbers import percent
 from wattlake.operators import gold
 from wattlake.operators.demand_responses import DEFAULT_DAYS_BACK
-from wattlake.operators.profiles import profile_coverage, profile_gold, union_labelled
+from wattlake.operators.profiles import profile_coverage, profile_gold
+from wattlake.operators.unions import union_labelled
 from wattlake.plans import stages
 from wattlake.plans.ingest import load_exports, load_responses
 from wattlake.plans.views import Views

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.operators import events, messages, polls, webhooks
+from wattlake.analytics.traffic import traffic_by_day
+from wattlake.operators import messages, polls, webhooks
 from wattlake.schemas import EVENT_FIELDS
 from wattlake.session import run_together
 from wattlake.settings import Settings
@@ -92,7 +93,7 @@ def event_hub_run(
         lambda: channels.drain_queue(stream("queue_messages"), lake),
         lambda: channels.take_in_pushes(stream("envelope_pushes"), lake),
     )
-    return events.traffic_by_day(EventStore(lake).events())
+    return traffic_by_day(EventStore(lake).events())
 
 
 def _open_queue(lake: Lakehouse) -> Queue:

@@ -1,17 +1,5 @@
--- uses: webhook_intake_stream, rfi_poll_stream, queue_drain_stream, envelope_push_ingest
-WITH landed (channel, source, arrived_at, ticket_id, project_id, rfi_id) AS (
-    SELECT 'webhook', source, received_at, ticket_id, NULL, NULL
-    FROM webhook_intake_stream JOIN webhook_deliveries USING (delivery_id)
-    UNION ALL
-    SELECT 'poll', source, fetched_at, NULL, p.project_id, rfi_id
-    FROM rfi_poll_stream p JOIN rfi_responses USING (response_id)
-    UNION ALL
-    SELECT 'queue', source, enqueued_at, ticket_id, project_id, rfi_id FROM queue_drain_stream
-    UNION ALL
-    SELECT 'push', source, received_at, ticket_id, project_id, rfi_id
-    FROM envelope_push_ingest JOIN envelope_pushes USING (push_id)
-)
+-- uses: landed_events
 SELECT channel, source, utc_clock(arrived_at)::DATE AS arrival_date, count(*) AS records,
        count(DISTINCT ticket_id) FILTER (ticket_id <> '') AS tickets,
        count(DISTINCT [project_id, rfi_id]) FILTER (project_id <> '' AND rfi_id <> '') AS rfis
-FROM landed GROUP BY ALL
+FROM landed_events GROUP BY ALL
