@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from tests.helpers import FACILITIES, add_files, data_files, frame, reading, rows_of, values
+from tests.helpers import FACILITIES, add_files, at, data_files, frame, reading, rows_of, values
 from wattlake.functions.times import wall_clock_literal
 from wattlake.operators import quality as checks
 from wattlake.operators.quarantine import split_by_flag
@@ -53,6 +53,15 @@ def test_only_times_strictly_past_the_limit_are_stale(spark):
     assert run(spark, fresh, xs) == (1, 1, "Max allowed age: 25h")
 
 
+def test_checks_also_apply_to_typed_columns(spark):
+    rows = frame(spark, "t timestamp, n int", [(at("2025-03-09T00:00"), 1), (at("2025-03-08"), 9)])
+    typed = [
+        checks.Fresh("t", 25, wall_clock_literal(datetime(2025, 3, 10, 1))),
+        checks.InRange("n", 0, 5),
+    ]
+    assert values(checks.run_checks(rows, typed), "records_failed") == [1, 1]
+
+
 def test_input_without_the_flag_is_all_clean(spark):
     clean, rejected = split_by_flag(frame(spark, "reading_id long", [(1,), (2,)]))
     assert (clean.count(), rejected.count()) == (2, 0)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
@@ -231,6 +232,14 @@ def test_the_queue_is_drained_in_bounded_batches_whose_ids_ascend(spark, tmp_pat
     assert batches == sorted(set(batches))
 
 
+def test_a_file_with_an_old_date_is_still_read(run, tmp_path):
+    message = {"message_id": "m", "enqueued_at": at("2025-03-10"), "body": "{}"}
+    run("queue_drain_stream", queue_messages=[message])
+    add_files(tmp_path, queue_messages=[message])
+    os.utime(tmp_path / "queue_messages.parquet/part-1.parquet", (1e9, 1e9))
+    assert run("queue_drain_stream").count() == 2
+
+
 def test_polling_reports_only_the_messages_of_its_own_run(spark, odd_dir, lake):
     queue = Queue.open(spark, lake.path("a queue"))
     projects = read_input(spark, odd_dir, "rfi_projects")

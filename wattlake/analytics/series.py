@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.columns import all_present, with_column_once
 from wattlake.functions.times import hour_start, hours, whole_hours_between
-from wattlake.operators.facilities import keep_known
 from wattlake.operators.history import version_history
 from wattlake.operators.joins import join_back
 from wattlake.operators.silver_energy import READING_KEY, SERIES_KEY, is_usable, latest_readings
 
 
-def find_gaps(typed: DataFrame, facilities: DataFrame) -> DataFrame:
+def find_gaps(typed: DataFrame) -> DataFrame:
     """One row per run of hours that a series lacks in Silver, between two hours that it has.
 
     ``rejected_hours`` counts the hours of the run that Bronze does hold; the others were never
@@ -37,7 +36,7 @@ def find_gaps(typed: DataFrame, facilities: DataFrame) -> DataFrame:
         (whole_hours_between(previous_hour, "hour") - 1).alias("missing_hours"),
         (F.col("delivery") - F.lag("delivery").over(by_hour) - 1).alias("rejected_hours"),
     )
-    return keep_known(gaps.where("missing_hours > 0"), facilities, "gap_start").select(gaps.columns)
+    return gaps.where("missing_hours > 0")
 
 
 def fill_gaps(readings: DataFrame, max_gap_hours: int = 6) -> DataFrame:

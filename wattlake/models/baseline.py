@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.functions.numbers import finite
 from wattlake.functions.times import hour_start
 from wattlake.operators.joins import lookup
 from wattlake.operators.silver_energy import SERIES_KEY
@@ -94,8 +95,9 @@ def _clip_in_passes(values: DataFrame, groups: DataFrame, max_deviations: float)
     ranges = groups.selectExpr("key", "readings", "double('-inf') AS low", "double('inf') AS high")
     mean, reach = F.col("baseline_mwh"), F.col("baseline_std_mwh") * max_deviations
     lowest, highest = F.col("lowest"), F.col("highest")
+    low, high = finite(mean - reach), finite(mean + reach)
     # The mean of equal values can be off in its last digit, which must not make outliers of them.
-    has_outliers = (lowest < highest) & ((lowest < mean - reach) | (highest > mean + reach))
+    has_outliers = ((lowest < highest) & ((lowest < low) | (highest > high))).eqNullSafe(True)
     settled: list[DataFrame] = []
     while not ranges.isEmpty():
         remaining = lookup(values, ranges, "key", "inner").where("mwh BETWEEN low AND high")
@@ -113,6 +115,6 @@ def _clip_in_passes(values: DataFrame, groups: DataFrame, max_deviations: float)
         settled.append(figures.where(~has_outliers))
         values = remaining.drop("readings")
         ranges = figures.where(has_outliers).select(
-            "key", "readings", (mean - reach).alias("low"), (mean + reach).alias("high")
+            "key", "readings", low.alias("low"), high.alias("high")
         )
     return settled

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.numbers import finite, parse_number, sum_or_zero
-from wattlake.functions.times import hours, parse_wall_clock
+from wattlake.functions.times import hours, parse_wall_clock, utc_clock
 from wattlake.operators.joins import join_back, lookup
 from wattlake.operators.ranking import first_rows
 from wattlake.operators.unions import union_all
@@ -114,7 +114,7 @@ class OneOf(RowCheck):
 
 @dataclass(frozen=True)
 class Fresh(RowCheck):
-    """A time in text is at most ``max_age_hours`` before ``as_of``. Unreadable times pass."""
+    """A time is at most ``max_age_hours`` before the clock ``as_of``. Unreadable text passes."""
 
     column: str
     max_age_hours: float
@@ -122,7 +122,9 @@ class Fresh(RowCheck):
     name: str = "timestamp_freshness"
 
     def failures(self, rows: DataFrame) -> Column:
-        return (parse_wall_clock(self.column) < self.as_of - hours(self.max_age_hours)).cast("int")
+        readers = {"string": parse_wall_clock, "timestamp": utc_clock}
+        clock = readers.get(dict(rows.dtypes)[self.column], F.col)(self.column)
+        return (clock < self.as_of - hours(self.max_age_hours)).cast("int")
 
     def details(self) -> Column:
         return F.lit(f"Max allowed age: {self.max_age_hours}h")

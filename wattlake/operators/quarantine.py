@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattlake.operators.facilities import add_facility
 from wattlake.operators.joins import join_back
-from wattlake.operators.silver_energy import READING_KEY, cast_readings, current_readings
+from wattlake.operators.silver_energy import READING_KEY, cast_readings, known_readings
 
 QUARANTINE_REASON = "failed_bronze_quality_check"
 
@@ -40,7 +40,7 @@ def reexamine(quarantined: DataFrame, clean: DataFrame, facilities: DataFrame) -
     held = cast_readings(quarantined).select("reading_id", *READING_KEY, "energy_demand_mwh")
     # Only the few hours in quarantine are promoted, not the whole history.
     rivals = join_back(cast_readings(clean), held.select(*READING_KEY), READING_KEY, "semi")
-    replacements = current_readings(rivals, facilities).selectExpr(
+    replacements = known_readings(rivals, facilities).selectExpr(
         *READING_KEY, "reading_id AS replacement_reading_id", "energy_demand_mwh AS replacement_mwh"
     )
     located = add_facility(held, facilities, "reading_id")

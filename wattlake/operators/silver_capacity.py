@@ -59,19 +59,19 @@ def winning_lines(typed: DataFrame) -> DataFrame:
     return keep_first(typed, REPORT_KEY, [rank.desc() for rank in _precedence()])
 
 
-def current_reports(typed: DataFrame) -> DataFrame:
+def usable_reports(typed: DataFrame) -> DataFrame:
     """The winning line of each report, if it is usable, with availability and flags."""
     return winning_lines(typed).where(_is_usable()).transform(add_availability).transform(add_flags)
 
 
 def known_reports(typed: DataFrame, facilities: DataFrame) -> DataFrame:
     """The Silver rows of listed facilities, without audit columns. Reports start here."""
-    return keep_known(current_reports(typed), facilities, "report_timestamp")
+    return keep_known(usable_reports(typed), facilities, "report_timestamp")
 
 
 def promote_reports(typed: DataFrame, facilities: DataFrame, run_time: datetime) -> DataFrame:
     """The full Silver capacity table. Other columns of the input, such as audit columns, stay."""
-    return add_facility(current_reports(typed), facilities, "report_timestamp").withColumns(
+    return add_facility(usable_reports(typed), facilities, "report_timestamp").withColumns(
         {
             "_silver_promotion_timestamp": F.lit(run_time.isoformat()),
             "_silver_layer": F.lit("silver"),

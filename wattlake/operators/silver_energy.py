@@ -110,7 +110,7 @@ def usable_readings(typed: DataFrame) -> DataFrame:
     return usable.withColumn("demand_tier", demand_tier(F.col("energy_demand_mwh")))
 
 
-def current_readings(typed: DataFrame, facilities: DataFrame) -> DataFrame:
+def known_readings(typed: DataFrame, facilities: DataFrame) -> DataFrame:
     """The Silver rows, with every column that depends only on the row itself.
 
     Reports start here, which spares them the extra pass that the daily mean and the audit counts
@@ -157,7 +157,7 @@ def promote_readings(
     is used three times. Daily means are joined from it, because a window over facility and date
     would put each day of the largest site into one task.
     """
-    readings = current_readings(typed, facilities)
+    readings = known_readings(typed, facilities)
     day = ["facility_id", "measurement_date"]
     above_mean = F.col("energy_demand_mwh") - F.col("mean_demand_mwh")
     return readings.join(report.select(*day, "mean_demand_mwh"), day, "left").select(

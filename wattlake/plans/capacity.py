@@ -10,7 +10,8 @@ from wattlake.plans.views import Views
 
 def cooling_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn hourly cooling alerts into incidents per facility, with length and severity."""
-    return capacity.cooling_episodes(Views(spark, data_dir).reports)
+    views = Views(spark, data_dir)
+    return views.of_known_facilities(capacity.cooling_episodes(views.usable_reports))
 
 
 def sla_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def gold_batch_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def energy_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs of missing hours in each demand series, to plan backfills."""
     views = Views(spark, data_dir)
-    return series.find_gaps(views.typed_readings, views.facilities)
+    return views.of_known_facilities(series.find_gaps(views.typed_readings))
 
 
 def energy_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,8 @@ def energy_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag hourly demand that departs from the same hour of the last two weeks."""
-    return series.find_anomalies(Views(spark, data_dir).readings)
+    views = Views(spark, data_dir)
+    return views.of_known_facilities(series.find_anomalies(views.usable_readings))
 
 
 def energy_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,16 +19,17 @@ from wattlake.sources.lakehouse import Lakehouse
 
 def demand_robust_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each series' normal demand level by removing outliers until none remain."""
-    return baseline.robust_baselines(Views(spark, data_dir).readings)
+    views = Views(spark, data_dir)
+    return views.of_known_facilities(baseline.robust_baselines(views.usable_readings))
 
 
 def load_shape_clusters(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Sort daily demand curves into four typical load shapes, and store those shapes."""
-    days, means = load_shapes.cluster_shapes(
-        load_shapes.daily_shapes(Views(spark, data_dir).readings)
-    )
+    views = Views(spark, data_dir)
+    shapes = views.of_known_facilities(load_shapes.daily_shapes(views.usable_readings))
+    days, means = load_shapes.cluster_shapes(shapes)
     Lakehouse(spark, output_dir).table("load_shapes").replace(means)
     return days
 
@@ -49,12 +50,14 @@ def demand_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each series' next 24 hourly demands by exponential smoothing."""
-    return smoothing.forecast_hours(Views(spark, data_dir).readings)
+    views = Views(spark, data_dir)
+    return views.of_known_facilities(smoothing.forecast_hours(views.usable_readings))
 
 
 def facility_pue_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit per facility how cooling efficiency responds to load and temperature."""
-    return cooling.fit_pue_models(Views(spark, data_dir).reports)
+    views = Views(spark, data_dir)
+    return views.of_known_facilities(cooling.fit_pue_models(views.usable_reports))
 
 
 def sla_risk_forecast(

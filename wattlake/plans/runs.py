@@ -1,4 +1,4 @@
-"""Jobs that run several layers in order and store every table on the way.
+"""Jobs that run several layers in order.
 
 ``days_back`` is the look-back of the demand responses. ``export_dir`` names a folder of delivered
 CSV exports; without it they are written from the input tables first.
@@ -13,6 +13,8 @@ from wattlake.functions.numbers import percent
 from wattlake.operators import gold
 from wattlake.operators.demand_responses import DEFAULT_DAYS_BACK
 from wattlake.operators.profiles import profile_coverage, profile_gold
+from wattlake.operators.silver_capacity import cast_reports, usable_reports
+from wattlake.operators.silver_energy import cast_readings, usable_readings
 from wattlake.operators.unions import union_labelled
 from wattlake.plans import stages
 from wattlake.plans.ingest import load_exports, load_responses
@@ -71,16 +73,17 @@ def sources_to_gold_run(
 ) -> DataFrame:
     """Run Bronze, Silver and Gold from responses and exports, and return the stored features.
 
-    The rows and columns of each Gold table are reported in the table ``gold_report``.
+    Bronze and Gold are stored. Silver only passes through, so that its deduplication shuffles just
+    the columns that Gold needs. The table ``gold_report`` gives each Gold table's rows and columns.
     """
     lake, views = Lakehouse(spark, output_dir), Views(spark, data_dir)
-    (_, readings), (_, reports) = run_together(
+    energy, capacity = run_together(
         spark,
-        lambda: _energy_layers(lake, views, days_back),
-        lambda: _capacity_layers(lake, views, export_dir),
+        lambda: load_responses(lake, views, days_back),
+        lambda: load_exports(lake, views, "bronze_capacity", export_dir),
     )
-    kpis = gold.facility_energy_kpis(readings, views.facilities)
-    summary = gold.capacity_summary(reports, views.facilities)
+    kpis = gold.facility_energy_kpis(usable_readings(cast_readings(energy)), views.facilities)
+    summary = gold.capacity_summary(usable_reports(cast_reports(capacity)), views.facilities)
     tables = stages.store_gold(lake, kpis, summary, views.run_time)
     lake.table("gold_report").replace(_profile_gold(tables))
     return tables["ml_features"].orderBy("facility_id", "date")

@@ -17,6 +17,7 @@ from wattlake.operators import (
     silver_energy,
     webhooks,
 )
+from wattlake.operators.joins import lookup
 from wattlake.settings import Settings
 from wattlake.sources.batches import content_name
 from wattlake.sources.inputs import read_for_parsing, read_input
@@ -44,6 +45,13 @@ class Views:
         rows = self.input(table)
         return f"{table}_{content_name(rows.select(rows.columns[0]))}"
 
+    def of_known_facilities(self, result: DataFrame) -> DataFrame:
+        """Drop unknown facilities from a per-facility result.
+
+        That gives the same rows as dropping them from its input, but joins far fewer.
+        """
+        return lookup(result, self.facilities.select("facility_id"), "facility_id", "semi")
+
     @cached_property
     def facilities(self) -> DataFrame:
         """The facility list."""
@@ -54,16 +62,26 @@ class Views:
         """All Bronze energy rows, under their Silver names and types."""
         return silver_energy.cast_readings(self.to_parse("energy_readings"))
 
+    @cached_property
+    def usable_readings(self) -> DataFrame:
+        """The Silver energy rows before unknown facilities are removed."""
+        return silver_energy.usable_readings(self.typed_readings)
+
     @cached_property
     def readings(self) -> DataFrame:
         """The Silver energy rows."""
-        return silver_energy.current_readings(self.typed_readings, self.facilities)
+        return silver_energy.known_readings(self.typed_readings, self.facilities)
 
     @cached_property
     def typed_reports(self) -> DataFrame:
         """All capacity lines, with their Silver types."""
         return silver_capacity.cast_reports(self.to_parse("capacity_reports"))
 
+    @cached_property
+    def usable_reports(self) -> DataFrame:
+        """The Silver capacity rows of any facility."""
+        return silver_capacity.usable_reports(self.typed_reports)
+
     @cached_property
     def reports(self) -> DataFrame:
         """The Silver capacity rows of known facilities."""
@@ -72,14 +90,12 @@ class Views:
     @cached_property
     def energy_kpis(self) -> DataFrame:
         """The daily energy KPIs per facility."""
-        readings = silver_energy.usable_readings(self.typed_readings)
-        return gold.facility_energy_kpis(readings, self.facilities)
+        return gold.facility_energy_kpis(self.usable_readings, self.facilities)
 
     @cached_property
     def capacity_summary(self) -> DataFrame:
         """The daily capacity summary per facility."""
-        reports = silver_capacity.current_reports(self.typed_reports)
-        return gold.capacity_summary(reports, self.facilities)
+        return gold.capacity_summary(self.usable_reports, self.facilities)
 
     @cached_property
     def features(self) -> DataFrame:

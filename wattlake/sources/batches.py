@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.hashing import row_hash
-from wattlake.operators.joins import join_back
+from wattlake.operators.joins import fits_broadcast, join_back
 from wattlake.session import cached
 from wattlake.sources.tables import Table
 
@@ -56,6 +56,10 @@ class BatchLog:
             sightings = rows.select(*key, self.day, F.lit(False).alias("_is_stored"))
             if self._table.exists():
                 stored = self._table.read().where(F.col(_BATCH) != str(batch_id))
+                # Filling the cache replaces the estimate of the batch's size by its real size.
+                rows.count()
+                if fits_broadcast(batch_keys := rows.select(*key)):
+                    stored = stored.join(F.broadcast(batch_keys), list(key), "semi")
                 sightings = sightings.union(stored.select(*key, self.day, F.lit(True)))
             home = F.coalesce(F.min(F.when(F.col("_is_stored"), F.col(self.day))), F.min(self.day))
             homes = sightings.groupBy(*key).agg(home.alias(self.day))

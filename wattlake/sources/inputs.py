@@ -41,9 +41,12 @@ def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def bounded_stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
-    """A file-stream reader whose micro-batches keep to the configured number of files."""
+    """A file-stream reader whose micro-batches keep to the configured number of files.
+
+    By default Spark passes over files dated a week before the newest, such as restored copies.
+    """
     limit = Settings.of(spark).max_files_per_batch
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", limit)
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=limit, maxFileAge="36500d")
 
 
 def _spread_if_small(rows: DataFrame, file_bytes: int | None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ BatchHandler = Callable[[DataFrame, int], None]
 # The number of the empty batch that a handler gets when nothing has arrived.
 NO_BATCH = -1
 
+# PySpark sets up its link back from the JVM on first use, which two threads must not do at once.
+_first_callback = threading.Lock()
+
 
 def run_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Run a query until its input is used up, or until it is stopped if an interval is set."""
@@ -44,7 +48,8 @@ def run_batches(
         handle(batch, number)
 
     spark = stream.sparkSession
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_note)
+    with _first_callback:
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_note)
     run_query(spark, writer, checkpoint)
     if not handled:
         handle(spark.createDataFrame([], stream.schema).limit(0), NO_BATCH)
