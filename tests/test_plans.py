@@ -7,6 +7,7 @@ import re
 import pytest
 
 from wattlake.jobs import all_jobs
+from wattlake.plans.views import Views
 
 JOBS = all_jobs()
 
@@ -46,6 +47,11 @@ def test_copies_of_a_key_are_reduced_before_the_shuffle(spark, sample_dir, job):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(JOBS[job](spark, sample_dir)))
 
 
+def test_energy_features_do_not_read_capacity(spark, sample_dir):
+    features = Views(spark, sample_dir).features.select("facility_id", "demand_rolling_7d_avg")
+    assert "rack_type" not in final_plan(features)
+
+
 def test_gold_reads_only_the_bronze_columns_that_it_needs_and_parses_them_once(spark, sample_dir):
     plan = final_plan(JOBS["facility_energy_kpis"](spark, sample_dir))
     [columns] = re.findall(r"FileScan parquet \[(reading_id.*?)\]", plan)

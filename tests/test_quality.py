@@ -37,7 +37,7 @@ def test_every_member_of_a_repeated_key_fails(spark):
 
 def test_unlisted_values_are_all_counted_but_only_some_are_named(spark):
     listed = checks.Listed("x", frame(spark, "x string", [("ok",), ("ok",)]))
-    assert run(spark, listed, ["ok", "OK", None]) == (2, 2, "Invalid ids (first 20): OK, null")
+    assert run(spark, listed, ["ok", "OK", None]) == (2, 2, "Invalid ids (top 20): OK, null")
     failed, marked, details = run(spark, listed, [f"id{number:02}" for number in range(50)])
     assert (failed, marked) == (50, 50)
     assert details.endswith("id18, id19")

@@ -38,7 +38,7 @@ def rerun_after_stop(spark, lake, stop_while_writing):
     """Run a job into a failed write of a table, then run it again."""
 
     def rerun(job, data_dir, table):
-        stop_while_writing(table)
+        stop_while_writing(lake.table(table))
         with pytest.raises(RuntimeError, match=STOPPED):
             job(spark, data_dir, output_dir=lake.folder)
         return job(spark, data_dir, output_dir=lake.folder)
@@ -99,7 +99,7 @@ def test_merging_into_silver_survives_a_stop_and_ignores_repeats(spark, lake, st
 
     merge("first", reading(1, "2025-03-08T01", 100), reading(2, "2025-03-08T02", 200))
     revision = reading(3, "2025-03-08T01", 300, _ingestion_timestamp="2025-03-11T00")
-    stop_while_writing("silver_energy")
+    stop_while_writing(lake.table("silver_energy"))
     with pytest.raises(RuntimeError, match=STOPPED):
         merge("second", revision)
 

@@ -136,7 +136,7 @@ def test_dropped_exports_are_loaded_once_and_the_newest_export_wins(
     drop(11, report(5, first, 55, cooling_temp_celsius=30), report(6, second, "n/a"))
     run(job, facilities=FACILITIES)
     drop(10, report(1, first, 10), report(2, second, 20), report(3, "unset"))
-    stop_while_writing("silver_capacity")
+    stop_while_writing(lake.table("silver_capacity"))
     with pytest.raises(StreamingQueryException, match=STOPPED):
         run(job)
 
@@ -194,7 +194,7 @@ def test_sensor_corrections_restate_their_hour_and_bad_messages_stay_in_bronze(
     first = [message(1, "s1", 0, 10), message(2, "s1", 30, 90), message(3, "s2", 0, 5)]
     run(job, facilities=FACILITIES, sensor_messages=first)
     later = [message(4, "s1", 30, 30), message(5, "s2", 0, -1), message(6, "s3", 0, 1, "X")]
-    stop_while_writing("facility_power")
+    stop_while_writing(lake.table("facility_power"))
     with pytest.raises(StreamingQueryException, match=STOPPED):
         run(job, sensor_messages=[*later, message(7, "s1", 99, 1), {"offset": 8, "value": "{"}])
 

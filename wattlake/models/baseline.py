@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.functions.columns import bind
 from wattlake.functions.numbers import finite
 from wattlake.functions.times import hour_start
 from wattlake.operators.joins import lookup
@@ -64,7 +63,7 @@ def _clip_array(values: str, max_deviations: float) -> Column:
             )
 
         total = F.aggregate(remaining, F.lit(0.0), lambda s, x: s + x)
-        return _bind(F.try_divide(total, count), with_mean)
+        return bind(F.try_divide(total, count), with_mean)
 
     def remove_outliers(state: Column, _: Column) -> Column:
         def is_outlier(value: Column) -> Column:
@@ -74,22 +73,17 @@ def _clip_array(values: str, max_deviations: float) -> Column:
         inliers = F.filter(state.remaining, lambda value: ~is_outlier(value))
         return F.when(
             is_outlier(lowest) | is_outlier(highest),
-            _bind(inliers, lambda remaining: describe(remaining, state.rounds + 1)),
+            bind(inliers, lambda remaining: describe(remaining, state.rounds + 1)),
         ).otherwise(state)
 
     def finish(state: Column) -> Column:
         kept = F.size(state.remaining).cast("bigint")
         return state.withField("kept", kept).dropFields("remaining")
 
-    start = _bind(F.sort_array(values), lambda ordered: describe(ordered, F.lit(0)))
+    start = bind(F.sort_array(values), lambda ordered: describe(ordered, F.lit(0)))
     return F.aggregate(values, start, remove_outliers, finish)
 
 
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _clip_in_passes(values: DataFrame, groups: DataFrame, max_deviations: float) -> list[DataFrame]:
     """Clip groups of any size. Each pass narrows the range of the values that remain."""
     ranges = groups.selectExpr("key", "readings", "double('-inf') AS low", "double('inf') AS high")

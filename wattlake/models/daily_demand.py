@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattlake.functions.columns import bind
 from wattlake.functions.numbers import finite, round_half_even
 from wattlake.models.holdout import holdout_cutoff, save_figures, with_vectors
 from wattlake.operators.silver_energy import is_weekend
@@ -28,33 +29,30 @@ def forecast_examples(features: DataFrame) -> DataFrame:
     recent = by_date.rowsBetween(1 - _LOOKBACK_DAYS, Window.currentRow)
     today_off, tomorrow_off = is_weekend("date"), is_weekend(F.date_add("date", 1))
 
-    def typical(measure: str, on_weekend: Column) -> Column:
-        weekend, weekday = (
-            F.percentile(F.when(kind & (F.col(measure) > 0), F.col(measure)), 0.5).over(recent)
-            for kind in (today_off, ~today_off)
-        )
-        return F.coalesce(F.when(on_weekend, weekend), weekday, weekend, F.lit(0.0))
-
     # The hourly mean shows how busy a day was even when some of its hours are missing.
-    hourly = "avg_hourly_demand_mwh"
-    days = features.select(
-        "facility_id",
-        "date",
-        F.lead("date").over(by_date).alias("target_date"),
-        F.col("target_next_day_demand_mwh").alias("actual_mwh"),
-        F.col("total_energy_mwh").alias("naive_mwh"),
-        typical("total_energy_mwh", tomorrow_off).alias("level"),
-        typical(hourly, today_off).alias("usual_hourly"),
-        hourly,
-    ).withColumn("swing", F.zeroifnull(_swing(hourly, "usual_hourly")))
+    total, hourly = "total_energy_mwh", "avg_hourly_demand_mwh"
+    day = F.when(F.col(total) > 0, F.struct(today_off.alias("is_weekend"), total, hourly))
+    days = (
+        features.withColumn("recent_days", F.collect_list(day).over(recent))
+        .select(
+            "facility_id",
+            "date",
+            F.lead("date").over(by_date).alias("target_date"),
+            F.col("target_next_day_demand_mwh").alias("actual_mwh"),
+            F.col(total).alias("naive_mwh"),
+            _typical(total, tomorrow_off).alias("level"),
+            F.try_divide(hourly, _typical(hourly, today_off)).alias("busyness"),
+        )
+        .withColumn("swing", F.zeroifnull(_swing(F.col("busyness"))))
+    )
     predictors = F.array(
         "swing",
         F.avg("swing").over(by_date.rowsBetween(-2, Window.currentRow)),
         today_off.cast("double"),
         tomorrow_off.cast("double"),
     )
-    labelled = days.withColumns({"predictors": predictors, "label": _swing("actual_mwh", "level")})
-    return labelled.drop(hourly, "usual_hourly", "swing")
+    label = _swing(F.try_divide("actual_mwh", "level"))
+    return days.withColumns({"predictors": predictors, "label": label}).drop("busyness", "swing")
 
 
 def score(examples: DataFrame, model_dir: str) -> DataFrame:
@@ -98,7 +96,18 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
     )
 
 
-def _swing(value: str, usual: str) -> Column:
-    """The relative departure of a value from its usual size, clipped; null without either."""
-    swing = F.try_divide(value, usual) - 1
-    return F.signum(swing) * F.least(F.abs(swing), F.lit(_MAX_SWING))
+def _typical(measure: str, on_weekend: Column) -> Column:
+    """The median over the ``recent_days`` of one kind, or over all if there are none; else 0."""
+    alike = F.filter("recent_days", lambda day: day.is_weekend == on_weekend)
+    days = F.when(F.size(alike) > 0, alike).otherwise(F.col("recent_days"))
+
+    def middle(ordered: Column) -> Column:
+        lower, upper = (F.get(ordered, F.shiftright(F.size(ordered) - n, 1)) for n in (1, 0))
+        return (lower + upper) / 2
+
+    return F.zeroifnull(bind(F.sort_array(days[measure]), middle))
+
+
+def _swing(ratio: Column) -> Column:
+    """How far a ratio departs from 1, clipped; null stays null."""
+    return F.signum(ratio - 1) * F.least(F.abs(ratio - 1), F.lit(_MAX_SWING))

@@ -79,6 +79,7 @@ def _fit(shapes: DataFrame, clusters: int) -> KMeansModel:
 
 
 def _cluster_means(labelled: DataFrame) -> DataFrame:
+    """One row per cluster with its size and exact mean, numbered from the largest."""
     mean_shape = F.array(*[F.expr(f"avg(shape[{hour}])") for hour in _HOURS])
     largest_first = F.expr(
         "sort_array(collect_list(struct(cluster_size, prediction, mean_shape)), false)"

@@ -12,7 +12,7 @@ from wattlake.models.holdout import holdout_cutoff, save_figures, with_vectors
 from wattlake.operators.gold import GOLD_AVAILABILITY_PCT
 from wattlake.scratch import materialize
 
-# The area under the ROC curve is computed from scores with this many places.
+# The ROC curve is drawn through scores with this many places, so it has at most 1,001 points.
 _AUC_PLACES = 3
 
 

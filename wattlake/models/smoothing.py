@@ -16,8 +16,9 @@ _TIE_TOLERANCE = 1e-9
 def forecast_hours(readings: DataFrame) -> DataFrame:
     """The next demand of each series at each hour of the day, with one tuned alpha per series.
 
-    The recurrence runs over one series' readings at one hour of the day. That is one value per
-    day, whatever the size of the facility, so it is folded as an array inside the JVM.
+    The recurrence runs over one series' readings at one hour of the day. Silver has no repeats,
+    so that is one value per day, or 3,600 if readings came every second, whatever the size of the
+    facility. It is therefore folded as an array inside the JVM.
     """
     timeline = F.sort_array(F.collect_list(F.struct("measurement_timestamp", "energy_demand_mwh")))
     candidates = (

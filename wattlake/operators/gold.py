@@ -104,7 +104,12 @@ def regional_performance(kpis: DataFrame, usd_per_kwh: float = USD_PER_KWH) -> D
 
 
 def capacity_summary(reports: DataFrame, facilities: DataFrame) -> DataFrame:
-    """Daily utilization, cooling, network and SLA tier per known facility from Silver capacity.
+    """The :func:`capacity_days` of known facilities, with their metro."""
+    return _locate(capacity_days(reports), facilities.drop("facility_region"), "report_date")
+
+
+def capacity_days(reports: DataFrame) -> DataFrame:
+    """Daily utilization, cooling, network and SLA tier per facility from Silver capacity.
 
     The ``*_hours`` columns count reports, so several rack types can take them past 24. The server
     totals are the day's maxima, since every report is a snapshot of the same servers.
@@ -128,7 +133,6 @@ def capacity_summary(reports: DataFrame, facilities: DataFrame) -> DataFrame:
             F.max("failed_servers").alias("total_failed_servers"),
         )
         .withColumn("sla_tier", sla_tier(F.col("avg_availability_pct")))
-        .transform(_locate, facilities.drop("facility_region"), "report_date")
     )
 
 

@@ -55,7 +55,7 @@ class TableCheck(Check):
 
     @abstractmethod
     def tally(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """One row per group: ``records_failed``, the failing rows' ``_amount`` and ``details``."""
+        """Per group: the records checked and failed, the failing ``_amount`` and ``details``."""
 
 
 @dataclass(frozen=True)
@@ -150,7 +150,7 @@ class Unique(TableCheck):
 class Listed(TableCheck):
     """A column's values occur in the like-named column of another table. Null fails.
 
-    All failures are counted; the details name the first few offending values.
+    All failures are counted; the details name the most frequent offending values.
     """
 
     column: str
@@ -164,17 +164,17 @@ class Listed(TableCheck):
         values = _count_by(rows, [*by, self.column]).join(self._listed(), self.column, "left")
         is_unlisted = F.isnull("_listed")
         unlisted = values.where(is_unlisted)
+        worst_first = [F.desc("_rows"), self.column]
         if by:
-            examples = first_rows(unlisted, by, [self.column], _MAX_EXAMPLES)
+            examples = first_rows(unlisted, by, worst_first, _MAX_EXAMPLES)
         else:
-            examples = unlisted.orderBy(self.column).limit(_MAX_EXAMPLES)
+            examples = unlisted.orderBy(*worst_first).limit(_MAX_EXAMPLES)
         names = F.collect_list(F.coalesce(F.col(self.column).cast("string"), F.lit("null")))
         details = F.concat(
-            F.lit(f"Invalid ids (first {_MAX_EXAMPLES}): "), F.array_join(F.sort_array(names), ", ")
-        )
-        return _failing_totals(values, by, is_unlisted).unionByName(
-            examples.groupBy(*by).agg(details.alias("details")), allowMissingColumns=True
+            F.lit(f"Invalid ids (top {_MAX_EXAMPLES}): "), F.array_join(F.sort_array(names), ", ")
         )
+        named = examples.groupBy(*by).agg(details.alias("details"))
+        return union_all([_failing_totals(values, by, is_unlisted), named])
 
     def mark(self, rows: DataFrame, flag: str) -> DataFrame:
         matched = lookup(rows, self._listed(), self.column, "left")
@@ -190,7 +190,7 @@ def run_checks(
     """One row per check, or per check and ``by`` group with each group judged on its own.
 
     The columns are ``check_name``, ``passed``, ``records_failed``, ``details`` and
-    ``amount_affected``, the sum of the ``amount`` column over the failing rows.
+    ``records_checked``. Given an ``amount`` column, ``amount_affected`` sums it over failing rows.
     """
     rows = rows.withColumn("_amount", F.col(amount) if amount else F.lit(0.0))
     tallies = [
@@ -201,16 +201,15 @@ def run_checks(
     if row_checks := [check for check in checks if isinstance(check, RowCheck)]:
         tallies.append(_tally_row_checks(rows, row_checks, by))
     failed = sum_or_zero("records_failed")
-    return (
-        union_all(tallies)
-        .groupBy(*by, "check_name")
-        .agg(
-            (failed == 0).alias("passed"),
-            failed.alias("records_failed"),
-            F.coalesce(F.max("details"), F.lit("")).alias("details"),
-            sum_or_zero("_amount").alias("amount_affected"),
-        )
-    )
+    figures = [
+        (failed == 0).alias("passed"),
+        failed.alias("records_failed"),
+        F.coalesce(F.max("details"), F.lit("")).alias("details"),
+        sum_or_zero("records_checked").alias("records_checked"),
+    ]
+    if amount:
+        figures.append(sum_or_zero("_amount").alias("amount_affected"))
+    return union_all(tallies).groupBy(*by, "check_name").agg(*figures)
 
 
 def add_suite_summary(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -240,6 +239,7 @@ def _tally_row_checks(rows: DataFrame, checks: Sequence[RowCheck], by: Sequence[
     counts = {f"_failures_{number}": check for number, check in enumerate(checks)}
     results = [
         F.struct(
+            F.count("*").alias("records_checked"),
             F.sum(count).alias("records_failed"),
             F.expr(f"sum(IF({count} > 0, _amount, NULL)) AS _amount"),
             check.details().alias("details"),
@@ -262,6 +262,7 @@ def _count_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _failing_totals(counted: DataFrame, by: Sequence[str], fails: Column) -> DataFrame:
     return counted.groupBy(*by).agg(
+        sum_or_zero("_rows").alias("records_checked"),
         sum_or_zero("_rows", where=fails).alias("records_failed"),
         sum_or_zero("_amount", where=fails).alias("_amount"),
     )

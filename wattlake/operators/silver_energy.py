@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.functions.columns import with_column_once
+from wattlake.functions.columns import all_present, with_column_once
 from wattlake.functions.numbers import parse_number, percent
 from wattlake.functions.times import parse_wall_clock
 from wattlake.operators.facilities import add_facility, keep_known
@@ -95,8 +95,8 @@ def demand_tier(demand: Column) -> Column:
 
 
 def is_usable() -> Column:
-    """Whether a typed reading has a time and a demand that is not negative; null means no."""
-    return F.expr("measurement_timestamp IS NOT NULL AND energy_demand_mwh >= 0")
+    """Whether a typed reading has a facility, a time and a demand of 0 or more; null means no."""
+    return all_present("facility_id", "measurement_timestamp") & F.expr("energy_demand_mwh >= 0")
 
 
 def latest_readings(typed: DataFrame) -> DataFrame:

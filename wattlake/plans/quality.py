@@ -23,21 +23,21 @@ def energy_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the Bronze energy checks and say whether the data is fit for promotion."""
     views = Views(spark, data_dir)
     checks = suites.energy_checks(views.input("grid_regions"), views.run_time)
-    results = run_checks(views.input("energy_readings"), checks).drop("amount_affected")
+    results = run_checks(views.input("energy_readings"), checks)
     labels = {
         "suite_name": F.lit(suites.ENERGY_SUITE_NAME),
         "run_timestamp": F.lit(views.run_time.isoformat()),
     }
-    return add_suite_summary(results.withColumns(labels))
+    return add_suite_summary(results.drop("records_checked").withColumns(labels))
 
 
 def capacity_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the capacity checks on each daily export."""
     views = Views(spark, data_dir)
-    lines, by = views.input("capacity_reports"), ["export_date"]
-    results = add_suite_summary(run_checks(lines, suites.capacity_checks(views.facilities), by), by)
-    return results.join(lines.groupBy(*by).agg(F.count("*").alias("lines")), by).select(
-        *by, "check_name", "records_failed", "passed", "lines", "overall_passed"
+    checks, by = suites.capacity_checks(views.facilities), ["export_date"]
+    results = run_checks(views.input("capacity_reports"), checks, by)
+    return add_suite_summary(results, by).selectExpr(
+        *by, "check_name", "records_failed", "passed", "records_checked AS lines", "overall_passed"
     )
 
 

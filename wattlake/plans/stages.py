@@ -63,7 +63,8 @@ def store_quarantine(lake: Lakehouse, rejected: DataFrame, run_time: datetime) -
     batch = content_name(rejected)
     quarantine = lake.table("quarantine_energy")
     rows = add_quarantine_audit(rejected, run_time).withColumn("quarantine_batch", F.lit(batch))
-    log.info("quarantined %d rows", quarantine.overwrite_partitions(rows).rows)
+    written = quarantine.overwrite_partitions(rows)
+    log.info("quarantined %d rows", written.rows)
     return quarantine.read([batch]).drop("quarantine_batch")
 
 

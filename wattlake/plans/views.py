@@ -48,9 +48,10 @@ class Views:
     def of_known_facilities(self, result: DataFrame) -> DataFrame:
         """Drop unknown facilities from a per-facility result.
 
-        That gives the same rows as dropping them from its input, but joins far fewer.
+        That gives the same rows as dropping them from its input, but joins far fewer. The join is
+        an inner one because Catalyst would push a semi join back down to the input.
         """
-        return lookup(result, self.facilities.select("facility_id"), "facility_id", "semi")
+        return lookup(result, self.facilities.select("facility_id"), "facility_id", "inner")
 
     @cached_property
     def facilities(self) -> DataFrame:
@@ -99,8 +100,8 @@ class Views:
 
     @cached_property
     def features(self) -> DataFrame:
-        """The daily forecasting features per facility."""
-        return gold.ml_features(self.energy_kpis, self.capacity_summary)
+        """The daily forecasting features. Capacity is read only if one of its columns is used."""
+        return gold.ml_features(self.energy_kpis, gold.capacity_days(self.usable_reports))
 
     @cached_property
     def billing_lines(self) -> DataFrame:

@@ -61,7 +61,10 @@ class ExportFeed:
         return F.concat(F.lit(f"{self.prefix}_"), stamp, F.lit(".csv"))
 
 
-CAPACITY_EXPORTS = ExportFeed("server_capacity", schemas.CAPACITY_LINE, "export_date", True)
+CAPACITY_EXPORTS = ExportFeed(
+    "server_capacity", schemas.CAPACITY_LINE, "export_date", keeps_order=True
+)
+# Capacity exports whose lines state their own order.
 NUMBERED_CAPACITY_EXPORTS = ExportFeed(
     "server_capacity", schemas.NUMBERED_CAPACITY_LINE, "export_date"
 )
@@ -70,13 +73,12 @@ BILLING_EXPORTS = ExportFeed("billing", schemas.BILLING_LINE, "billing_date")
 
 def write_exports(rows: DataFrame, feed: ExportFeed, folder: str) -> None:
     """Write one export per day in ``rows``, replacing the earlier exports of only those days."""
+    name = feed.export_name(F.date_format(feed.date_column, "yyyyMMdd"))
     if feed.keeps_order:
-        rows = rows.repartitionByRange(feed.date_column, "line_id")
+        ranges = rows.repartitionByRange(feed.date_column, "line_id")
+        rows = ranges.withColumn("export", name).sortWithinPartitions("export", "line_id")
     else:
-        rows = cluster_by(rows, [feed.date_column])
-    rows = rows.withColumn("export", feed.export_name(F.date_format(feed.date_column, "yyyyMMdd")))
-    if feed.keeps_order:
-        rows = rows.sortWithinPartitions("export", "line_id")
+        rows = cluster_by(rows, [feed.date_column]).withColumn("export", name)
     (
         rows.select(*feed.schema.names, "export")
         .write.partitionBy("export")
@@ -114,8 +116,8 @@ def read_exports(
 
 def stream_exports(spark: SparkSession, feed: ExportFeed, folder: str) -> DataFrame:
     """Watch a folder that receives one feed's exports, adding the same two columns."""
-    lines = _read_lines(bounded_stream_reader(spark, feed.schema), folder)
-    return _name_export(lines, feed).drop("_file")
+    reader = bounded_stream_reader(spark, feed.schema).option("pathGlobFilter", "*.csv")
+    return _name_export(_read_lines(reader, folder), feed).drop("_file")
 
 
 def _read_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:

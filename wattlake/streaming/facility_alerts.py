@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.functions.columns import ColumnLike, all_present, as_column
+from wattlake.functions.columns import ColumnLike, all_present, as_column, with_column_once
 from wattlake.functions.numbers import sum_or_zero
 from wattlake.functions.times import hour_start, hours
 from wattlake.operators.facilities import keep_known
@@ -100,7 +100,9 @@ def raise_alerts(counts: DataFrame, facilities: DataFrame) -> DataFrame:
 
 def high_demand_signals(bronze: DataFrame) -> DataFrame:
     """Each high demand reading, under its facility and hour."""
-    high = cast_readings(bronze).where(F.col("energy_demand_mwh") > HIGH_DEMAND_MWH)
+    demand = F.col("energy_demand_mwh")
+    readings = with_column_once(cast_readings(bronze), "energy_demand_mwh", demand)
+    high = readings.where(demand > HIGH_DEMAND_MWH)
     return high.where(all_present("facility_id", "measurement_timestamp")).select(
         "facility_id",
         hour_start("measurement_timestamp").alias("hour_start"),
