@@ -35,6 +35,10 @@ def test_every_member_of_a_repeated_key_fails(spark):
     assert run(spark, checks.Unique(["x"]), [*"ab", None])[:2] == (0, 0)
 
 
+def test_a_flood_of_copies_is_marked_like_any_other_repeat(spark):
+    assert run(spark, checks.Unique(["x", "y"]), [None] * 1500 + [*"aab"])[:2] == (1502, 1502)
+
+
 def test_unlisted_values_are_all_counted_but_only_some_are_named(spark):
     listed = checks.Listed("x", frame(spark, "x string", [("ok",), ("ok",)]))
     assert run(spark, listed, ["ok", "OK", None]) == (2, 2, "Invalid ids (top 20): OK, null")

@@ -31,6 +31,7 @@ from tests.odd_tables import odd_tables
 from wattlake import settings
 from wattlake.jobs import all_jobs
 from wattlake.schemas import NUMBERED_CAPACITY_LINE
+from wattlake.session import with_conf
 from wattlake.sources.event_store import EventStore
 from wattlake.sources.inputs import read_input, stream_input
 from wattlake.sources.lakehouse import Lakehouse
@@ -240,6 +241,13 @@ def test_a_file_with_an_old_date_is_still_read(run, tmp_path):
     assert run("queue_drain_stream").count() == 2
 
 
+def test_small_state_gets_few_stores_and_the_session_keeps_its_setting(spark, odd_dir, tmp_path):
+    wide = with_conf(spark, {"spark.sql.shuffle.partitions": "500"})
+    all_jobs()["webhook_reject_rate_stream"](wide, odd_dir, output_dir=tmp_path)
+    assert len(list(tmp_path.glob("checkpoints/*/state/0/[0-9]*"))) == 4
+    assert wide.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_polling_reports_only_the_messages_of_its_own_run(spark, odd_dir, lake):
     queue = Queue.open(spark, lake.path("a queue"))
     projects = read_input(spark, odd_dir, "rfi_projects")

@@ -14,7 +14,7 @@ from wattlake.functions.times import day_of_month_bit, month_start
 from wattlake.operators.export_lines import null_non_finite
 from wattlake.operators.facilities import add_facility, keep_known
 from wattlake.operators.gold import energy_cost
-from wattlake.operators.joins import join_back
+from wattlake.operators.joins import join_back, lookup
 from wattlake.operators.suites import INVOICE_STATUSES
 from wattlake.schemas import BILLING_LINE
 from wattlake.scratch import materialize
@@ -159,8 +159,9 @@ def contract_runoff(
     The current contracts are the lines of the facility's own latest export. They are picked
     before repeats are removed, so that only one day in the history has to be deduplicated.
     """
-    latest = records.groupBy("facility_id").agg(F.max("billing_date").alias("billing_date"))
-    latest = latest.join(facilities, "facility_id", "semi")
+    latest = records.groupBy("facility_id").agg(F.max("billing_date").alias("latest_date"))
+    latest = materialize(latest.join(facilities.select("facility_id"), "facility_id"))
+    current = lookup(records, latest, "facility_id", "inner").where("billing_date = latest_date")
     first_month = F.add_months(month_start(F.lit(today)), 1)
     horizon = F.sequence(
         first_month, F.add_months(first_month, months - 1), F.expr("INTERVAL 1 MONTH")
@@ -170,7 +171,7 @@ def contract_runoff(
     )
     is_expiring = in_force & F.expr("contract_end_date <= last_day(month)")
     return (
-        distinct_lines(records.join(latest, _FACILITY_DAY, "semi"))
+        distinct_lines(current)
         .withColumn("month", F.explode(horizon))
         .groupBy("facility_id", "month")
         .agg(

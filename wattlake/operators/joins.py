@@ -45,8 +45,8 @@ def join_back(
 ) -> DataFrame:
     """Join rows to a table about their keys, such as their own aggregate. Null keys are equal.
 
-    Such a table may be nearly as large as the rows, so it is neither broadcast nor copied for
-    salting; adaptive execution splits the hot keys. It can do that only if both sides come straight
+    Such a table may be nearly as large as the rows, so it gets no broadcast hint and no
+    salt; adaptive execution splits the hot keys. It can do that only if both sides come straight
     from a shuffle of their own. A plain equi-join would reuse the aggregate's partitioning and put
     a hot key into one task, whereas a null-safe one never does.
     """

@@ -21,8 +21,10 @@ from wattlake.functions.times import hours, parse_wall_clock, utc_clock
 from wattlake.operators.joins import join_back, lookup
 from wattlake.operators.ranking import first_rows
 from wattlake.operators.unions import union_all
+from wattlake.scratch import materialize
 
 _MAX_EXAMPLES = 20
+_FLOOD_ROWS = 1000
 
 
 class Check(ABC):
@@ -142,8 +144,17 @@ class Unique(TableCheck):
         return totals.withColumn("details", F.lit(f"Key columns: {', '.join(self.key)}"))
 
     def mark(self, rows: DataFrame, flag: str) -> DataFrame:
-        repeated = rows.groupBy(*self.key).agg((F.count("*") > 1).alias(flag)).where(flag)
-        return join_back(rows, repeated, self.key, "left")
+        keyed = rows.withColumn("_key", F.struct(*self.key))
+        repeated = materialize(keyed.groupBy("_key").count().where("count > 1"))
+        # Exact copies compress so well that adaptive execution overlooks a flood of them. Flooded
+        # keys are few, so a salted lookup marks them first and they skip the join of all the rest.
+        floods = repeated.where(F.col("count") >= _FLOOD_ROWS).select("_key")
+        flags = repeated.select("_key", F.lit(True).alias(flag))
+        if floods.isEmpty():
+            return join_back(keyed, flags, ["_key"], "left").drop("_key")
+        flooded = lookup(keyed, floods, "_key", "semi").withColumn(flag, F.lit(True))
+        others = join_back(lookup(keyed, floods, "_key", "anti"), flags, ["_key"], "left")
+        return others.unionByName(flooded).drop("_key")
 
 
 @dataclass(frozen=True)

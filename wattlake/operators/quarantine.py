@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.operators.facilities import add_facility
-from wattlake.operators.joins import join_back
+from wattlake.operators.joins import fits_broadcast, join_back
 from wattlake.operators.silver_energy import READING_KEY, cast_readings, known_readings
+from wattlake.scratch import materialize
 
 QUARANTINE_REASON = "failed_bronze_quality_check"
 
@@ -37,9 +38,14 @@ def reexamine(quarantined: DataFrame, clean: DataFrame, facilities: DataFrame) -
     ``superseded`` (the clean rows give Silver a reading for its hour), ``releasable`` (its own
     value is fine after all) or ``refetch``.
     """
-    held = cast_readings(quarantined).select("reading_id", *READING_KEY, "energy_demand_mwh")
-    # Only the few hours in quarantine are promoted, not the whole history.
-    rivals = join_back(cast_readings(clean), held.select(*READING_KEY), READING_KEY, "semi")
+    held = materialize(
+        cast_readings(quarantined).select("reading_id", *READING_KEY, "energy_demand_mwh")
+    )
+    rivals = cast_readings(clean)
+    if fits_broadcast(held):
+        # Only the hours in quarantine are then promoted, not the whole history.
+        hours = held.select(*READING_KEY).distinct()
+        rivals = join_back(rivals, F.broadcast(hours), READING_KEY, "semi")
     replacements = known_readings(rivals, facilities).selectExpr(
         *READING_KEY, "reading_id AS replacement_reading_id", "energy_demand_mwh AS replacement_mwh"
     )

@@ -55,7 +55,8 @@ def webhook_reject_rate_stream(
         if number != NO_BATCH or not table.exists():
             table.replace(all_windows)
 
-    run_batches(windows, handle, lake.checkpoint("webhook_reject_rates"), "complete")
+    checkpoint = lake.checkpoint("webhook_reject_rates")
+    run_batches(windows, handle, checkpoint, output_mode="complete", state_partitions=4)
     return table.read()
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from wattlake.settings import Settings
 
@@ -15,24 +16,38 @@ BatchHandler = Callable[[DataFrame, int], None]
 # The number of the empty batch that a handler gets when nothing has arrived.
 NO_BATCH = -1
 
-# PySpark sets up its link back from the JVM on first use, which two threads must not do at once.
-_first_callback = threading.Lock()
+# Guards what two threads must not do at once: open PySpark's link back from the JVM, which
+# happens on first use, and change a session setting for a moment.
+_setting_up = threading.Lock()
 
 
-def run_query(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
-    """Run a query until its input is used up, or until it is stopped if an interval is set."""
+def run_query(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    state_partitions: int | None = None,
+) -> None:
+    """Run a query until its input is used up, or until it is stopped if an interval is set.
+
+    A stateful query commits one store per shuffle partition in every batch. ``state_partitions``
+    gives one with little state fewer of them than the session has.
+    """
     interval = Settings.of(spark).trigger_interval
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+    with _shuffle_partitions(spark, state_partitions) if state_partitions else nullcontext():
+        query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    return query
 
 
 def run_batches(
-    stream: DataFrame, handle: BatchHandler, checkpoint: str, output_mode: str = "append"
+    stream: DataFrame,
+    handle: BatchHandler,
+    checkpoint: str,
+    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> None:
     """Pass each micro-batch and its number to ``handle``.
 
@@ -48,8 +63,21 @@ def run_batches(
         handle(batch, number)
 
     spark = stream.sparkSession
-    with _first_callback:
+    with _setting_up:
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_note)
-    run_query(spark, writer, checkpoint)
+    run_query(spark, writer, checkpoint, state_partitions)
     if not handled:
         handle(spark.createDataFrame([], stream.schema).limit(0), NO_BATCH)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Change the setting just for the start of a query, which is when the query copies it."""
+    key = "spark.sql.shuffle.partitions"
+    with _setting_up:
+        usual = spark.conf.get(key)
+        spark.conf.set(key, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, usual)
