@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.times import hours
@@ -55,6 +55,25 @@ def join_back(
     return rows.join(per_key.withColumnsRenamed(other), matches, how).drop(*other.values())
 
 
+def spread_join(
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: Sequence[str],
+    spread_by: Column | str,
+    how: str = "inner",
+) -> DataFrame:
+    """Join rows to a large table with one row per key, dealing every hot key over all tasks.
+
+    Rows are salted by ``spread_by``, a value that varies within a key. A row of ``per_key`` is
+    copied only to the salts that its key really has, so rare keys cost nothing extra. Null keys
+    match nothing.
+    """
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    copies = salted.select(*key, "_salt").distinct().join(per_key, list(key))
+    return salted.join(copies, [*key, "_salt"], how).drop("_salt")
+
+
 def asof_join(
     left: DataFrame,
     right: DataFrame,
