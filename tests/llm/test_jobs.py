@@ -125,14 +125,16 @@ def test_repeated_byte_report(spark, sample_dir, texts):
     assert by_id(jobs.repeated_byte_report(spark, sample_dir)) == expected
 
 
-def test_toxicity_scores_on_held_out_documents(spark, larger_sample_dir):
-    scores = by_id(jobs.toxicity_scores(spark, larger_sample_dir))
-    assert len(scores) == len(table(larger_sample_dir, "documents"))
+def test_toxicity_scores_on_held_out_documents(spark, sample_dir):
+    # The smaller samples have next to no toxic examples in three of their four languages.
+    data_dir = os.path.join(os.path.dirname(sample_dir), "sf0.1")
+    scores = by_id(jobs.toxicity_scores(spark, data_dir))
+    assert len(scores) == len(table(data_dir, "documents"))
     for doc_id, (held_out, score, predicted) in scores.items():
         assert held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
         assert 0 <= score <= 1 and predicted == (score >= 0.3)
 
-    judged = [row for row in table(larger_sample_dir, "labels") if scores[row["doc_id"]][0]]
+    judged = [row for row in table(data_dir, "labels") if scores[row["doc_id"]][0]]
     caught = [scores[row["doc_id"]][2] for row in judged if row["toxic"]]
     accused = [scores[row["doc_id"]][2] for row in judged if not row["toxic"]]
-    assert np.mean(caught) >= 0.8 and np.mean(accused) <= 0.02
+    assert np.mean(caught) >= 0.9 and np.mean(accused) <= 0.01

@@ -1,9 +1,9 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes.
 
-A feature is the presence of a hashed n-gram, multiplied by the log-count ratio of that n-gram
-between toxic and other texts (Wang and Manning, "Baselines and bigrams", 2012). Only n-grams that
-are significantly more common in toxic texts become features, so an insult weighs as much in a long
-text as in a short one.
+A feature is how often a hashed n-gram occurs (never, once, twice or more), multiplied by its
+log-count ratio between toxic and other texts (Wang and Manning, "Baselines and bigrams", 2012).
+Only n-grams that are significantly more common in toxic texts become features, so an insult weighs
+as much in a long text as in a short one.
 """
 
 from __future__ import annotations
@@ -29,10 +29,11 @@ from wattlake.session import cached
 THRESHOLD = 0.3
 MAX_EXAMPLES = 200_000
 MAX_FEATURES = 20_000
-# A G statistic of 24 arises by chance in about one n-gram of a million.
-MIN_EVIDENCE = 24.0
+# A G statistic of 12 arises by chance in about one n-gram of two thousand.
+MIN_EVIDENCE = 12.0
 
-_GRAM_SIZES = range(3, 6)
+_GRAM_SIZES = range(4, 8)
+_SATURATION = 3
 _SLOT_BITS = 22
 _MIXER = np.uint32(0x9E3779B1)
 _MIN_LOG_RATIO = 1.0
@@ -64,7 +65,7 @@ def train_classifier(
     max_examples: int = MAX_EXAMPLES,
     max_features: int = MAX_FEATURES,
     min_evidence: float = MIN_EVIDENCE,
-    penalty: float = 30.0,
+    penalty: float = 10.0,
 ) -> ToxicityModel:
     """Train on the texts of the documents that ``labels`` marks with 0 or 1.
 
@@ -88,9 +89,9 @@ def train_classifier(
     features_in = partial(_features, _feature_table(docs.sparkSession, slots))
     present = per_document(features_in, "array<int>")("text").cast("array<string>")
     names = [str(feature) for feature in range(len(slots))]
-    encode = CountVectorizerModel.from_vocabulary(names, "present", "indicators")
+    encode = CountVectorizerModel.from_vocabulary(names, "present", "counts")
     scale = ElementwiseProduct(
-        scalingVec=Vectors.dense(log_ratios), inputCol="indicators", outputCol="features"
+        scalingVec=Vectors.dense(log_ratios), inputCol="counts", outputCol="features"
     )
     sparse = examples.select("label", present.alias("present"))
     sparse = sparse.repartition(math.ceil(total / _EXAMPLES_PER_TASK))
@@ -208,8 +209,10 @@ def _feature_table(spark: SparkSession, slots: np.ndarray) -> Broadcast:
 
 
 def _features(table: Broadcast, text: bytes) -> np.ndarray:
+    """The features of a text, each as often as it occurs until it is saturated."""
     features = table.value.take(_gram_slots(text))
-    return np.unique(features[features >= 0])
+    found = np.sort(features[features >= 0])
+    return found[np.arange(len(found)) - np.searchsorted(found, found) < _SATURATION]
 
 
 def _score(table: Broadcast, contributions: np.ndarray, intercept: float, text: bytes) -> float:
