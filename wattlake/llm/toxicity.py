@@ -1,9 +1,12 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes.
 
-A feature is how often a hashed n-gram occurs (never, once, twice or more), multiplied by its
+A feature is how often an n-gram occurs (never, once, twice or more), multiplied by its
 log-count ratio between toxic and other texts (Wang and Manning, "Baselines and bigrams", 2012).
 Only n-grams that are significantly more common in toxic texts become features, so an insult weighs
 as much in a long text as in a short one.
+
+Counting every distinct n-gram would shuffle many times the text. N-grams are therefore first
+counted in a fixed table of hash slots, and only those of telling slots are then counted exactly.
 """
 
 from __future__ import annotations
@@ -35,25 +38,31 @@ MIN_EVIDENCE = 12.0
 _GRAM_SIZES = range(4, 8)
 _SATURATION = 3
 _SLOT_BITS = 22
-_MIXER = np.uint32(0x9E3779B1)
+_MIXER = np.int64(0x2545F4914F6CDD1D)
 _MIN_LOG_RATIO = 1.0
 _EXAMPLES_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained classifier: per feature its hash slot, log-count ratio and weight."""
+    """A trained classifier: its n-grams' hashes in ascending order, their ratios and weights."""
 
-    slots: np.ndarray
+    grams: np.ndarray
     log_ratios: np.ndarray
     weights: np.ndarray
     intercept: float
 
     def score(self, spark: SparkSession, text: Column | str) -> Column:
         """The probability that a whole text is toxic. A null or empty text gets the baseline."""
-        features = _feature_table(spark, self.slots)
-        score = partial(_score, features, self.log_ratios * self.weights, self.intercept)
-        return per_document(score, "double")(text_bytes(text))
+        screen = _screen(spark, _slots(self.grams))
+        return per_document(partial(self._probability, screen), "double")(text_bytes(text))
+
+    def _probability(self, screen: Broadcast, text: bytes) -> float:
+        found = _screened_grams(screen, text)
+        features = np.minimum(np.searchsorted(self.grams, found), len(self.grams) - 1)
+        features = features[self.grams[features] == found]
+        margin = self.intercept + self.log_ratios[features] @ self.weights[features]
+        return math.exp(-np.logaddexp(0, -margin))
 
 
 def train_classifier(
@@ -81,24 +90,35 @@ def train_classifier(
     """
     examples = materialize(_examples(docs, labels, label_col, id_col, text_col, max_examples))
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    slots, log_ratios = _telling_grams(examples, total, toxic, max_features, min_evidence)
-    if not len(slots):
-        odds = (toxic + 0.1) / (total - toxic + 0.9)
-        return ToxicityModel(slots, log_ratios, np.zeros(0), math.log(odds))
-
-    features_in = partial(_features, _feature_table(docs.sparkSession, slots))
-    present = per_document(features_in, "array<int>")("text").cast("array<string>")
-    names = [str(feature) for feature in range(len(slots))]
-    encode = CountVectorizerModel.from_vocabulary(names, "present", "counts")
+    base_odds = (toxic + 0.1) / (total - toxic + 0.9)
+    baseline = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(0), math.log(base_odds))
+    if not 0 < toxic < total:
+        return baseline
+
+    in_slots = map_blocks(examples, _count_slots, "key long, clean long, toxic long")
+    in_slots = materialize(_add_up(in_slots))
+    mass_ratio = in_slots.selectExpr("(1 + sum(toxic)) / (1 + sum(clean))").first()[0] or 1.0
+    most_telling = partial(_most_telling, total, toxic, mass_ratio, min_evidence, max_features)
+    slots, _ = most_telling(in_slots)
+
+    screen = _screen(docs.sparkSession, slots)
+    screened = per_document(partial(_screened_grams, screen), "array<long>")("text")
+    sparse = materialize(examples.select("label", screened.alias("grams")))
+    occurrences = "explode(array_distinct(grams)) AS key", "1 - label AS clean", "label AS toxic"
+    grams, log_ratios = most_telling(_add_up(sparse.selectExpr(*occurrences)))
+    if not len(grams):
+        return baseline
+
+    count = CountVectorizerModel.from_vocabulary(list(map(str, grams)), "grams", "counts")
     scale = ElementwiseProduct(
         scalingVec=Vectors.dense(log_ratios), inputCol="counts", outputCol="features"
     )
-    sparse = examples.select("label", present.alias("present"))
-    sparse = sparse.repartition(math.ceil(total / _EXAMPLES_PER_TASK))
-    learner = LogisticRegression(regParam=penalty / total, standardization=False, maxIter=60)
-    with cached(scale.transform(encode.transform(sparse)).select("label", "features")) as rows:
+    named = sparse.withColumn("grams", F.col("grams").cast("array<string>"))
+    named = named.repartition(math.ceil(total / _EXAMPLES_PER_TASK))
+    learner = LogisticRegression(regParam=penalty / total, standardization=False, maxIter=40)
+    with cached(scale.transform(count.transform(named)).select("label", "features")) as rows:
         fitted = learner.fit(rows)
-    return ToxicityModel(slots, log_ratios, fitted.coefficients.toArray(), fitted.intercept)
+    return ToxicityModel(grams, log_ratios, fitted.coefficients.toArray(), fitted.intercept)
 
 
 def score_documents(
@@ -141,20 +161,15 @@ def _examples(
     return texts.join(F.broadcast(chosen), "id").groupBy("text").agg(majority)
 
 
-def _telling_grams(
-    examples: DataFrame, total: int, toxic: int, limit: int, min_evidence: float
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("key").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+
+
+def _most_telling(
+    total: int, toxic: int, mass_ratio: float, min_evidence: float, limit: int, counts: DataFrame
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The slots of the n-grams that mark toxic examples best, and their log-count ratios."""
-    if not 0 < toxic < total:
-        return np.zeros(0, np.int64), np.zeros(0)
-    counts = materialize(
-        map_blocks(examples, _count_grams, "slot int, clean long, toxic long")
-        .groupBy("slot")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    )
+    """The keys that mark toxic examples best, in ascending order, and their log-count ratios."""
     in_toxic, in_clean = F.col("toxic"), F.col("clean")
-    toxic_mass, clean_mass = counts.agg(F.sum("toxic"), F.sum("clean")).first()
-    mass_ratio = ((toxic_mass or 0) + 1) / ((clean_mass or 0) + 1)
     log_ratio = F.log((in_toxic + 1) / (in_clean + 1) / mass_ratio)
     evidence = 2 * (
         _log_likelihood(in_toxic, in_clean)
@@ -162,13 +177,14 @@ def _telling_grams(
         - _log_likelihood(F.lit(toxic), F.lit(total - toxic))
     )
     best = (
-        counts.select("slot", log_ratio.alias("log_ratio"), evidence.alias("evidence"))
+        counts.select("key", log_ratio.alias("log_ratio"), evidence.alias("evidence"))
         .where((F.col("log_ratio") >= _MIN_LOG_RATIO) & (F.col("evidence") >= min_evidence))
-        .orderBy(F.desc("evidence"), "slot")
+        .orderBy(F.desc("evidence"), "key")
         .limit(limit)
         .toArrow()
+        .sort_by("key")
     )
-    return best["slot"].to_numpy(), best["log_ratio"].to_numpy()
+    return best["key"].to_numpy(), best["log_ratio"].to_numpy()
 
 
 def _log_likelihood(toxic: Column, clean: Column) -> Column:
@@ -180,41 +196,40 @@ def _log_likelihood(toxic: Column, clean: Column) -> Column:
     return weighted_log(toxic) + weighted_log(clean) - weighted_log(toxic + clean)
 
 
-def _gram_slots(text: bytes) -> np.ndarray:
-    """The hash slot of every n-gram of the lower-cased text. Control characters are spaces."""
+def _gram_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of every n-gram of the lower-cased text. Control characters are spaces."""
     padded = f" {text.decode(errors='replace').lower()} "
-    characters = np.maximum(np.frombuffer(padded.encode("utf-32-le"), "<u4"), ord(" "))
-    hashes, slots = characters * _MIXER, []
+    characters = np.frombuffer(padded.encode("utf-32-le"), "<u4").astype(np.int64).clip(ord(" "))
+    hashes, wanted = characters * _MIXER, []
     for size in range(2, _GRAM_SIZES.stop):
         hashes = (hashes[:-1] ^ characters[size - 1 :]) * _MIXER
         if size in _GRAM_SIZES:
-            slots.append(hashes >> (32 - _SLOT_BITS))
-    return np.concatenate(slots, dtype=np.intp)
+            wanted.append(hashes)
+    return np.concatenate(wanted)
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.view(np.uint64) >> (64 - _SLOT_BITS)).view(np.int64)
 
 
-def _count_grams(blocks: Blocks) -> Iterator[tuple[np.ndarray, ...]]:
+def _count_slots(blocks: Blocks) -> Iterator[tuple[np.ndarray, ...]]:
     counts = np.zeros((2, 1 << _SLOT_BITS), np.int32)
     for text, label in rows_in(blocks):
         # NumPy adds only once to a slot that is named repeatedly, so this counts texts.
-        counts[label][_gram_slots(text)] += 1
+        counts[label][_slots(_gram_hashes(text))] += 1
     used = np.flatnonzero(counts[0] | counts[1])
     yield used, counts[0, used], counts[1, used]
 
 
-def _feature_table(spark: SparkSession, slots: np.ndarray) -> Broadcast:
-    """The feature of each hash slot, or -1. The table always has 16 MiB."""
-    table = np.full(1 << _SLOT_BITS, -1, np.int32)
-    table[slots] = np.arange(len(slots))
+def _screen(spark: SparkSession, slots: np.ndarray) -> Broadcast:
+    """A table that is true at these slots. It always has 4 MiB."""
+    table = np.zeros(1 << _SLOT_BITS, bool)
+    table[slots] = True
     return spark.sparkContext.broadcast(table)
 
 
-def _features(table: Broadcast, text: bytes) -> np.ndarray:
-    """The features of a text, each as often as it occurs until it is saturated."""
-    features = table.value.take(_gram_slots(text))
-    found = np.sort(features[features >= 0])
+def _screened_grams(screen: Broadcast, text: bytes) -> np.ndarray:
+    """The n-grams of a text that pass a screen, each as often as it occurs until saturated."""
+    hashes = _gram_hashes(text)
+    found = np.sort(hashes[screen.value.take(_slots(hashes))])
     return found[np.arange(len(found)) - np.searchsorted(found, found) < _SATURATION]
-
-
-def _score(table: Broadcast, contributions: np.ndarray, intercept: float, text: bytes) -> float:
-    margin = intercept + contributions[_features(table, text)].sum()
-    return math.exp(-np.logaddexp(0, -margin))
