@@ -39,6 +39,8 @@ class Recognizer:
         context: Words that raise the score if one stands within 40 characters, and before the
             next proposal of this kind.
         fills_gaps: Whether to leave out matches that lie within another span.
+        needs: Characters, as between brackets, of which every match has one. Texts that have
+            none that any recognizer needs are not searched.
     """
 
     kind: str
@@ -47,6 +49,7 @@ class Recognizer:
     score: float
     context: tuple[str, ...]
     fills_gaps: bool = False
+    needs: str = "0-9"
 
 
 def _digits(match: Column) -> Column:
@@ -104,6 +107,7 @@ BASE_RECOGNIZERS = (
         _always,
         0.9,
         ("contact", "e-mail", "email", "mail", "mailto"),
+        needs="@",
     ),
     Recognizer(
         "ip",
@@ -221,7 +225,9 @@ def _spans(text: Column, recognizers: Sequence[Recognizer], min_score: float) ->
     kinds = F.lit([recognizer.kind for recognizer in recognizers])
 
     def proposed(whole: Column) -> Column:
-        return F.concat(*(_recognize(whole, one, rank) for rank, one in enumerate(recognizers)))
+        found = F.concat(*(_recognize(whole, one, rank) for rank, one in enumerate(recognizers)))
+        needed = "".join(dict.fromkeys(recognizer.needs for recognizer in recognizers))
+        return F.when(whole.rlike(f"[{needed}]"), found).otherwise(F.array())
 
     def without_redundant(spans: Column, reach: Column) -> Column:
         return F.filter(spans, lambda span, i: ~fills_gaps[span.rank] | (span.end > reach[i]))
