@@ -24,7 +24,8 @@ def words_of(text: str | None) -> list[str]:
 def fingerprint(text: str | None) -> int:
     words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     shingles = [words[start : start + 3] for start in range(len(words) - 2)] or [words]
-    hashes = Counter(xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles if words)
+    joined = [" ".join(shingle).encode() for shingle in shingles if shingle]
+    hashes = Counter(xxh64_intdigest(shingle, 42) for shingle in joined)
     votes = [sum(count for value, count in hashes.items() if value >> bit & 1) for bit in range(64)]
     return sum(1 << bit for bit in range(64) if 2 * votes[bit] > hashes.total())
 

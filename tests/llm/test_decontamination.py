@@ -23,7 +23,8 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
         " ".join(["before", *("other" if at in changed else word for at, word in enumerate(item))])
         for changed in changes
     ]
-    result = benchmark_overlaps(documents(spark, enumerate(texts)), benchmark(spark, [" ".join(item)]))
+    docs = documents(spark, enumerate(texts))
+    result = benchmark_overlaps(docs, benchmark(spark, [" ".join(item)]))
     assert values(result, "doc_id", "windows.start", "windows.substitutions") == [
         (number, [1], [len(changed)]) if len(changed) <= 2 else (number, [], [])
         for number, changed in enumerate(changes)
@@ -48,7 +49,7 @@ def test_rows_are_dropped_for_their_own_text_whatever_their_id(spark):
     docs = documents(spark, rows)
     kept = drop_contaminated(docs, benchmark(spark, [item, item]))
     assert kept.columns == docs.columns
-    assert values(kept, "doc_id", "text") == [(None, None), (1, "clean"), (2, "clean"), (2, "clean")]
+    assert values(kept, "doc_id", "text") == [(None, None), (1, "clean"), *[(2, "clean")] * 2]
 
 
 def test_empty_tables_on_either_side(spark):

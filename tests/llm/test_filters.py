@@ -53,8 +53,8 @@ def test_colliding_hash_prefixes_and_tied_rules_equal_brute_force(spark):
     rules = [(draw.choice(["allow", "block"]), host(), path() or "/y") for _ in range(300)]
     rules.append(("block", "b.b", ""))
     rows = [(draw.choice([None, 1, 2]), f"http://{host()}{path()}") for _ in range(500)]
-    listed = rule_table(spark, [*rules, (None, "a", "/"), ("block", None, "/"), ("block", "b.b", None)])
-    judged = judge_urls(pages(spark, rows), listed, prefix_bytes=1)
+    with_nulls = [*rules, (None, "a", "/"), ("block", None, "/"), ("block", "b.b", None)]
+    judged = judge_urls(pages(spark, rows), rule_table(spark, with_nulls), prefix_bytes=1)
     expected = [(page_id, *brute_force.url_verdict(url, rules)) for page_id, url in rows]
     assert sorted(map(tuple, judged.collect()), key=str) == sorted(expected, key=str)
 
@@ -98,7 +98,8 @@ def test_files_inherit_from_the_nearest_licence_file(spark):
 
 
 def test_similarity_is_the_tf_idf_cosine_to_the_given_templates(spark):
-    templates = frame(spark, "license string, text string", [("X", "a b"), ("Y", "a"), (None, None)])
+    notices = [("X", "a b"), ("Y", "a"), (None, None)]
+    templates = frame(spark, "license string, text string", notices)
     result = scan_licenses(files(spark, [(1, "LICENSE", "a b c"), (2, "d/f", "")]), templates)
     # With two licences, a term of both weighs 1, of one 1 + ln(3/2) and of none 1 + ln(3).
     shared = 1 + 2 * 1.405465108**2
@@ -131,7 +132,8 @@ def test_the_classifier_learns_from_text_alone_and_reads_it_whole(spark):
 
 
 def test_without_examples_nothing_is_toxic(spark):
-    model = toxicity.train_classifier(documents(spark, []), frame(spark, "doc_id long, toxic int", []))
+    no_labels = frame(spark, "doc_id long, toxic int", [])
+    model = toxicity.train_classifier(documents(spark, []), no_labels)
     scores = toxicity.score_documents(documents(spark, [(1, "any text")]), model)
     assert values(scores, "score", "predicted") == [(pytest.approx(0.1), 0)]
     assert toxicity.score_documents(documents(spark, []), model).collect() == []

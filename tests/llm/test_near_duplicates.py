@@ -37,7 +37,8 @@ def test_the_pivot_search_finds_exactly_the_near_fingerprints(spark, limit, grou
 
 
 def test_fingerprints_of_short_odd_and_long_texts(spark):
-    texts = [None, "", " \t\n", "One", "ONE two", "É é", "a\u00a0b c\x0bd", "a a a a", prose(0, 30_000)]
+    texts = [None, "", " \t\n", "One", "ONE two", "É é", "a\u00a0b c\x0bd", "a a a a"]
+    texts.append(prose(0, 30_000))
     prints = documents(spark, enumerate(texts)).withColumn("bits", simhash.simhash("text"))
     unsigned = [bits % 2**64 for _, bits in values(prints, "doc_id", "bits")]
     assert unsigned == [brute_force.fingerprint(text) for text in texts]
@@ -62,7 +63,8 @@ def test_empty_tables_give_no_rows(spark):
 
 
 def embeddings(spark, rows):
-    return with_clashing_columns(frame(spark, "vec_id long, embedding array<double>, label int", rows))
+    table = frame(spark, "vec_id long, embedding array<double>, label int", rows)
+    return with_clashing_columns(table)
 
 
 def unit(vectors):

@@ -48,8 +48,8 @@ def test_checksums_confirm_and_context_decides(spark):
 
 
 def test_very_long_runs_and_very_many_matches(spark):
-    texts = ["a" * 500_000, "1" * 500_000, "1 " * 200_000, "x@" + "a." * 200_000, "é a@b.cd" * 20_000]
-    *runs, domain, many = spans_of(spark, texts)
+    texts = ["a" * 500_000, "1" * 500_000, "1 " * 200_000, "x@" + "a." * 200_000]
+    *runs, domain, many = spans_of(spark, [*texts, "é a@b.cd" * 20_000])
     assert runs == [[], [], []]
     assert [(span.start, span.end) for span in domain] == [(0, 400_001)]
     assert [span.start for span in many] == list(range(2, 160_000, 8))
@@ -57,7 +57,7 @@ def test_very_long_runs_and_very_many_matches(spark):
 
 def test_masking_changes_nothing_but_the_spans(spark):
     overlapping = "🙂 1.2.3.4@mail.example\ufeff and 10.0.0.1"
-    docs = documents(spark, [(1, overlapping), (1, overlapping), (2, "clean"), (3, ""), (None, None)])
+    docs = documents(spark, [*[(1, overlapping)] * 2, (2, "clean"), (3, ""), (None, None)])
     masked = redact_personal_data(docs)
     assert masked.columns == docs.columns
     assert values(masked, "doc_id", "text", "spans") == [

@@ -17,7 +17,11 @@ def row_identity(id_col: str, *content: str) -> Column:
     The key is never null and separates rows that share an id but differ in content, so results can
     be joined back to a corpus whatever the state of its ids.
     """
-    return F.struct(F.col(id_col).alias("id"), F.xxhash64(*content).alias("checksum"))
+    fields = {"id": F.col(id_col), "checksum": F.xxhash64(*content)}
+    # The fields are made nullable, as stored ones are. A join would otherwise cast its key, and
+    # then shuffle rows that are already partitioned by that key once more.
+    nullable = F.when(F.lit(False), None).otherwise
+    return F.struct(*(nullable(value).alias(name) for name, value in fields.items()))
 
 
 def identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
