@@ -11,7 +11,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.helpers import STOPPED, add_files
+from tests.helpers import RUN_TIME, SAMPLE_SECRET, STOPPED, add_files
 from tests.odd_tables import odd_tables
 from wattlake import settings
 from wattlake.schemas import INPUT_TABLES
@@ -39,9 +39,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
-            settings.WEBHOOK_SECRET: settings.SAMPLE_SECRET,
+            settings.WEBHOOK_SECRET: SAMPLE_SECRET,
+            settings.RUN_TIME: RUN_TIME.isoformat(),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -50,15 +52,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def samples() -> str:
+    """The folder of the sample data sets. Tests that need them are skipped if none is named."""
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples: str) -> str:
     """The smallest sample data."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(samples, "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def larger_sample_dir() -> str:
+def larger_sample_dir(samples: str) -> str:
     """Sample data with enough facilities and days to train on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")

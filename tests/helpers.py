@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import hashlib
 import hmac
 import json
@@ -19,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from wattlake import sql_specs
 from wattlake.schemas import INPUT_TABLES
-from wattlake.settings import SAMPLE_RUN_TIME, SAMPLE_SECRET
 
 Row = dict[str, Any]
 
-RUN_TIME = datetime.fromisoformat(SAMPLE_RUN_TIME)
+# The moment at which the sample data ends, and the made-up key that its webhooks are signed with.
+RUN_TIME = datetime(2025, 3, 19, 23, 45)
+SAMPLE_SECRET = "fixture-secret"
 STOPPED = "stopped by the test"
 
 FACILITIES = [
@@ -88,6 +91,21 @@ def delivery(delivery_id: int, body: Any, received: str = "2025-03-10T12:00:00")
     }
 
 
+def sensor_message(offset: int, sensor: str, time: str, kw: object, facility: str = "A-1") -> Row:
+    """A message of the power-sensor feed."""
+    fields = {"sensor_id": sensor, "facility_id": facility, "measured_at": time, "power_kw": kw}
+    return {"message_offset": offset, "received_at": at("2025-03-19"), "value": json.dumps(fields)}
+
+
+def drop_export(folder: Path, name: str, columns: Sequence[str], lines: Sequence[Row]) -> None:
+    """Put a CSV file with these columns of some lines into a data folder's drop folder."""
+    (folder / "capacity_exports").mkdir(exist_ok=True)
+    with open(folder / "capacity_exports" / name, "w") as file:
+        writer = csv.DictWriter(file, columns, extrasaction="ignore")
+        writer.writeheader()
+        writer.writerows(lines)
+
+
 def arrow_table(table: str, rows: Sequence[Row]) -> pa.Table:
     """Rows of an input table; the columns that they lack are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(INPUT_TABLES[table]))
@@ -126,6 +144,11 @@ def values(result: DataFrame, *columns: str) -> list:
     return rows if len(columns) > 1 else [row[0] for row in rows]
 
 
+def load_sql(name: str) -> str:
+    """A job's SQL statement, for webhooks that are signed with the sample key."""
+    return sql_specs.load_sql(name, SAMPLE_SECRET)
+
+
 def run_sql(statement: str, data_dir: str) -> list[Row]:
     """Run DuckDB SQL over the input tables of a data folder."""
     with duckdb.connect() as database:

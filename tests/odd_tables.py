@@ -240,6 +240,16 @@ class _Maker:
         body = self.body(self.event())
         return {"message_id": f"m{number}", "enqueued_at": self.instant(), "body": body}
 
+    def sensor_message(self, offset: int) -> Row:
+        measured_at = self.instant()
+        reading = self.document(
+            sensor_id=self.field("s1", "s2", 3),
+            facility_id=self.mostly(self.pick("A-1", "B-1"), *_ODD_FACILITIES),
+            measured_at=self.instant_text(measured_at),
+            power_kw=self.mostly(self.pick(0, 7.5, 40, "12.25"), _ABSENT, *_ODD_NUMBERS),
+        )
+        return {"message_offset": offset, "received_at": measured_at, "value": self.body(reading)}
+
 
 def odd_tables(seed: int = 1) -> dict[str, list[Row]]:
     """The rows of every input table."""
@@ -262,4 +272,6 @@ def odd_tables(seed: int = 1) -> dict[str, list[Row]]:
         "rfi_responses": [make.poll(response_id) for response_id in make.ids(90)],
         "envelope_pushes": [make.push(push_id) for push_id in make.ids(80)],
         "queue_messages": messages + messages[:25],
+        "rfi_project_additions": [{"project_id": "71", "company_id": "5"}],
+        "sensor_messages": [make.sensor_message(offset) for offset in make.ids(600)],
     }

@@ -113,13 +113,11 @@ def test_lines_are_numbered_in_order_across_the_part_files_of_an_export(spark, t
         )
     assert len(list(tmp_path.glob("*20250301.csv/part-*"))) > 1
 
-    expected = [
-        *enumerate(sorted(n for n in ids if n < 500), 1),
-        *enumerate(sorted(n for n in ids if n >= 500), 1),
-    ]
     with session_conf(spark, {"spark.sql.files.maxPartitionNum": "1"}):
         read = read_exports(spark, CAPACITY_EXPORTS, str(tmp_path))
-        assert values(read, "line_id", "report_hour") == sorted(expected)
+        numbered = values(read, "export_date", "line_id", "report_hour")
+    assert len({line[:2] for line in numbered}) == len(ids)
+    assert [line[2] for line in numbered] == sorted(ids, key=lambda n: (n < 500, n))
 
 
 def test_single_files_from_the_source_system_are_read_too(spark, tmp_path):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 import pytest
 
@@ -16,7 +16,7 @@ def session(spark, monkeypatch):
     """The session that the command line gets: a separate one, without a secret."""
     own = spark.newSession()
     own.conf.unset(settings.WEBHOOK_SECRET)
-    monkeypatch.delenv(cli.SECRET_VARIABLE, raising=False)
+    monkeypatch.delenv(settings.VARIABLES[settings.WEBHOOK_SECRET], raising=False)
     monkeypatch.setattr(cli, "build_session", lambda name, conf: own)
     return own
 
@@ -26,6 +26,8 @@ def test_every_job_is_a_command():
     assert all(parser.parse_args([name, "data"]).job == name for name in all_jobs())
     args = parser.parse_args("rfi_poll_stream data --project-ids 1 2 --lookback-hours 2.5".split())
     assert (args.project_ids, args.lookback_hours) == (["1", "2"], 2.5)
+    args = parser.parse_args("build_gold lake data".split())
+    assert (args.lake_dir, args.data_dir) == ("lake", "data")
 
 
 def test_a_job_runs_with_its_options_and_saves_its_result(session, sample_dir, tmp_path):
@@ -46,3 +48,10 @@ def test_the_command_line_needs_a_secret_of_its_own(session, sample_dir):
 def test_a_run_time_with_an_offset_is_taken_in_utc(spark):
     with session_conf(spark, {settings.RUN_TIME: "2025-06-01T01:30:00+02:00"}):
         assert settings.Settings.of(spark).run_time == datetime(2025, 5, 31, 23, 30)
+
+
+def test_without_a_pinned_run_time_the_clock_is_the_present(session, monkeypatch):
+    session.conf.unset(settings.RUN_TIME)
+    monkeypatch.delenv(settings.VARIABLES[settings.RUN_TIME], raising=False)
+    age = datetime.now(UTC).replace(tzinfo=None) - settings.Settings.of(session).run_time
+    assert abs(age.total_seconds()) < 60

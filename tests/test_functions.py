@@ -108,7 +108,10 @@ def test_one_stray_element_does_not_cost_an_array_its_objects(spark):
 
 def test_json_types(spark):
     bodies = ['"1"', "1", "1.5e300", "true", "null", '{"a": 1}', "[]"]
-    types = apply(spark, "string", bodies, documents.json_type(F.parse_json("x")))
+    objects = [f'{{"k\\"": {body}}}' for body in bodies]
+    members = [found for [found] in apply(spark, "string", objects, documents.member_types("x"))]
+    assert {member["field_name"] for member in members} == {'k"'}
+    types = [member["json_type"] for member in members]
     assert types == ["string", "number", "number", "boolean", "null", "object", "array"]
 
 

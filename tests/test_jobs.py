@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from tests.helpers import assert_same_rows, rows_of, run_sql
+from tests.helpers import assert_same_rows, load_sql, rows_of, run_sql
 from wattlake.jobs import all_jobs
-from wattlake.sql_specs import load_sql, statement_names
+from wattlake.sql_specs import statement_names
 
 JOBS = all_jobs()
 STATED_JOBS = [name for name in JOBS if name in statement_names()]
 
-# These two read a drop folder and a sensor feed, which their own tests provide.
-NEED_OTHER_INPUT = {"capacity_file_pickup_stream", "power_sensor_stream"}
+# One reads a drop folder and the other reports on its tables even if they are empty.
+TESTED_APART = {"capacity_file_pickup_stream", "stored_layers_run"}
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +35,6 @@ def test_job_matches_its_sql(request, results, job, data):
 
 
 @pytest.mark.parametrize("data", ["empty_dir"])
-@pytest.mark.parametrize("job", sorted(set(JOBS) - set(STATED_JOBS) - NEED_OTHER_INPUT))
+@pytest.mark.parametrize("job", sorted(set(JOBS) - set(STATED_JOBS) - TESTED_APART))
 def test_job_without_sql_returns_nothing_for_no_input(results, job, data):
     assert results[job, data].result() == []

@@ -14,6 +14,7 @@ from tests.helpers import (
     add_files,
     assert_same_rows,
     frame,
+    load_sql,
     reading,
     rows_of,
     run_sql,
@@ -24,7 +25,6 @@ from wattlake.plans import forecasts
 from wattlake.plans.views import Views
 from wattlake.scratch import materialize
 from wattlake.sources.lakehouse import Lakehouse
-from wattlake.sql_specs import load_sql
 
 
 def group_by(rows, *columns):

@@ -39,12 +39,11 @@ def test_a_flood_of_copies_is_marked_like_any_other_repeat(spark):
     assert run(spark, checks.Unique(["x", "y"]), [None] * 1500 + [*"aab"])[:2] == (1502, 1502)
 
 
-def test_unlisted_values_are_all_counted_but_only_some_are_named(spark):
+def test_unlisted_values_are_all_counted_and_can_all_be_listed(spark):
     listed = checks.Listed("x", frame(spark, "x string", [("ok",), ("ok",)]))
-    assert run(spark, listed, ["ok", "OK", None]) == (2, 2, "Invalid ids (top 20): OK, null")
-    failed, marked, details = run(spark, listed, [f"id{number:02}" for number in range(50)])
-    assert (failed, marked) == (50, 50)
-    assert details.endswith("id18, id19")
+    assert run(spark, listed, ["ok", "OK", None]) == (2, 2, "Invalid ids: 2, from OK to null")
+    rows = frame(spark, "x string", [("ok",), ("OK",), (None,), (None,)])
+    assert values(listed.offenders(rows), "x", "row_count") == [(None, 2), ("OK", 1)]
 
 
 def test_fixed_values_match_exactly(spark):
@@ -94,7 +93,7 @@ def test_reprocessing_covers_earlier_batches_and_deletes_nothing(spark, tmp_path
     add_files(data, energy_readings=[reading(2, "2025-03-08T01", 5), reading(3, "soon", None)])
     after = quality.quarantine_reprocess(spark, str(data), output_dir=lake.folder)
     assert values(after, "reading_id", "outcome") == [(1, "superseded"), (3, "unusable")]
-    assert values(lake.table("quarantine_energy").read(), "reading_id") == [1, 1, 3]
+    assert values(lake.table("quarantine_energy").read(), "reading_id") == [1, 3]
 
 
 def test_failing_billing_lines_are_stored_with_the_checks_they_failed(spark, tmp_path):

@@ -15,6 +15,7 @@ from tests.helpers import (
     data_files,
     frame,
     input_frame,
+    load_sql,
     reading,
     rows_of,
     run_sql,
@@ -23,7 +24,6 @@ from tests.helpers import (
 from wattlake.operators.silver_energy import cast_readings
 from wattlake.plans import gold, runs, silver, stages, support
 from wattlake.sources.lakehouse import Lakehouse
-from wattlake.sql_specs import load_sql
 
 GOLD_TABLES = ("facility_energy_kpis", "regional_performance", "capacity_summary", "ml_features")
 
@@ -120,7 +120,7 @@ def test_a_refresh_rewrites_only_the_dates_that_recent_rows_touch(
 
     def refresh_and_look(*arguments):
         refresh(*arguments)
-        snapshots.append(data_files(lake.folder))
+        snapshots.append({file for file in data_files(lake.folder) if file.startswith("gold_")})
 
     monkeypatch.setattr(stages, "refresh_energy_gold", refresh_and_look)
     for _ in range(2):

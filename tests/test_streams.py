@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import csv
 import json
 import os
 import time
@@ -20,10 +19,13 @@ from tests.helpers import (
     at,
     data_files,
     delivery,
+    drop_export,
+    load_sql,
     reading,
     report,
     rows_of,
     run_sql,
+    sensor_message,
     session_conf,
     values,
 )
@@ -36,7 +38,6 @@ from wattlake.sources.event_store import EventStore
 from wattlake.sources.inputs import read_input, stream_input
 from wattlake.sources.lakehouse import Lakehouse
 from wattlake.sources.queues import Queue
-from wattlake.sql_specs import load_sql
 from wattlake.streaming import channels
 
 DIMENSIONS = ("facilities", "grid_regions", "rfi_projects")
@@ -56,6 +57,7 @@ STREAM_TABLES = {
     "ticket_state_upsert": "ticket_state",
     "envelope_dedup_stream": "unique_events",
     "ticket_sessions_stream": "ticket_sessions",
+    "power_sensor_stream": "facility_power",
 }
 
 
@@ -127,11 +129,8 @@ def test_dropped_exports_are_loaded_once_and_the_newest_export_wins(
     run, tmp_path, lake, stop_while_writing
 ):
     def drop(day, *lines):
-        (tmp_path / "capacity_exports").mkdir(exist_ok=True)
-        with open(tmp_path / f"capacity_exports/server_capacity_202503{day}.csv", "w") as file:
-            writer = csv.DictWriter(file, NUMBERED_CAPACITY_LINE.names, extrasaction="ignore")
-            writer.writeheader()
-            writer.writerows(lines)
+        name = f"server_capacity_202503{day}.csv"
+        drop_export(tmp_path, name, NUMBERED_CAPACITY_LINE.names, lines)
 
     job, first, second = "capacity_file_pickup_stream", "2025-03-10T01:00:00", "2025-03-10T02:00:00"
     drop(11, report(5, first, 55, cooling_temp_celsius=30), report(6, second, "n/a"))
@@ -187,21 +186,20 @@ def test_sensor_corrections_restate_their_hour_and_bad_messages_stay_in_bronze(
     run, lake, stop_while_writing
 ):
     def message(offset, sensor, minute, kw, facility="A-1"):
-        fields = {"sensor_id": sensor, "facility_id": facility, "power_kw": kw}
-        value = json.dumps(fields | {"measured_at": f"2025-03-09T02:{minute:02}"})
-        return {"offset": offset, "value": value}
+        return sensor_message(offset, sensor, f"2025-03-09T02:{minute:02}", kw, facility)
 
     job = "power_sensor_stream"
     first = [message(1, "s1", 0, 10), message(2, "s1", 30, 90), message(3, "s2", 0, 5)]
     run(job, facilities=FACILITIES, sensor_messages=first)
-    later = [message(4, "s1", 30, 30), message(5, "s2", 0, -1), message(6, "s3", 0, 1, "X")]
+    later = [message(4, "s1", 30, 30), message(5, "s2", 5, -1), message(6, "s3", 0, 1, "X")]
     stop_while_writing(lake.table("facility_power"))
     with pytest.raises(StreamingQueryException, match=STOPPED):
-        run(job, sensor_messages=[*later, message(7, "s1", 99, 1), {"offset": 8, "value": "{"}])
+        cut_off = {"message_offset": 8, "value": "{"}
+        run(job, sensor_messages=[*later, message(7, "s1", 99, 1), cut_off])
 
     figures = "hour_start", "sensors", "measurements", "avg_power_kw", "peak_sensor_kw"
     assert values(run(job), *figures) == [(datetime(2025, 3, 9, 2), 2, 3, 25, 30)]
-    reasons = values(lake.log("bronze_power_sensors", "power_date").read(), "reason")
+    reasons = values(lake.table("bronze_power_sensors").read(), "reason")
     assert reasons == [*[None] * 5, "invalid_power", "unidentified", "unreadable_time"]
 
 
@@ -227,8 +225,9 @@ def test_the_queue_is_drained_in_bounded_batches_whose_ids_ascend(spark, tmp_pat
         message = {"message_id": f"m{number}", "enqueued_at": at("2025-03-10"), "body": body}
         add_files(tmp_path, queue_messages=[message])
         time.sleep(0.02)
-    with session_conf(spark, {settings.MAX_FILES_PER_BATCH: "1"}):
-        assert channels.drain_queue(stream_input(spark, str(tmp_path), "queue_messages"), lake) == 3
+    with session_conf(spark, {settings.MAX_BYTES_PER_BATCH: "1"}):
+        intake = channels.drain_queue(stream_input(spark, str(tmp_path), "queue_messages"), lake)
+    assert (intake.rows, len(intake.batches)) == (3, 4)
     batches = [batch for _, batch in values(EventStore(lake).events(), "item_id", "batch_id")]
     assert batches == sorted(set(batches))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.columns import all_present
@@ -14,7 +14,8 @@ from wattlake.functions.times import day_of_month_bit, month_start
 from wattlake.operators.export_lines import null_non_finite
 from wattlake.operators.facilities import add_facility, keep_known
 from wattlake.operators.gold import energy_cost
-from wattlake.operators.joins import join_back, lookup
+from wattlake.operators.joins import lookup, salted_join
+from wattlake.operators.skew import hot_keys
 from wattlake.operators.suites import INVOICE_STATUSES
 from wattlake.schemas import BILLING_LINE
 from wattlake.scratch import materialize
@@ -36,6 +37,11 @@ def distinct_lines(records: DataFrame) -> DataFrame:
     )
 
 
+def crowded_days(records: DataFrame) -> Column | None:
+    """A condition for the facility days with too many lines for one task; ``None`` without any."""
+    return hot_keys(records, _FACILITY_DAY)
+
+
 def revenue_summary(lines: DataFrame, facilities: DataFrame) -> DataFrame:
     """Revenue by invoice status per month, region and contract type, with the largest customer."""
     group = ["month", "facility_region", "contract_type"]
@@ -60,7 +66,7 @@ def revenue_summary(lines: DataFrame, facilities: DataFrame) -> DataFrame:
     )
 
 
-def daily_movements(lines: DataFrame) -> DataFrame:
+def daily_movements(lines: DataFrame, is_crowded: Column | None = None) -> DataFrame:
     """Customers that are new, lost, expanded or reduced since a facility's previous export.
 
     Every holding is entered twice, as the present of its own export and as the past of the next
@@ -78,7 +84,7 @@ def daily_movements(lines: DataFrame) -> DataFrame:
         .withColumn("before", F.lag("billing_date").over(by_date))
         .withColumn("after", F.lead("billing_date").over(by_date))
     )
-    entries = holdings.join(exports, _FACILITY_DAY).selectExpr(
+    entries = salted_join(holdings, exports, _FACILITY_DAY, is_crowded, "customer").selectExpr(
         "facility_id",
         "customer",
         "stack(2, billing_date, before, NULL, held, after, billing_date, held, NULL)"
@@ -99,7 +105,9 @@ def daily_movements(lines: DataFrame) -> DataFrame:
     )
 
 
-def allocate_energy(lines: DataFrame, kpis: DataFrame) -> DataFrame:
+def allocate_energy(
+    lines: DataFrame, kpis: DataFrame, is_crowded: Column | None = None
+) -> DataFrame:
     """Each facility's monthly energy and cost, split among its customers by contracted power.
 
     The energy of a day without qualifying lines goes to a null customer, so nothing is lost.
@@ -112,7 +120,7 @@ def allocate_energy(lines: DataFrame, kpis: DataFrame) -> DataFrame:
     totals = claims.groupBy(*_FACILITY_DAY).agg(F.sum("kw").alias("total_kw"))
     energy = kpis.selectExpr("facility_id", "measurement_date AS billing_date", "total_energy_mwh")
     days = energy.join(totals, _FACILITY_DAY, "left")
-    shares = join_back(claims, days, _FACILITY_DAY).unionByName(
+    shares = salted_join(claims, days, _FACILITY_DAY, is_crowded, "customer").unionByName(
         days.where("total_kw IS NULL"), allowMissingColumns=True
     )
     return (
@@ -125,7 +133,9 @@ def allocate_energy(lines: DataFrame, kpis: DataFrame) -> DataFrame:
     )
 
 
-def revenue_at_risk(lines: DataFrame, summary: DataFrame) -> DataFrame:
+def revenue_at_risk(
+    lines: DataFrame, summary: DataFrame, is_crowded: Column | None = None
+) -> DataFrame:
     """Per customer and month, the revenue billed at facilities on days that missed their SLA."""
     tiers = summary.selectExpr("facility_id", "report_date AS billing_date", "sla_tier")
     is_at_risk = F.expr("sla_tier = 'at_risk'")
@@ -137,8 +147,9 @@ def revenue_at_risk(lines: DataFrame, summary: DataFrame) -> DataFrame:
     }
     risky_days = F.bit_or(F.when(is_at_risk, day_of_month_bit("billing_date"))).alias("day_set")
     share = F.expr("IF(revenue_usd >= 0.01, at_risk_revenue_usd / revenue_usd, NULL)")
+    billed, spread = lines.where("customer IS NOT NULL"), F.struct("customer", "daily_revenue_usd")
     return (
-        join_back(lines.where("customer IS NOT NULL"), tiers, _FACILITY_DAY, "left")
+        salted_join(billed, tiers, _FACILITY_DAY, is_crowded, spread, "left")
         .groupBy("customer", "month", "facility_id")
         .agg(risky_days, *[usd.alias(name) for name, usd in amounts.items()])
         .groupBy("customer", "month")

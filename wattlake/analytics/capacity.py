@@ -57,16 +57,21 @@ def monthly_sla(summary: DataFrame) -> DataFrame:
     )
 
 
-def reporting_gaps(summary: DataFrame, today: date) -> DataFrame:
+def reporting_gaps(summary: DataFrame, facilities: DataFrame, today: date) -> DataFrame:
     """One row per run of days without a usable report, since each facility's first report.
 
     Such days have no SLA tier at all. A gap ``is_open`` if no report has followed it. Today is
-    never missing, as its export may still come.
+    never missing, as its export may still come. A listed facility that never sent a usable report
+    has one open gap: since the first report of any facility, and at least for yesterday.
     """
+    reported = summary.where(F.col("report_date") <= today)
+    reported = materialize(reported.select("facility_id", "report_date"))
+    first_due = F.least(reported.select(F.min("report_date")).scalar(), F.date_sub(F.lit(today), 1))
+    silent = facilities.join(reported, "facility_id", "anti")
     resumed = F.lead("report_date").over(Window.partitionBy("facility_id").orderBy("report_date"))
     until = F.coalesce(resumed, F.lit(today))
     return (
-        summary.where(F.col("report_date") <= today)
+        reported.union(silent.select("facility_id", F.date_sub(first_due, 1)))
         .select(
             "facility_id",
             F.date_add("report_date", 1).alias("gap_start"),

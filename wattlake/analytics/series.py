@@ -100,10 +100,14 @@ def find_anomalies(
 def _hourly_baselines(readings: DataFrame, baseline_days: int) -> DataFrame:
     """Each series' hours with their extremes and their baseline, where that is not constant."""
     same_hour = Window.partitionBy(*SERIES_KEY, "measurement_hour").orderBy("day_number")
-    ever = same_hour.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before = same_hour.rangeBetween(-baseline_days, -1)
-    # Sums are taken above the lowest demand, which keeps the variance formula well conditioned.
-    excess = F.expr("mean - floor")
+    # Squares are summed around the window's own mean, so no large terms cancel.
+    squares = (
+        "aggregate(days, 0D, (total, day) ->"
+        " total + day.n * (day.variance + pow(day.mean - baseline_mean_mwh, 2)))"
+    )
+    deviation = F.expr(f"sqrt(try_divide({squares}, baseline_points - 1))")
+    excess = "aggregate(days, 0D, (sum, day) -> sum + day.n * (day.mean - floor)) / baseline_points"
     return (
         readings.groupBy(*SERIES_KEY, "measurement_hour", "measurement_date")
         .agg(
@@ -114,23 +118,17 @@ def _hourly_baselines(readings: DataFrame, baseline_days: int) -> DataFrame:
             F.max("energy_demand_mwh").alias("high"),
         )
         .withColumn("day_number", F.unix_date("measurement_date"))
-        .withColumn("floor", F.min("low").over(ever))
         .withColumns(
             {
-                "points": F.sum("n").over(before),
-                "total": F.sum(excess * F.col("n")).over(before),
-                "squares": F.sum((F.col("variance") + excess * excess) * F.col("n")).over(before),
-                "varies": F.min("low").over(before) < F.max("high").over(before),
+                "days": F.collect_list(F.struct("n", "mean", "variance")).over(before),
+                "baseline_points": F.sum("n").over(before),
+                "floor": F.min("low").over(before),
+                "ceiling": F.max("high").over(before),
             }
         )
-        .where("varies")
-        .selectExpr(
-            "*",
-            "points AS baseline_points",
-            "floor + total / points AS baseline_mean_mwh",
-            "sqrt(try_divide(greatest(points * squares - total * total, 0), points * (points - 1)))"
-            " AS baseline_std_mwh",
-        )
+        .where("floor < ceiling")
+        .transform(with_column_once, "baseline_mean_mwh", F.expr(f"floor + {excess}"))
+        .transform(with_column_once, "baseline_std_mwh", deviation)
     )
 
 

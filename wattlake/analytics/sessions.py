@@ -7,7 +7,7 @@ day, even during an alarm flood. ``session_window`` would sort the flood in one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.analytics.tickets import has_ticket_id, requester_events
@@ -41,25 +41,61 @@ def slot_activity(events: DataFrame) -> DataFrame:
     )
 
 
-def build_sessions(activity: DataFrame) -> DataFrame:
-    """One row per session, from the :func:`slot_activity` of any number of batches."""
-    by_slot = Window.partitionBy("requester").orderBy("slot")
-    pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(by_slot))
-    slots = (
-        activity.groupBy("requester", "slot")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-        .withColumn("is_break", pause > _MAX_PAUSE_MICROS)
-        .select("requester", "slot", F.count_if("is_break").over(by_slot).alias("session"))
-    )
+def daily_sessions(activity: DataFrame) -> DataFrame:
+    """The sessions within each ``event_date`` of some :func:`slot_activity`, ready to be stored.
+
+    A session that comes within a pause of midnight ``may_continue`` on another day. It keeps one
+    row per ticket, so that its tickets can be counted across days. No day thus depends on another.
+    """
+    day = ["requester", "event_date"]
+    numbered = _numbered(activity, day)
+    in_edge_slot = F.pmod("slot", F.lit(SLOTS_PER_DAY)).isin(0, SLOTS_PER_DAY - 1)
+    may_continue = F.bool_or(in_edge_slot).over(Window.partitionBy(*day, "session"))
     return (
-        activity.join(slots, ["requester", "slot"])
+        activity.join(numbered.withColumn("may_continue", may_continue), [*day, "slot"])
+        .withColumn("open_ticket", F.expr("IF(may_continue, ticket_id, NULL)"))
+        .groupBy(*day, "session", "may_continue", "open_ticket")
+        .agg(*_session_figures())
+    )
+
+
+def whole_sessions(daily: DataFrame) -> DataFrame:
+    """One row per session: the :func:`daily_sessions`, joined up across midnight."""
+    parts = daily.where("may_continue").selectExpr(
+        "requester",
+        "session AS slot",
+        "open_ticket AS ticket_id",
+        "session_start AS first_at",
+        "session_end AS last_at",
+        "events",
+        "urgent_events",
+    )
+    joined_up = (
+        parts.join(_numbered(parts, ["requester"]), ["requester", "slot"])
         .groupBy("requester", "session")
-        .agg(
-            F.min("first_at").alias("session_start"),
-            F.max("last_at").alias("session_end"),
-            F.sum("events").alias("events"),
-            F.count_distinct("ticket_id").alias("tickets"),
-            F.sum("urgent_events").alias("urgent_events"),
-        )
+        .agg(*_session_figures())
         .drop("session")
     )
+    return daily.where("NOT may_continue").select(*joined_up.columns).union(joined_up)
+
+
+def _numbered(activity: DataFrame, within: list[str]) -> DataFrame:
+    """Each active ``slot`` with its ``session``, which is named after the session's first slot."""
+    by_slot = Window.partitionBy(*within).orderBy("slot")
+    pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(by_slot))
+    return (
+        activity.groupBy(*within, "slot")
+        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
+        .withColumn("opens", F.when(pause <= _MAX_PAUSE_MICROS, None).otherwise(F.col("slot")))
+        .select(*within, "slot", F.max("opens").over(by_slot).alias("session"))
+    )
+
+
+def _session_figures() -> list[Column]:
+    return [
+        F.min("first_at").alias("session_start"),
+        F.max("last_at").alias("session_end"),
+        F.sum("events").alias("events"),
+        F.count_distinct("ticket_id").alias("tickets"),
+        F.sum("urgent_events").alias("urgent_events"),
+    ]

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.columns import with_column_once
-from wattlake.functions.documents import json_type, object_members
+from wattlake.functions.documents import member_types
 from wattlake.functions.text import empty_to_null
 from wattlake.functions.times import hours_between, parse_instant, utc_date
 from wattlake.operators.events import source_of
 from wattlake.operators.joins import join_back
 from wattlake.operators.messages import parse_messages
+from wattlake.operators.ranking import keep_first
 from wattlake.schemas import EVENT_FIELDS
 from wattlake.scratch import materialize
 
@@ -26,6 +27,13 @@ def traffic_by_day(events: DataFrame) -> DataFrame:
     )
 
 
+def first_sightings(polled: DataFrame) -> DataFrame:
+    """Each change of an RFI as the earliest poll saw it. Later polls only repeat it."""
+    changes = polled.withColumn("_changed_at", parse_instant("updated_at"))
+    first = keep_first(changes, ["project_id", "rfi_id", "_changed_at"], ["arrived_at"])
+    return first.drop("_changed_at")
+
+
 def delivery_lag(events: DataFrame, late_after_hours: float = 1) -> DataFrame:
     """Per channel and UTC date of arrival: how long changes took from their update to the hub.
 
@@ -53,7 +61,6 @@ def field_usage(messages: DataFrame) -> DataFrame:
     A redelivered message counts once. Messages are reduced to their layout, the list of their
     keys and types, before any shuffle, and only the few distinct layouts are unfolded.
     """
-    types = F.transform_values(object_members("document"), lambda _, value: json_type(value))
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     layouts = materialize(
         parse_messages(messages)
@@ -62,7 +69,7 @@ def field_usage(messages: DataFrame) -> DataFrame:
             "message_id",
             "enqueued_at",
             source_of("body").alias("source"),
-            F.map_entries(types).alias("layout"),
+            member_types("body").alias("layout"),
         )
         .distinct()
         .groupBy("source", "layout")
@@ -73,7 +80,7 @@ def field_usage(messages: DataFrame) -> DataFrame:
         )
     )
     fields = (
-        layouts.select("*", F.inline("layout").alias("field_name", "json_type"))
+        layouts.select("*", F.inline("layout"))
         .groupBy("source", "field_name", "json_type")
         .agg(F.sum("events").alias("events"), *seen)
     )

@@ -1,20 +1,18 @@
-"""The command line: ``python -m wattlake JOB DATA_DIR [options]``."""
+"""The command line: ``python -m wattlake JOB FOLDER... [options]``."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
-import os
 from collections.abc import Sequence
-from datetime import UTC, datetime
 from typing import Any
 
 from wattlake import settings
-from wattlake.jobs import Job, all_jobs
+from wattlake.jobs import Job, all_jobs, stored_jobs
 from wattlake.session import build_session
 
-SECRET_VARIABLE = "WATTLAKE_WEBHOOK_SECRET"
+_FOLDERS = {"data_dir": "folder of the input tables", "lake_dir": "folder of the stored tables"}
 
 # How each type of job parameter is given on the command line.
 _OPTION_KINDS: dict[str, dict[str, Any]] = {
@@ -30,10 +28,11 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's keyword parameters."""
     parser = argparse.ArgumentParser(prog="wattlake", description="Run a lakehouse job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in _commands().items():
         purpose = inspect.getdoc(job) or name
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("data_dir", help="folder of the input tables")
+        for folder in _folders(job):
+            command.add_argument(folder, help=_FOLDERS[folder])
         command.add_argument("--run-time", help="the run's clock in ISO form (default: now)")
         command.add_argument("--save", metavar="PATH", help="write the result as new Parquet")
         command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
@@ -55,21 +54,26 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     conf = dict(setting.split("=", 1) for setting in args.conf)
     spark = build_session(f"wattlake {args.job}", conf=conf)
-    now = datetime.now(UTC).isoformat(timespec="seconds")
-    spark.conf.set(settings.RUN_TIME, args.run_time or spark.conf.get(settings.RUN_TIME, now))
-    # An empty secret is refused, so the command line never falls back on the sample data's key.
-    secret = spark.conf.get(settings.WEBHOOK_SECRET, os.environ.get(SECRET_VARIABLE, ""))
-    spark.conf.set(settings.WEBHOOK_SECRET, secret)
+    if args.run_time:
+        spark.conf.set(settings.RUN_TIME, args.run_time)
 
-    job = all_jobs()[args.job]
+    job = _commands()[args.job]
     options = {option.name: getattr(args, option.name) for option in _options(job)}
-    result = job(spark, args.data_dir, **options)
+    result = job(spark, *[getattr(args, folder) for folder in _folders(job)], **options)
     if args.save:
         result.write.parquet(args.save)
     else:
         result.show()
 
 
+def _commands() -> dict[str, Job]:
+    return all_jobs() | stored_jobs()
+
+
+def _folders(job: Job) -> list[str]:
+    return [name for name in inspect.signature(job).parameters if name in _FOLDERS]
+
+
 def _options(job: Job) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]

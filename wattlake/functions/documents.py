@@ -4,17 +4,29 @@ Two readers share the work. A parsed ``variant`` answers questions of shape: it
 field from a null one, and an object from a string that holds one. ``from_json`` supplies the text,
 because ``variant`` respells numbers and decodes strings in the JVM's default charset, which garbles
 them wherever that is not UTF-8.
+
+``from_json`` in turn passes every fraction through a double, so ``1.50`` would read as ``1.5``.
+Such numbers are therefore turned into marked strings before the parse, and back after it.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattlake.functions.columns import ColumnLike
+from wattlake.functions.columns import ColumnLike, bind
+
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_WHOLE_NUMBER = r"(?:-(?!0))?\d++(?![.eE])"
+_ANY_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# Everything up to the next number that would be respelled, and that number.
+_NEXT_FRACTION = (
+    rf'\G((?:[^"\d-]++|"{_STRING_CONTENT}"|{_WHOLE_NUMBER})*+)({_ANY_NUMBER})(?=\s*+[,\]}}])'
+)
+_MARK = "~number 7c1e9b~"
 
 
 def text_schema(paths: Iterable[str]) -> str:
@@ -23,28 +35,39 @@ def text_schema(paths: Iterable[str]) -> str:
     Such a field holds a string's content or another value's JSON text, and null if it is absent,
     null or below something that is no object.
     """
-    below = defaultdict(list)
-    for path in paths:
-        key, *rest = path.split(".", 1)
-        below[key] += rest
-    fields = [f"`{key}`: {text_schema(rest) if rest else 'string'}" for key, rest in below.items()]
+    fields = [
+        f"`{key}`: {text_schema(rest) if rest else 'string'}" for key, rest in _below(paths).items()
+    ]
     return f"struct<{', '.join(fields)}>"
 
 
-def read_object(text: ColumnLike, paths: Iterable[str]) -> Column:
+def mark_numbers(text: ColumnLike) -> Column:
+    """JSON text in which the numbers that a parse would respell are marked strings."""
+    return F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_MARK}$2"')
+
+
+def unmark_numbers(field: Column) -> Column:
+    """A field that was read from :func:`mark_numbers`, with its numbers as they were written."""
+    restored = F.regexp_replace(field, f'^{_MARK}|"{_MARK}([^"]*)"', "$1")
+    return F.when(field.contains(_MARK), restored).otherwise(field)
+
+
+def read_object(text: ColumnLike, paths: Collection[str]) -> Column:
     """Some paths of a JSON object as a :func:`text_schema` struct."""
-    return F.from_json(text, text_schema(paths))
+    parsed = F.from_json(mark_numbers(text), text_schema(paths))
+    return bind(parsed, lambda fields: _unmarked(fields, paths))
 
 
-def read_objects(text: ColumnLike, paths: Iterable[str]) -> Column:
+def read_objects(text: ColumnLike, paths: Collection[str]) -> Column:
     """:func:`read_object` for each element of a JSON array, or for a lone object.
 
     The typed reader gives up on a whole array over one element that is no object. Only such
     arrays are split into elements first and read one by one.
     """
-    schema = text_schema(paths)
-    one_by_one = F.transform(F.from_json(text, "array<string>"), lambda e: F.from_json(e, schema))
-    return F.coalesce(F.from_json(text, f"array<{schema}>"), one_by_one)
+    marked, schema = mark_numbers(text), text_schema(paths)
+    one_by_one = F.transform(F.from_json(marked, "array<string>"), lambda e: F.from_json(e, schema))
+    parsed = F.coalesce(F.from_json(marked, f"array<{schema}>"), one_by_one)
+    return F.transform(parsed, lambda fields: _unmarked(fields, paths))
 
 
 def value_at(document: ColumnLike, path: str) -> Column:
@@ -67,24 +90,48 @@ def array_elements(document: ColumnLike) -> Column:
     return F.try_variant_get(document, "$", "array<variant>")
 
 
-def object_members(document: ColumnLike) -> Column:
-    """A JSON object as a map; null for any other value."""
-    return F.try_variant_get(document, "$", "map<string,variant>")
+def member_types(text: ColumnLike) -> Column:
+    """The ``field_name`` and ``json_type`` of each member of a JSON object.
 
+    A type is ``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``. Every string
+    is given a leading ``s``, after which the first character of a value's text tells its type.
+    """
+
+    def describe(member: Column) -> Column:
+        first = F.substring(member.value, 1, 1)
+        json_type = (
+            F.when(first.isNull(), "null")
+            .when(first == "s", "string")
+            .when(first == "{", "object")
+            .when(first == "[", "array")
+            .when(first.isin("t", "f"), "boolean")
+            .otherwise("number")
+        )
+        name = F.substr(member.key, F.lit(2))
+        return F.struct(name.alias("field_name"), json_type.alias("json_type"))
 
-def json_type(value: ColumnLike) -> Column:
-    """``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``."""
-    sql_type = F.schema_of_variant(value)
-    return (
-        F.when(sql_type == "STRING", "string")
-        .when(sql_type == "VOID", "null")
-        .when(sql_type.startswith("OBJECT"), "object")
-        .when(sql_type.startswith("ARRAY"), "array")
-        .when(sql_type == "BOOLEAN", "boolean")
-        .otherwise("number")
-    )
+    tagged = F.regexp_replace(text, f'"({_STRING_CONTENT})"', '"s$1"')
+    members = F.map_entries(F.from_json(tagged, "map<string,string>"))
+    return F.sort_array(F.transform(members, describe))
 
 
 def to_json_with_nulls(value: Column) -> Column:
     """JSON text with its null fields written out, so that a reader can tell them from absent."""
     return F.to_json(value, {"ignoreNullFields": "false"})
+
+
+def _below(paths: Iterable[str]) -> dict[str, list[str]]:
+    """The first key of each dotted path, with the paths that continue below it."""
+    below = defaultdict(list)
+    for path in paths:
+        key, *rest = path.split(".", 1)
+        below[key] += rest
+    return below
+
+
+def _unmarked(fields: Column, paths: Iterable[str]) -> Column:
+    restored = [
+        (_unmarked(fields[key], rest) if rest else unmark_numbers(fields[key])).alias(key)
+        for key, rest in _below(paths).items()
+    ]
+    return F.when(fields.isNotNull(), F.struct(*restored))

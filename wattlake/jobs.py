@@ -15,7 +15,16 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """The public functions of ``(spark, data_dir)`` in the batch and streaming packages."""
+    """The jobs that start from the input tables: the public functions of ``(spark, data_dir)``."""
+    return _functions_of("data_dir")
+
+
+def stored_jobs() -> dict[str, Job]:
+    """The jobs that work on an output folder: the public functions of ``(spark, lake_dir)``."""
+    return _functions_of("lake_dir")
+
+
+def _functions_of(folder: str) -> dict[str, Job]:
     modules = [
         importlib.import_module(module.name)
         for package in (plans, streaming)
@@ -28,5 +37,5 @@ def all_jobs() -> dict[str, Job]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and list(inspect.signature(function).parameters)[:2] == ["spark", folder]
     }

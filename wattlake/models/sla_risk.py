@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from wattlake.functions.numbers import round_half_even
 from wattlake.models.holdout import holdout_cutoff, save_figures, with_vectors
 from wattlake.operators.gold import GOLD_AVAILABILITY_PCT
+from wattlake.operators.ranking import value_ranks
 from wattlake.scratch import materialize
 
-# The ROC curve is drawn through scores with this many places, so it has at most 1,001 points.
-_AUC_PLACES = 3
-
 
 def risk_examples(summary: DataFrame) -> DataFrame:
     """One example per row of the capacity summary. Its predictors use nothing after its date.
@@ -73,18 +71,17 @@ def train_and_forecast(summary: DataFrame, model_dir: str) -> DataFrame:
 
 def forecast_quality(scored: DataFrame) -> DataFrame:
     """One row: the labelled days, and the area under the ROC curve if they hold both outcomes."""
-    steps = scored.groupBy(F.round("risk_score", _AUC_PLACES).alias("score")).agg(
-        F.count_if("next_day_at_risk").alias("risky"),
-        F.expr("count_if(NOT next_day_at_risk) AS safe"),
-    )
-    # Each risky day outranks the safe days of all lower scores, and ties with those of its own.
-    pairs_in_order = F.expr(
-        "aggregate(sort_array(collect_list(struct(score, risky, safe))),"
-        " struct(0D AS safe, 0D AS pairs),"
-        " (seen, s) -> struct(seen.safe + s.safe AS safe,"
-        " seen.pairs + s.risky * (seen.safe + s.safe / 2) AS pairs)).pairs"
-    )
-    return steps.agg(
-        F.expr("zeroifnull(sum(risky + safe)) AS judged_rows"),
-        F.try_divide(pairs_in_order, F.expr("double(sum(risky)) * sum(safe)")).alias("roc_auc"),
+    judged = scored.where("next_day_at_risk IS NOT NULL")
+    outcomes = judged.groupBy("risk_score").agg(F.count_if("next_day_at_risk").alias("risky"))
+    # A risky day outranks all days of lower scores, and half of those that share its own. Taking
+    # out the pairs of two risky days leaves the pairs that are in the right order.
+    pairs_in_order = "sum(risky * (below + at / 2)) - pow(sum(risky), 2) / 2"
+    all_pairs = "double(sum(risky)) * sum(at - risky)"
+    return (
+        value_ranks(judged, [], "risk_score")
+        .join(outcomes, "risk_score")
+        .selectExpr(
+            "zeroifnull(sum(at)) AS judged_rows",
+            f"try_divide({pairs_in_order}, {all_pairs}) AS roc_auc",
+        )
     )

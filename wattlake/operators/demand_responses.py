@@ -9,9 +9,11 @@ from wattlake.functions.columns import with_column_once
 from wattlake.functions.documents import (
     array_elements,
     is_object,
+    mark_numbers,
     read_object,
     read_objects,
     text_schema,
+    unmark_numbers,
     value_at,
 )
 from wattlake.functions.times import (
@@ -56,9 +58,10 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``records`` (``response.data``, or null) and ``status``: ok, no_data or unreadable.
 
     Bodies are read with the declared schema. The few that don't fit it, perhaps over one element
-    that is no object, are looked at again element by element.
+    that is no object, are looked at again element by element. The records' fields still need
+    ``unmark_numbers``, which is cheaper once they are rows.
     """
-    declared = F.from_json("body", _BODY_SCHEMA, _STRICT_JSON)
+    declared = F.from_json(mark_numbers("body"), _BODY_SCHEMA, _STRICT_JSON)
     document = F.try_parse_json("body")
     salvaged = F.zip_with(
         array_elements(value_at(document, "response.data")),
@@ -104,7 +107,7 @@ def demand_records(responses: DataFrame, days_back: int = DEFAULT_DAYS_BACK) ->
         .select(
             *[column for column in responses.columns if column != "body"],
             "record_index",
-            *[record[key].alias(name) for key, name in _BRONZE_NAMES.items()],
+            *[unmark_numbers(record[key]).alias(name) for key, name in _BRONZE_NAMES.items()],
         )
     )
 
@@ -165,7 +168,8 @@ def _add_look_back(responses: DataFrame, days_back: int) -> DataFrame:
 
 
 def _is_asked_for(record: Column) -> Column:
-    return (record["type"] == DEMAND_TYPE) & (record["respondent"] == F.col("eia_region"))
+    respondent = unmark_numbers(record["respondent"])
+    return (record["type"] == DEMAND_TYPE) & (respondent == F.col("eia_region"))
 
 
 def _in_look_back(period: Column) -> Column:

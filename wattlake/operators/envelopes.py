@@ -100,7 +100,8 @@ def push_arrivals(pushes: DataFrame) -> DataFrame:
 def as_envelopes(pushed_events: DataFrame) -> DataFrame:
     """Pushed events with ``push_id``, ``envelope_index`` and ``received_at`` as their origin."""
     names = {"item_id": "push_id", "element_index": "envelope_index", "arrived_at": "received_at"}
-    return pushed_events.withColumnsRenamed(names).withColumn("push_id", F.expr("bigint(push_id)"))
+    renamed = pushed_events.withColumnsRenamed(names)
+    return renamed.withColumn("push_id", F.col("push_id").try_cast("bigint"))
 
 
 def _refusal(envelope: Column) -> Column:

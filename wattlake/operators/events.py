@@ -26,7 +26,8 @@ from wattlake.functions.text import empty_to_null
 from wattlake.schemas import EVENT_FIELDS
 
 WHOLE_BODY = -1
-ORIGIN_COLUMNS = ("channel", "item_id", "element_index", "arrived_at")
+ORIGIN_KEY = ("channel", "item_id", "element_index")
+ORIGIN_COLUMNS = (*ORIGIN_KEY, "arrived_at")
 
 # The source labels of ticket events, of RFI events and of events that name none.
 TICKET_SOURCE = "freshdesk"
@@ -38,6 +39,7 @@ INVALID_JSON = "invalid_json"
 WRONG_SHAPE = "wrong_shape"
 NO_DATA = "no_data"
 UNREADABLE_TIME = "unreadable_time"
+UNLISTED_PROJECT = "unlisted_project"
 
 
 def arrival_columns(channel: str, item_id: str, arrived_at: str) -> list[Column]:

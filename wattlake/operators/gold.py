@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.columns import ColumnLike, as_column
 from wattlake.functions.numbers import percent, round_half_even
-from wattlake.operators.facilities import keep_known
 
 # The price of electricity, and the mean daily availability from which each SLA tier is met.
 USD_PER_KWH = 0.08
@@ -77,7 +76,7 @@ def facility_energy_kpis(readings: DataFrame, facilities: DataFrame) -> DataFram
                 "data_completeness_pct": percent("data_points", F.lit(24), 1),
             }
         )
-        .transform(_locate, facilities, "measurement_date")
+        .transform(_locate, facilities)
     )
 
 
@@ -105,7 +104,7 @@ def regional_performance(kpis: DataFrame, usd_per_kwh: float = USD_PER_KWH) -> D
 
 def capacity_summary(reports: DataFrame, facilities: DataFrame) -> DataFrame:
     """The :func:`capacity_days` of known facilities, with their metro."""
-    return _locate(capacity_days(reports), facilities.drop("facility_region"), "report_date")
+    return _locate(capacity_days(reports), facilities.drop("facility_region"))
 
 
 def capacity_days(reports: DataFrame) -> DataFrame:
@@ -173,14 +172,14 @@ def add_gold_audit(table: DataFrame, name: str, run_time: datetime) -> DataFrame
     return table.withColumns(dict(zip(AUDIT_COLUMNS, map(F.lit, values), strict=True)))
 
 
-def _locate(days: DataFrame, facilities: DataFrame, day: str) -> DataFrame:
+def _locate(days: DataFrame, facilities: DataFrame) -> DataFrame:
     """Keep the days of known facilities, and lead each with its facility's columns.
 
     The list is joined after aggregating, so one that is too large to broadcast costs a shuffle of
     daily rows and not of readings.
     """
     own = days.drop("facility_id").columns
-    return keep_known(days, facilities, day).selectExpr(*facilities.columns, *own)
+    return days.join(facilities, "facility_id").selectExpr(*facilities.columns, *own)
 
 
 def _mean_of_rounded(column: str, places: int) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlake.functions.times import hours
+from wattlake.functions.times import hour_start, hours
 
 _SALTS = 32
 
@@ -55,6 +55,26 @@ def join_back(
     return rows.join(per_key.withColumnsRenamed(other), matches, how).drop(*other.values())
 
 
+def salted_join(
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: Sequence[str],
+    is_hot: Column | None,
+    spread_by: Column | str,
+    how: str = "inner",
+) -> DataFrame:
+    """Like :func:`join_back`, but salt the keys that meet ``is_hot``, a condition on the key.
+
+    Their rows are dealt out by ``spread_by``, and only their ``per_key`` rows are copied.
+    """
+    if is_hot is None:
+        return join_back(rows, per_key, key, how)
+    salts = F.when(is_hot, _SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_back(salted, copies, [*key, "_salt"], how).drop("_salt")
+
+
 def spread_join(
     rows: DataFrame,
     per_key: DataFrame,
@@ -89,21 +109,28 @@ def asof_join(
     Times are wall-clock values.
 
     A range join would compare every pair of rows within a key. Instead, the distinct left times
-    and the right rows are sorted into one timeline per key and day, and the last right row is
-    carried forward. A right row also enters the later days that its tolerance reaches.
+    and the right rows are sorted into one timeline per key and hour, and the last right row is
+    carried forward. The last one of each hour also enters the later hours within the tolerance.
     """
     tolerance = hours(tolerance_hours)
     payload = [column for column in right.columns if column != key]
-    days_in_reach = F.sequence(F.to_date(right_time), F.to_date(F.col(right_time) + tolerance))
-    offers = right.select(
-        key,
-        F.explode(days_in_reach).alias("_day"),
-        F.col(right_time).alias(left_time),
-        F.struct(*payload).alias("_offer"),
+    own_hour = hour_start(right_time)
+    precedence = F.desc(right_time), F.asc_nulls_last(tie_breaker)
+    last_first = Window.partitionBy(key, own_hour).orderBy(*precedence)
+    reach = F.when(F.row_number().over(last_first) == 1, tolerance_hours).otherwise(0)
+    offers = (
+        right.withColumn("_reach", reach)
+        .withColumn("_ahead", F.explode(F.sequence(F.lit(0), "_reach")))
+        .select(
+            key,
+            (own_hour + hours(F.col("_ahead"))).alias("_hour"),
+            F.col(right_time).alias(left_time),
+            F.struct(*payload).alias("_offer"),
+        )
     )
-    requests = left.select(key, left_time).distinct().withColumn("_day", F.to_date(left_time))
+    requests = left.select(key, left_time).distinct().withColumn("_hour", hour_start(left_time))
     timeline = (
-        Window.partitionBy(key, "_day")
+        Window.partitionBy(key, "_hour")
         .orderBy(left_time, F.isnull("_offer"), F.desc_nulls_first(f"_offer.{tie_breaker}"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -37,6 +37,13 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
+def malformed_messages(messages: DataFrame) -> DataFrame:
+    """Dead letters for the messages that are no JSON object."""
+    origin = events.arrival_columns(CHANNEL, "message_id", "enqueued_at")
+    whole_bodies = parse_messages(messages).withColumn("element_index", F.lit(events.WHOLE_BODY))
+    return events.refused(whole_bodies.select(*origin))
+
+
 def message_arrivals(messages: DataFrame, channel: str = CHANNEL) -> DataFrame:
     """One arrival per message. ``record_json`` is the unchanged body, so no field is lost."""
     return (

@@ -70,6 +70,18 @@ def malformed_polls(responses: DataFrame) -> DataFrame:
     return events.refused(split_responses(responses).select(*origin))
 
 
+def unlisted_polls(responses: DataFrame, projects: DataFrame) -> DataFrame:
+    """Dead letters for the readable responses of unlisted projects, with their ``project_id``."""
+    origin = events.arrival_columns(CHANNEL, "response_id", "fetched_at")
+    return (
+        lookup(responses, projects, "project_id", "anti", "response_id")
+        .where(F.isnotnull(array_elements(F.try_parse_json("body"))))
+        .withColumn("element_index", F.lit(events.WHOLE_BODY))
+        .withColumn("reason", F.lit(events.UNLISTED_PROJECT))
+        .select(*origin, "project_id")
+    )
+
+
 def poll_arrivals(
     responses: DataFrame, projects: DataFrame, lookback_hours: float = DEFAULT_LOOKBACK_HOURS
 ) -> DataFrame:

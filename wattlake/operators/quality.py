@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 from wattlake.functions.numbers import finite, parse_number, sum_or_zero
 from wattlake.functions.times import hours, parse_wall_clock, utc_clock
 from wattlake.operators.joins import join_back, lookup
-from wattlake.operators.ranking import first_rows
 from wattlake.operators.unions import union_all
 from wattlake.scratch import materialize
 
-_MAX_EXAMPLES = 20
 _FLOOD_ROWS = 1000
 
 
@@ -140,8 +138,8 @@ class Unique(TableCheck):
     name: str = "no_duplicate_records"
 
     def tally(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        totals = _failing_totals(_count_by(rows, [*by, *self.key]), by, F.col("_rows") > 1)
-        return totals.withColumn("details", F.lit(f"Key columns: {', '.join(self.key)}"))
+        details = F.lit(f"Key columns: {', '.join(self.key)}")
+        return _failing_totals(_count_by(rows, [*by, *self.key]), by, F.col("_rows") > 1, details)
 
     def mark(self, rows: DataFrame, flag: str) -> DataFrame:
         keyed = rows.withColumn("_key", F.struct(*self.key))
@@ -161,11 +159,13 @@ class Unique(TableCheck):
 class Listed(TableCheck):
     """A column's values occur in the like-named column of another table. Null fails.
 
-    All failures are counted; the details name the most frequent offending values.
+    The offending values can be any number, so the details give only their number and range.
+    :meth:`offenders` lists them all, and ``listed_in`` names the table that a job keeps them in.
     """
 
     column: str
     listing: DataFrame
+    listed_in: str | None = None
 
     @property
     def name(self) -> str:
@@ -174,18 +174,19 @@ class Listed(TableCheck):
     def tally(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         values = _count_by(rows, [*by, self.column]).join(self._listed(), self.column, "left")
         is_unlisted = F.isnull("_listed")
-        unlisted = values.where(is_unlisted)
-        worst_first = [F.desc("_rows"), self.column]
-        if by:
-            examples = first_rows(unlisted, by, worst_first, _MAX_EXAMPLES)
-        else:
-            examples = unlisted.orderBy(*worst_first).limit(_MAX_EXAMPLES)
-        names = F.collect_list(F.coalesce(F.col(self.column).cast("string"), F.lit("null")))
-        details = F.concat(
-            F.lit(f"Invalid ids (top {_MAX_EXAMPLES}): "), F.array_join(F.sort_array(names), ", ")
+        offender = F.when(is_unlisted, F.coalesce(F.col(self.column).cast("string"), F.lit("null")))
+        details = F.concat_ws(
+            "",
+            F.concat(F.lit("Invalid ids: "), F.count(offender)),
+            F.concat(F.lit(", from "), F.min(offender), F.lit(" to "), F.max(offender)),
+            F.lit(f"; all are in the table {self.listed_in}" if self.listed_in else ""),
         )
-        named = examples.groupBy(*by).agg(details.alias("details"))
-        return union_all([_failing_totals(values, by, is_unlisted), named])
+        return _failing_totals(values, by, is_unlisted, details)
+
+    def offenders(self, rows: DataFrame) -> DataFrame:
+        """Every value that fails, null included, with its ``row_count``."""
+        values = rows.groupBy(self.column).agg(F.count("*").alias("row_count"))
+        return values.join(self.listing, self.column, "anti")
 
     def mark(self, rows: DataFrame, flag: str) -> DataFrame:
         matched = lookup(rows, self._listed(), self.column, "left")
@@ -271,9 +272,12 @@ def _count_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*dict.fromkeys(columns)).agg(*counts)
 
 
-def _failing_totals(counted: DataFrame, by: Sequence[str], fails: Column) -> DataFrame:
+def _failing_totals(
+    counted: DataFrame, by: Sequence[str], fails: Column, details: Column
+) -> DataFrame:
     return counted.groupBy(*by).agg(
         sum_or_zero("_rows").alias("records_checked"),
         sum_or_zero("_rows", where=fails).alias("records_failed"),
         sum_or_zero("_amount", where=fails).alias("_amount"),
+        details.alias("details"),
     )

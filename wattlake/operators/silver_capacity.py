@@ -88,11 +88,10 @@ def promotion_report(typed: DataFrame) -> DataFrame:
     )
 
 
-def account_for_exports(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+def account_for_exports(typed: DataFrame, silver: DataFrame) -> DataFrame:
     """Per export: its lines, and how many reached Silver, were superseded or were invalid."""
-    lines = bronze.groupBy("export_date").agg(F.count("*").alias("lines"))
-    winning = winning_lines(cast_reports(bronze))
-    winners = winning.groupBy("export_date").agg(F.count("*").alias("won"))
+    lines = typed.groupBy("export_date").agg(F.count("*").alias("lines"))
+    winners = winning_lines(typed).groupBy("export_date").agg(F.count("*").alias("won"))
     promoted = silver.groupBy("export_date").agg(
         F.count("*").alias("silver_lines"), F.count_if("is_cooling_alert").alias("cooling_alerts")
     )

@@ -16,8 +16,10 @@ from wattlake.functions.columns import all_present, with_column_once
 from wattlake.functions.numbers import parse_number, percent
 from wattlake.functions.times import parse_wall_clock
 from wattlake.operators.facilities import add_facility, keep_known
+from wattlake.operators.joins import salted_join
 from wattlake.operators.promotion import row_counts, tally_keys
 from wattlake.operators.ranking import keep_first
+from wattlake.operators.skew import hot_keys
 
 SERIES_KEY = ("facility_id", "source_region")
 READING_KEY = (*SERIES_KEY, "measurement_timestamp")
@@ -99,9 +101,9 @@ def is_usable() -> Column:
     return all_present("facility_id", "measurement_timestamp") & F.expr("energy_demand_mwh >= 0")
 
 
-def latest_readings(typed: DataFrame) -> DataFrame:
-    """The winning reading of each hour and series, usable or not."""
-    return keep_first(typed, READING_KEY, [rank.desc() for rank in _precedence(typed)])
+def latest_readings(typed: DataFrame, *within: str) -> DataFrame:
+    """The winning reading of each hour and series, and of any further columns, usable or not."""
+    return keep_first(typed, [*READING_KEY, *within], [rank.desc() for rank in _precedence(typed)])
 
 
 def usable_readings(typed: DataFrame) -> DataFrame:
@@ -119,11 +121,10 @@ def known_readings(typed: DataFrame, facilities: DataFrame) -> DataFrame:
     return keep_known(usable_readings(typed), facilities, "measurement_timestamp")
 
 
-def distinct_rows(typed: DataFrame) -> DataFrame:
-    """Each Bronze row once, by its landing numbers, cut down to what the report below reads."""
+def essentials(typed: DataFrame) -> DataFrame:
+    """Typed readings cut down to their key, their demand and what decides between them."""
     landing = [column for column in LANDING_ORDER if column in typed.columns]
-    columns = [*READING_KEY, "bronze_ingestion_timestamp", "energy_demand_mwh", *landing]
-    return typed.select(*columns).distinct()
+    return typed.select(*READING_KEY, "bronze_ingestion_timestamp", "energy_demand_mwh", *landing)
 
 
 def promotion_report(typed: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -154,13 +155,15 @@ def promote_readings(
     """The full Silver energy table.
 
     ``report`` is the :func:`promotion_report` of the same rows, best read from storage since it
-    is used three times. Daily means are joined from it, because a window over facility and date
+    is used four times. Daily means are joined from it, because a window over facility and date
     would put each day of the largest site into one task.
     """
     readings = known_readings(typed, facilities)
     day = ["facility_id", "measurement_date"]
     above_mean = F.col("energy_demand_mwh") - F.col("mean_demand_mwh")
-    return readings.join(report.select(*day, "mean_demand_mwh"), day, "left").select(
+    means = report.select(*day, "mean_demand_mwh")
+    is_hot = hot_keys(report, day, weight="records_in")
+    return salted_join(readings, means, day, is_hot, F.struct(*READING_KEY), "left").select(
         *readings.drop("demand_tier").columns,
         "demand_tier",
         percent(above_mean, "mean_demand_mwh", 2).alias("demand_vs_daily_avg"),

@@ -13,15 +13,16 @@ _BUCKETS = 4096
 
 
 def hot_keys(
-    rows: DataFrame, key: Sequence[str], max_rows: int = MAX_ROWS_PER_KEY
+    rows: DataFrame, key: Sequence[str], max_rows: int = MAX_ROWS_PER_KEY, weight: str | None = None
 ) -> Column | None:
     """A condition that holds for the keys with well over ``max_rows`` rows; ``None`` without any.
 
     Keys are counted in a fixed number of hash buckets, so this takes one pass and next to no
     shuffle. The condition also holds for the other keys that share a bucket with a hot one.
+    For rows that are already aggregated, ``weight`` names the column with their counts.
     """
     bucket = F.pmod(F.xxhash64(*key), _BUCKETS)
-    sizes = dict(rows.groupBy(bucket).count().collect())
+    sizes = dict(rows.groupBy(bucket).agg(F.sum(weight or F.lit(1))).collect())
     limit = sum(sizes.values()) / _BUCKETS + max_rows
     crowded = [number for number, size in sizes.items() if size > limit]
     return bucket.isin(crowded) if crowded else None

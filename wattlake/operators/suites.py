@@ -12,6 +12,7 @@ from wattlake.operators.quality import Check, Fresh, InRange, Listed, NotNull, O
 from wattlake.schemas import BILLING_LINE
 
 ENERGY_SUITE_NAME = "energy_bronze_validation"
+INVALID_IDS_TABLE = "energy_invalid_facility_ids"
 FRESHNESS_HOURS = 25
 INVOICE_STATUSES = ("paid", "pending", "overdue")
 
@@ -20,13 +21,18 @@ ENERGY_IN_RANGE = InRange("eia_value", 0, 100_000)
 ENERGY_UNIQUE = Unique(("eia_period", "facility_id", "eia_region"))
 
 
+def energy_facilities(grid_regions: DataFrame) -> Listed:
+    """Only facilities that a grid region feeds may have readings."""
+    return Listed("facility_id", grid_regions, INVALID_IDS_TABLE)
+
+
 def energy_checks(grid_regions: DataFrame, run_time: datetime) -> list[Check]:
-    """Checks for Bronze energy. Only facilities that a grid region feeds may have readings."""
+    """Checks for Bronze energy."""
     return [
         ENERGY_NOT_NULL,
         ENERGY_IN_RANGE,
         ENERGY_UNIQUE,
-        Listed("facility_id", grid_regions),
+        energy_facilities(grid_regions),
         Fresh("_ingestion_timestamp", FRESHNESS_HOURS, wall_clock_literal(run_time)),
     ]
 

@@ -36,16 +36,15 @@ _NO_ID = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 def verify_signatures(deliveries: DataFrame, settings: Settings) -> DataFrame:
     """Add ``signature_valid``: whether the signature is exactly the HMAC of the body.
 
-    Verification is skipped only if the settings ask for it; an empty secret is an error. The
+    Verification is skipped only if the settings ask for it; a missing secret is an error. The
     comparison does not take constant time, which suits landed data but not a live endpoint.
     """
     if settings.skip_verification:
         return deliveries.withColumn("signature_valid", F.lit(True))
-    secret = settings.signing_secret()
-    if not secret:
-        raise ValueError("the webhook secret is empty; set one, or ask to skip verification")
-    genuine = hmac_sha256(deliveries.sparkSession, secret, F.expr("coalesce(body, X'')"))
-    return with_column_once(deliveries, "signature_valid", F.equal_null("signature", genuine))
+    spark, body = deliveries.sparkSession, F.expr("coalesce(body, X'')")
+    genuine = [hmac_sha256(spark, secret, body) for secret in settings.signing_secrets()]
+    is_valid = F.array_contains(F.array(*genuine), F.col("signature")).eqNullSafe(True)
+    return with_column_once(deliveries, "signature_valid", is_valid)
 
 
 def judge_deliveries(deliveries: DataFrame, settings: Settings) -> DataFrame:
@@ -120,6 +119,14 @@ def webhook_arrivals(deliveries: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def refused_deliveries(deliveries: DataFrame, settings: Settings) -> DataFrame:
+    """Dead letters for the refused deliveries, with the ``signature`` that each came with."""
+    origin = events.arrival_columns(CHANNEL, "delivery_id", "received_at")
+    judged = judge_deliveries(deliveries, settings)
+    whole_bodies = judged.withColumn("element_index", F.lit(events.WHOLE_BODY))
+    return events.refused(whole_bodies.select(*origin, "signature"), F.col("signature"))
+
+
 def as_tickets(ticket_events: DataFrame) -> DataFrame:
     """Webhook events under their delivery's own names: ``delivery_id`` and ``received_at``."""
     return ticket_events.selectExpr(

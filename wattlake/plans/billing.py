@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from wattlake.analytics import accounts, billing
 from wattlake.plans.views import Views
@@ -17,19 +17,21 @@ def billing_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def billing_daily_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find new, lost, growing and shrinking customers between a facility's successive exports."""
-    return billing.daily_movements(Views(spark, data_dir).billing_lines)
+    views = Views(spark, data_dir)
+    return billing.daily_movements(views.billing_lines, _crowded_days(views))
 
 
 def customer_energy_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charge each facility's energy and cost to its customers by their contracted power."""
     views = Views(spark, data_dir)
-    return billing.allocate_energy(views.billing_lines, views.energy_kpis)
+    return billing.allocate_energy(views.billing_lines, views.energy_kpis, _crowded_days(views))
 
 
 def revenue_at_sla_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of each customer's revenue was billed on days with a missed SLA."""
     views = Views(spark, data_dir)
-    return billing.revenue_at_risk(views.billing_lines, views.capacity_summary)
+    lines = views.billing_lines
+    return billing.revenue_at_risk(lines, views.capacity_summary, _crowded_days(views))
 
 
 def contract_runoff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +50,7 @@ def active_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_account_linking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link billing ids into customer accounts through the names that they share."""
     return accounts.link_accounts(read_input(spark, data_dir, "billing_records"))
+
+
+def _crowded_days(views: Views) -> Column | None:
+    return billing.crowded_days(views.input("billing_records"))

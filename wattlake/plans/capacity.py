@@ -22,7 +22,7 @@ def sla_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def capacity_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the runs of days on which a facility sent no usable report, to chase its exports."""
     views = Views(spark, data_dir)
-    return capacity.reporting_gaps(views.capacity_summary, views.run_time.date())
+    return capacity.reporting_gaps(views.capacity_summary, views.facilities, views.run_time.date())
 
 
 def capacity_headroom(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,27 +1,31 @@
-"""Batch jobs of the event hub: admission, publishing, pushes, reads and dead letters."""
+"""Batch jobs of the event hub: admission, publishing, pushes, reads and traffic reports."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.analytics.traffic import delivery_lag, field_usage
+from wattlake.analytics.traffic import delivery_lag, field_usage, first_sightings
 from wattlake.functions.times import compact_text, utc_date
 from wattlake.operators import envelopes, events, messages, polls, webhooks
 from wattlake.operators.unions import union_all
 from wattlake.plans.views import Views
 from wattlake.schemas import EVENT_FIELDS
+from wattlake.scratch import materialize
 from wattlake.session import run_together
 from wattlake.settings import Settings
+from wattlake.sources.batches import content_name
 from wattlake.sources.event_store import DEFAULT_LIMIT, EventStore
-from wattlake.sources.inputs import read_for_parsing
+from wattlake.sources.inputs import read_input
 from wattlake.sources.lakehouse import Lakehouse
 from wattlake.sources.tables import cluster_by
 
 
 def webhook_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit every webhook delivery: is its signature genuine, and is it accepted or refused?"""
-    deliveries = read_for_parsing(spark, data_dir, "webhook_deliveries")
+    deliveries = read_input(spark, data_dir, "webhook_deliveries")
     return webhooks.audit_admission(deliveries, Settings.of(spark))
 
 
@@ -41,23 +45,27 @@ def envelope_push_ingest(
     output_dir: str | None = None,
     file_by_first_source: bool = False,
 ) -> DataFrame:
-    """Unwrap the pushed envelopes, land their events in Bronze as one batch and return it.
+    """Land the events of the pushes not seen before as one batch; return all the pushes' events.
 
     Each event is filed under its own source, or with ``file_by_first_source`` under that of its
-    push's first event. The batch is named after its pushes, so a rerun replaces it.
+    push's first event. A push is noted as seen only once its events and refusals are stored.
     """
-    store, views = EventStore(Lakehouse(spark, output_dir)), Views(spark, data_dir)
-    pushes = views.input("envelope_pushes")
-    newest = pushes.select(compact_text(F.max("received_at"))).first()[0]
-    batch_id = F.lit(f"batch_{newest}_{views.batch_name('envelope_pushes')}")
+    lake, pushes = Lakehouse(spark, output_dir), read_input(spark, data_dir, "envelope_pushes")
+    store, seen = EventStore(lake), lake.table("pushes_seen")
+    unseen = materialize(pushes.join(seen.read(), "push_id", "anti")) if seen.exists() else pushes
+    newest = unseen.select(compact_text(F.max("received_at"))).first()[0]
+    batch_id = F.lit(f"batch_{newest}_pushes_{content_name(unseen.select('push_id'))}")
     file_under = "push_source" if file_by_first_source else "source"
+    pushed = events.accepted(envelopes.push_arrivals(unseen))
     run_together(
         spark,
-        lambda: store.land(views.pushed_events, batch_id, file_under),
-        lambda: store.keep_refused(envelopes.malformed_pushes(pushes), batch_id),
+        lambda: store.land_missing(pushed, batch_id, file_under),
+        lambda: store.keep_newly_refused(envelopes.malformed_pushes(unseen), "pushes"),
     )
-    batch = store.events().where(F.col("batch_id") == batch_id)
-    return envelopes.as_envelopes(batch).select(
+    seen.append(unseen.select("push_id"))
+
+    landed = envelopes.as_envelopes(store.events().where(F.col("channel") == envelopes.CHANNEL))
+    return landed.join(pushes.select("push_id"), "push_id", "semi").select(
         "push_id", "envelope_index", "push_source", *EVENT_FIELDS, "record_json"
     )
 
@@ -70,8 +78,16 @@ def latest_events(
     source: str | None = None,
     limit: int = DEFAULT_LIMIT,
 ) -> DataFrame:
-    """Land the queue in daily batches and serve the start of the newest batch of each source."""
-    page = _land_queue_by_day(spark, data_dir, output_dir).latest(source, limit)
+    """Serve the start of each source's newest batch. An empty folder is filled from the queue."""
+    lake_dir = _filled_folder(spark, data_dir, output_dir)
+    return serve_latest_events(spark, lake_dir, source=source, limit=limit)
+
+
+def serve_latest_events(
+    spark: SparkSession, lake_dir: str, *, source: str | None = None, limit: int = DEFAULT_LIMIT
+) -> DataFrame:
+    """Read the start of the newest stored batch of one or each source, changing no file."""
+    page = EventStore(Lakehouse(spark, lake_dir)).latest(source, limit)
     return messages.as_messages(page).select(
         "source",
         "row_position",
@@ -89,43 +105,43 @@ def latest_events(
 def event_source_summary(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, source: str | None = None
 ) -> DataFrame:
-    """Land the queue in daily batches and report the records and batches of each source."""
-    return _land_queue_by_day(spark, data_dir, output_dir).summary(source)
+    """Report the records and batches of each source. An empty folder is filled from the queue."""
+    lake_dir = _filled_folder(spark, data_dir, output_dir)
+    return serve_event_summary(spark, lake_dir, source=source).drop("latest_arrival")
 
 
-def event_dead_letters(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+def serve_event_summary(
+    spark: SparkSession, lake_dir: str, *, source: str | None = None
 ) -> DataFrame:
-    """Store all that the four channels refuse in one table, with reasons and original bodies."""
-    views = Views(spark, data_dir)
-    deliveries = views.input("webhook_deliveries")
-    channels = [
-        events.refused(webhooks.webhook_arrivals(deliveries, views.settings)),
-        polls.malformed_polls(views.input("rfi_responses")),
-        envelopes.malformed_pushes(views.input("envelope_pushes")),
-        events.refused(messages.message_arrivals(views.input("queue_messages"))).distinct(),
-    ]
-    table = Lakehouse(spark, output_dir).table("event_dead_letters")
-    return table.replace(union_all(channels)).drop("body")
+    """Describe the stored events and batches of one or each source, changing no file."""
+    return EventStore(Lakehouse(spark, lake_dir)).summary(source)
 
 
 def event_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which fields each source sends through the queue, with their types and dates."""
-    return field_usage(read_for_parsing(spark, data_dir, "queue_messages"))
+    return field_usage(read_input(spark, data_dir, "queue_messages"))
 
 
 def event_delivery_lag(
     spark: SparkSession, data_dir: str, *, late_after_hours: float = 1
 ) -> DataFrame:
-    """Show per channel and day how long changes took to reach the hub, to spot backlogs."""
+    """Show per channel and day how long changes took to reach the hub, to spot backlogs.
+
+    A polled change counts once, when it was first seen, even if that was past the look-back.
+    """
     views = Views(spark, data_dir)
-    by_webhook = webhooks.webhook_arrivals(views.to_parse("webhook_deliveries"), views.settings)
-    others = [views.polled_events, views.queued_events, views.pushed_events]
+    by_webhook = webhooks.webhook_arrivals(views.input("webhook_deliveries"), views.settings)
+    projects = views.input("rfi_projects")
+    polled = polls.poll_arrivals(views.input("rfi_responses"), projects, lookback_hours=math.inf)
+    others = [first_sightings(events.accepted(polled)), views.queued_events, views.pushed_events]
     return delivery_lag(union_all([events.accepted(by_webhook), *others]), late_after_hours)
 
 
-def _land_queue_by_day(spark: SparkSession, data_dir: str, output_dir: str | None) -> EventStore:
-    store = EventStore(Lakehouse(spark, output_dir))
-    dated = Views(spark, data_dir).queued_events.withColumn("day", utc_date("arrived_at"))
-    store.land(cluster_by(dated, ["day"]), F.date_format("day", "'batch_'yyyyMMdd'_000000'"))
-    return store
+def _filled_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    """The output folder. Unless it holds events, the queue is first landed there day by day."""
+    lake = Lakehouse(spark, output_dir)
+    store = EventStore(lake)
+    if not store.bronze.partitions():
+        dated = Views(spark, data_dir).queued_events.withColumn("day", utc_date("arrived_at"))
+        store.land(cluster_by(dated, ["day"]), F.date_format("day", "'batch_'yyyyMMdd'_000000'"))
+    return lake.folder

@@ -13,6 +13,7 @@ from wattlake.models import (
     sla_risk,
     smoothing,
 )
+from wattlake.models.point_in_time import training_set
 from wattlake.plans.views import Views
 from wattlake.sources.lakehouse import Lakehouse
 
@@ -23,6 +24,12 @@ def demand_robust_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.of_known_facilities(baseline.robust_baselines(views.usable_readings))
 
 
+def point_in_time_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build forecasting features from only what was known at the end of each day."""
+    views = Views(spark, data_dir)
+    return training_set(views.typed_readings, views.facilities)
+
+
 def load_shape_clusters(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:

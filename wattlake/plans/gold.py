@@ -7,15 +7,15 @@ from datetime import datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattlake.analytics import power, scorecard
 from wattlake.functions.times import wall_clock_literal
 from wattlake.operators import gold
 from wattlake.operators.changes import kpi_changes
-from wattlake.operators.silver_energy import usable_readings
+from wattlake.operators.silver_energy import cast_readings, essentials, usable_readings
 from wattlake.plans import stages
 from wattlake.plans.views import Views
-from wattlake.scratch import materialize
+from wattlake.sources.batches import Scope
 from wattlake.sources.lakehouse import Lakehouse
-from wattlake.sources.tables import partitions_of
 
 
 def facility_energy_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,25 +46,60 @@ def ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.add_gold_audit(ordered, "ml_features", views.run_time)
 
 
+def metered_energy_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the power sensors' readings into each facility's daily energy, cost and peak load."""
+    views = Views(spark, data_dir)
+    return views.of_known_facilities(power.metered_days(views.sensor_readings, views.run_time))
+
+
+def facility_daily_scorecard(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Replace the Gold table of each facility's daily demand, power, capacity and revenue."""
+    views = Views(spark, data_dir)
+    metered = power.metered_days(views.sensor_readings, views.run_time)
+    rows = scorecard.daily_scorecard(
+        views.energy_kpis, views.capacity_summary, metered, views.billing_lines, views.facilities
+    )
+    audited = gold.add_gold_audit(rows, "facility_daily_scorecard", views.run_time)
+    table = Lakehouse(spark, output_dir).table("gold_facility_daily_scorecard")
+    return table.replace(audited).drop(*gold.AUDIT_COLUMNS)
+
+
 def gold_late_data_refresh(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, recent_days: int = 7
 ) -> DataFrame:
     """Refresh only the Gold days that recently ingested readings touch, and list the changes.
 
     Gold is first stored as it stood before the last ``recent_days`` days of ingestion, today
-    included. Then the dates of the readings ingested since are rebuilt; no other is rewritten. A
-    copy of the first build is kept, so a rerun repeats only the refresh and lists the same changes.
+    included. Then only the cells of the readings ingested since are rebuilt, from a log of typed
+    readings. A copy of the first build is kept, so a rerun repeats only the refresh and lists the
+    same changes.
     """
     lake, views = Lakehouse(spark, output_dir), Views(spark, data_dir)
-    typed, facilities, run_time = views.typed_readings, views.facilities, views.run_time
-    since = datetime.combine(run_time.date(), time.min) - timedelta(days=recent_days - 1)
+    since = datetime.combine(views.run_time.date(), time.min) - timedelta(days=recent_days - 1)
     is_recent = (F.col("bronze_ingestion_timestamp") >= wall_clock_literal(since)).eqNullSafe(True)
-
+    received = stages.energy_log(lake, f"energy_gold_log_{since:%Y%m%d}")
     first_build = lake.table(f"energy_kpis_before_{since:%Y%m%d}")
+    kpis = lake.table("gold_facility_energy_kpis")
+
+    def readings_in(cells: Scope) -> DataFrame:
+        return usable_readings(received.read(cells))
+
+    def refresh(cells: Scope) -> None:
+        facilities, run_time = views.facilities, views.run_time
+        stages.refresh_energy_gold(lake, received, cells, readings_in, facilities, run_time)
+
+    def take_in(typed: DataFrame, batch: str) -> list[str]:
+        return received.append(stages.as_logged(essentials(typed)), batch)
+
     if not first_build.exists():
-        earlier = usable_readings(typed.where(~is_recent))
-        kpis = materialize(gold.facility_energy_kpis(earlier, facilities))
-        stages.refresh_energy_gold(lake, kpis, partitions_of(kpis, "measurement_date"), run_time)
-        first_build.replace(kpis)
-    stages.refresh_touched_gold(lake, typed, is_recent, facilities, run_time)
-    return kpi_changes(first_build.read(), lake.table("gold_facility_energy_kpis").read())
+        take_in(views.typed_readings.where(~is_recent), "earlier")
+        refresh(None)
+        first_build.replace(kpis.read())
+    # Times sort as text unless they are padded, so this filter lets the scan skip older files.
+    stamp = F.col("_ingestion_timestamp")
+    may_be_recent = (stamp >= f"{since:%Y-%m-%d}") | stamp.startswith(" ")
+    recent = cast_readings(views.input("energy_readings").where(may_be_recent)).where(is_recent)
+    refresh(take_in(recent, "recent"))
+    return kpi_changes(first_build.read(), kpis.read())

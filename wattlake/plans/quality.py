@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattlake.operators import silver_capacity, silver_energy, suites
 from wattlake.operators.export_lines import null_non_finite, repeated_capacity_lines
@@ -19,16 +18,16 @@ from wattlake.sources.inputs import read_input, read_input_as_stored
 from wattlake.sources.lakehouse import Lakehouse
 
 
-def energy_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the Bronze energy checks and say whether the data is fit for promotion."""
-    views = Views(spark, data_dir)
-    checks = suites.energy_checks(views.input("grid_regions"), views.run_time)
-    results = run_checks(views.input("energy_readings"), checks)
-    labels = {
-        "suite_name": F.lit(suites.ENERGY_SUITE_NAME),
-        "run_timestamp": F.lit(views.run_time.isoformat()),
-    }
-    return add_suite_summary(results.drop("records_checked").withColumns(labels))
+def energy_quality_suite(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Run the Bronze energy checks and say whether the data is fit for promotion.
+
+    The report is stored, and so is every invalid facility id with its number of rows.
+    """
+    lake, views = Lakehouse(spark, output_dir), Views(spark, data_dir)
+    bronze, grid_regions = views.input("energy_readings"), views.input("grid_regions")
+    return stages.store_quality(lake, bronze, grid_regions, views.run_time)
 
 
 def capacity_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +74,7 @@ def quarantine_reprocess(
     lake, views = Lakehouse(spark, output_dir), Views(spark, data_dir)
     clean, rejected = split_by_flag(views.input("energy_readings"))
     stages.store_quarantine(lake, rejected, views.run_time)
-    # A row that several runs rejected lies in several batches.
-    held = lake.table("quarantine_energy").read().dropDuplicates(["reading_id"])
-    return reexamine(held, clean, views.facilities)
+    return reexamine(lake.table("quarantine_energy").read(), clean, views.facilities)
 
 
 def promotion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

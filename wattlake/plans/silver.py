@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattlake.functions.hashing import row_hash
 from wattlake.operators.changes import reading_changes
 from wattlake.operators.demand_responses import bronze_energy
 from wattlake.operators.quarantine import split_by_flag
 from wattlake.operators.silver_capacity import promote_reports
-from wattlake.operators.silver_energy import cast_readings
+from wattlake.operators.silver_energy import cast_readings, known_readings
 from wattlake.plans import stages
-from wattlake.plans.quality import energy_quality_suite
 from wattlake.plans.views import Views
+from wattlake.scratch import materialize
 from wattlake.sources.lakehouse import Lakehouse
-from wattlake.sources.tables import in_partitions
 
 
 def energy_silver(
@@ -38,8 +39,9 @@ def gated_silver_promotion(
     A failed check is recorded but does not block the promotion.
     """
     lake, views = Lakehouse(spark, output_dir), Views(spark, data_dir)
-    lake.table("energy_quality_report").replace(energy_quality_suite(spark, data_dir))
-    clean, rejected = split_by_flag(views.to_parse("energy_readings"))
+    bronze = views.input("energy_readings")
+    stages.store_quality(lake, bronze, views.input("grid_regions"), views.run_time)
+    clean, rejected = split_by_flag(bronze)
     stages.store_quarantine(lake, rejected, views.run_time)
     return stages.store_silver_energy(lake, clean, views.facilities, views.run_time).select(
         "measurement_timestamp",
@@ -58,15 +60,32 @@ def gated_silver_promotion(
 def energy_silver_upsert(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Store Silver energy, merge the newly pulled demand into it and list what that changed."""
+    """Merge the demand responses not merged before into stored Silver energy; list the changes.
+
+    The first run seeds Silver from the Bronze history. A merge is recorded, with its responses,
+    only once it is complete. A run without new responses writes nothing and lists the changes of
+    the last merge again.
+    """
     lake, views = Lakehouse(spark, output_dir), Views(spark, data_dir)
+    merges, received = lake.table("silver_energy_merges"), stages.energy_log(lake)
+
+    def merge(number: int, typed: DataFrame, merged: DataFrame) -> None:
+        stages.merge_silver_energy(lake, typed, f"merge_{number}", views.facilities, views.run_time)
+        merges.overwrite_partitions(merged.select("response", F.lit(number).alias("merge")))
 
-    def merge(table: str, typed: DataFrame) -> list[str]:
-        batch_id = views.batch_name(table)
-        return stages.merge_silver_energy(lake, typed, batch_id, views.facilities, views.run_time)
+    if not merges.partitions():
+        merge(0, views.typed_readings, spark.range(1).selectExpr("'history' AS response"))
+    last = max(map(int, merges.partitions()))
+    responses = views.input("energy_responses")
+    named = responses.withColumn("response", row_hash(responses.columns))
+    new = materialize(named.join(merges.read(), "response", "anti"))
+    if not new.isEmpty():
+        last += 1
+        pulled = bronze_energy(new.drop("response"), views.input("grid_regions"))
+        merge(last, cast_readings(pulled), new)
 
-    merge("energy_readings", views.typed_readings)
-    pulled = bronze_energy(views.to_parse("energy_responses"), views.input("grid_regions"))
-    days = merge("energy_responses", cast_readings(pulled))
-    was_touched = in_partitions("measurement_date", days)
-    return reading_changes(views.readings, lake.table("silver_energy").read(), was_touched)
+    # What Silver held before is what the other batches of the touched cells give.
+    batch = f"merge_{max(last, 1)}"
+    touched = received.cells_of(batch)
+    before = known_readings(received.read(touched, without=batch), views.facilities)
+    return reading_changes(before, lake.table("silver_energy").read(), received.in_cells(touched))

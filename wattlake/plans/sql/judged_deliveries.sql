@@ -1,6 +1,6 @@
 -- Every webhook delivery with its ticket and, if it is refused, the reason.
 WITH decoded AS (
-    SELECT *, coalesce(signature = sample_hmac(body), false) AS signature_valid,
+    SELECT *, coalesce(signature = signature_of(body), false) AS signature_valid,
            TRY(decode(body)) AS text
     FROM webhook_deliveries
 ), parsed AS (

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.operators import demand_responses, gold, silver_capacity, silver_energy
+from wattlake.functions.hashing import row_hash
+from wattlake.operators import demand_responses, gold, silver_capacity, silver_energy, suites
 from wattlake.operators.export_lines import bronze_lines
 from wattlake.operators.promotion import COUNTS
+from wattlake.operators.quality import add_suite_summary, run_checks
 from wattlake.operators.quarantine import add_quarantine_audit
+from wattlake.scratch import materialize
 from wattlake.session import run_together
-from wattlake.sources.batches import content_name
+from wattlake.sources.batches import CellLog, Scope, content_name
 from wattlake.sources.exports import ExportFeed, read_exports
 from wattlake.sources.lakehouse import Lakehouse
-from wattlake.sources.tables import Table, in_partitions, partitions_of
 
 log = logging.getLogger(__name__)
 
@@ -55,24 +57,52 @@ def store_bronze_lines(
     return lake.table(table).replace(bronze_lines(lines, feed.schema, run_time), clustered=True)
 
 
+def store_quality(
+    lake: Lakehouse, bronze: DataFrame, grid_regions: DataFrame, run_time: datetime
+) -> DataFrame:
+    """Check Bronze energy; store the report and every invalid facility id, and return the first."""
+    labels = {
+        "suite_name": F.lit(suites.ENERGY_SUITE_NAME),
+        "run_timestamp": F.lit(run_time.isoformat()),
+    }
+    results = run_checks(bronze, suites.energy_checks(grid_regions, run_time))
+    summarized = add_suite_summary(results.drop("records_checked").withColumns(labels))
+    invalid_ids = suites.energy_facilities(grid_regions).offenders(bronze)
+    report, _ = run_together(
+        lake.spark,
+        lambda: lake.table("energy_quality_report").replace(summarized),
+        lambda: lake.table(suites.INVALID_IDS_TABLE).replace(invalid_ids),
+    )
+    return report
+
+
 def store_quarantine(lake: Lakehouse, rejected: DataFrame, run_time: datetime) -> DataFrame:
-    """Add rejected Bronze energy rows to the quarantine as one batch, and return that batch.
+    """Quarantine, as one batch, the rejected Bronze energy rows that are not held yet.
 
-    The batch is named after its content, so quarantining the same rows again adds nothing.
+    Returns all of the rejected rows as they are held, whichever batch brought them.
     """
-    batch = content_name(rejected)
-    quarantine = lake.table("quarantine_energy")
-    rows = add_quarantine_audit(rejected, run_time).withColumn("quarantine_batch", F.lit(batch))
-    written = quarantine.overwrite_partitions(rows)
-    log.info("quarantined %d rows", written.rows)
-    return quarantine.read([batch]).drop("quarantine_batch")
+    quarantine, fingerprint = lake.table("quarantine_energy"), row_hash(rejected.columns)
+
+    def compared(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        marked = rows.withColumn("_fingerprint", fingerprint)
+        known = others.select(fingerprint.alias("_fingerprint"))
+        return marked.join(known, "_fingerprint", how).drop("_fingerprint")
+
+    is_first = not quarantine.partitions()
+    new = rejected if is_first else materialize(compared(rejected, quarantine.read(), "anti"))
+    batch = F.lit(content_name(new))
+    audited = add_quarantine_audit(new, run_time).withColumn("quarantine_batch", batch)
+    log.info("quarantined %d rows", quarantine.overwrite_partitions(audited).rows)
+    held = quarantine.read().drop("quarantine_batch")
+    return held if is_first else compared(held, rejected, "semi")
 
 
 def promote_energy(
     lake: Lakehouse, typed: DataFrame, facilities: DataFrame, run_time: datetime
 ) -> DataFrame:
     """Store and log the promotion report of typed readings, and return their Silver rows."""
-    report = _store_promotion_report(lake, typed, facilities)
+    table = lake.table("energy_promotion_report")
+    report = _logged(table.replace(silver_energy.promotion_report(typed, facilities)))
     return silver_energy.promote_readings(typed, facilities, report, run_time)
 
 
@@ -84,36 +114,56 @@ def store_silver_energy(
     return lake.table("silver_energy").replace(silver)
 
 
+def energy_log(lake: Lakehouse, name: str = "silver_energy_log") -> CellLog:
+    """A log of typed readings. A facility's day lies in one cell, and so does its daily mean."""
+    return lake.cell_log(name, "measurement_date", "facility_id")
+
+
+def as_logged(typed: DataFrame) -> DataFrame:
+    """Typed readings with their date and all landing numbers, so that any batches fit one log."""
+    absent = {
+        column: F.lit(None).cast("bigint")
+        for column in silver_energy.LANDING_ORDER
+        if column not in typed.columns
+    }
+    return typed.withColumns({**absent, "measurement_date": F.to_date("measurement_timestamp")})
+
+
 def merge_silver_energy(
     lake: Lakehouse,
     typed: DataFrame,
     batch_id: int | str,
     facilities: DataFrame,
     run_time: datetime,
-) -> list[str]:
-    """Merge a batch of typed readings into stored Silver energy, and return the days it touched.
+) -> Scope:
+    """Merge a batch of typed readings into stored Silver energy, and return the cells rebuilt.
 
-    Those days are promoted anew from every reading received for them. Silver alone would not do:
+    Those cells are promoted anew from every reading received for them. Silver alone would not do:
     it has forgotten the invalid readings that keep older values out. The audit counts of a row
-    describe the promotion that last wrote it.
+    describe the promotion that last wrote it. The rows of a Silver table that a full run stored
+    are first taken into the log, so none of them is lost.
     """
-    absent = {
-        column: F.lit(None).cast("bigint")
-        for column in silver_energy.LANDING_ORDER
-        if column not in typed.columns
-    }
-    rows = typed.withColumns({**absent, "measurement_date": F.to_date("measurement_timestamp")})
-    received = lake.log("silver_energy_log", "measurement_date")
-    known_days = set(received.days())
-    days = received.append(rows, batch_id)
+    received, rows = energy_log(lake), as_logged(typed)
+    silver, report = lake.table("silver_energy"), lake.table("energy_promotion_report")
+    is_own = received.builds(silver)
+    if silver.exists() and not is_own:
+        stored = as_logged(silver.read()).select(*rows.columns)
+        received.append(stored, f"stored_{content_name(stored)}")
+    may_repeat = received.exists()
+    touched = received.append(rows, batch_id)
+
+    def account(cells: Scope) -> DataFrame:
+        history = received.read(cells)
+        # A row that came with two batches is still one row in the daily mean and the counts.
+        counted = silver_energy.essentials(history).distinct() if may_repeat else history
+        return silver_energy.promotion_report(counted, facilities)
 
-    history = received.read(days)
-    # A row that came with two batches is still one row in the daily mean and the counts.
-    counted = history if known_days.isdisjoint(days) else silver_energy.distinct_rows(history)
-    report = _store_promotion_report(lake, counted, facilities)
-    silver = silver_energy.promote_readings(history, facilities, report, run_time)
-    lake.table("silver_energy").rebuild_partitions(silver, days)
-    return days
+    def promote(cells: Scope) -> DataFrame:
+        figures = _logged(received.by_cell(report).read(cells))
+        return silver_energy.promote_readings(received.read(cells), facilities, figures, run_time)
+
+    received.refresh(report, touched if is_own else None, account)
+    return received.refresh(silver, touched, promote)
 
 
 def dated_silver_capacity(
@@ -157,35 +207,35 @@ def store_gold(
 
 
 def refresh_energy_gold(
-    lake: Lakehouse, kpis: DataFrame, days: Collection[str], run_time: datetime
+    lake: Lakehouse,
+    received: CellLog,
+    cells: Scope,
+    readings_in: Callable[[Scope], DataFrame],
+    facilities: DataFrame,
+    run_time: datetime,
 ) -> None:
-    """Make ``kpis`` the stored KPIs of these days, and bring the regional table in line."""
+    """Rebuild the stored KPIs of a log's cells from their readings, then those days' regions."""
+    kpis, regions = lake.table("gold_facility_energy_kpis"), lake.table("gold_regional_performance")
 
-    def refresh(name: str, rows: DataFrame) -> Table:
-        table = lake.table(f"gold_{name}")
-        table.rebuild_partitions(gold.add_gold_audit(rows, name, run_time), days)
-        return table
+    def facility_days(scope: Scope) -> DataFrame:
+        rows = gold.facility_energy_kpis(readings_in(scope), facilities)
+        return gold.add_gold_audit(rows, "facility_energy_kpis", run_time)
 
-    stored = refresh("facility_energy_kpis", kpis).read(days)
-    refresh("regional_performance", gold.regional_performance(stored))
+    rebuilt = received.refresh(kpis, cells, facility_days)
+    is_whole = rebuilt is None or not regions.exists()
+    days = None if is_whole else {cell.split("/")[0] for cell in rebuilt}
+    region_days = gold.regional_performance(kpis.read(days))
+    audited = gold.add_gold_audit(region_days, "regional_performance", run_time)
+    if days is None:
+        regions.replace(audited)
+    elif days:
+        regions.rebuild_partitions(audited, days)
 
 
-def refresh_touched_gold(
-    lake: Lakehouse, typed: DataFrame, is_new: Column, facilities: DataFrame, run_time: datetime
-) -> None:
-    """Rebuild the energy Gold of the dates that new readings touch, from all of their readings."""
-    day = F.to_date("measurement_timestamp")
-    touched = partitions_of(typed.where(is_new), day)
-    readings = silver_energy.usable_readings(typed.where(in_partitions(day, touched)))
-    refresh_energy_gold(lake, gold.facility_energy_kpis(readings, facilities), touched, run_time)
-
-
-def _store_promotion_report(lake: Lakehouse, typed: DataFrame, facilities: DataFrame) -> DataFrame:
-    table = lake.table("energy_promotion_report")
-    report = table.replace(silver_energy.promotion_report(typed, facilities))
+def _logged(report: DataFrame) -> DataFrame:
     if log.isEnabledFor(logging.INFO):
         unknown = "count(DISTINCT facility_id) FILTER (WHERE NOT is_known_facility)"
         totals = [f"sum({count}) AS {count}" for count in COUNTS]
         figures = report.selectExpr(*totals, f"{unknown} AS unknown_facilities").first()
-        log.info("energy promotion: %s; details in %s", figures.asDict(), table.path)
+        log.info("energy promotion: %s; details in energy_promotion_report", figures.asDict())
     return report

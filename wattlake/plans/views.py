@@ -13,14 +13,14 @@ from wattlake.operators import (
     gold,
     messages,
     polls,
+    sensors,
     silver_capacity,
     silver_energy,
     webhooks,
 )
-from wattlake.operators.joins import lookup
 from wattlake.settings import Settings
 from wattlake.sources.batches import content_name
-from wattlake.sources.inputs import read_for_parsing, read_input
+from wattlake.sources.inputs import read_input
 
 
 class Views:
@@ -36,10 +36,6 @@ class Views:
         """An input table."""
         return read_input(self.spark, self.data_dir, table)
 
-    def to_parse(self, table: str) -> DataFrame:
-        """An input table whose text is about to be parsed."""
-        return read_for_parsing(self.spark, self.data_dir, table)
-
     def batch_name(self, table: str) -> str:
         """A name for an input table's present rows as one batch, from their ids."""
         rows = self.input(table)
@@ -51,7 +47,9 @@ class Views:
         That gives the same rows as dropping them from its input, but joins far fewer. The join is
         an inner one because Catalyst would push a semi join back down to the input.
         """
-        return lookup(result, self.facilities.select("facility_id"), "facility_id", "inner")
+        return result.join(self.facilities.select("facility_id"), "facility_id").select(
+            *result.columns
+        )
 
     @cached_property
     def facilities(self) -> DataFrame:
@@ -61,7 +59,7 @@ class Views:
     @cached_property
     def typed_readings(self) -> DataFrame:
         """All Bronze energy rows, under their Silver names and types."""
-        return silver_energy.cast_readings(self.to_parse("energy_readings"))
+        return silver_energy.cast_readings(self.input("energy_readings"))
 
     @cached_property
     def usable_readings(self) -> DataFrame:
@@ -76,7 +74,7 @@ class Views:
     @cached_property
     def typed_reports(self) -> DataFrame:
         """All capacity lines, with their Silver types."""
-        return silver_capacity.cast_reports(self.to_parse("capacity_reports"))
+        return silver_capacity.cast_reports(self.input("capacity_reports"))
 
     @cached_property
     def usable_reports(self) -> DataFrame:
@@ -108,10 +106,15 @@ class Views:
         """The billing lines without repeats."""
         return billing.distinct_lines(self.input("billing_records"))
 
+    @cached_property
+    def sensor_readings(self) -> DataFrame:
+        """The power readings of any facility's sensors, after corrections."""
+        return sensors.readings(sensors.decode_messages(self.input("sensor_messages")))
+
     @cached_property
     def tickets(self) -> DataFrame:
         """The ticket events of all accepted webhook deliveries."""
-        return webhooks.accepted_tickets(self.to_parse("webhook_deliveries"), self.settings)
+        return webhooks.accepted_tickets(self.input("webhook_deliveries"), self.settings)
 
     @cached_property
     def ticket_versions(self) -> DataFrame:
@@ -121,15 +124,15 @@ class Views:
     @cached_property
     def polled_events(self) -> DataFrame:
         """The RFI events of the listed projects' polls."""
-        responses, projects = self.to_parse("rfi_responses"), self.input("rfi_projects")
+        responses, projects = self.input("rfi_responses"), self.input("rfi_projects")
         return events.accepted(polls.poll_arrivals(responses, projects))
 
     @cached_property
     def queued_events(self) -> DataFrame:
         """The events of all decodable queue messages."""
-        return events.accepted(messages.message_arrivals(self.to_parse("queue_messages")))
+        return events.accepted(messages.message_arrivals(self.input("queue_messages")))
 
     @cached_property
     def pushed_events(self) -> DataFrame:
         """The events of all usable broker envelopes."""
-        return events.accepted(envelopes.push_arrivals(self.to_parse("envelope_pushes")))
+        return events.accepted(envelopes.push_arrivals(self.input("envelope_pushes")))

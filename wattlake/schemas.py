@@ -98,7 +98,8 @@ INPUT_TABLES = {
     "rfi_responses": _schema(response_id=_LONG, project_id=_TEXT, fetched_at=_INSTANT, body=_TEXT),
     "envelope_pushes": _schema(push_id=_LONG, received_at=_INSTANT, body=_TEXT),
     "queue_messages": QUEUE_MESSAGE,
-    "sensor_messages": _schema(offset=_LONG, value=_TEXT),
+    "rfi_project_additions": _schema(project_id=_TEXT, company_id=_TEXT),
+    "sensor_messages": _schema(message_offset=_LONG, received_at=_INSTANT, value=_TEXT),
 }
 
 # The fields of a normalized ticket event, of an RFI event, and of both together. All are text.

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-import logging
+import os
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-log = logging.getLogger(__name__)
-
 RUN_TIME = "spark.wattlake.runTime"
 WEBHOOK_SECRET = "spark.wattlake.webhook.secret"
+RETIRED_SECRETS = "spark.wattlake.webhook.retiredSecrets"
 SKIP_VERIFICATION = "spark.wattlake.webhook.skipVerification"
-MAX_FILES_PER_BATCH = "spark.wattlake.stream.maxFilesPerBatch"
+MAX_BYTES_PER_BATCH = "spark.wattlake.stream.maxBytesPerBatch"
 TRIGGER_INTERVAL = "spark.wattlake.stream.triggerInterval"
+MERGE_BUCKETS = "spark.wattlake.merge.buckets"
 
-# The moment at which the sample data ends, and the key that its webhooks are signed with.
-SAMPLE_RUN_TIME = "2025-03-19T23:45:00"
-SAMPLE_SECRET = "fixture-secret"
+# The environment variables that stand in for these settings when the session lacks them.
+VARIABLES = {
+    RUN_TIME: "WATTLAKE_RUN_TIME",
+    WEBHOOK_SECRET: "WATTLAKE_WEBHOOK_SECRET",
+    RETIRED_SECRETS: "WATTLAKE_RETIRED_SECRETS",
+}
 
 
 @dataclass(frozen=True)
@@ -26,38 +29,51 @@ class Settings:
     """What a run needs to know besides its input and output folders.
 
     Attributes:
-        run_time: The one clock reading of the run, as naive UTC. Audit columns, ages and
-            look-backs all use it, so a rerun with the same value gives the same tables.
+        run_time: The clock of the run, as naive UTC; the present unless it was pinned. Audit
+            columns, ages and look-backs all use it, so a rerun with the same value gives the same
+            tables.
         webhook_secret: The key that genuine ticket webhooks are signed with, if one was set.
+        retired_secrets: Earlier keys, set as a list separated by white space.
         skip_verification: Whether to admit webhooks whatever their signature.
-        max_files_per_batch: The most input files that one micro-batch reads.
+        max_bytes_per_batch: The most input that one micro-batch reads, but at least one file.
         trigger_interval: How often a stream looks for input, such as ``"15 minutes"``. Without
             it a stream works through what has arrived and then stops.
+        merge_buckets: Into how many cells a new incremental table cuts each day. A late row
+            rebuilds one cell, so large tables want more.
+        accepts_retired_secrets: Whether the earlier keys count too, as they do in a replay.
     """
 
     run_time: datetime
     webhook_secret: str | None = field(repr=False)
+    retired_secrets: tuple[str, ...] = field(repr=False)
     skip_verification: bool
-    max_files_per_batch: int
+    max_bytes_per_batch: int
     trigger_interval: str | None
+    merge_buckets: int
+    accepts_retired_secrets: bool = False
 
     @classmethod
     def of(cls, spark: SparkSession) -> Settings:
         """Read the settings of a session."""
-        run_time = datetime.fromisoformat(spark.conf.get(RUN_TIME, SAMPLE_RUN_TIME))
+        given = {key: spark.conf.get(key, os.environ.get(name)) for key, name in VARIABLES.items()}
+        now = datetime.now(UTC).replace(microsecond=0)
+        run_time = datetime.fromisoformat(given[RUN_TIME]) if given[RUN_TIME] else now
         if run_time.tzinfo:
             run_time = run_time.astimezone(UTC).replace(tzinfo=None)
         return cls(
             run_time=run_time,
-            webhook_secret=spark.conf.get(WEBHOOK_SECRET, None),
+            webhook_secret=given[WEBHOOK_SECRET],
+            retired_secrets=tuple((given[RETIRED_SECRETS] or "").split()),
             skip_verification=spark.conf.get(SKIP_VERIFICATION, "false").lower() == "true",
-            max_files_per_batch=int(spark.conf.get(MAX_FILES_PER_BATCH, "1000")),
+            max_bytes_per_batch=int(spark.conf.get(MAX_BYTES_PER_BATCH, str(8 * 2**30))),
             trigger_interval=spark.conf.get(TRIGGER_INTERVAL, None),
+            merge_buckets=int(spark.conf.get(MERGE_BUCKETS, "4")),
         )
 
-    def signing_secret(self) -> str:
-        """The configured webhook secret, or that of the sample data with a warning."""
-        if self.webhook_secret is not None:
-            return self.webhook_secret
-        log.warning("%s is not set; only sample-data signatures will verify", WEBHOOK_SECRET)
-        return SAMPLE_SECRET
+    def signing_secrets(self) -> tuple[str, ...]:
+        """The keys whose signatures are genuine. There is no default one."""
+        if not self.webhook_secret:
+            raise ValueError(
+                f"the webhook secret is empty; set {WEBHOOK_SECRET}, or ask to skip verification"
+            )
+        return self.webhook_secret, *(self.retired_secrets if self.accepts_retired_secrets else ())

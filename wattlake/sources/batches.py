@@ -6,21 +6,31 @@ loses rows if it stops at the wrong moment. So an incremental job takes two repe
 1. It stores the batch, reduced as far as the job allows, in a log under the days that it touches.
 2. It rebuilds those days of its table from those days of the log.
 
-Repeating a batch rewrites the same files, a stop at any point is repaired by the rerun, late rows
-need no watermark, and the work per batch does not grow with the days that the batch leaves alone.
+Repeating a batch rewrites the same files, a stop at any point is repaired by the rerun, and late
+rows need no watermark. A :class:`CellLog` cuts each day into cells by a key, so that a late row
+rebuilds only its cell. Where Spark's state store already keeps the result of each key, a
+:class:`ChangeLog` just stores the rows that a batch changed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.functions.hashing import row_hash
 from wattlake.operators.joins import fits_broadcast, join_back
+from wattlake.operators.ranking import keep_first
 from wattlake.session import cached
-from wattlake.sources.tables import Table
+from wattlake.settings import Settings
+from wattlake.sources import files
+from wattlake.sources.tables import BUCKET, Table, partition_name
+
+# The names of some cells, or ``None`` for a whole table.
+Scope = Collection[str] | None
 
 _BATCH = "log_batch"
 
@@ -51,6 +61,7 @@ class BatchLog:
 
         All rows of a key are filed under the earliest day of the batch that first brought it. They
         therefore meet in one partition, and a batch rewrites only the cohorts that it changes.
+        Finding a key's cohort takes a scan of the log's key columns.
         """
         with cached(rows):
             sightings = rows.select(*key, self.day, F.lit(False).alias("_is_stored"))
@@ -69,6 +80,100 @@ class BatchLog:
         """The days that hold rows, in order."""
         return self._table.partitions()
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The rows of all batches on these days, or on all days."""
-        return self._table.read(days).drop(_BATCH)
+    def exists(self) -> bool:
+        """Whether any batch has been stored, with or without rows."""
+        return self._table.exists()
+
+    def read(self, days: Collection[str] | None = None, without: str | None = None) -> DataFrame:
+        """The rows on these days or cells, or on all, of every batch except ``without``."""
+        rows = self._table.read(days)
+        return (rows if without is None else rows.where(F.col(_BATCH) != without)).drop(_BATCH)
+
+
+class CellLog(BatchLog):
+    """A log whose days are cut into cells by the hash of a key, as are the tables built from it.
+
+    Its methods take and return cell names in place of days. The number of cells per day is fixed
+    when the log is created.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, day: str, key: str) -> None:
+        super().__init__(spark, path, day)
+        self._key = key
+        self._table = replace(self._table, partition_by=(day, BUCKET, _BATCH))
+
+    def append(self, rows: DataFrame, batch_id: int | str, *, clustered: bool = False) -> list[str]:
+        return super().append(self._with_bucket(rows), batch_id, clustered=clustered)
+
+    def cells_of(self, batch_id: int | str) -> list[str]:
+        """The cells that a stored batch touches."""
+        batch = self._table.read().where(F.col(_BATCH) == str(batch_id))
+        return batch.agg(F.collect_set(self._cell_name())).first()[0]
+
+    def in_cells(self, cells: Collection[str]) -> Column:
+        """Whether a row of the log, or of a table built from it, lies in one of these cells."""
+        return self._cell_name().isin(list(cells))
+
+    def by_cell(self, table: Table) -> Table:
+        """A table that is built from this log, addressed by cell."""
+        return replace(table, partition_by=(self.day, BUCKET))
+
+    def builds(self, table: Table) -> bool:
+        """Whether a table is stored in cells; not so if it is missing or a full run wrote it."""
+        return table.exists() and BUCKET in table.schema().names
+
+    def refresh(self, table: Table, cells: Scope, build: Callable[[Scope], DataFrame]) -> Scope:
+        """Rebuild some cells of a table, or all of one that is not stored in cells yet.
+
+        ``build`` gives the table's rows in a scope. Returns the scope that was rebuilt.
+        """
+        if cells is not None and self.builds(table):
+            if cells:
+                self.by_cell(table).rebuild_partitions(self._with_bucket(build(cells)), cells)
+            return cells
+        self.by_cell(table).replace(self._with_bucket(build(None)))
+        return None
+
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, self._bucket())
+
+    def _cell_name(self) -> Column:
+        return F.concat_ws("/", partition_name(self.day), self._bucket())
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._key), F.lit(self._buckets))
+
+    @cached_property
+    def _buckets(self) -> int:
+        spark, path = self._table.spark, f"{self._table.path}/_buckets"
+        if not files.exists(spark, path):
+            files.create_text(spark, path, str(Settings.of(spark).merge_buckets))
+        return int(files.read_text(spark, path))
+
+
+class ChangeLog:
+    """A table of one row per key, stored as the rows that each batch added or changed.
+
+    A batch reads nothing and writes only its own changes, and the table never vanishes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
+        self._key = key
+        self._table = Table(spark, path, (_BATCH,))
+
+    def exists(self) -> bool:
+        """Whether any batch has been stored, with or without rows."""
+        return self._table.exists()
+
+    def next_number(self) -> int:
+        """A batch number above all stored ones."""
+        return max(map(int, self._table.partitions()), default=-1) + 1
+
+    def put(self, changed: DataFrame, number: int) -> None:
+        """Store the new rows of some keys, over any earlier attempt at that batch."""
+        numbered = changed.withColumn(_BATCH, F.lit(number).cast("bigint"))
+        self._table.overwrite_partitions(numbered, clustered=True)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return keep_first(self._table.read(), self._key, [F.desc(_BATCH)]).drop(_BATCH)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlake.operators.events import ORIGIN_COLUMNS, accepted, refused
+from wattlake.operators.events import ORIGIN_COLUMNS, ORIGIN_KEY, accepted, refused
 from wattlake.operators.ranking import first_rows
 from wattlake.schemas import EVENT_FIELDS
 from wattlake.sources.lakehouse import Lakehouse
@@ -17,6 +19,8 @@ log = logging.getLogger(__name__)
 
 DEFAULT_LIMIT = 50
 
+_LISTING_THREADS = 16
+
 # Text columns that an event has or lacks depending on its kind and channel.
 _OPTIONAL_COLUMNS = (*EVENT_FIELDS, "record_json", "envelope_id", "push_source")
 
@@ -53,21 +57,24 @@ class EventStore:
         whose value the events are filed under. They are not shuffled, since one source usually
         sends most of them: each task writes a file for each source and batch that it holds.
         """
-        optional = [
-            name if name in events.columns else F.expr(f"string(NULL) AS {name}")
-            for name in _OPTIONAL_COLUMNS
-        ]
-        rows = events.select(
-            *ORIGIN_COLUMNS,
-            *optional,
-            F.col(file_under).alias("filed_under"),
-            source_key(F.col(file_under)).alias("source_key"),
-            batch_id.alias("batch_id"),
-        )
+        rows = _bronze_rows(events, batch_id, file_under)
         written = self.bronze.overwrite_partitions(rows, clustered=True)
         log.info("landed %d events of %d sources", written.rows, len(written.partitions))
         return written.rows
 
+    def land_missing(self, events: DataFrame, batch_id: Column, file_under: str = "source") -> int:
+        """Like :meth:`land`, but add only the events that no batch holds yet."""
+        written = self.bronze.add_missing(_bronze_rows(events, batch_id, file_under), ORIGIN_KEY)
+        log.info("landed %d new events of %d sources", written.rows, len(written.partitions))
+        return written.rows
+
+    def keep_newly_refused(self, arrivals: DataFrame, batch: str) -> int:
+        """Add the refusals that the named batch does not hold yet, and return their number."""
+        rows = refused(arrivals, F.lit(batch).alias("batch_id"))
+        written = self.rejects.add_missing(rows, ORIGIN_KEY, [batch])
+        log.info("kept %d refused items", written.rows)
+        return written.rows
+
     def keep_refused(self, arrivals: DataFrame, batch_id: Column) -> int:
         """Store what a batch refused, with reasons and original bodies, and return the number."""
         written = self.rejects.overwrite_partitions(refused(arrivals, batch_id.alias("batch_id")))
@@ -85,10 +92,8 @@ class EventStore:
     def publish(self, envelopes: DataFrame) -> int:
         """Add the envelopes that the outbox lacks, and return their number."""
         rows = envelopes.withColumn("event_date", F.to_date(F.substring("event_time", 1, 10)))
-        if self.outbox.exists():
-            same_days = self.outbox.read(partitions_of(rows, "event_date"))
-            rows = rows.join(same_days.select("envelope_id"), "envelope_id", "anti")
-        written = self.outbox.append(rows)
+        same_days = partitions_of(rows, "event_date") if self.outbox.exists() else []
+        written = self.outbox.add_missing(rows, ["envelope_id"], same_days)
         log.info("published %d envelopes", written.rows)
         return written.rows
 
@@ -102,17 +107,16 @@ class EventStore:
         Older batches never top up a short one, and their files are not even listed. The events
         get a ``row_position`` and the ``record_count`` returned for their source.
         """
-        newest = [
-            self.bronze.folder(key, batches[-1])
-            for key in self._keys(source)
-            if (batches := self.bronze.partitions(key))
-        ]
+        keys = self._keys(source)
+        with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+            listings = zip(keys, pool.map(self.bronze.partitions, keys))
+        newest = [self.bronze.folder(key, batches[-1]) for key, batches in listings if batches]
         order = ["arrived_at", "item_id", "element_index"]
         page = first_rows(self.bronze.read_folders(newest), ["filed_under"], order, limit)
         return page.withColumn("record_count", F.count("*").over(Window.partitionBy("filed_under")))
 
     def summary(self, source: str | None = None) -> DataFrame:
-        """The number of records and batches, and the newest batch, of one or each source."""
+        """The number of records and batches, and the newest of each, of one or each source."""
         return (
             self.events(source)
             .groupBy(F.col("filed_under").alias("source"))
@@ -120,9 +124,19 @@ class EventStore:
                 F.count("*").alias("total_records"),
                 F.count_distinct("batch_id").alias("batch_files"),
                 F.max("batch_id").alias("latest_batch"),
+                F.max("arrived_at").alias("latest_arrival"),
             )
         )
 
+    def written(self, batches: Collection[str]) -> DataFrame:
+        """How many events some batches, each named ``<channel>_<number>``, hold per source."""
+        return (
+            self.events()
+            .where(F.substring_index("batch_id", "_", -2).isin(list(batches)))
+            .groupBy("channel", F.col("filed_under").alias("source"))
+            .agg(F.count("*").alias("written"))
+        )
+
     def _keys(self, source: str | None) -> list[str]:
         stored = self.bronze.partitions()
         if source is None:
@@ -131,3 +145,17 @@ class EventStore:
         if key not in stored:
             raise UnknownSourceError(f"no events were landed for source {source!r}")
         return [key]
+
+
+def _bronze_rows(events: DataFrame, batch_id: Column, file_under: str) -> DataFrame:
+    optional = [
+        name if name in events.columns else F.expr(f"string(NULL) AS {name}")
+        for name in _OPTIONAL_COLUMNS
+    ]
+    return events.select(
+        *ORIGIN_COLUMNS,
+        *optional,
+        F.col(file_under).alias("filed_under"),
+        source_key(F.col(file_under)).alias("source_key"),
+        batch_id.alias("batch_id"),
+    )

@@ -7,17 +7,16 @@ day has to pass through a single task. Both forms can lie side by side in one fo
 
 from __future__ import annotations
 
+import csv
 import re
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wattlake import schemas
-from wattlake.scratch import materialize
 from wattlake.session import with_conf
 from wattlake.sources import files
 from wattlake.sources.inputs import bounded_stream_reader
@@ -37,6 +36,9 @@ _MAX_LINES_PER_FILE = 1_000_000
 
 # ``monotonically_increasing_id`` keeps the position within the task in its lower 33 bits.
 _IDS_PER_TASK = 2**33
+_FILES_PER_TASK = 2**10
+
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,7 @@ class ExportFeed:
         schema: The columns of a line, in file order.
         date_column: The column that says which day's export a row goes to.
         keeps_order: Whether line order matters. If so, rows are written in ``line_id`` order and
-            get their line number in the export as ``line_id`` when they are read.
+            get a ``line_id`` that ascends through their export when they are read.
     """
 
     prefix: str
@@ -109,59 +111,53 @@ def read_exports(
         if (match := pattern.fullmatch(name))
         and first_day.isoformat() <= "-".join(match.groups()) <= last_day.isoformat()
     ]
-    if feed.keeps_order:
-        return _read_numbered(spark, feed, paths)
-    return _name_export(_read_lines(spark.read.schema(feed.schema), paths), feed).drop("_file")
+    return read_export_files(spark, feed, paths)
 
 
-def stream_exports(spark: SparkSession, feed: ExportFeed, folder: str) -> DataFrame:
-    """Watch a folder that receives one feed's exports, adding the same two columns."""
-    reader = bounded_stream_reader(spark, feed.schema).option("pathGlobFilter", "*.csv")
-    return _name_export(_read_lines(reader, folder), feed).drop("_file")
-
+def read_export_files(spark: SparkSession, feed: ExportFeed, paths: list[str]) -> DataFrame:
+    """Read some files or folders of a feed in one pass, adding the same two columns."""
+    if feed.keeps_order:
+        spark = _one_file_per_task(spark)
+    lines = spark.read.schema(feed.schema).options(**_READ_OPTIONS).csv(paths)
+    path = F.col("_metadata.file_path")
+    stamp = F.substring(F.substring_index(path, f"{feed.prefix}_", -1), 1, 8)
+    order = {"line_id": _line_order(F.col("_metadata.file_name"))} if feed.keeps_order else {}
+    export_date = F.try_to_date(stamp, "yyyyMMdd")
+    return lines.withColumns(
+        {**order, "_source_file": feed.export_name(stamp), "export_date": export_date}
+    )
 
-def _read_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
-    lines = reader.options(**_READ_OPTIONS).csv(path)
-    return lines.withColumn("_file", F.col("_metadata.file_path"))
 
+def watch_exports(spark: SparkSession, feed: ExportFeed, folder: str) -> DataFrame:
+    """A stream of the ``path`` of each file of one feed that appears in a folder."""
+    reader = bounded_stream_reader(spark, _FILE_LISTING).format("binaryFile")
+    listed = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(folder)
+    own = rf"/(?:export=)?{re.escape(feed.prefix)}_\d{{8}}\.csv(?:/[^/]+)?$"
+    return listed.select("path").where(F.col("path").rlike(own))
 
-def _name_export(rows: DataFrame, feed: ExportFeed) -> DataFrame:
-    stamp = F.substring(F.substring_index("_file", f"{feed.prefix}_", -1), 1, 8)
-    return rows.withColumns(
-        {"_source_file": feed.export_name(stamp), "export_date": F.try_to_date(stamp, "yyyyMMdd")}
-    )
 
+def header_of(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the first line of a CSV file."""
+    return next(csv.reader([files.first_line(spark, path)]), [])
 
-def _read_numbered(spark: SparkSession, feed: ExportFeed, paths: list[str]) -> DataFrame:
-    """Read exports with a ``line_id`` that runs 1, 2, 3, ... through the files of each.
 
-    CSV has no row index. But if every task reads exactly one file, a line's position in its task
-    is its position in the file, on any retry and without a shuffle. A first pass counts the lines
-    of each file, to continue the numbers from one part of an export to the next.
-    """
-    # Spark packs no second file into a task once opening the first is said to have filled it.
+def _one_file_per_task(spark: SparkSession) -> SparkSession:
+    """Spark packs no second file into a task once opening the first is said to have filled it."""
     task_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    one_file_per_task = with_conf(
+    return with_conf(
         spark,
         {"spark.sql.files.openCostInBytes": task_bytes, "spark.sql.files.maxPartitionNum": None},
     )
-    lines = _read_lines(one_file_per_task.read.schema(feed.schema), paths)
 
-    # Part numbers outgrow their zero padding, so shorter names come first.
-    earlier_files = (
-        Window.partitionBy("_source_file")
-        .orderBy(F.length("_file"), "_file")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    parts = materialize(
-        _name_export(lines.groupBy("_file").count(), feed)
-        .withColumn("_lines_before", F.zeroifnull(F.sum("count").over(earlier_files)))
-        .drop("count")
-    )
-    position_in_task = F.monotonically_increasing_id() % _IDS_PER_TASK
-    return (
-        lines.withColumn("line_id", position_in_task)
-        .join(parts, "_file")
-        .withColumn("line_id", F.expr("_lines_before + line_id + 1"))
-        .drop("_file", "_lines_before")
-    )
+
+def _line_order(file_name: Column) -> Column:
+    """A number that ascends with a line's part file, and from 1 with its position in that file.
+
+    CSV has no row index. But if every task reads exactly one file, a line's position in its task
+    is its position in the file, on any retry and without a shuffle.
+    """
+    task = F.substring_index(F.substring_index(file_name, "-", 2), "-", -1)
+    of_task = F.substring_index(F.substring_index(file_name, ".csv", 1), "c", -1)
+    part = task.try_cast("bigint") * _FILES_PER_TASK + of_task.try_cast("bigint")
+    first_id = F.zeroifnull(F.when(file_name.startswith("part-"), part)) * _IDS_PER_TASK + 1
+    return first_id + F.monotonically_increasing_id() % _IDS_PER_TASK

@@ -51,6 +51,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str, max_bytes: int = 4096) -> str:
+    """The start of a UTF-8 file, up to its first line break."""
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        start = bytes(stream.readNBytes(max_bytes)).decode("utf-8-sig", errors="replace")
+    finally:
+        stream.close()
+    return next(iter(start.splitlines()), "")
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. A stop never leaves it half written."""
     system, location = _locate(spark, path)

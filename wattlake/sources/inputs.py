@@ -10,10 +10,6 @@ from wattlake.schemas import INPUT_TABLES
 from wattlake.settings import Settings
 from wattlake.sources import files
 
-# The least that Spark gives one scan task by default, and a size that is not worth a shuffle.
-_SCAN_TASK_BYTES = 4 * 2**20
-_TRIVIAL_BYTES = 2**19
-
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table with its declared schema."""
@@ -25,36 +21,19 @@ def read_input_as_stored(spark: SparkSession, data_dir: str, table: str) -> Data
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Like :func:`read_input`, for rows whose parsing costs far more than reading them."""
-    size = files.file_size(spark, f"{data_dir}/{table}.parquet")
-    return _spread_if_small(read_input(spark, data_dir, table), size)
-
-
 def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table as a stream. Files added to a table's folder are its new rows."""
     name = f"{table}.parquet"
     size = files.file_size(spark, f"{data_dir}/{name}")
     # A file stream takes a folder or a pattern, so a single file is named by a pattern.
     path = f"{data_dir}/{name}" if size is None else f"{data_dir}/{{{name}}}"
-    return _spread_if_small(bounded_stream_reader(spark, INPUT_TABLES[table]).parquet(path), size)
+    return bounded_stream_reader(spark, INPUT_TABLES[table]).parquet(path)
 
 
-def bounded_stream_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
-    """A file-stream reader whose micro-batches keep to the configured number of files.
+def bounded_stream_reader(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A file-stream reader whose micro-batches keep to the configured number of bytes.
 
     By default Spark passes over files dated a week before the newest, such as restored copies.
     """
-    limit = Settings.of(spark).max_files_per_batch
-    return spark.readStream.schema(schema).options(maxFilesPerTrigger=limit, maxFileAge="36500d")
-
-
-def _spread_if_small(rows: DataFrame, file_bytes: int | None) -> DataFrame:
-    """Deal out the rows of a single file that is too small to give most cores a scan task.
-
-    Anything larger keeps the cores busy as it is, and is never shuffled here.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if file_bytes is not None and _TRIVIAL_BYTES < file_bytes < cores * _SCAN_TASK_BYTES / 3:
-        return rows.repartition(cores, rows.columns[0])
-    return rows
+    limit = Settings.of(spark).max_bytes_per_batch
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=limit, maxFileAge="36500d")

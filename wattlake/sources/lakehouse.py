@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from wattlake.scratch import new_folder
-from wattlake.sources.batches import BatchLog
+from wattlake.sources.batches import BatchLog, CellLog, ChangeLog
 from wattlake.sources.tables import Table
 
-# The partition columns of each table. Tables that are not listed have none.
+# The partition columns of each table. Tables that are not listed have none. One that is kept
+# current from a cell log is partitioned by that log's date and cell instead.
 PARTITIONS = {
     "bronze_capacity": ("export_date",),
     "bronze_billing": ("export_date",),
@@ -21,14 +24,16 @@ PARTITIONS = {
     "gold_facility_energy_kpis": ("measurement_date",),
     "gold_regional_performance": ("measurement_date",),
     "gold_capacity_summary": ("report_date",),
+    "gold_facility_daily_scorecard": ("date",),
     "energy_batch_quality": ("pull_date",),
     "energy_feed_activity": ("log_batch",),
     "capacity_alerts": ("window_date",),
     "demand_cooling_matches": ("hour_date",),
     "facility_power": ("power_date",),
-    "unique_events": ("cohort_date",),
-    "ticket_state": ("cohort_date",),
-    "ticket_sessions": ("session_date",),
+    "energy_feed_silences": ("alert_date",),
+    "ticket_sessions": ("event_date",),
+    "pending_polls": ("batch_id",),
+    "silver_energy_merges": ("merge",),
     "rfi_status_history": ("cohort_date",),
 }
 
@@ -51,6 +56,14 @@ class Lakehouse:
         """A log of batches that is partitioned by the ``day`` column."""
         return BatchLog(self.spark, self.path(name), day)
 
+    def cell_log(self, name: str, day: str, key: str) -> CellLog:
+        """A log of batches whose days are cut into cells by the ``key`` column."""
+        return CellLog(self.spark, self.path(name), day, key)
+
+    def change_log(self, name: str, key: Sequence[str]) -> ChangeLog:
+        """A table of one row per ``key`` that is stored as each batch's changes."""
+        return ChangeLog(self.spark, self.path(name), key)
+
     def checkpoint(self, stream: str) -> str:
         """The folder in which a stream records its progress."""
         return self.path(f"checkpoints/{stream}")

@@ -1,20 +1,16 @@
-"""A message queue as a folder that one stream writes and others read."""
+"""A message queue as a folder that one job writes and others read."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from wattlake.schemas import QUEUE_MESSAGE
 from wattlake.sources import files
 from wattlake.sources.inputs import bounded_stream_reader
-
-# The folder in which Spark's file sink lists the files that it has committed.
-_MANIFEST = "_spark_metadata"
+from wattlake.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -27,22 +23,23 @@ class Queue:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Queue:
         """Create the queue unless it exists, so that a consumer may start before the producer."""
-        files.create_folder(spark, f"{path}/{_MANIFEST}")
+        files.create_folder(spark, path)
         return cls(spark, path)
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A sink that adds a stream of messages to the queue, each exactly once."""
-        return messages.writeStream.format("parquet").option("path", self.path)
+    def put(self, messages: DataFrame, batch: str) -> int:
+        """Add the messages that the named batch does not hold yet, and return their number.
+
+        No file is ever rewritten, so a consumer sees each message once, however often it is put.
+        """
+        table = Table(self.spark, self.path, ("batch",))
+        rows = messages.withColumn("batch", F.lit(batch))
+        return table.add_missing(rows, ["message_id"], [batch]).rows
 
     def stream(self) -> DataFrame:
         """The messages as a stream of bounded batches."""
-        return bounded_stream_reader(self.spark, QUEUE_MESSAGE).parquet(self.path)
-
-    def read(self, paths: Collection[str] | None = None) -> DataFrame:
-        """The messages of the whole queue, or of some of its files."""
-        reader = self.spark.read.schema(QUEUE_MESSAGE)
-        return reader.parquet(self.path) if paths is None else reader.parquet(*paths)
+        reader = bounded_stream_reader(self.spark, QUEUE_MESSAGE)
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
-    def files(self) -> set[str]:
-        """The files that have been committed so far."""
-        return {unquote(uri) for uri in self.read().inputFiles()}
+    def read(self) -> DataFrame:
+        """The messages of the whole queue."""
+        return self.spark.read.schema(QUEUE_MESSAGE).parquet(self.path, recursiveFileLookup=True)

@@ -14,15 +14,24 @@ from pyspark.sql.types import StructType
 from wattlake.functions.columns import ColumnLike, as_column
 from wattlake.sources import files
 
+# A second partition column that cuts each date into cells. Readers do not see it.
+BUCKET = "key_bucket"
+
 _SCHEMA_FILE = "_schema.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Dates are few and large. With fewer buckets than this, several would collide in one task.
 _MIN_BUCKETS = 200
+# A partition is dealt over one task per this many shuffle partitions before its size is known.
+_PARTITIONS_PER_SHARE = 32
+
+
+class MissingTableError(FileNotFoundError):
+    """A table is read that no job has stored."""
 
 
 class Written(NamedTuple):
-    """What a write stored: its number of rows and the top-level partitions that they went to."""
+    """What a write stored: its number of rows and the partitions or cells that they went to."""
 
     rows: int
     partitions: list[str]
@@ -47,12 +56,15 @@ def in_partitions(day: ColumnLike, partitions: Collection[str]) -> Column:
 def cluster_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together before a write, so that it gets few files.
 
-    Adaptive execution then merges small partitions and splits large ones into tasks of even size.
+    On a large cluster each partition is dealt into several shares. Adaptive execution then merges
+    the small shares and splits the large ones into tasks of even size.
     """
     if not columns:
         return rows
-    buckets = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_BUCKETS)
-    return rows.hint("rebalance", buckets, *columns)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.spark_partition_id() % max(tasks // _PARTITIONS_PER_SHARE, 1)
+    shared = rows.withColumn("_share", share)
+    return shared.hint("rebalance", max(tasks, _MIN_BUCKETS), *columns, "_share").drop("_share")
 
 
 @dataclass(frozen=True)
@@ -61,6 +73,9 @@ class Table:
 
     The schema is kept beside the data, so that a table without rows can be read and partition
     columns keep their type and position. Any other Parquet reader can use the folder as well.
+
+    Partitions are named by their top-level value or, where a date is cut into cells by ``BUCKET``,
+    as ``<date>/<bucket>``.
     """
 
     spark: SparkSession
@@ -73,6 +88,8 @@ class Table:
 
     def schema(self) -> StructType:
         """The schema that the table was written with."""
+        if not self.exists():
+            raise MissingTableError(f"no table is stored at {self.path}")
         text = files.read_text(self.spark, f"{self.path}/{_SCHEMA_FILE}")
         return StructType.fromJson(json.loads(text))
 
@@ -88,17 +105,16 @@ class Table:
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """Read the table, or some top-level partitions without listing the files of the rest."""
+        """Read the table, or some partitions without listing the files of the rest."""
         if partitions is None:
             return self.read_folders([self.path])
-        stored = set(partitions).intersection(self.partitions())
-        return self.read_folders([self.folder(value) for value in sorted(stored)])
+        return self.read_folders(self._stored_folders(partitions))
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
         """Read these folders of the table, with all of its columns."""
         schema = self.schema()
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
+        return reader.parquet(*folders).select(*schema.names).drop(BUCKET)
 
     def replace(self, rows: DataFrame, *, clustered: bool = False) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored.
@@ -119,25 +135,33 @@ class Table:
         return self._write(rows, "overwrite")
 
     def rebuild_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Make ``rows`` the content of these top-level partitions, emptying those without rows."""
+        """Make ``rows`` the content of these partitions, emptying those without rows."""
         written = self.overwrite_partitions(rows)
-        for value in set(partitions).difference(written.partitions):
-            if files.exists(self.spark, self.folder(value)):
-                nothing = rows.drop(*self.partition_by).limit(0)
-                nothing.write.mode("overwrite").parquet(self.folder(value))
+        for folder in self._stored_folders(set(partitions).difference(written.partitions)):
+            rows.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(folder)
+
+    def add_missing(
+        self, rows: DataFrame, key: Sequence[str], partitions: Collection[str] | None = None
+    ) -> Written:
+        """Append the rows whose key is not yet in the table, or in the named partitions."""
+        if self.exists():
+            rows = rows.join(self.read(partitions).select(*key), list(key), "anti")
+        return self.append(rows)
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows. Unlike the other writes, this is repeatable only if the caller makes it so."""
         return self._write(cluster_by(rows, self.partition_by), "append")
 
+    def _stored_folders(self, partitions: Collection[str]) -> list[str]:
+        folders = [self.folder(*name.split("/")) for name in sorted(partitions)]
+        return [folder for folder in folders if files.exists(self.spark, folder)]
+
     def _write(self, rows: DataFrame, mode: str) -> Written:
         self._declare(rows.schema)
         seen = Observation()
-        observed = rows.observe(
-            seen,
-            F.count("*").alias("rows"),
-            F.collect_set(partition_name(self.partition_by[0])).alias("partitions"),
-        )
+        levels = self.partition_by[: 2 if BUCKET in self.partition_by else 1]
+        names = F.collect_set(F.concat_ws("/", *map(partition_name, levels)))
+        observed = rows.observe(seen, F.count("*").alias("rows"), names.alias("partitions"))
         writer = observed.write.partitionBy(*self.partition_by).mode(mode)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         figures = seen.get

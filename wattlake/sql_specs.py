@@ -12,12 +12,10 @@ import re
 from importlib import resources
 
 from wattlake.functions.hashing import hmac_key_blocks
-from wattlake.settings import SAMPLE_SECRET
 
 _FOLDERS = ("plans/sql", "streaming/sql")
 _DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 _CLOCK = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d(:[0-5]\d(\.\d+)?)?)?"
-_INNER_KEY, _OUTER_KEY = (f"unhex('{block.hex()}')" for block in hmac_key_blocks(SAMPLE_SECRET))
 _CLOCK_TEXT = f"regexp_extract(@, '{_CLOCK}')"
 _CLOCK_VALUE = (
     f"TRY_CAST({_CLOCK_TEXT} || substr(':00:00', greatest(length({_CLOCK_TEXT}) - 12, 1))"
@@ -42,7 +40,7 @@ _SHORTHANDS = {
     ),
     "utc_clock": "timezone('UTC', @)",
     "valid_json": "CASE WHEN json_valid(@) THEN CAST(@ AS JSON) END",
-    "sample_hmac": f"sha256({_OUTER_KEY} || unhex(sha256({_INNER_KEY} || coalesce(@, ''::BLOB))))",
+    "signature_of": "sha256($outer_key || unhex(sha256($inner_key || coalesce(@, ''::BLOB))))",
 }
 _SHORTHAND_CALL = re.compile(rf"\b({'|'.join(_SHORTHANDS)})\(([\w.]+)\)")
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
@@ -53,17 +51,19 @@ def statement_names() -> set[str]:
     return set(_statements())
 
 
-def load_sql(name: str) -> str:
+def load_sql(name: str, webhook_secret: str = "") -> str:
     """The named statement as one self-contained query."""
-    return compose_sql(_statements()[name])
+    return compose_sql(_statements()[name], webhook_secret)
 
 
-def compose_sql(statement: str) -> str:
+def compose_sql(statement: str, webhook_secret: str = "") -> str:
     """Make a statement self-contained: prepend what it uses and spell out the shorthands."""
     if tables := _used_by(statement):
         definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in tables.items())
         statement = f"WITH {definitions}\nSELECT * FROM (\n{statement})"
-    return _SHORTHAND_CALL.sub(lambda call: _SHORTHANDS[call[1]].replace("@", call[2]), statement)
+    spelled = _SHORTHAND_CALL.sub(lambda c: _SHORTHANDS[c[1]].replace("@", c[2]), statement)
+    inner_key, outer_key = (f"unhex('{block.hex()}')" for block in hmac_key_blocks(webhook_secret))
+    return spelled.replace("$inner_key", inner_key).replace("$outer_key", outer_key)
 
 
 def _used_by(statement: str) -> dict[str, str]:

@@ -3,25 +3,35 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.times import compact_text
 from wattlake.operators import envelopes, events, messages, polls, webhooks
-from wattlake.session import cached, run_together
+from wattlake.operators.joins import lookup
+from wattlake.scratch import materialize
+from wattlake.session import cached
 from wattlake.settings import Settings
 from wattlake.sources.event_store import EventStore
 from wattlake.sources.lakehouse import Lakehouse
 from wattlake.sources.queues import Queue
-from wattlake.streaming.runner import run_batches, run_query
+from wattlake.streaming.runner import run_batches
 
 log = logging.getLogger(__name__)
 
 
-def take_in_webhooks(deliveries: DataFrame, lake: Lakehouse) -> int:
-    """Land the accepted tickets, keep the refusals, then publish. Returns the tickets landed.
+class Intake(NamedTuple):
+    """What one run of a channel wrote: how many rows, and in which batches."""
+
+    rows: int
+    batches: list[str]
+
+
+def take_in_webhooks(deliveries: DataFrame, lake: Lakehouse) -> Intake:
+    """Land the accepted tickets, keep the refusals, then publish.
 
     If publishing fails, the tickets stay in Bronze and the restarted stream publishes them.
     """
@@ -36,14 +46,14 @@ def take_in_webhooks(deliveries: DataFrame, lake: Lakehouse) -> int:
     return _run_channel(arrivals, webhooks.CHANNEL, lake, handle)
 
 
-def take_in_pushes(pushes: DataFrame, lake: Lakehouse) -> int:
-    """Land the events of pushed envelopes and keep the refusals. Returns the events landed."""
+def take_in_pushes(pushes: DataFrame, lake: Lakehouse) -> Intake:
+    """Land the events of pushed envelopes and keep the refusals."""
     arrivals = envelopes.push_arrivals(pushes)
     return _run_channel(arrivals, envelopes.CHANNEL, lake, EventStore(lake).land_arrivals)
 
 
-def drain_queue(queued: DataFrame, lake: Lakehouse, channel: str = messages.CHANNEL) -> int:
-    """Land the events of queue messages and keep undecodable ones. Returns the events landed."""
+def drain_queue(queued: DataFrame, lake: Lakehouse, channel: str = messages.CHANNEL) -> Intake:
+    """Land the events of queue messages and keep undecodable ones."""
     arrivals = messages.message_arrivals(queued, channel)
     return _run_channel(arrivals, channel, lake, EventStore(lake).land_arrivals)
 
@@ -54,43 +64,65 @@ def queue_polled_rfis(
     queue: Queue,
     lake: Lakehouse,
     lookback_hours: float = polls.DEFAULT_LOOKBACK_HOURS,
+    project_ids: Collection[str] | None = None,
 ) -> int:
     """Queue a message per recently updated RFI and keep the refusals. Returns the messages queued.
 
-    The queue is written by Spark's file sink, whose manifest shows each file to consumers exactly
-    once. That sink takes a query of its own, so the refusals are kept by a second one.
+    ``project_ids`` narrows the run to some of the projects. The others' responses wait in a table
+    until a run selects them, since the stream will not bring them again.
     """
-    arrivals = polls.poll_arrivals(responses, projects, lookback_hours)
-    writer = queue.writer(polls.rfi_messages(events.accepted(arrivals)))
-    keep_refused = EventStore(lake).keep_refused
-    earlier = queue.files()
-    run_together(
-        lake.spark,
-        lambda: run_query(lake.spark, writer, lake.checkpoint("poll_messages")),
-        lambda: _run_channel(events.refused(arrivals), "poll_rejects", lake, keep_refused),
-    )
-    queued = queue.read(queue.files() - earlier).count()
-    log.info("queued %d messages in %s", queued, queue.path)
-    return queued
+    store, pending = EventStore(lake), lake.table("pending_polls")
+    is_selected = F.lit(True) if project_ids is None else F.col("project_id").isin(*project_ids)
+    selected = projects.where(is_selected)
+
+    def enqueue(polled: DataFrame, batch: str) -> int:
+        with cached(polls.poll_arrivals(polled, selected, lookback_hours)) as arrivals:
+            queued = queue.put(polls.rfi_messages(events.accepted(arrivals)), batch)
+            store.keep_newly_refused(arrivals, batch)
+        return queued
+
+    def handle(polled: DataFrame, number: int) -> None:
+        batch = _batch_name(polls.CHANNEL, number)
+        if project_ids is not None:
+            waiting = lookup(polled, projects.where(~is_selected), "project_id", "semi")
+            pending.overwrite_partitions(waiting.withColumn("batch_id", F.lit(batch)))
+        counts.append(enqueue(polled, batch))
+
+    counts = []
+    if pending.exists():
+        caught_up = lake.table("pending_polls_done")
+        due = lookup(pending.read().drop("batch_id"), selected, "project_id", "semi")
+        if caught_up.exists():
+            due = due.join(caught_up.read(), "response_id", "anti")
+        due = materialize(due)
+        counts.append(enqueue(due, f"{polls.CHANNEL}_pending"))
+        caught_up.append(due.select("response_id"))
+    run_batches(responses, handle, lake.checkpoint("poll_responses"))
+    log.info("queued %d messages in %s", sum(counts), queue.path)
+    return sum(counts)
+
+
+def _batch_name(channel: str, number: int) -> str:
+    return f"{channel}_{number:010}"
 
 
 def _run_channel(
     arrivals: DataFrame, name: str, lake: Lakehouse, store: Callable[[DataFrame, Column], int]
-) -> int:
+) -> Intake:
     """Store each micro-batch under a batch id of its own, and add up the counts that come back.
 
     The id holds the batch's start time, the channel and the batch number. Ids therefore sort by
     time and never collide between channels. In a stream, ``current_timestamp`` is taken from the
     checkpoint, so a batch that is repeated after a stop gets the same id and replaces itself.
     """
-    total = 0
+    counts: dict[str, int] = {}
 
-    def handle(batch: DataFrame, number: int) -> None:
-        nonlocal total
-        batch_id = F.concat(F.lit("batch_"), "_started", F.lit(f"_{name}_{number:010}"))
-        with cached(batch):
-            total += store(batch, batch_id)
+    def handle(rows: DataFrame, number: int) -> None:
+        batch = _batch_name(name, number)
+        with cached(rows):
+            counts[batch] = store(rows, F.concat_ws("_", F.lit("batch"), "_started", F.lit(batch)))
 
-    stamped = arrivals.withColumn("_started", compact_text(F.current_timestamp()))
-    run_batches(stamped, handle, lake.checkpoint(name))
-    return total
+    now = F.current_timestamp()
+    started = F.format_string("%s_%06d", compact_text(now), F.unix_micros(now) % 1_000_000)
+    run_batches(arrivals.withColumn("_started", started), handle, lake.checkpoint(name))
+    return Intake(sum(counts.values()), list(counts))

@@ -1,8 +1,10 @@
-"""Jobs that keep tables derived from webhook and broker traffic current."""
+"""Jobs that keep tables derived from webhook and broker traffic current.
 
-from __future__ import annotations
+Results per key live in Spark's state store, and a batch stores only the keys that it changed. No
+row is dropped for lateness, so the state is never evicted; give large streams the RocksDB store.
+"""
 
-from datetime import date, timedelta
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +14,10 @@ from wattlake.functions.numbers import sum_or_zero
 from wattlake.functions.times import utc_date
 from wattlake.operators import envelopes, events, webhooks
 from wattlake.settings import Settings
-from wattlake.sources.batches import BatchLog
+from wattlake.sources.batches import Scope
 from wattlake.sources.inputs import stream_input
 from wattlake.sources.lakehouse import Lakehouse
-from wattlake.streaming.runner import NO_BATCH, run_batches
+from wattlake.streaming.runner import run_batches
 
 _TICKET_STATE = (
     "delivery_id",
@@ -44,20 +46,12 @@ def webhook_reject_rate_stream(
 ) -> DataFrame:
     """Count webhook outcomes per quarter hour, to spot bursts of forged or broken deliveries.
 
-    The state is 96 windows a day whatever the traffic, so it can stay in Spark's state store.
+    The state is 96 windows a day whatever the traffic, so a few stores are enough for it.
     """
     lake = Lakehouse(spark, output_dir)
     deliveries = stream_input(spark, data_dir, "webhook_deliveries")
     windows = reject_rates(webhooks.judge_deliveries(deliveries, Settings.of(spark)))
-    table = lake.table("webhook_reject_rates")
-
-    def handle(all_windows: DataFrame, number: int) -> None:
-        if number != NO_BATCH or not table.exists():
-            table.replace(all_windows)
-
-    checkpoint = lake.checkpoint("webhook_reject_rates")
-    run_batches(windows, handle, checkpoint, output_mode="complete", state_partitions=4)
-    return table.read()
+    return _keep_current(windows, "window_start", lake, "webhook_reject_rates", state_partitions=4)
 
 
 def ticket_state_upsert(
@@ -65,13 +59,17 @@ def ticket_state_upsert(
 ) -> DataFrame:
     """Keep the current state of every ticket from out-of-order, repeated webhook events."""
     lake = Lakehouse(spark, output_dir)
-    versions = tickets.ticket_versions(_ticket_stream(spark, data_dir))
-    run_batches(
-        versions.select("ticket_id", "received_at", *_TICKET_STATE),
-        lambda batch, number: merge_ticket_versions(lake, batch, number),
-        lake.checkpoint("ticket_state"),
+    states = (
+        tickets.ticket_versions(_ticket_stream(spark, data_dir))
+        .groupBy("ticket_id")
+        .agg(
+            tickets.of_last_version(*_TICKET_STATE).alias("last"),
+            F.min("updated_at").alias("first_updated_at"),
+            F.count("*").alias("deliveries"),
+        )
+        .select("ticket_id", "last.*", "first_updated_at", "deliveries")
     )
-    return lake.table("ticket_state").read().drop("cohort_date")
+    return _keep_current(states, "ticket_id", lake, "ticket_state")
 
 
 def envelope_dedup_stream(
@@ -79,47 +77,43 @@ def envelope_dedup_stream(
 ) -> DataFrame:
     """Keep the first copy of each broker event, however often and late it is redelivered."""
     lake = Lakehouse(spark, output_dir)
-    seen, unique = lake.log("unique_events_log", "cohort_date"), lake.table("unique_events")
-
-    def handle(candidates: DataFrame, number: int) -> None:
-        cohorts = seen.append_by_key(_first_copies(candidates), ["identity"], number)
-        unique.rebuild_partitions(_first_copies(seen.read(cohorts)).drop("identity"), cohorts)
-
     pushes = stream_input(spark, data_dir, "envelope_pushes")
     pushed = events.accepted(envelopes.push_arrivals(pushes))
     # An envelope without an id is a copy of no other, so its position identifies it.
     identity = "coalesce('id ' || envelope_id, concat_ws(' ', push_id, envelope_index)) AS identity"
-    candidates = envelopes.as_envelopes(pushed).select(
-        F.expr(identity),
-        *_UNIQUE_EVENT,
-        F.lit(1).alias("copies"),
-        utc_date("received_at").alias("cohort_date"),
+    arrival = F.struct("received_at", "push_id", "envelope_index")
+    first_copies = (
+        envelopes.as_envelopes(pushed)
+        .groupBy(F.expr(identity))
+        .agg(F.min_by(F.struct(*_UNIQUE_EVENT), arrival).alias("first"), F.count("*").alias("n"))
+        .selectExpr("identity", "first.*", "n AS copies")
     )
-    run_batches(candidates, handle, lake.checkpoint("unique_events"))
-    return unique.read().drop("record_json", "cohort_date")
+    unique = _keep_current(first_copies, "identity", lake, "unique_events")
+    return unique.drop("identity", "record_json")
 
 
 def ticket_sessions_stream(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep each requester's bursts of ticket events, to spot incidents and alarm floods."""
+    """Keep each requester's bursts of ticket events, to spot incidents and alarm floods.
+
+    Sessions are stored day by day and joined up across midnight when they are read. A batch thus
+    rebuilds only its own requesters' cells of its own days, however long their sessions run.
+    """
     lake = Lakehouse(spark, output_dir)
-    activity, table = lake.log("ticket_sessions_log", "event_date"), lake.table("ticket_sessions")
+    activity = lake.cell_log("ticket_sessions_log", "event_date", "requester")
+    table = lake.table("ticket_sessions")
+
+    def build(cells: Scope) -> DataFrame:
+        return sessions.daily_sessions(activity.read(cells))
 
     def handle(batch: DataFrame, number: int) -> None:
         slots = sessions.slot_activity(batch).withColumn("event_date", utc_date("first_at"))
-        touched = activity.append(slots, number)
-        since = _earliest_affected_start(activity, touched) if touched else date.max
-        # The day before shows which of the first day's events belong to an older session.
-        days = [day for day in activity.days() if day >= str(since - timedelta(days=1))]
-        rebuilt = sessions.build_sessions(activity.read(days))
-        rebuilt = rebuilt.withColumn("session_date", utc_date("session_start"))
-        affected = [day for day in days if day >= str(since)]
-        table.rebuild_partitions(rebuilt.where(F.col("session_date") >= since), affected)
+        activity.refresh(table, activity.append(slots, number), build)
 
     stream = sessions.session_events(_ticket_stream(spark, data_dir))
     run_batches(stream, handle, lake.checkpoint("ticket_sessions"))
-    return table.read().drop("session_date")
+    return sessions.whole_sessions(table.read())
 
 
 def reject_rates(judged: DataFrame) -> DataFrame:
@@ -137,65 +131,15 @@ def reject_rates(judged: DataFrame) -> DataFrame:
     )
 
 
-def merge_ticket_versions(lake: Lakehouse, versions: DataFrame, batch_id: int | str) -> None:
-    """Merge a batch of ticket versions into the stored states. Repeating it changes nothing."""
-    states = versions.withColumns(
-        {
-            "first_updated_at": F.col("updated_at"),
-            "deliveries": F.lit(1),
-            "cohort_date": utc_date("received_at"),
-        }
-    )
-    changes = lake.log("ticket_state_log", "cohort_date")
-    cohorts = changes.append_by_key(_combine_states(states), ["ticket_id"], batch_id)
-    lake.table("ticket_state").rebuild_partitions(_combine_states(changes.read(cohorts)), cohorts)
-
-
 def _ticket_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = stream_input(spark, data_dir, "webhook_deliveries")
     return webhooks.accepted_tickets(deliveries, Settings.of(spark))
 
 
-def _combine_states(states: DataFrame) -> DataFrame:
-    """One state per ticket. The result can be combined again, in any order and grouping."""
-    return (
-        states.groupBy("ticket_id")
-        .agg(
-            tickets.of_last_version(*_TICKET_STATE).alias("last"),
-            F.min("first_updated_at").alias("first_updated_at"),
-            F.sum("deliveries").alias("deliveries"),
-            F.min("cohort_date").alias("cohort_date"),
-        )
-        .select("ticket_id", "last.*", "first_updated_at", "deliveries", "cohort_date")
-    )
-
-
-def _first_copies(candidates: DataFrame) -> DataFrame:
-    """One row per identity. The result can be combined again, in any order and grouping."""
-    arrival = F.struct("received_at", "push_id", "envelope_index")
-    return (
-        candidates.groupBy("identity")
-        .agg(
-            F.min_by(F.struct(*_UNIQUE_EVENT), arrival).alias("first"),
-            F.sum("copies").alias("copies"),
-            F.min("cohort_date").alias("cohort_date"),
-        )
-        .select("identity", "first.*", "copies", "cohort_date")
-    )
-
-
-def _earliest_affected_start(activity: BatchLog, touched: list[str]) -> date:
-    """The first day on which a session may start that events of the ``touched`` days change.
-
-    That is the day before the first of them, unless a session runs right through that day. Only
-    a requester who was active in every one of its slots can have such a session.
-    """
-    stored = set(activity.days())
-    day = date.fromisoformat(touched[0]) - timedelta(days=1)
-    while str(day) in stored:
-        requesters = activity.read([str(day)]).groupBy("requester")
-        active = requesters.agg(F.count_distinct("slot").alias("slots"))
-        if active.where(F.col("slots") == sessions.SLOTS_PER_DAY).isEmpty():
-            break
-        day -= timedelta(days=1)
-    return day
+def _keep_current(
+    per_key: DataFrame, key: str, lake: Lakehouse, name: str, state_partitions: int | None = None
+) -> DataFrame:
+    """Run a streaming aggregate into a table of that name, and return the table."""
+    table = lake.change_log(name, [key])
+    run_batches(per_key, table.put, lake.checkpoint(name), "update", state_partitions)
+    return table.read()

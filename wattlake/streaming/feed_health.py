@@ -12,12 +12,15 @@ from wattlake.functions.numbers import sum_or_zero
 from wattlake.functions.times import clock_hours_between, parse_wall_clock, wall_clock_literal
 from wattlake.operators import suites
 from wattlake.operators.quality import Listed
+from wattlake.session import cached
 from wattlake.settings import Settings
+from wattlake.sources.batches import Scope
 from wattlake.sources.inputs import read_input, stream_input
 from wattlake.sources.lakehouse import Lakehouse
+from wattlake.sources.tables import in_partitions, partitions_of
 from wattlake.streaming.runner import run_batches
 
-_PULL = ("pull_date", "_batch_id")
+_PULL = ("pull_date", "bronze_batch_id")
 _ROW_COUNTS = ("records", "null_cells", "out_of_range")
 _FAILURES = ("null_cells", "out_of_range", "duplicate_records", "invalid_facilities")
 
@@ -27,12 +30,14 @@ def energy_batch_quality_stream(
 ) -> DataFrame:
     """Keep running quality results for every Bronze energy batch as its rows arrive."""
     lake, grid_regions = Lakehouse(spark, output_dir), read_input(spark, data_dir, "grid_regions")
-    received = lake.log("energy_batch_quality_log", "pull_date")
+    received = lake.cell_log("energy_batch_quality_log", *_PULL)
     results = lake.table("energy_batch_quality")
 
+    def build(cells: Scope) -> DataFrame:
+        return judge_pulls(received.read(cells), grid_regions)
+
     def handle(checked: DataFrame, number: int) -> None:
-        days = received.append(checked, number)
-        results.rebuild_partitions(judge_pulls(received.read(days), grid_regions), days)
+        received.refresh(results, received.append(checked, number), build)
 
     checked = check_readings(stream_input(spark, data_dir, "energy_readings"))
     run_batches(checked, handle, lake.checkpoint("energy_batch_quality"))
@@ -44,22 +49,27 @@ def energy_feed_silence_stream(
 ) -> DataFrame:
     """Keep an alert for every time that a grid region delivered nothing for over 25 hours.
 
-    An open silence grows with the clock, so all alerts are derived anew after each batch. They
-    come from a log with one row per region and day, not from the readings.
+    An open silence grows with the clock, so the alerts are derived anew after each batch and at
+    each idle interval. They come from a log with one row per region and day, not from the
+    readings, and only the dates whose alerts changed are rewritten.
     """
     lake = Lakehouse(spark, output_dir)
     activity, alerts = lake.table("energy_feed_activity"), lake.table("energy_feed_silences")
-    run_time = Settings.of(spark).run_time
 
     def handle(pulls: DataFrame, number: int) -> None:
+        run_time = Settings.of(spark).run_time
         spans = pull_spans(pulls, run_time).withColumn("log_batch", F.lit(str(number)))
         activity.overwrite_partitions(spans, clustered=True)
-        alerts.replace(find_silences(activity.read(), run_time))
+        silences = find_silences(activity.read(), run_time)
+        with cached(silences.withColumn("alert_date", F.to_date("last_pull"))) as due:
+            stored = alerts.read() if alerts.exists() else due.limit(0)
+            changed = partitions_of(due.subtract(stored).union(stored.subtract(due)), "alert_date")
+            alerts.rebuild_partitions(due.where(in_partitions("alert_date", changed)), changed)
 
     readings = stream_input(spark, data_dir, "energy_readings")
     pulls = readings.select("eia_region", "_ingestion_timestamp")
-    run_batches(pulls, handle, lake.checkpoint("energy_feed_silence"))
-    return alerts.read()
+    run_batches(pulls, handle, lake.checkpoint("energy_feed_silence"), follows_clock=True)
+    return alerts.read().drop("alert_date")
 
 
 def check_readings(bronze: DataFrame) -> DataFrame:
@@ -71,7 +81,7 @@ def check_readings(bronze: DataFrame) -> DataFrame:
     stamp = F.regexp_extract("_batch_id", r"_(\d{8})_\d{6}$", 1)
     return bronze.select(
         F.try_to_date(F.nullif(stamp, F.lit("")), "yyyyMMdd").alias("pull_date"),
-        "_batch_id",
+        F.col("_batch_id").alias("bronze_batch_id"),
         *suites.ENERGY_UNIQUE.key,
         F.lit(1).alias("records"),
         suites.ENERGY_NOT_NULL.failures(bronze).alias("null_cells"),
@@ -93,7 +103,7 @@ def judge_pulls(checked: DataFrame, grid_regions: DataFrame) -> DataFrame:
         Listed("facility_id", grid_regions)
         .mark(facilities, "is_unlisted")
         .withColumn("invalid_facilities", F.expr("IF(is_unlisted, records, 0)"))
-        .groupBy("pull_date", F.col("_batch_id").alias("bronze_batch_id"))
+        .groupBy(*_PULL)
         .agg(*[F.sum(name).alias(name) for name in ("records", *_FAILURES)])
         .withColumn("passed", F.greatest(*_FAILURES) == 0)
     )

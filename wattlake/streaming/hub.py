@@ -1,4 +1,8 @@
-"""Jobs that run the event channels, one at a time or all together."""
+"""Jobs that run the event channels, one at a time or all together.
+
+With ``report_written`` a job returns, in place of its usual result, how many rows this very run
+has ``written`` per ``channel`` and ``source``.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake.analytics.traffic import traffic_by_day
-from wattlake.operators import messages, polls, webhooks
+from wattlake.operators import events, messages, polls, webhooks
 from wattlake.schemas import EVENT_FIELDS
 from wattlake.session import run_together
 from wattlake.settings import Settings
@@ -20,11 +24,17 @@ from wattlake.streaming import channels
 
 
 def webhook_intake_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    report_written: bool = False,
 ) -> DataFrame:
     """Verify, land and publish ticket webhooks as they arrive; return the tickets in Bronze."""
     lake = Lakehouse(spark, output_dir)
-    channels.take_in_webhooks(stream_input(spark, data_dir, "webhook_deliveries"), lake)
+    intake = channels.take_in_webhooks(stream_input(spark, data_dir, "webhook_deliveries"), lake)
+    if report_written:
+        return EventStore(lake).written(intake.batches)
     return webhooks.as_tickets(_landed(lake, webhooks.CHANNEL)).drop("received_at")
 
 
@@ -35,33 +45,45 @@ def rfi_poll_stream(
     output_dir: str | None = None,
     project_ids: Sequence[str] | None = None,
     lookback_hours: float = polls.DEFAULT_LOOKBACK_HOURS,
+    report_written: bool = False,
 ) -> DataFrame:
     """Queue the recently updated RFIs from poll responses; return the queue's messages, decoded.
 
-    ``project_ids`` narrows the run to some of the listed projects.
+    ``project_ids`` narrows the run to some of the listed projects; the others wait their turn.
     """
     lake = Lakehouse(spark, output_dir)
     projects = read_input(spark, data_dir, "rfi_projects")
-    if project_ids is not None:
-        projects = projects.where(F.col("project_id").isin(list(project_ids)))
     responses, queue = stream_input(spark, data_dir, "rfi_responses"), _open_queue(lake)
-    channels.queue_polled_rfis(responses, projects, queue, lake, lookback_hours)
+    sent = channels.queue_polled_rfis(responses, projects, queue, lake, lookback_hours, project_ids)
+    if report_written:
+        report = [(polls.CHANNEL, events.RFI_SOURCE, sent)]
+        return spark.createDataFrame(report, "channel string, source string, written bigint")
     return polls.as_rfis(messages.message_arrivals(queue.read()))
 
 
 def queue_drain_stream(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    report_written: bool = False,
 ) -> DataFrame:
     """Drain the integration queue in bounded batches; return its events in Bronze."""
     lake = Lakehouse(spark, output_dir)
-    channels.drain_queue(stream_input(spark, data_dir, "queue_messages"), lake)
+    intake = channels.drain_queue(stream_input(spark, data_dir, "queue_messages"), lake)
+    if report_written:
+        return EventStore(lake).written(intake.batches)
     return messages.as_messages(_landed(lake, messages.CHANNEL)).select(
         "message_id", "enqueued_at", *EVENT_FIELDS, "record_json", "batch_id"
     )
 
 
 def event_hub_run(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    report_written: bool = False,
 ) -> DataFrame:
     """Run webhooks, polls, the queue and pushes into one Bronze table; summarize its traffic.
 
@@ -76,23 +98,24 @@ def event_hub_run(
     def poll() -> None:
         channels.queue_polled_rfis(stream("rfi_responses"), projects, queue, lake)
 
-    def drain_polls() -> None:
-        channels.drain_queue(queue.stream(), lake, polls.CHANNEL)
+    def drain_polls() -> channels.Intake:
+        return channels.drain_queue(queue.stream(), lake, polls.CHANNEL)
 
-    def poll_through_queue() -> None:
+    def poll_through_queue() -> channels.Intake:
         if Settings.of(spark).trigger_interval:
-            run_together(spark, poll, drain_polls)
-        else:
-            poll()
-            drain_polls()
+            return run_together(spark, poll, drain_polls)[-1]
+        poll()
+        return drain_polls()
 
-    run_together(
+    intakes = run_together(
         spark,
         poll_through_queue,
         lambda: channels.take_in_webhooks(stream("webhook_deliveries"), lake),
         lambda: channels.drain_queue(stream("queue_messages"), lake),
         lambda: channels.take_in_pushes(stream("envelope_pushes"), lake),
     )
+    if report_written:
+        return EventStore(lake).written([batch for intake in intakes for batch in intake.batches])
     return traffic_by_day(EventStore(lake).events())
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +11,21 @@ from wattlake.functions.times import parse_wall_clock
 from wattlake.operators import gold, silver_capacity
 from wattlake.operators.export_lines import bronze_lines
 from wattlake.operators.silver_energy import cast_readings
+from wattlake.operators.unions import union_all
 from wattlake.plans import stages
 from wattlake.schemas import CAPACITY_LINE
-from wattlake.scratch import materialize
 from wattlake.settings import Settings
-from wattlake.sources.exports import NUMBERED_CAPACITY_EXPORTS, stream_exports
+from wattlake.sources import exports
+from wattlake.sources.batches import Scope, content_name
 from wattlake.sources.inputs import read_input, stream_input
 from wattlake.sources.lakehouse import Lakehouse
 from wattlake.streaming.runner import run_batches
 
+log = logging.getLogger(__name__)
+
+# The layout without line ids comes first: its reader's session settings must hold for the union.
+_CAPACITY_LAYOUTS = (exports.CAPACITY_EXPORTS, exports.NUMBERED_CAPACITY_EXPORTS)
+
 
 def energy_gold_stream(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
@@ -25,11 +33,12 @@ def energy_gold_stream(
     """Merge arriving Bronze readings into Silver and refresh their Gold days; return the KPIs."""
     lake, run_time = Lakehouse(spark, output_dir), Settings.of(spark).run_time
     facilities = read_input(spark, data_dir, "facilities")
+    received = stages.energy_log(lake)
+    silver = received.by_cell(lake.table("silver_energy"))
 
     def handle(typed: DataFrame, number: int) -> None:
-        days = stages.merge_silver_energy(lake, typed, number, facilities, run_time)
-        kpis = gold.facility_energy_kpis(lake.table("silver_energy").read(days), facilities)
-        stages.refresh_energy_gold(lake, materialize(kpis), days, run_time)
+        cells = stages.merge_silver_energy(lake, typed, number, facilities, run_time)
+        stages.refresh_energy_gold(lake, received, cells, silver.read, facilities, run_time)
 
     readings = cast_readings(stream_input(spark, data_dir, "energy_readings"))
     run_batches(readings, handle, lake.checkpoint("energy_gold"))
@@ -45,23 +54,53 @@ def capacity_file_pickup_stream(
 ) -> DataFrame:
     """Load capacity exports as they are dropped into a folder; return each one's line counts.
 
-    The folder is ``export_dir``, by default ``capacity_exports`` in the data folder. Its lines
-    start with their ``line_id``. Each file is appended to Bronze once, and the report dates that
-    it touches are promoted to Silver anew.
+    The folder is ``export_dir``, by default ``capacity_exports`` in the data folder; other feeds'
+    files in it are ignored. An export's lines may or may not start with a ``line_id``. A file with
+    any other header is noted in ``capacity_pickup_rejects``. Each file is appended to Bronze once,
+    and the cells that it touches are promoted to Silver anew.
+
+    The rows of a Silver table that a full run stored stay, and count as lines of their exports.
     """
     lake, run_time = Lakehouse(spark, output_dir), Settings.of(spark).run_time
-    facilities = read_input(spark, data_dir, "facilities")
-    bronze, silver = lake.log("bronze_capacity_log", "report_date"), lake.table("silver_capacity")
+    facilities, silver = read_input(spark, data_dir, "facilities"), lake.table("silver_capacity")
+    bronze = lake.cell_log("bronze_capacity_log", "report_date", "facility_id")
+    adopted = lake.log("silver_capacity_adopted", "report_date")
 
-    def handle(lines: DataFrame, number: int) -> None:
-        days = bronze.append(lines, number, clustered=True)
-        promoted = stages.dated_silver_capacity(bronze.read(days), facilities, run_time)
-        silver.rebuild_partitions(promoted, days)
+    def typed_lines(cells: Scope) -> DataFrame:
+        typed = silver_capacity.cast_reports(bronze.read(cells))
+        if not adopted.exists():
+            return typed
+        if cells is None:
+            return typed.union(adopted.read().select(*typed.columns))
+        same_days = adopted.read({cell.split("/")[0] for cell in cells})
+        return typed.union(same_days.where(bronze.in_cells(cells)).select(*typed.columns))
+
+    def promote(cells: Scope) -> DataFrame:
+        return silver_capacity.promote_reports(typed_lines(cells), facilities, run_time)
+
+    def handle(new_files: DataFrame, number: int) -> None:
+        if silver.exists() and not bronze.builds(silver):
+            adopted.append(silver.read(), content_name(silver.read()))
+        lines = _read_dropped(lake, [row.path for row in new_files.collect()])
+        dated = lines.withColumn("report_date", F.to_date(parse_wall_clock("report_timestamp")))
+        audited = bronze_lines(dated, CAPACITY_LINE, run_time)
+        bronze.refresh(silver, bronze.append(audited, number), promote)
 
     folder = export_dir or f"{data_dir}/capacity_exports"
-    arriving = stream_exports(spark, NUMBERED_CAPACITY_EXPORTS, folder)
-    dated = arriving.withColumn("report_date", F.to_date(parse_wall_clock("report_timestamp")))
-    run_batches(
-        bronze_lines(dated, CAPACITY_LINE, run_time), handle, lake.checkpoint("capacity_pickup")
+    arriving = exports.watch_exports(spark, exports.CAPACITY_EXPORTS, folder)
+    run_batches(arriving, handle, lake.checkpoint("capacity_pickup"))
+    return silver_capacity.account_for_exports(typed_lines(None), silver.read())
+
+
+def _read_dropped(lake: Lakehouse, paths: list[str]) -> DataFrame:
+    """The lines of one batch's files, each file read by the layout that its header names."""
+    headers = {path: exports.header_of(lake.spark, path) for path in paths}
+    known = [feed.schema.names for feed in _CAPACITY_LAYOUTS]
+    if refused := [(path, header) for path, header in headers.items() if header not in known]:
+        log.warning("%d dropped files have an unknown header and were not loaded", len(refused))
+        rejects = lake.spark.createDataFrame(refused, "path string, header array<string>")
+        lake.table("capacity_pickup_rejects").add_missing(rejects, ["path"])
+    return union_all(
+        exports.read_export_files(lake.spark, feed, [p for p in paths if headers[p] == names])
+        for feed, names in zip(_CAPACITY_LAYOUTS, known)
     )
-    return silver_capacity.account_for_exports(bronze.read(), silver.read())

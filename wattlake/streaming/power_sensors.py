@@ -1,88 +1,39 @@
-"""The live power-sensor feed.
-
-A message has an ``offset``, which grows with its arrival, and a ``value``, as a Kafka source gives
-them. The value is a JSON object with ``sensor_id``, ``facility_id``, ``measured_at`` (a wall-clock
-time) and ``power_kw``. A sensor may send a measurement again to correct it.
-"""
+"""The job that follows the live power-sensor feed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.functions.columns import with_column_once
-from wattlake.functions.numbers import parse_number
-from wattlake.functions.times import hour_start, parse_wall_clock
-from wattlake.operators.facilities import keep_known
+from wattlake.analytics.power import hourly_power
+from wattlake.functions.times import utc_date
+from wattlake.operators import sensors
+from wattlake.sources.batches import Scope
 from wattlake.sources.inputs import read_input, stream_input
 from wattlake.sources.lakehouse import Lakehouse
 from wattlake.streaming.runner import run_batches
 
-_MESSAGE = "sensor_id string, facility_id string, measured_at string, power_kw string"
-
 
 def power_sensor_stream(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Land the ``sensor_messages`` of a data folder and keep hourly power per facility current."""
-    feed = stream_input(spark, data_dir, "sensor_messages")
-    facilities = read_input(spark, data_dir, "facilities")
-    return track_power(feed, facilities, Lakehouse(spark, output_dir))
-
+    """Land the sensor messages in Bronze and keep the hourly power of known facilities current.
 
-def track_power(feed: DataFrame, facilities: DataFrame, lake: Lakehouse) -> DataFrame:
-    """Land a stream of sensor messages in Bronze, keep the hourly figures current and return them.
-
-    Every message is landed, with the reason if it is unusable. Late measurements and corrections
+    Every message is landed, with the reason if it is unusable. Late readings and corrections
     restate their own hour.
     """
-    bronze, figures = lake.log("bronze_power_sensors", "power_date"), lake.table("facility_power")
-
-    def handle(measurements: DataFrame, number: int) -> None:
-        days = bronze.append(measurements, number)
-        figures.rebuild_partitions(hourly_power(bronze.read(days), facilities), days)
+    lake, facilities = Lakehouse(spark, output_dir), read_input(spark, data_dir, "facilities")
+    bronze = lake.cell_log("bronze_power_sensors", "power_date", "facility_id")
+    figures = lake.table("facility_power")
 
-    run_batches(decode_measurements(feed), handle, lake.checkpoint("power_sensors"))
-    return figures.read().drop("power_date")
+    def build(cells: Scope) -> DataFrame:
+        hours = hourly_power(sensors.readings(bronze.read(cells))).join(facilities, "facility_id")
+        return hours.withColumn("power_date", F.to_date("hour_start"))
 
+    def handle(messages: DataFrame, number: int) -> None:
+        bronze.refresh(figures, bronze.append(messages, number), build)
 
-def decode_measurements(feed: DataFrame) -> DataFrame:
-    """Each message with its typed fields, and a ``reason`` if it cannot be used."""
-    reason = (
-        F.when(F.expr("sensor_id IS NULL OR facility_id IS NULL"), "unidentified")
-        .when(F.isnull("measured_at"), "unreadable_time")
-        .when(F.expr("(power_kw >= 0) IS NOT TRUE"), "invalid_power")
-    )
-    return (
-        feed.select("offset", F.col("value").cast("string"))
-        .transform(with_column_once, "message", F.from_json("value", _MESSAGE))
-        .select("offset", "value", "message.*")
-        .withColumns(
-            {"measured_at": parse_wall_clock("measured_at"), "power_kw": parse_number("power_kw")}
-        )
-        .withColumns({"reason": reason, "power_date": F.to_date("measured_at")})
-    )
-
-
-def hourly_power(measurements: DataFrame, facilities: DataFrame) -> DataFrame:
-    """The power draw of each known facility per hour.
-
-    Of several usable messages about one sensor and time, the last counts. ``avg_power_kw`` adds up
-    the sensors' hourly means, so a sensor that reports more often does not weigh more.
-    """
-    hours = (
-        measurements.where("reason IS NULL")
-        .groupBy("facility_id", "sensor_id", "measured_at")
-        .agg(F.max_by("power_kw", "offset").alias("kw"))
-        .groupBy("facility_id", "sensor_id", hour_start("measured_at").alias("hour_start"))
-        .agg(F.count("*").alias("n"), F.avg("kw").alias("mean_kw"), F.max("kw").alias("max_kw"))
-        .groupBy("facility_id", "hour_start")
-        .agg(
-            F.count("*").alias("sensors"),
-            F.sum("n").alias("measurements"),
-            F.sum("mean_kw").alias("avg_power_kw"),
-            F.max("max_kw").alias("peak_sensor_kw"),
-        )
-    )
-    known = keep_known(hours, facilities, "hour_start")
-    return known.withColumn("power_date", F.to_date("hour_start"))
+    decoded = sensors.decode_messages(stream_input(spark, data_dir, "sensor_messages"))
+    dated = decoded.withColumn("power_date", utc_date("measured_at"))
+    run_batches(dated, handle, lake.checkpoint("power_sensors"))
+    return figures.read().drop("power_date")

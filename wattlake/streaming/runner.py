@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from wattlake.settings import Settings
 
@@ -21,53 +22,55 @@ NO_BATCH = -1
 _setting_up = threading.Lock()
 
 
-def run_query(
-    spark: SparkSession,
-    writer: DataStreamWriter,
+def run_batches(
+    stream: DataFrame,
+    handle: BatchHandler,
     checkpoint: str,
+    output_mode: str = "append",
     state_partitions: int | None = None,
+    follows_clock: bool = False,
 ) -> None:
-    """Run a query until its input is used up, or until it is stopped if an interval is set.
+    """Pass each micro-batch and its number to ``handle``.
+
+    The stream runs until its input is used up, or until it is stopped if an interval is set. A
+    batch counts as consumed only once ``handle`` returns; after a stop it comes again with the
+    same number and rows, so ``handle`` must be safe to repeat. If nothing has arrived, it gets one
+    empty batch, which creates missing tables. A handler that ``follows_clock`` also gets an empty
+    batch at every interval, since a silent input triggers none.
 
     A stateful query commits one store per shuffle partition in every batch. ``state_partitions``
     gives one with little state fewer of them than the session has.
     """
+    spark, handled, one_at_a_time = stream.sparkSession, threading.Event(), threading.Lock()
+
+    def handle_in_turn(batch: DataFrame, number: int) -> None:
+        with one_at_a_time:
+            handled.set()
+            handle(batch, number)
+
+    def handle_nothing() -> None:
+        handle_in_turn(spark.createDataFrame([], stream.schema).limit(0), NO_BATCH)
+
     interval = Settings.of(spark).trigger_interval
+    tick = _seconds(spark, interval) if interval and follows_clock else None
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    with _setting_up:
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_in_turn)
     with _shuffle_partitions(spark, state_partitions) if state_partitions else nullcontext():
         query = writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
     try:
+        while tick and not query.awaitTermination(tick):
+            handle_nothing()
         query.awaitTermination()
     finally:
         query.stop()
+    if not handled.is_set():
+        handle_nothing()
 
 
-def run_batches(
-    stream: DataFrame,
-    handle: BatchHandler,
-    checkpoint: str,
-    output_mode: str = "append",
-    state_partitions: int | None = None,
-) -> None:
-    """Pass each micro-batch and its number to ``handle``.
-
-    A batch counts as consumed only once ``handle`` returns; after a stop it comes again with the
-    same number and rows, so ``handle`` must be safe to repeat. If nothing has arrived, it gets one
-    empty batch, which creates missing tables and lets results that depend on the clock move on.
-    """
-    handled = False
-
-    def handle_and_note(batch: DataFrame, number: int) -> None:
-        nonlocal handled
-        handled = True
-        handle(batch, number)
-
-    spark = stream.sparkSession
-    with _setting_up:
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_note)
-    run_query(spark, writer, checkpoint, state_partitions)
-    if not handled:
-        handle(spark.createDataFrame([], stream.schema).limit(0), NO_BATCH)
+def _seconds(spark: SparkSession, interval: str) -> int:
+    length = spark.range(1).select(F.expr(f"INTERVAL '{interval}'")).first()[0]
+    return max(math.ceil(length.total_seconds()), 1)
 
 
 @contextmanager
