@@ -26,7 +26,8 @@ from xxhash import xxh32_intdigest
 
 from wattlake.llm.corpus import identified, row_identity, text_bytes
 from wattlake.llm.tasks import Blocks, map_blocks, per_document
-from wattlake.operators.joins import lookup
+from wattlake.operators.joins import salted_join
+from wattlake.operators.skew import hot_keys
 from wattlake.scratch import materialize
 
 _WIDE_SEPARATOR = re.compile(r"[^\x00-\x7f\w]")
@@ -155,16 +156,13 @@ def _matching_windows(
         row_identity(id_col, text_col).alias("row"), text_bytes(text_col).alias("text")
     )
     row_type = texts.schema["row"].dataType.simpleString()
-    hits = map_blocks(
-        texts,
-        partial(_find_hits, seeds, bits),
-        f"row {row_type}, position int, seed long, context array<int>",
-    )
+    hit_type = f"row {row_type}, position int, seed long, context array<int>"
+    hits = materialize(map_blocks(texts, partial(_find_hits, seeds, bits), hit_type))
     # The context begins a window before the hit, and is null beyond the ends of the text.
     aligned = f"slice(context, {seeds.window} - offset + 1, size(tokens))"
     differing = f"zip_with({aligned}, tokens, (ours, theirs) -> int(ours <> theirs))"
     return (
-        lookup(hits, index, "seed", "inner", spread_by="row")
+        salted_join(hits, index, ["seed"], hot_keys(hits, ["seed"]), spread_by="row")
         .selectExpr(
             "row",
             "position - offset AS start",
