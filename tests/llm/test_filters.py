@@ -85,7 +85,7 @@ def test_files_inherit_from_the_nearest_licence_file(spark):
         ("a/lib/COPYING", gpl, "GPL-3.0", "license_file", "a/lib/COPYING"),
         ("a/lib/LICENSE", gpl, "GPL-3.0", "license_file", "a/lib/LICENSE"),
         *[("a/lib/f.c", None, "GPL-3.0", "inherited", "a/lib/COPYING")] * 2,
-        ("a/library/f.c", "", "MIT", "inherited", "a/LICENSE.md"),
+        ("a/library/license.py", "", "MIT", "inherited", "a/LICENSE.md"),
         ("a/odd/LICENSE", "Ask us first.", None, "license_file", "a/odd/LICENSE"),
         ("a/odd/f.c", "", None, "inherited", "a/odd/LICENSE"),
         ("b/f.c", "", None, None, None),

@@ -55,8 +55,8 @@ def test_benchmark_contamination(spark, sample_dir, texts):
     assert by_id(result) == {key: (tokens > 0, tokens) for key, tokens in covered.items()}
 
 
-def test_sequence_packing(spark, sample_dir, texts):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE))
+def test_sequence_packing(spark, sample_dir, texts, tokenizer_dir):
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, jobs.TOKENIZER_FILE))
     expected = []
     for doc_id, text in texts.items():
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [1], "<u4")
@@ -125,9 +125,9 @@ def test_repeated_byte_report(spark, sample_dir, texts):
     assert by_id(jobs.repeated_byte_report(spark, sample_dir)) == expected
 
 
-def test_toxicity_scores_on_held_out_documents(spark, sample_dir):
+def test_toxicity_scores_on_held_out_documents(spark, samples):
     # The smaller samples have next to no toxic examples in three of their four languages.
-    data_dir = os.path.join(os.path.dirname(sample_dir), "sf0.1")
+    data_dir = os.path.join(samples, "sf0.1")
     scores = by_id(jobs.toxicity_scores(spark, data_dir))
     assert len(scores) == len(table(data_dir, "documents"))
     for doc_id, (held_out, score, predicted) in scores.items():

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import random
 
 import numpy as np
@@ -17,10 +16,6 @@ from wattlake.llm.packing import OpenBins, assemble_sequences, pack_pieces
 from wattlake.llm.tokenization import tokenize_into_pieces
 
 
-def tokenizer_file(name="word_bpe_49k.json"):
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 20)), st.integers(1, 4))
 def test_the_bitset_packer_equals_a_plain_list_of_open_bins(lengths, max_open):
@@ -56,10 +51,10 @@ def test_several_shards_waste_next_to_nothing(spark):
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_sequences_unpack_to_the_ids_of_every_row(spark, name):
+def test_sequences_unpack_to_the_ids_of_every_row(spark, tokenizer_dir, name):
     texts = [None, "", " \n", "It's 12\u00a0ÉTÉS \u0301x\x1c🙂 <|endoftext|>.", prose(0, 20_000)]
     rows = [*enumerate([*texts, "a " * 63, "a " * 64]), (None, "no id"), (9, "twice"), (9, "twice")]
-    pieces = tokenize_into_pieces(documents(spark, rows), tokenizer_file(name), 64, end_id=1)
+    pieces = tokenize_into_pieces(documents(spark, rows), f"{tokenizer_dir}/{name}", 64, end_id=1)
 
     unpacked = []
     for sequence in assemble_sequences(pack_pieces(pieces, 64)).collect():
@@ -68,13 +63,14 @@ def test_sequences_unpack_to_the_ids_of_every_row(spark, name):
         for offset, length, doc_id, piece in sequence.pieces:
             unpacked.append((doc_id, piece, ids[offset : offset + length]))
 
-    expected, tokenizer = [], Tokenizer.from_file(tokenizer_file(name))
+    expected, tokenizer = [], Tokenizer.from_file(f"{tokenizer_dir}/{name}")
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         expected += [(doc_id, at // 64, ids[at : at + 64]) for at in range(0, len(ids), 64)]
     assert sorted(unpacked, key=str) == sorted(expected, key=str)
 
 
-def test_an_empty_corpus_gives_no_pieces(spark):
-    pieces = tokenize_into_pieces(documents(spark, []), tokenizer_file(), 64, end_id=1)
+def test_an_empty_corpus_gives_no_pieces(spark, tokenizer_dir):
+    tokenizer = f"{tokenizer_dir}/word_bpe_49k.json"
+    pieces = tokenize_into_pieces(documents(spark, []), tokenizer, 64, end_id=1)
     assert pack_pieces(pieces, 64).collect() == []

@@ -11,6 +11,8 @@ from tests.helpers import values
 from tests.llm.corpora import prose, with_clashing_columns
 from wattlake.scratch import materialize
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 DOCUMENT = pa.schema(
     [("doc_id", pa.int64()), *((name, pa.string()) for name in ("text", "lang", "source"))]
 ).append(pa.field("n_chars", pa.int64()))

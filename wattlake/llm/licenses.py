@@ -21,7 +21,10 @@ from wattlake.scratch import materialize
 
 MIN_SIMILARITY = 0.6
 
-_LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying|copyright)(?:[._-][^/]*)?$"
+_LICENSE_FILE = (
+    r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying|copyright)"
+    r"(?:[_-][^/.]*(?:\.[0-9]+)?)?(?:\.(?:html|lesser|lib|md|rst|txt))?$"
+)
 # Every notice has one of these.
 _CUES = ("copyright", "licence", "license", "public domain", "released under", "rights reserved")
 
