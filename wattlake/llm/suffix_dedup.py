@@ -17,37 +17,37 @@ Hashes only select and route suffixes; what is removed is decided on the bytes.
 
 from __future__ import annotations
 
+import io
 import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
 from wattlake.llm.repeats import DistinctTexts, Places, coverage, runs_of, shared_places
-from wattlake.llm.sorted_runs import front_code, merge_runs
+from wattlake.llm.sorted_runs import Coded, front_code, merge_runs
 from wattlake.llm.tasks import Blocks, map_blocks, per_document, rows_in
 
 WINDOW_BYTES = 100
 TEXT_BYTES_PER_BUCKET = 4 * 2**20
 
-_BATCH_CROWD = 8
-_CORPUS_CROWD = 1024
+# A gram is crowded if it alone would double a bucket, or has one in 8,000 of a batch's minimizers.
+_CORPUS_CROWD = 50_000
+_BATCH_CROWD = 128
 _SEGMENT_BYTES = 2**18
 _SUFFIXES_PER_FLUSH = 200_000
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 _SPAN = "node long, start int, end int"
-_EXCHANGED = """
-    bucket long,
-    run array<struct<shared:int, tail:binary, before:binary, node:long, position:int>>,
-    settled array<struct<node:long, start:int, end:int>>
-"""
+_EXCHANGED = "bucket long, run binary, settled array<struct<node:long,start:int,end:int>>"
 _RESULT = "n_removed long, removed array<struct<start:int,end:int>>, kept binary"
 
 
@@ -142,6 +142,31 @@ def _sampled_grams(window: int, text: bytes) -> Places:
     return positions, np.frombuffer(keys, np.int64).reshape(-1, 1)
 
 
+class _Run(NamedTuple):
+    """Sorted suffixes: front-coded, with the bytes before each and its node and position."""
+
+    coded: list[Coded]
+    befores: list[bytes]
+    nodes: np.ndarray
+    positions: np.ndarray
+
+    def pack(self) -> bytes:
+        """The number of suffixes, five columns of numbers and then all bytes, compressed."""
+        shared, tails = zip(*self.coded)
+        pieces = [*tails, *self.befores]
+        numbers = chain([len(tails)], shared, self.nodes, self.positions, map(len, pieces))
+        return zstandard.compress(b"".join([np.fromiter(numbers, "<i8").tobytes(), *pieces]))
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> _Run:
+        stream = io.BytesIO(zstandard.decompress(packed))
+        count = int.from_bytes(stream.read(8), "little")
+        shared, nodes, positions = np.frombuffer(stream.read(3 * 8 * count), "<i8").reshape(3, -1)
+        sizes = np.frombuffer(stream.read(2 * 8 * count), "<i8")
+        pieces = list(map(stream.read, sizes.tolist()))
+        return cls(list(zip(shared.tolist(), pieces)), pieces[count:], nodes, positions)
+
+
 class _RunBuffer:
     """The suffixes that a task has yet to send. They must be added in the order of the corpus."""
 
@@ -168,13 +193,12 @@ class _RunBuffer:
 
     def rows(self) -> tuple[list, list, list]:
         """Per bucket, a front-coded sorted run and some of the repeats that are already settled."""
-        buckets = sorted({*self._suffixes, *self._settled})
-        runs = []
-        for bucket in buckets:
-            suffixes = sorted(self._suffixes.pop(bucket, ()))
-            coded = front_code(suffix[0] for suffix in suffixes)
-            runs.append([code + suffix[1:] for code, suffix in zip(coded, suffixes)])
-        return buckets, runs, [self._settled[bucket] for bucket in buckets]
+        runs = {}
+        for bucket, entries in self._suffixes.items():
+            suffixes, *places = zip(*sorted(entries))
+            runs[bucket] = _Run(list(front_code(suffixes)), *places).pack()
+        buckets = sorted({*runs, *self._settled})
+        return buckets, list(map(runs.get, buckets)), [self._settled[bucket] for bucket in buckets]
 
     def _is_new(self, node: int, text: bytes, start: int, end: int) -> bool:
         """Note a stretch of text. One that this task saw before is a repeat without any sorting."""
@@ -209,32 +233,29 @@ def _sorted_runs(window: int, buckets: int, blocks: Blocks) -> Iterator[tuple]:
 
 def _repeats_in_bucket(window: int, rows: pa.Table) -> pa.Table:
     settled = pa.Table.from_struct_array(rows["settled"].combine_chunks().flatten())
-    runs = rows["run"].combine_chunks()
-    suffixes = runs.flatten()
-    if not len(suffixes):
+    runs = [_Run.unpack(packed) for packed in rows["run"].drop_null().to_pylist()]
+    if not runs:
         return settled
 
-    bounds = [0, *np.cumsum(runs.value_lengths().to_numpy()).tolist()]
-    coded = list(zip(suffixes.field("shared").to_pylist(), suffixes.field("tail").to_pylist()))
-    merged = merge_runs([coded[start:end] for start, end in pairwise(bounds)])
-    origins, common = np.fromiter(merged, (np.int64, 2), len(coded)).T
+    origins, common = np.fromiter(merge_runs([run.coded for run in runs]), (np.int64, 2)).T
     # Each run keeps its order in the merge, so sorting by run restores the order of arrival.
     ranks = np.argsort(origins, kind="stable")
-    depths = np.array([shared + len(tail) for shared, tail in coded])
-    spans = _later_windows(window, suffixes, depths, ranks, common)
+    spans = _later_windows(window, runs, ranks, common)
     return pa.concat_tables([settled, pa.table(list(spans), schema=settled.schema)])
 
 
 def _later_windows(
-    window: int, suffixes: pa.StructArray, depths: np.ndarray, ranks: np.ndarray, common: np.ndarray
+    window: int, runs: list[_Run], ranks: np.ndarray, common: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The node, start and end of the repeated windows around each suffix that has any.
 
     ``ranks`` gives each suffix's place in sorted order, and ``common`` the common-prefix lengths
     in that order. The windows around one suffix all overlap, so one span covers its repeated ones.
     """
-    nodes, positions = suffixes.field("node").to_numpy(), suffixes.field("position").to_numpy()
-    backwards = [before[::-1] for before in suffixes.field("before").to_pylist()]
+    nodes = np.concatenate([run.nodes for run in runs])
+    positions = np.concatenate([run.positions for run in runs])
+    depths = np.array([shared + len(tail) for run in runs for shared, tail in run.coded])
+    backwards = [before[::-1] for run in runs for before in run.befores]
     leads = np.array([len(before) for before in backwards])
     back_order = sorted(range(len(backwards)), key=backwards.__getitem__)
     back_ranks = np.argsort(back_order)
