@@ -17,7 +17,7 @@ from wattlake.sources.inputs import read_input_as_stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the data folder's labelled documents, calls toxic.
 
-    Each row is judged by its whole text alone. Null and empty texts stay.
+    Each row is judged by its whole text alone. Null and empty texts count as harmless ones do.
     """
     model = jobs.toxicity_classifier(
         read_input_as_stored(spark, sf_dir, "documents"),
