@@ -103,8 +103,8 @@ def stop_while_writing() -> Iterator[Callable[[Table], None]]:
         return write_and_stop
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(Table, "overwrite_partitions", stopping(Table.overwrite_partitions))
-        patch.setattr(Table, "replace", stopping(Table.replace))
+        for method in ("append", "overwrite_partitions", "replace"):
+            patch.setattr(Table, method, stopping(getattr(Table, method)))
         yield lambda table: doomed.update({table.path: True})
 
 

@@ -187,14 +187,18 @@ def assert_same_rows(
 
 @contextmanager
 def session_conf(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Set options that are otherwise unset for the length of a block."""
+    """Set options for the length of a block."""
+    usual = {key: spark.conf.get(key, None) for key in conf}
     for key, value in conf.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in conf:
-            spark.conf.unset(key)
+        for key, value in usual.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def data_files(folder: Path | str) -> set[str]:

@@ -12,6 +12,7 @@ from tests.helpers import add_files, at, data_files, delivery, input_frame, rows
 from wattlake.functions.hashing import hmac_key_blocks
 from wattlake.operators import envelopes, events, messages, polls, webhooks
 from wattlake.plans import events as jobs
+from wattlake.plans.replay import event_dead_letters
 from wattlake.schemas import TICKET_FIELDS
 from wattlake.settings import Settings
 from wattlake.sources.event_store import EventStore, UnknownSourceError
@@ -190,7 +191,7 @@ def test_reads_see_only_the_newest_batch_and_refuse_unknown_sources(spark, lake)
 
 
 def test_dead_letters_keep_the_original_bytes(spark, odd_dir, lake):
-    jobs.event_dead_letters(spark, odd_dir, output_dir=lake.folder)
+    event_dead_letters(spark, odd_dir, output_dir=lake.folder)
     letters = lake.table("event_dead_letters").read().where("channel = 'webhook'")
     sent = spark.read.parquet(f"{odd_dir}/webhook_deliveries.parquet")
     bodies = dict(values(sent, "delivery_id", "body"))

@@ -6,6 +6,8 @@ import pytest
 
 from tests.helpers import assert_same_rows, load_sql, rows_of, run_sql
 from wattlake.jobs import all_jobs
+from wattlake.operators import skew
+from wattlake.session import with_conf
 from wattlake.sql_specs import statement_names
 
 JOBS = all_jobs()
@@ -38,3 +40,20 @@ def test_job_matches_its_sql(request, results, job, data):
 @pytest.mark.parametrize("job", sorted(set(JOBS) - set(STATED_JOBS) - TESTED_APART))
 def test_job_without_sql_returns_nothing_for_no_input(results, job, data):
     assert results[job, data].result() == []
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "energy_silver",
+        "billing_daily_movements",
+        "customer_energy_allocation",
+        "revenue_at_sla_risk",
+        "demand_capacity_asof",
+        "quarantine_reprocess",
+    ],
+)
+def test_job_matches_its_sql_with_hot_keys_and_no_broadcasts(spark, odd_dir, monkeypatch, job):
+    monkeypatch.setattr(skew.hot_keys, "__defaults__", (3, None))
+    as_if_large = with_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_same_rows(rows_of(JOBS[job](as_if_large, odd_dir)), run_sql(load_sql(job), odd_dir))

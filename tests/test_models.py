@@ -257,3 +257,9 @@ def test_forecasts_fall_back_without_training_data(spark, odd_dir, tmp_path):
     one_outcome = views.capacity_summary.withColumn("sla_tier", F.lit("gold"))
     risks = sla_risk.train_and_forecast(one_outcome, str(tmp_path))
     assert set(values(risks, "risk_score")) == {0.5}
+
+
+def test_the_roc_area_tells_the_closest_scores_apart(spark):
+    scores = [(0.50001, False), (0.50002, True), (0.50002, False), (0.50003, True), (0.9, None)]
+    scored = frame(spark, "risk_score double, next_day_at_risk boolean", scores)
+    assert rows_of(sla_risk.forecast_quality(scored)) == [{"judged_rows": 4, "roc_auc": 3.5 / 4}]

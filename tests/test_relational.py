@@ -14,9 +14,10 @@ from hypothesis import strategies as st
 from tests.helpers import assert_same_rows, frame, rows_of, session_conf, values
 from wattlake.operators.components import component_roots
 from wattlake.operators.history import version_history
-from wattlake.operators.joins import asof_join, join_back, lookup
+from wattlake.operators.joins import asof_join, join_back, lookup, salted_join, spread_join
 from wattlake.operators.ranking import exact_percentiles, first_rows, keep_first, value_ranks
 from wattlake.operators.regression import fit_least_squares
+from wattlake.operators.skew import hot_keys
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 keys = st.sampled_from(["a", "b"])
@@ -50,6 +51,16 @@ def test_a_dimension_too_large_to_broadcast_gives_the_same_rows(spark, how, spre
         assert_same_rows(rows_of(salted), rows_of(facts.join(dimension, "k", how)))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_joins_that_spread_a_hot_key_give_the_same_rows(spark, how):
+    facts = frame(spark, "n int, k string", list(enumerate(["hot"] * 50 + ["b", "gone", None])))
+    per_key = frame(spark, "k string, label string", [("hot", "H"), ("b", "B"), ("idle", "I")])
+    is_hot, expected = hot_keys(facts, ["k"], max_rows=10), rows_of(facts.join(per_key, "k", how))
+    assert set(values(facts.where(is_hot), "k")) == {"hot"}
+    assert_same_rows(rows_of(salted_join(facts, per_key, ["k"], is_hot, "n", how)), expected)
+    assert_same_rows(rows_of(spread_join(facts, per_key, ["k"], "n", how)), expected)
+
+
 def test_null_keys_can_be_made_to_match(spark):
     left = frame(spark, "k string, l int", [(None, 1), ("", 2)])
     right = frame(spark, "k string, r int", [(None, 9)])

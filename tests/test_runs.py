@@ -137,13 +137,15 @@ def test_a_refresh_rewrites_only_the_dates_that_recent_rows_touch(
 
 
 def test_a_late_rfi_event_splits_a_period_and_repeats_change_nothing(spark, lake):
-    def merge(batch_id, *changes):
+    def merge(*changes):
         rows = [("procore", "p", "1", f"2025-03-0{day}T00Z", status) for day, status in changes]
         ddl = "source string, project_id string, rfi_id string, updated_at string, status string"
-        support.merge_rfi_events(lake, frame(spark, ddl, rows), batch_id)
-        return values(lake.table("rfi_status_history").read(), "period_number", "status")
+        history = support.merge_rfi_events(lake, frame(spark, ddl, rows))
+        return values(history, "period_number", "status")
 
-    assert merge("a", (2, "open"), (6, "Open")) == [(1, "open")]
+    assert merge((2, "open"), (6, "Open")) == [(1, "open")]
     periods = list(enumerate(["draft", "open", "closed", "open"], 1))
-    assert merge("b", (4, "closed"), (1, "draft")) == periods
-    assert merge("c", (4, "closed"), (1, "draft")) == periods
+    assert merge((4, "closed"), (1, "draft")) == periods
+    files = data_files(lake.folder)
+    assert merge((4, "closed"), (1, "draft")) == periods
+    assert data_files(lake.folder) == files

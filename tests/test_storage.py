@@ -7,9 +7,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.helpers import data_files, frame, values
-from wattlake import scratch
-from wattlake.sources.batches import BatchLog, content_name
+from tests.helpers import data_files, frame, session_conf, values
+from wattlake import scratch, settings
+from wattlake.sources.batches import BatchLog, CellLog, ChangeLog, content_name
 from wattlake.sources.tables import Table
 
 FIRST, SECOND = date(2025, 3, 1), date(2025, 3, 2)
@@ -58,13 +58,21 @@ def test_a_repeated_batch_replaces_itself(spark, tmp_path, rows):
     assert values(log.read([str(FIRST)]), "item") == ["a", "b"]
 
 
-def test_a_key_stays_with_the_day_that_it_was_first_stored_under(spark, tmp_path, rows):
-    log = BatchLog(spark, str(tmp_path), "day")
-    first = rows((SECOND, "old"))
-    second = rows((FIRST, "old"), (FIRST, "new"), (SECOND, "new"))
-    for batch, number in [(first, 0), (second, 1), (second, 1), (first, 0)]:
-        log.append_by_key(batch, ["item"], number)
-    assert values(log.read(), "item", "day") == [("new", FIRST)] * 2 + [("old", SECOND)] * 2
+def test_cells_keep_the_number_of_buckets_that_they_began_with(spark, tmp_path, rows):
+    batch = rows(*[(FIRST, str(number)) for number in range(40)])
+    with session_conf(spark, {settings.MERGE_BUCKETS: "2"}):
+        cells = CellLog(spark, f"{tmp_path}/log", "day", "item").append(batch, 0)
+    assert cells == [f"{FIRST}/0", f"{FIRST}/1"]
+    assert CellLog(spark, f"{tmp_path}/log", "day", "item").append(batch, 1) == cells
+
+
+def test_a_change_log_gives_each_key_the_rows_of_its_last_batch(spark, tmp_path, rows):
+    table = ChangeLog(spark, str(tmp_path), ["day"])
+    table.put(rows((FIRST, "old"), (SECOND, "kept")), 9)
+    for _ in range(2):
+        table.put(rows((FIRST, "new"), (FIRST, "newer")), 10)
+    assert values(table.read(), "item") == ["kept", "new", "newer"]
+    assert table.next_number() == 11
 
 
 def test_content_names_ignore_order_but_not_repeats(rows):

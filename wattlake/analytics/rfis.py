@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -28,14 +27,14 @@ def status_events(events: DataFrame) -> DataFrame:
     )
 
 
-def status_history(events: DataFrame, key: Sequence[str] = RFI_KEY) -> DataFrame:
+def status_history(events: DataFrame) -> DataFrame:
     """One row per RFI and period of one status, from :func:`status_events` in any order.
 
     Of several statuses at one instant, the alphabetically first counts.
     """
-    instants = events.groupBy(*key, "updated_at").agg(F.min("status").alias("status"))
-    return version_history(instants, key, "updated_at", "status").selectExpr(
-        *key,
+    instants = events.groupBy(*RFI_KEY, "updated_at").agg(F.min("status").alias("status"))
+    return version_history(instants, RFI_KEY, "updated_at", "status").selectExpr(
+        *RFI_KEY,
         "version_number AS period_number",
         "status",
         "valid_from",

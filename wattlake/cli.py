@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from wattlake import settings
@@ -24,11 +24,11 @@ _OPTION_KINDS: dict[str, dict[str, Any]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's keyword parameters."""
     parser = argparse.ArgumentParser(prog="wattlake", description="Run a lakehouse job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in _commands().items():
+    for name, job in (jobs or _lakehouse_jobs()).items():
         purpose = inspect.getdoc(job) or name
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         for folder in _folders(job):
@@ -46,9 +46,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, commands: Mapping[str, Job] | None = None) -> None:
     """Run one job, then save its result or show the start of it."""
-    args = build_parser().parse_args(argv)
+    commands = commands or _lakehouse_jobs()
+    args = build_parser(commands).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wattlake").setLevel(logging.INFO)
 
@@ -57,7 +58,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.run_time:
         spark.conf.set(settings.RUN_TIME, args.run_time)
 
-    job = _commands()[args.job]
+    job = commands[args.job]
     options = {option.name: getattr(args, option.name) for option in _options(job)}
     result = job(spark, *[getattr(args, folder) for folder in _folders(job)], **options)
     if args.save:
@@ -66,7 +67,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def _commands() -> dict[str, Job]:
+def _lakehouse_jobs() -> dict[str, Job]:
     return all_jobs() | stored_jobs()
 
 

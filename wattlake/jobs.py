@@ -5,7 +5,8 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,20 +17,16 @@ Job = Callable[..., DataFrame]
 
 def all_jobs() -> dict[str, Job]:
     """The jobs that start from the input tables: the public functions of ``(spark, data_dir)``."""
-    return _functions_of("data_dir")
+    return jobs_in(_job_modules(), "data_dir")
 
 
 def stored_jobs() -> dict[str, Job]:
     """The jobs that work on an output folder: the public functions of ``(spark, lake_dir)``."""
-    return _functions_of("lake_dir")
+    return jobs_in(_job_modules(), "lake_dir")
 
 
-def _functions_of(folder: str) -> dict[str, Job]:
-    modules = [
-        importlib.import_module(module.name)
-        for package in (plans, streaming)
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
+def jobs_in(modules: Iterable[ModuleType], folder: str) -> dict[str, Job]:
+    """The public functions of some modules that take a session and then the named folder."""
     return {
         name: function
         for module in modules
@@ -39,3 +36,11 @@ def _functions_of(folder: str) -> dict[str, Job]:
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", folder]
     }
+
+
+def _job_modules() -> list[ModuleType]:
+    return [
+        importlib.import_module(module.name)
+        for package in (plans, streaming)
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]

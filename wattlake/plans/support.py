@@ -5,11 +5,15 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattlake.analytics import rfis, tickets
-from wattlake.functions.times import utc_date
 from wattlake.plans.views import Views
+from wattlake.scratch import materialize
 from wattlake.sources.lakehouse import Lakehouse
+from wattlake.sources.tables import partitions_of
+
+_RFI_BUCKETS = 32
 
 
 def ticket_channel_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +44,8 @@ def rfi_status_history(
 ) -> DataFrame:
     """Merge the queued and then the polled RFI events into a stored history of status periods."""
     lake, views = Lakehouse(spark, output_dir), Views(spark, data_dir)
-    merge_rfi_events(lake, views.queued_events, views.batch_name("queue_messages"))
-    merge_rfi_events(lake, views.polled_events, views.batch_name("rfi_responses"))
-    return lake.table("rfi_status_history").read().drop("cohort_date")
+    merge_rfi_events(lake, views.queued_events)
+    return merge_rfi_events(lake, views.polled_events)
 
 
 def rfi_open_aging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +55,23 @@ def rfi_open_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return rfis.open_aging(rfis.status_history(events), views.run_time)
 
 
-def merge_rfi_events(lake: Lakehouse, events: DataFrame, batch_id: int | str) -> None:
-    """Bring the stored RFI history up to date with a batch of events. Repeats change nothing.
+def merge_rfi_events(lake: Lakehouse, events: DataFrame) -> DataFrame:
+    """Bring the stored RFI history up to date with a batch of events, and return it.
 
-    The events are kept beside the periods, because a late one can split a period in two.
+    The distinct events are kept beside the periods, because a late one can split a period in two.
+    They are filed by the hash of their RFI, so a batch reads only its own RFIs' buckets. Only the
+    RFIs with a new event get new periods, and the events are added last, so a repeat changes
+    nothing and a rerun completes a merge that was stopped.
     """
-    received = lake.log("rfi_status_log", "cohort_date")
+    key, received = list(rfis.RFI_KEY), lake.table("rfi_status_events")
+    history = lake.change_log("rfi_status_history", key)
+    bucket = F.pmod(F.xxhash64(*key), F.lit(_RFI_BUCKETS))
     statuses = rfis.status_events(events).distinct()
-    dated = statuses.withColumn("cohort_date", utc_date("updated_at"))
-    cohorts = received.append_by_key(dated, rfis.RFI_KEY, batch_id)
-    periods = rfis.status_history(received.read(cohorts), [*rfis.RFI_KEY, "cohort_date"])
-    lake.table("rfi_status_history").rebuild_partitions(periods, cohorts)
+    new = affected = materialize(statuses.withColumn("rfi_bucket", bucket))
+    if received.exists():
+        stored = received.read(partitions_of(new, "rfi_bucket"))
+        new = materialize(new.subtract(stored))
+        affected = stored.join(new, key, "semi").unionByName(new)
+    history.put(rfis.status_history(affected.drop("rfi_bucket")), history.next_number())
+    received.append(new)
+    return history.read()

@@ -19,7 +19,6 @@ from wattlake.operators import (
     webhooks,
 )
 from wattlake.settings import Settings
-from wattlake.sources.batches import content_name
 from wattlake.sources.inputs import read_input
 
 
@@ -36,11 +35,6 @@ class Views:
         """An input table."""
         return read_input(self.spark, self.data_dir, table)
 
-    def batch_name(self, table: str) -> str:
-        """A name for an input table's present rows as one batch, from their ids."""
-        rows = self.input(table)
-        return f"{table}_{content_name(rows.select(rows.columns[0]))}"
-
     def of_known_facilities(self, result: DataFrame) -> DataFrame:
         """Drop unknown facilities from a per-facility result.
 

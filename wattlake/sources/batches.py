@@ -14,17 +14,15 @@ rebuilds only its cell. Where Spark's state store already keeps the result of ea
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.hashing import row_hash
-from wattlake.operators.joins import fits_broadcast, join_back
-from wattlake.operators.ranking import keep_first
-from wattlake.session import cached
 from wattlake.settings import Settings
 from wattlake.sources import files
 from wattlake.sources.tables import BUCKET, Table, partition_name
@@ -56,30 +54,6 @@ class BatchLog:
         batch = rows.withColumn(_BATCH, F.lit(str(batch_id)))
         return self._table.overwrite_partitions(batch, clustered=clustered).partitions
 
-    def append_by_key(self, rows: DataFrame, key: Sequence[str], batch_id: int | str) -> list[str]:
-        """Like :meth:`append`, for entities such as tickets whose changes span many days.
-
-        All rows of a key are filed under the earliest day of the batch that first brought it. They
-        therefore meet in one partition, and a batch rewrites only the cohorts that it changes.
-        Finding a key's cohort takes a scan of the log's key columns.
-        """
-        with cached(rows):
-            sightings = rows.select(*key, self.day, F.lit(False).alias("_is_stored"))
-            if self._table.exists():
-                stored = self._table.read().where(F.col(_BATCH) != str(batch_id))
-                # Filling the cache replaces the estimate of the batch's size by its real size.
-                rows.count()
-                if fits_broadcast(batch_keys := rows.select(*key)):
-                    stored = stored.join(F.broadcast(batch_keys), list(key), "semi")
-                sightings = sightings.union(stored.select(*key, self.day, F.lit(True)))
-            home = F.coalesce(F.min(F.when(F.col("_is_stored"), F.col(self.day))), F.min(self.day))
-            homes = sightings.groupBy(*key).agg(home.alias(self.day))
-            return self.append(join_back(rows.drop(self.day), homes, key), batch_id)
-
-    def days(self) -> list[str]:
-        """The days that hold rows, in order."""
-        return self._table.partitions()
-
     def exists(self) -> bool:
         """Whether any batch has been stored, with or without rows."""
         return self._table.exists()
@@ -93,8 +67,8 @@ class BatchLog:
 class CellLog(BatchLog):
     """A log whose days are cut into cells by the hash of a key, as are the tables built from it.
 
-    Its methods take and return cell names in place of days. The number of cells per day is fixed
-    when the log is created.
+    Its methods take and return cell names in place of days. The number of cells per day is fixed,
+    for all logs of a folder, when the first of them is written.
     """
 
     def __init__(self, spark: SparkSession, path: str, day: str, key: str) -> None:
@@ -145,14 +119,14 @@ class CellLog(BatchLog):
 
     @cached_property
     def _buckets(self) -> int:
-        spark, path = self._table.spark, f"{self._table.path}/_buckets"
+        spark, path = self._table.spark, f"{posixpath.dirname(self._table.path)}/_buckets"
         if not files.exists(spark, path):
             files.create_text(spark, path, str(Settings.of(spark).merge_buckets))
         return int(files.read_text(spark, path))
 
 
 class ChangeLog:
-    """A table of one row per key, stored as the rows that each batch added or changed.
+    """A keyed table, stored as the new rows of the keys that each batch added or changed.
 
     A batch reads nothing and writes only its own changes, and the table never vanishes.
     """
@@ -175,5 +149,6 @@ class ChangeLog:
         self._table.overwrite_partitions(numbered, clustered=True)
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        return keep_first(self._table.read(), self._key, [F.desc(_BATCH)]).drop(_BATCH)
+        """The current rows of every key: those of the last batch that changed it."""
+        age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc(_BATCH)))
+        return self._table.read().withColumn("_age", age).where("_age = 1").drop("_age", _BATCH)

@@ -34,7 +34,7 @@ PARTITIONS = {
     "ticket_sessions": ("event_date",),
     "pending_polls": ("batch_id",),
     "silver_energy_merges": ("merge",),
-    "rfi_status_history": ("cohort_date",),
+    "rfi_status_events": ("rfi_bucket",),
 }
 
 
@@ -61,7 +61,7 @@ class Lakehouse:
         return CellLog(self.spark, self.path(name), day, key)
 
     def change_log(self, name: str, key: Sequence[str]) -> ChangeLog:
-        """A table of one row per ``key`` that is stored as each batch's changes."""
+        """A table with this ``key`` that is stored as each batch's changes."""
         return ChangeLog(self.spark, self.path(name), key)
 
     def checkpoint(self, stream: str) -> str:

@@ -74,6 +74,7 @@ def queue_polled_rfis(
     store, pending = EventStore(lake), lake.table("pending_polls")
     is_selected = F.lit(True) if project_ids is None else F.col("project_id").isin(*project_ids)
     selected = projects.where(is_selected)
+    counts: list[int] = []
 
     def enqueue(polled: DataFrame, batch: str) -> int:
         with cached(polls.poll_arrivals(polled, selected, lookback_hours)) as arrivals:
@@ -88,7 +89,6 @@ def queue_polled_rfis(
             pending.overwrite_partitions(waiting.withColumn("batch_id", F.lit(batch)))
         counts.append(enqueue(polled, batch))
 
-    counts = []
     if pending.exists():
         caught_up = lake.table("pending_polls_done")
         due = lookup(pending.read().drop("batch_id"), selected, "project_id", "semi")
