@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import os
 import shutil
+import sys
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -25,7 +26,17 @@ JVM_OPTIONS = (
     "-XX:ReservedCodeCacheSize=400m",
     "-XX:+UseParallelGC",
     "-Dfile.encoding=US-ASCII",
+    # Without its native library, Hadoop starts a process for every file that it creates.
+    *(["-Djdk.lang.Process.launchMechanism=vfork"] if sys.platform == "linux" else []),
 )
+# The default manager would start several more processes for every checkpoint file.
+QUICK_CHECKPOINTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +55,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.ui.showConsoleProgress": "false",
             settings.WEBHOOK_SECRET: SAMPLE_SECRET,
             settings.RUN_TIME: RUN_TIME.isoformat(),
+            settings.MERGE_BUCKETS: "2",
+            **QUICK_CHECKPOINTS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

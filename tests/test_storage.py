@@ -60,9 +60,9 @@ def test_a_repeated_batch_replaces_itself(spark, tmp_path, rows):
 
 def test_cells_keep_the_number_of_buckets_that_they_began_with(spark, tmp_path, rows):
     batch = rows(*[(FIRST, str(number)) for number in range(40)])
-    with session_conf(spark, {settings.MERGE_BUCKETS: "2"}):
+    with session_conf(spark, {settings.MERGE_BUCKETS: "3"}):
         cells = CellLog(spark, f"{tmp_path}/log", "day", "item").append(batch, 0)
-    assert cells == [f"{FIRST}/0", f"{FIRST}/1"]
+    assert cells == [f"{FIRST}/{bucket}" for bucket in range(3)]
     assert CellLog(spark, f"{tmp_path}/log", "day", "item").append(batch, 1) == cells
 
 

@@ -13,7 +13,7 @@ SELECT facility_id, min(report_date) AS gap_start, max(report_date) AS gap_end,
        count(*)::INT AS missing_days, gap_start > max(last_report) AS is_open
 FROM missed GROUP BY facility_id, gap
 UNION ALL
-SELECT facility_id, least((SELECT min(report_date) FROM capacity_summary), DATE '2025-03-18') AS since,
-       DATE '2025-03-18', (DATE '2025-03-19' - since)::INT, true
-FROM facilities
+SELECT facility_id, since, DATE '2025-03-18', (DATE '2025-03-19' - since)::INT, true
+FROM (SELECT *, least((SELECT min(report_date) FROM capacity_summary), DATE '2025-03-18') AS since
+      FROM facilities)
 ANTI JOIN (FROM capacity_summary WHERE report_date <= DATE '2025-03-19') USING (facility_id)
