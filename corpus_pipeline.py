@@ -40,8 +40,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and count the characters anew. All rows stay, and a null text is null."""
-    return pii.redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask personal data, and move ``n_chars`` by as much as that changes the text.
+
+    All rows stay, and those without personal data, null texts included, are unchanged.
+    """
+    length = F.zeroifnull(F.length("text"))
+    masked = pii.redact_personal_data(docs.withColumn("n_chars", F.col("n_chars") - length))
+    return masked.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
