@@ -33,7 +33,7 @@ CASES = [
 
 
 def write_data(folder, rows):
-    docs = [{"doc_id": doc_id, "text": text} for doc_id, text in rows]
+    docs = [{"doc_id": key, "text": text, "n_chars": len(text or "")} for key, text in rows]
     pq.write_table(pa.Table.from_pylist(docs, DOCUMENT), folder / "documents.parquet")
     labels = {"doc_id": range(100, 300), "toxic": [int(n % 5 == 0) for n in range(100, 300)]}
     pq.write_table(pa.table(labels), folder / "labels.parquet")
@@ -58,7 +58,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
 
     assert kept == [[None, 1, 1, 2, 4, 5, 6, 7], [None, 1, 4, 5, 6], *[[None, 1, 5, 6]] * 2]
     masked = values(docs.where("doc_id >= 5"), "text", "n_chars")
-    assert masked == [(None, None), ("Write to [EMAIL] today", 22)]
+    assert masked == [(None, 0), ("Write to [EMAIL] today", 22)]
     pieces = pack(spark, docs, data_dir)
     assert values(pieces.where("piece = 0"), "doc_id") == kept[-1]
 
