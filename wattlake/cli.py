@@ -26,7 +26,7 @@ _OPTION_KINDS: dict[str, dict[str, Any]] = {
 
 def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's keyword parameters."""
-    parser = argparse.ArgumentParser(prog="wattlake", description="Run a lakehouse job.")
+    parser = argparse.ArgumentParser(prog="wattlake", description="Run one job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in (jobs or _lakehouse_jobs()).items():
         purpose = inspect.getdoc(job) or name

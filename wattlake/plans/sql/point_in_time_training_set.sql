@@ -18,9 +18,10 @@ WITH winners AS (
     FROM snapshots WINDOW days AS (PARTITION BY facility_id, date ORDER BY day)
     QUALIFY day = date
 )
-SELECT * FROM features LEFT JOIN (
-    SELECT facility_id, measurement_date AS date, total_energy_mwh AS final_total_mwh,
-           lead(total_energy_mwh) OVER (PARTITION BY facility_id ORDER BY measurement_date)
-               AS target_next_day_demand_mwh
-    FROM facility_energy_kpis
-) USING (facility_id, date)
+SELECT *,
+       (SELECT total_energy_mwh FROM facility_energy_kpis k
+        WHERE k.facility_id = f.facility_id AND measurement_date = date) AS final_total_mwh,
+       (SELECT arg_min(total_energy_mwh, measurement_date) FROM facility_energy_kpis k
+        WHERE k.facility_id = f.facility_id AND measurement_date > date)
+           AS target_next_day_demand_mwh
+FROM features f
