@@ -13,6 +13,7 @@ from tests.helpers import (
     add_files,
     assert_same_rows,
     input_frame,
+    load_sql,
     rows_of,
     run_sql,
     values,
@@ -21,7 +22,7 @@ from wattlake.analytics import billing, tickets
 from wattlake.plans.billing import active_customers_approx, customer_account_linking
 from wattlake.plans.energy import demand_percentiles_approx
 from wattlake.plans.support import frequent_requesters_approx
-from wattlake.sql_specs import compose_sql, load_sql
+from wattlake.sql_specs import compose_sql
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
