@@ -6,6 +6,7 @@ those texts have the same content as some other place.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -69,22 +70,23 @@ class DistinctTexts:
 def shared_places(
     texts: DataFrame,
     find_places: Callable[..., Places],
-    key_words: int = 1,
+    key_bits: int = 64,
     batch_crowd: int = 2,
     corpus_crowd: int = 2,
 ) -> DataFrame:
     """Per ``node``, the ``positions`` of its places whose key some other place has too.
 
-    ``find_places`` gets the columns of ``texts`` after ``node``. The result also lists the
-    ``crowded`` positions among them: those whose key occurs ``batch_crowd`` times in one task's
-    batch of a million places, or ``corpus_crowd`` times in all.
+    ``find_places`` gets the columns of ``texts`` after ``node``, and a key is ``key_bits`` of each
+    digest that it returns. The result also lists the ``crowded`` positions: those whose key occurs
+    ``batch_crowd`` times in one task's batch of a million places, or ``corpus_crowd`` times in all.
 
     A key that is crowded within a batch needs no count. Only one of its places goes on to meet
     the other batches' and the rest scatter, so a hot key never fills a task.
     """
-    key = [f"key{word}" for word in range(key_words)]
+    key = [f"key{word}" for word in range(math.ceil(key_bits / 64))]
     fields = [*(f"{word} long" for word in key), "node long", "position int", "is_crowded boolean"]
-    places = map_blocks(texts, partial(_place_batches, find_places, batch_crowd), ", ".join(fields))
+    in_batches = partial(_place_batches, find_places, key_bits, batch_crowd)
+    places = map_blocks(texts, in_batches, ", ".join(fields))
     alike = Window.partitionBy(*key)
     weight = F.sum(F.when(F.col("is_crowded"), corpus_crowd).otherwise(1)).over(alike)
     crowded_position = F.when(F.col("weight") >= corpus_crowd, F.col("position"))
@@ -115,11 +117,13 @@ def runs_of(mask: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _place_batches(
-    find_places: Callable[..., Places], batch_crowd: int, blocks: Blocks
+    find_places: Callable[..., Places], key_bits: int, batch_crowd: int, blocks: Blocks
 ) -> Iterator[tuple[np.ndarray, ...]]:
     pending, size = [], 0
     for node, *arguments in rows_in(blocks):
-        positions, keys = find_places(*arguments)
+        positions, digests = find_places(*arguments)
+        keys = digests.copy()
+        keys[:, 0] <<= -key_bits % 64
         pending.append((np.full(len(positions), node), positions, keys))
         size += len(positions) + 1
         if size >= _PLACES_PER_BATCH:

@@ -5,7 +5,7 @@ the same distance of less than a period, both land on one of them. Short anchors
 those positions. Two equal windows then hold an equal anchor at the same offset, wherever they
 start, although only about a quarter of all positions is hashed and shuffled.
 
-A shared anchor is extended to the windows that contain it, and those are compared by 128-bit
+A shared anchor is extended to the windows that contain it, and those are compared by their
 digests. Occurrences are counted, never paired, so a passage costs the same each time it occurs.
 """
 
@@ -40,6 +40,11 @@ DIFFERENCE_COVERS = {
 # A longer period means fewer but shorter anchors, and short ones are shared by chance.
 _MIN_ANCHOR_SHARE = 0.4
 
+# Anchors that collide only cost a needless extension. Windows that collide would be removed; at
+# this width that has a chance below one in ten thousand for a corpus of 100 TB.
+_ANCHOR_BITS = 48
+_WINDOW_BITS = 96
+
 _RESULT = "n_words long, n_removed long, removed array<struct<start:int,end:int>>, kept binary"
 
 
@@ -61,9 +66,9 @@ def remove_repeated_windows(
         raise ValueError("window must be positive")
     period = max(p for p in DIFFERENCE_COVERS if window - p + 1 >= _MIN_ANCHOR_SHARE * window)
     corpus = DistinctTexts(docs, id_col, text_col)
-    anchors = shared_places(corpus.texts(), partial(_anchors, window, period))
+    anchors = shared_places(corpus.texts(), partial(_anchors, window, period), _ANCHOR_BITS)
     windows = shared_places(
-        corpus.texts(anchors.drop("crowded")), partial(_extend, window, period), key_words=2
+        corpus.texts(anchors.drop("crowded")), partial(_extend, window, period), _WINDOW_BITS
     )
     remove = per_document(partial(_remove, window), _RESULT)
     has_copies = F.expr("node IS NULL OR copies > 1")
