@@ -70,6 +70,22 @@ def test_sequences_unpack_to_the_ids_of_every_row(spark, tokenizer_dir, name):
     assert sorted(unpacked, key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("added", [[], ["word"], ["word. word"]])
+def test_ids_equal_the_tokenizers_however_words_are_spelled(spark, tokenizer_dir, tmp_path, added):
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
+    tokenizer.add_tokens(added)
+    tokenizer.save(path := str(tmp_path / "tokenizer.json"))
+    parts = ["word", "Word", "WORDS", "J", "\u030c", "İ", "Σ", "ß", "7", "'s", "'S", "endoftext"]
+    parts += [*".,;!?'-_$)", *" \t\n\x0b\x1c\u00a0\u2028\0", ". ", "<|", "|>"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(3000)]
+
+    pieces = tokenize_into_pieces(documents(spark, enumerate(texts)), path, 4096, end_id=1)
+    found = [np.frombuffer(ids, "<u4").tolist() for _, ids in values(pieces, "doc_id", "ids")]
+    assert found == [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tokenizer_dir):
     tokenizer = f"{tokenizer_dir}/word_bpe_49k.json"
     pieces = tokenize_into_pieces(documents(spark, []), tokenizer, 64, end_id=1)

@@ -5,7 +5,10 @@ from __future__ import annotations
 from array import array
 from collections.abc import Callable, Iterator
 from functools import partial
+from string import ascii_letters, punctuation
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +21,7 @@ ID_BYTES = 4
 
 _MEMO_WORDS = 500_000
 _MEMO_WORD_BYTES = 32
-_SPACING_PROBE = " It's  a\ttest,\n\nof 12 34 \r\n(white) \x0b space \x0c. Café ".encode()
+_PROBE = " It's  a\tTest,\n\nof 12 34 \r\n(white) \x0b SPACE?! and; so: on... \x0c. Café "
 
 
 def tokenize_into_pieces(
@@ -63,8 +66,8 @@ def _cut_into_pieces(
     ending = end_id.to_bytes(ID_BYTES, "little")
     for block in blocks:
         pieces = []
-        for row, text in enumerate(block["text"].to_pylist()):
-            ids = encode(text) + ending
+        for row, ids in enumerate(encode(block["text"])):
+            ids += ending
             for piece, start in enumerate(range(0, len(ids) // ID_BYTES, max_tokens)):
                 cut = ids[start * ID_BYTES : (start + max_tokens) * ID_BYTES]
                 pieces.append((row, piece, start, len(cut) // ID_BYTES, cut))
@@ -72,24 +75,58 @@ def _cut_into_pieces(
         yield block["doc_id"].take(rows), *columns
 
 
-def _encoder(tokenizer: Tokenizer, memo: dict[bytes, bytes]) -> Callable[[bytes], bytes]:
-    """A function from a text to its ids.
+def _encoder(tokenizer: Tokenizer, memo: dict[bytes, bytes]) -> Callable[[pa.Array], list[bytes]]:
+    """A function from a block of texts to the ids of each.
 
-    A tokenizer that drops white space gives the same ids word by word. Most words have been seen
-    before, so remembering the first half million makes such a tokenizer several times faster.
+    A tokenizer that lower-cases, drops white space and splits off punctuation gives the same ids
+    word by word, which is several times faster. A probe text and the tokenizer's own added tokens
+    show whether it is of that kind. Any other gets each text whole.
     """
 
-    def whole(text: bytes) -> bytes:
-        encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return array("I", encoding.ids).tobytes()
+    def whole(texts: pa.Array) -> list[bytes]:
+        return [_ids(tokenizer, text) for text in texts.to_pylist()]
+
+    by_word = partial(_word_by_word, tokenizer, memo)
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    endings = [f"Word{ending}" for ending in (*punctuation, *added)]
+    probe = pa.array([_PROBE, *added, *endings], pa.binary())
+    return by_word if by_word(probe) == whole(probe) else whole
+
+
+def _word_by_word(tokenizer: Tokenizer, memo: dict[bytes, bytes], texts: pa.Array) -> list[bytes]:
+    """Encode each distinct word of a block once, and remember the first half million.
+
+    A plain word, ASCII letters and then any punctuation, is looked up as these two parts, so that
+    ``Word``, ``word`` and ``word.`` share an entry. Its letters need neither normalizing nor
+    splitting and go straight to the tokenizer's model.
+    """
+    merge = tokenizer.model.tokenize
 
     def new_word(word: bytes) -> bytes:
-        ids = whole(word)
+        if word.isalpha():
+            ids = array("I", [token.id for token in merge(word.decode())]).tobytes()
+        else:
+            ids = _ids(tokenizer, word)
         if len(memo) < _MEMO_WORDS and len(word) <= _MEMO_WORD_BYTES:
             memo[word] = ids
         return ids
 
-    def word_by_word(text: bytes) -> bytes:
-        return b"".join([memo.get(word) or new_word(word) for word in text.split()])
-
-    return word_by_word if word_by_word(_SPACING_PROBE) == whole(_SPACING_PROBE) else whole
+    def look_up(parts: pa.Array) -> pa.Array:
+        coded = parts.view(pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = [memo.get(word) or new_word(word) for word in distinct]
+        return pa.array(ids, pa.binary()).take(coded.indices)
+
+    split = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+    words = split.values
+    stems = pc.ascii_rtrim(words, punctuation)
+    is_plain = pc.ascii_is_alpha(stems)
+    heads = look_up(pc.if_else(is_plain, pc.ascii_lower(stems), words))
+    tails = look_up(pc.if_else(is_plain, pc.ascii_ltrim(words, ascii_letters), ""))
+    per_word = pc.binary_join_element_wise(heads, tails, b"")
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, per_word), b"").to_pylist()
+
+
+def _ids(tokenizer: Tokenizer, text: bytes) -> bytes:
+    encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+    return array("I", encoding.ids).tobytes()
