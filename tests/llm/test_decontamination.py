@@ -43,6 +43,21 @@ def test_overlaps_equal_brute_force(spark):
     assert values(result, "doc_id", "n_overlap_tokens") == list(enumerate(expected))
 
 
+def test_an_item_that_runs_on_into_the_next_document_is_no_overlap(spark):
+    item = prose(0, 13).split()
+    halves = [" ".join(half) for cut in range(1, 13) for half in (item[:cut], [], item[cut:])]
+    docs = documents(spark, enumerate([*halves, " ".join(item)])).coalesce(1)
+    result = benchmark_overlaps(docs, benchmark(spark, [" ".join(item)]))
+    assert values(result.where("contaminated"), "doc_id", "windows.start") == [(len(halves), [0])]
+
+
+def test_a_text_with_more_hits_than_one_block_holds_keeps_them_all(spark):
+    item = prose(0, 13)
+    docs = documents(spark, [(1, f"{item} " * 3000)])
+    result = benchmark_overlaps(docs, benchmark(spark, [item]))
+    assert values(result, "n_overlap_tokens") == [13 * 3000]
+
+
 def test_rows_are_dropped_for_their_own_text_whatever_their_id(spark):
     item = prose(0, 20)
     rows = [(1, item), (1, "clean"), (None, item), (None, None), (2, "clean"), (2, "clean")]

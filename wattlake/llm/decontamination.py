@@ -37,6 +37,7 @@ _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_PROBES = 6
 _FILTER_BITS_PER_SEED = 256
 _MAX_FILTER_BITS = 2**28
+_HITS_PER_BLOCK = 2**14
 
 
 @dataclass(frozen=True)
@@ -187,8 +188,9 @@ def _seed_index(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 
 
 def _tokens(text: bytes) -> np.ndarray:
-    folded = _WIDE_SEPARATOR.sub(" ", text.decode(errors="replace").casefold())
-    words = folded.encode().translate(_TO_SPACES).split()
+    if not text.isascii():
+        text = _WIDE_SEPARATOR.sub(" ", text.decode(errors="replace").casefold()).encode()
+    words = text.lower().translate(_TO_SPACES).split()
     return np.fromiter(map(xxh32_intdigest, words), np.uint32, len(words)).view(np.int32)
 
 
@@ -233,16 +235,23 @@ def _pass_filter(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _find_hits(seeds: SpacedSeeds, bits: Broadcast, blocks: Blocks) -> Iterator[tuple]:
+    """The seeds that pass the filter, hashed over all the texts of a block laid end to end.
+
+    A hit's context stops where its own text does, so a seed that spans two texts never verifies.
+    """
     around = np.arange(-seeds.window, seeds.window)
     for block in blocks:
-        for number, text in enumerate(block["text"].to_pylist()):
-            tokens = _tokens(text)
-            for hashes in seeds.hashes(tokens):
-                if len(hits := _pass_filter(bits.value, hashes)):
-                    places = (hits[:, None] + around).ravel()
-                    is_outside = (places < 0) | (places >= len(tokens))
-                    context = pa.ListArray.from_arrays(
-                        np.arange(len(hits) + 1) * len(around),
-                        pa.array(tokens.take(places, mode="clip"), mask=is_outside),
-                    )
-                    yield block["row"].take([number] * len(hits)), hits, hashes[hits], context
+        texts = [_tokens(text) for text in block["text"].to_pylist()]
+        tokens, bounds = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
+        for hashes in seeds.hashes(tokens):
+            passed = _pass_filter(bits.value, hashes)
+            for first in range(0, len(passed), _HITS_PER_BLOCK):
+                hits = passed[first : first + _HITS_PER_BLOCK]
+                owners = np.searchsorted(bounds, hits, "right") - 1
+                places = hits[:, None] + around
+                is_outside = (places < bounds[owners, None]) | (places >= bounds[owners + 1, None])
+                context = pa.ListArray.from_arrays(
+                    np.arange(len(hits) + 1) * len(around),
+                    pa.array(tokens.take(places.ravel(), mode="clip"), mask=is_outside.ravel()),
+                )
+                yield block["row"].take(owners), hits - bounds[owners], hashes[hits], context
