@@ -81,7 +81,8 @@ def shared_places(
     ``batch_crowd`` times in one task's batch of a million places, or ``corpus_crowd`` times in all.
 
     A key that is crowded within a batch needs no count. Only one of its places goes on to meet
-    the other batches' and the rest scatter, so a hot key never fills a task.
+    the other batches'. The rest travel under one stand-in key per text, so a hot key never fills
+    a task, and their rows compress to little more than their positions.
     """
     key = [f"key{word}" for word in range(math.ceil(key_bits / 64))]
     fields = [*(f"{word} long" for word in key), "node long", "position int", "is_crowded boolean"]
@@ -144,5 +145,5 @@ def _scatter_crowds(
     is_crowded = np.zeros(len(order), bool)
     is_crowded[order] = in_crowd
     scattered = order[in_crowd & ~is_first]
-    keys[scattered, 0] += (nodes[scattered] * _SCATTER_STEP + positions[scattered]) * _SCATTER_STEP
+    keys[scattered] = (2 * nodes[scattered, None] + 1) * _SCATTER_STEP
     return *keys.T, nodes, positions, is_crowded
