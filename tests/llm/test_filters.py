@@ -131,6 +131,20 @@ def test_the_classifier_learns_from_text_alone_and_reads_it_whole(spark):
     assert kept.columns == docs.columns and values(kept, "doc_id") == [None, 1, 3, 3]
 
 
+def test_every_occurrence_counts_in_training_and_in_scoring(spark):
+    def text(seed, insults):
+        # The insult is made up for the test.
+        return " ".join(f"{prose(20 * seed + n, 2)} {'grobnak' * (n < insults)}" for n in range(20))
+
+    insults = [[0, 0, 0, 4, 12][n % 5] for n in range(200)]
+    marks = [(n, int(count == 12)) for n, count in enumerate(insults)]
+    docs = documents(spark, [(n, text(n, count)) for n, count in enumerate(insults)])
+    model = toxicity.train_classifier(docs, frame(spark, "doc_id long, toxic int", marks))
+    unseen = documents(spark, [(count, text(999, count)) for count in (0, 4, 12)])
+    scores = toxicity.score_documents(unseen, model)
+    assert values(scores, "doc_id", "predicted") == [(0, 0), (4, 0), (12, 1)]
+
+
 def test_without_examples_nothing_is_toxic(spark):
     no_labels = frame(spark, "doc_id long, toxic int", [])
     model = toxicity.train_classifier(documents(spark, []), no_labels)

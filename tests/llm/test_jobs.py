@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 import zlib
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -14,7 +16,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm import brute_force
-from wattlake.llm import jobs
+from tests.llm.corpora import documents
+from wattlake.llm import jobs, toxicity
+from wattlake.sources.inputs import read_input_as_stored
 
 
 def table(folder: str, name: str) -> list[dict]:
@@ -138,3 +142,24 @@ def test_toxicity_scores_on_held_out_documents(spark, samples):
     caught = [scores[row["doc_id"]][2] for row in judged if row["toxic"]]
     accused = [scores[row["doc_id"]][2] for row in judged if not row["toxic"]]
     assert np.mean(caught) >= 0.9 and np.mean(accused) <= 0.01
+
+
+def test_long_clean_texts_stay_and_long_toxic_ones_go_in_every_language(spark, samples):
+    data_dir = os.path.join(samples, "sf0.1")
+    labels = {row["doc_id"]: row["toxic"] for row in table(data_dir, "labels")}
+    held_out = defaultdict(list)
+    for row in table(data_dir, "documents"):
+        if zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2:
+            held_out[row["lang"], labels.get(row["doc_id"])].append(row["text"])
+
+    # The long texts are made up for the test, by joining documents that training never sees.
+    draw = random.Random(0)
+    cases = list(product(("de", "en", "es", "fr"), (0, 1), (60_000, 100_000, 200_000), range(3)))
+    texts = [
+        "\n".join(draw.choices(held_out[lang, toxic], k=500))[:size]
+        for lang, toxic, size, _ in cases
+    ]
+    inputs = (read_input_as_stored(spark, data_dir, name) for name in ("documents", "labels"))
+    model = jobs.toxicity_classifier(*inputs)
+    kept = toxicity.drop_toxic(documents(spark, enumerate(texts)), model).select("doc_id")
+    assert [cases[n] for n in sorted(by_id(kept))] == [case for case in cases if not case[1]]

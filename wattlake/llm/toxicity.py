@@ -1,9 +1,9 @@
 """A toxicity classifier: logistic regression on character n-grams scaled by naive Bayes.
 
-A feature is how often an n-gram occurs (never, once, twice or more), multiplied by its
-log-count ratio between toxic and other texts (Wang and Manning, "Baselines and bigrams", 2012).
-Only n-grams that are significantly more common in toxic texts become features, so an insult weighs
-as much in a long text as in a short one.
+A feature is how often an n-gram occurs in the whole text, multiplied by its log-count ratio between
+toxic and other texts (Wang and Manning, "Baselines and bigrams", 2012). N-grams that are common, or
+that lean significantly to either side, are features of their own, and all others share one. So
+every occurrence counts, and the harmless bulk of a long text offsets its chance hits.
 
 Counting every distinct n-gram would shuffle many times the text. N-grams are therefore first
 counted in a fixed table of hash slots, and only those of telling slots are then counted exactly.
@@ -19,8 +19,9 @@ from functools import partial
 import numpy as np
 from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import SparseVector, Vectors, VectorUDT
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,16 +37,20 @@ MAX_FEATURES = 20_000
 MIN_EVIDENCE = 12.0
 
 _GRAM_SIZES = range(4, 8)
-_SATURATION = 3
 _SLOT_BITS = 22
+_SLOT_BLOCKS = 32
 _MIXER = np.int64(0x2545F4914F6CDD1D)
-_MIN_LOG_RATIO = 1.0
 _EXAMPLES_PER_TASK = 10_000
+# In how many clean and toxic examples a slot or n-gram occurs, and how often in all.
+_COUNTS = "key long, clean long, toxic long, occurrences long"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained classifier: its n-grams' hashes in ascending order, their ratios and weights."""
+    """A trained classifier: its n-grams' hashes in ascending order, their ratios and weights.
+
+    The ratios and weights have one more entry at the end, for all other n-grams together.
+    """
 
     grams: np.ndarray
     log_ratios: np.ndarray
@@ -58,10 +63,8 @@ class ToxicityModel:
         return per_document(partial(self._probability, screen), "double")(text_bytes(text))
 
     def _probability(self, screen: Broadcast, text: bytes) -> float:
-        found = _screened_grams(screen, text)
-        features = np.minimum(np.searchsorted(self.grams, found), len(self.grams) - 1)
-        features = features[self.grams[features] == found]
-        margin = self.intercept + self.log_ratios[features] @ self.weights[features]
+        features, counts = _feature_counts(screen, self.grams, text)
+        margin = self.intercept + (counts * self.log_ratios[features]) @ self.weights[features]
         return math.exp(-np.logaddexp(0, -margin))
 
 
@@ -75,13 +78,16 @@ def train_classifier(
     max_features: int = MAX_FEATURES,
     min_evidence: float = MIN_EVIDENCE,
     penalty: float = 10.0,
+    sparsity: float = 1.0,
 ) -> ToxicityModel:
     """Train on the texts of the documents that ``labels`` marks with 0 or 1.
 
     At most ``max_examples`` labelled ids are used, chosen by their hash. The features are the
-    ``max_features`` n-grams with the greatest G statistic, from ``min_evidence`` up, and
-    ``penalty`` weighs the squared weights against the summed loss. Counting and fitting both run
-    on the cluster.
+    ``max_features`` n-grams with the greatest G statistic, from ``min_evidence`` up, as many of
+    the commonest, from one occurrence per example up, and the number of all others. ``penalty``
+    weighs the squared weights against the summed loss, and ``sparsity`` their absolute values. The
+    latter holds weights at zero that would only fit noise, which a long text would multiply.
+    Counting and fitting both run on the cluster.
 
     Null ids, and labels other than 0 and 1, are ignored. Copies of a text count once, and where
     their labels or those of one id disagree, the majority wins and a tie is toxic. Without
@@ -91,33 +97,36 @@ def train_classifier(
     examples = materialize(_examples(docs, labels, label_col, id_col, text_col, max_examples))
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     base_odds = (toxic + 0.1) / (total - toxic + 0.9)
-    baseline = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(0), math.log(base_odds))
+    baseline = ToxicityModel(np.zeros(0, np.int64), np.zeros(1), np.zeros(1), math.log(base_odds))
     if not 0 < toxic < total:
         return baseline
 
-    in_slots = map_blocks(examples, _count_slots, "key long, clean long, toxic long")
-    in_slots = materialize(_add_up(in_slots))
+    in_slots = materialize(_add_up(map_blocks(examples, _count_slots, _COUNTS)))
     mass_ratio = in_slots.selectExpr("(1 + sum(toxic)) / (1 + sum(clean))").first()[0] or 1.0
     most_telling = partial(_most_telling, total, toxic, mass_ratio, min_evidence, max_features)
     slots, _ = most_telling(in_slots)
 
     screen = _screen(docs.sparkSession, slots)
-    screened = per_document(partial(_screened_grams, screen), "array<long>")("text")
-    sparse = materialize(examples.select("label", screened.alias("grams")))
-    occurrences = "explode(array_distinct(grams)) AS key", "1 - label AS clean", "label AS toxic"
-    grams, log_ratios = most_telling(_add_up(sparse.selectExpr(*occurrences)))
+    exact = materialize(_add_up(map_blocks(examples, partial(_count_grams, screen), _COUNTS)))
+    grams, log_ratios = most_telling(exact)
     if not len(grams):
         return baseline
 
-    count = CountVectorizerModel.from_vocabulary(list(map(str, grams)), "grams", "counts")
-    scale = ElementwiseProduct(
-        scalingVec=Vectors.dense(log_ratios), inputCol="counts", outputCol="features"
+    screen = _screen(docs.sparkSession, _slots(grams))
+    count = F.udf(partial(_count_vector, screen, grams), VectorUDT(), useArrow=False)
+    counted = examples.select("label", count("text").alias("counts"))
+    learner = LogisticRegression(
+        regParam=(penalty + sparsity) / total,
+        elasticNetParam=sparsity / (penalty + sparsity) if sparsity else 0.0,
+        standardization=False,
+        maxIter=40,
     )
-    named = sparse.withColumn("grams", F.col("grams").cast("array<string>"))
-    named = named.repartition(math.ceil(total / _EXAMPLES_PER_TASK))
-    learner = LogisticRegression(regParam=penalty / total, standardization=False, maxIter=40)
-    with cached(scale.transform(count.transform(named)).select("label", "features")) as rows:
-        fitted = learner.fit(rows)
+    with cached(counted.repartition(math.ceil(total / _EXAMPLES_PER_TASK))) as rows:
+        log_ratios = np.append(log_ratios, _log_ratio_of_others(rows))
+        scale = ElementwiseProduct(
+            scalingVec=Vectors.dense(log_ratios), inputCol="counts", outputCol="features"
+        )
+        fitted = learner.fit(scale.transform(rows))
     return ToxicityModel(grams, log_ratios, fitted.coefficients.toArray(), fitted.intercept)
 
 
@@ -162,13 +171,14 @@ def _examples(
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("key").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    sums = (F.sum(name).alias(name) for name in ("clean", "toxic", "occurrences"))
+    return counts.groupBy("key").agg(*sums)
 
 
 def _most_telling(
     total: int, toxic: int, mass_ratio: float, min_evidence: float, limit: int, counts: DataFrame
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The keys that mark toxic examples best, in ascending order, and their log-count ratios."""
+    """The most telling and the commonest keys, in ascending order, and their log-count ratios."""
     in_toxic, in_clean = F.col("toxic"), F.col("clean")
     log_ratio = F.log((in_toxic + 1) / (in_clean + 1) / mass_ratio)
     evidence = 2 * (
@@ -176,14 +186,12 @@ def _most_telling(
         + _log_likelihood(toxic - in_toxic, total - toxic - in_clean)
         - _log_likelihood(F.lit(toxic), F.lit(total - toxic))
     )
-    best = (
-        counts.select("key", log_ratio.alias("log_ratio"), evidence.alias("evidence"))
-        .where((F.col("log_ratio") >= _MIN_LOG_RATIO) & (F.col("evidence") >= min_evidence))
-        .orderBy(F.desc("evidence"), "key")
-        .limit(limit)
-        .toArrow()
-        .sort_by("key")
-    )
+    rated = counts.withColumns({"log_ratio": log_ratio, "evidence": evidence})
+    telling = rated.where(F.col("evidence") >= min_evidence).orderBy(F.desc("evidence"), "key")
+    if telling.isEmpty():
+        return np.zeros(0, np.int64), np.zeros(0)
+    common = rated.where(F.col("occurrences") >= total).orderBy(F.desc("occurrences"), "key")
+    best = telling.limit(limit).union(common.limit(limit)).distinct().toArrow().sort_by("key")
     return best["key"].to_numpy(), best["log_ratio"].to_numpy()
 
 
@@ -214,11 +222,23 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
 
 def _count_slots(blocks: Blocks) -> Iterator[tuple[np.ndarray, ...]]:
     counts = np.zeros((2, 1 << _SLOT_BITS), np.int32)
+    occurrences = np.zeros(1 << _SLOT_BITS, np.int64)
     for text, label in rows_in(blocks):
+        slots = _slots(_gram_hashes(text))
         # NumPy adds only once to a slot that is named repeatedly, so this counts texts.
-        counts[label][_slots(_gram_hashes(text))] += 1
-    used = np.flatnonzero(counts[0] | counts[1])
-    yield used, counts[0, used], counts[1, used]
+        counts[label][slots] += 1
+        np.add.at(occurrences, slots, 1)
+    for used in np.array_split(np.flatnonzero(occurrences), _SLOT_BLOCKS):
+        yield used, counts[0, used], counts[1, used], occurrences[used]
+
+
+def _count_grams(screen: Broadcast, blocks: Blocks) -> Iterator[tuple[np.ndarray, ...]]:
+    for block in blocks:
+        found, counts = zip(*(_screened_grams(screen, text)[:2] for text, _ in rows_in([block])))
+        labels = np.repeat(block["label"].to_numpy(), list(map(len, found)))
+        grams, places = np.unique(np.concatenate(found), return_inverse=True)
+        columns = 1 - labels, labels, np.concatenate(counts)
+        yield grams, *(np.bincount(places, column).astype(np.int64) for column in columns)
 
 
 def _screen(spark: SparkSession, slots: np.ndarray) -> Broadcast:
@@ -228,8 +248,30 @@ def _screen(spark: SparkSession, slots: np.ndarray) -> Broadcast:
     return spark.sparkContext.broadcast(table)
 
 
-def _screened_grams(screen: Broadcast, text: bytes) -> np.ndarray:
-    """The n-grams of a text that pass a screen, each as often as it occurs until saturated."""
+def _screened_grams(screen: Broadcast, text: bytes) -> tuple[np.ndarray, np.ndarray, int]:
+    """The n-grams of a text that pass a screen, their counts, and the count of all its n-grams."""
     hashes = _gram_hashes(text)
-    found = np.sort(hashes[screen.value.take(_slots(hashes))])
-    return found[np.arange(len(found)) - np.searchsorted(found, found) < _SATURATION]
+    return *np.unique(hashes[screen.value.take(_slots(hashes))], return_counts=True), len(hashes)
+
+
+def _feature_counts(
+    screen: Broadcast, grams: np.ndarray, text: bytes
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places in ``grams`` of a text's n-grams, and their counts. All others share the last."""
+    found, counts, size = _screened_grams(screen, text)
+    features = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
+    is_known = grams[features] == found
+    counts = counts[is_known]
+    return np.append(features[is_known], len(grams)), np.append(counts, size - counts.sum())
+
+
+def _count_vector(screen: Broadcast, grams: np.ndarray, text: bytes) -> SparseVector:
+    features, counts = _feature_counts(screen, grams, text)
+    return SparseVector(len(grams) + 1, features, counts)
+
+
+def _log_ratio_of_others(rows: DataFrame) -> float:
+    """The log-count ratio of the last feature. Every text has it, so it goes by occurrences."""
+    sums = dict(rows.groupBy("label").agg(Summarizer.sum(F.col("counts"))).collect())
+    clean, toxic = (sums[label].toArray() + 1 for label in (0, 1))
+    return math.log(toxic[-1] / toxic.sum() / (clean[-1] / clean.sum()))
