@@ -109,6 +109,45 @@ def test_similarity_is_the_tf_idf_cosine_to_the_given_templates(spark):
     assert values(lenient, "license", "similarity") == [("X", pytest.approx(cosine))] * 2
 
 
+def test_a_notice_need_not_speak_of_licences(spark):
+    rows = [
+        (1, "LICENSE", "Released under the MIT License."),
+        (2, "a.c", "Distributed under the GPL v3.\nint a;"),
+        (3, "b.c", "CC0 1.0 Universal\n\nint b;"),
+    ]
+    found = values(scan_licenses(files(spark, rows)), "doc_id", "license")
+    assert found == [(1, "MIT"), (2, "GPL-3.0"), (3, "CC0-1.0")]
+
+
+def test_a_lone_word_names_a_licence_by_its_acronym_only_in_capitals(spark):
+    rows = [
+        (1, "a.txt", "Mit oder ohne Milch?\nMit."),
+        (2, "b.c", "// MIT"),
+        (3, "c.c", "released under the mit license"),
+        (4, "d/LICENSE", "mit"),
+    ]
+    found = values(scan_licenses(files(spark, rows)), "doc_id", "license")
+    assert found == [(1, None), (2, "MIT"), (3, "MIT"), (4, "MIT")]
+
+
+@pytest.mark.parametrize("min_similarity", [0.3, 0.6])
+def test_headers_score_as_licence_files_do_which_skip_the_prefilter(spark, min_similarity):
+    draw = random.Random(0)
+    words = "a by do use free share anyone licence".split()
+
+    def text():
+        return " ".join(draw.choices(words, k=draw.randrange(1, 6)))
+
+    notices = [("X", "free use by anyone"), ("Y", "do share a licence"), ("Y", "do a do a share")]
+    templates = frame(spark, "license string, text string", notices)
+    texts = enumerate(text() for _ in range(500))
+    rows = [(n, path, text) for n, text in texts for path in (f"{n}/LICENSE", f"{n}.c")]
+    result = scan_licenses(files(spark, rows), templates, min_similarity)
+    found = values(result.where("license IS NOT NULL"), "origin", "doc_id", "license", "similarity")
+    headers = [row[1:] for row in found if row[0] == "header"]
+    assert headers and headers == [row[1:] for row in found if row[0] == "license_file"]
+
+
 def test_no_files_give_no_rows(spark):
     assert scan_licenses(files(spark, [])).collect() == []
 

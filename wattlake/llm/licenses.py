@@ -25,8 +25,8 @@ _LICENSE_FILE = (
     r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying|copyright)"
     r"(?:[_-][^/.]*(?:\.[0-9]+)?)?(?:\.(?:html|lesser|lib|md|rst|txt))?$"
 )
-# Every notice has one of these.
-_CUES = ("copyright", "licence", "license", "public domain", "released under", "rights reserved")
+# More than rounding can add to a similarity.
+_ROUNDING = 1e-8
 
 
 def scan_licenses(
@@ -40,12 +40,15 @@ def scan_licenses(
     """One row per input row: ``doc_id``, ``path``, ``license``, and how that was established.
 
     A licence file, named like ``LICENSE`` or ``COPYING``, is compared whole. In every file, so is
-    each paragraph, line and sentence that speaks of licences or rights, wherever it stands.
+    each paragraph, line and sentence that could reach ``min_similarity``, wherever it stands.
     ``templates`` has a ``license`` and a ``text`` and defaults to the common licences' notices.
     The greatest ``similarity`` from ``min_similarity`` up wins, on a tie the first licence by name,
     but "all rights reserved" gives way to any grant. ``origin`` is ``license_file``, ``header`` or
     ``inherited``, and ``declared_in`` is the path of the file with the notice.
 
+    Case is ignored, except that a passage of one word stands for a template's acronym only if it
+    is in capitals too: "MIT" names a licence, and the German sentence "Mit." does not.
+
     A licence file that matches nothing still shields its folder from those above: the files in it
     inherit a null licence. With no notice and nothing to inherit, all four results are null. A
     null or empty text has no notice, and a file with a null path has no folder. Every row is
@@ -54,19 +57,23 @@ def scan_licenses(
     """
     if templates is None:
         templates = literal_table(files.sparkSession, standard_notices(), ("license", "text"))
+    index, rarest = _template_index(templates)
+    passages = _passages(_cues(index, min_similarity), _acronyms(templates))
+    passages = _within_reach(passages, index, rarest, min_similarity)
     path = F.col(path_col)
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
+    whole = F.array_compact(F.array(F.when(F.col("is_license_file"), F.lower("text"))))
     listed = materialize(
         files.select(
             row_identity(id_col, path_col, text_col).alias("row"),
             path.alias("path"),
             is_license_file.alias("is_license_file"),
-            F.lower(text_col).alias("text"),
-        ).select("row", "path", "is_license_file", _passages().alias("passages"))
+            F.col(text_col).alias("text"),
+        ).select("row", "path", "is_license_file", F.array_union(passages, whole).alias("passages"))
     )
     judged = materialize(
         listed.drop("passages")
-        .join(_own_matches(listed, templates, min_similarity), "row", "left")
+        .join(_own_matches(listed, index, rarest, min_similarity), "row", "left")
         .withColumn("folder", F.regexp_extract("path", "(?s)^.*/", 0))
     )
     is_own = F.col("match").isNotNull() | F.col("is_license_file")
@@ -86,19 +93,83 @@ def scan_licenses(
     )
 
 
-def _has_cue(text: Column) -> Column:
-    return F.exists(F.lit(list(_CUES)), lambda cue: text.contains(cue))
+def _cues(index: DataFrame, min_similarity: float) -> list[str]:
+    """Words of the templates, one of which every passage that reaches ``min_similarity`` holds.
+
+    A cosine is at most the length of the part of the template's unit vector that the passage
+    shares. So each template spares its shortest words, which are the commonest in prose, while the
+    terms made of them alone stay below ``min_similarity``. Its other words are cues.
+    """
+    longest = "array_max(transform(split(term, ' '), word -> struct(length(word) AS size, word)))"
+    reach = "sqrt(sum(weight * weight) OVER (PARTITION BY template ORDER BY longest))"
+    cues = (
+        index.selectExpr(f"{longest} AS longest", "inline(uses)")
+        .selectExpr("longest.word", f"{reach} AS reach")
+        .where(F.col("reach") >= min_similarity - _ROUNDING)
+    )
+    return sorted(word for (word,) in cues.select("word").distinct().collect())
+
+
+def _acronyms(templates: DataFrame) -> list[str]:
+    """In lower case, the words that the templates only ever write in capitals."""
+    spellings = templates.select(F.explode(_words("text")).alias("spelling"))
+    words = spellings.groupBy(F.lower("spelling").alias("word"))
+    acronyms = words.agg(F.expr("every(spelling = upper(spelling)) AS is_acronym"))
+    return sorted(row.word for row in acronyms.where("is_acronym").collect())
+
+
+def _words(text: Column | str) -> Column:
+    spelled = F.replace(text, F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+def _terms(words: Column) -> Column:
+    pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+    return F.concat(words, F.array_compact(pairs))
+
 
+def _passages(cues: list[str], acronyms: list[str]) -> Column:
+    def has_cue(passage: Column) -> Column:
+        return F.exists(_words(F.lower(passage)), lambda word: word.isin(cues))
+
+    def is_homonym(passage: Column) -> Column:
+        words = F.array_join(_words(F.lower(passage)), " ")
+        return words.isin(acronyms) & (passage != F.upper(passage))
 
-def _passages() -> Column:
     text = F.col("text")
     parts = F.concat(*(F.split(text, gap) for gap in (r"\n\s*\n", r"\n", r"\n|\.\s")))
-    notices = F.when(_has_cue(text), F.filter(parts, _has_cue)).otherwise(F.array())
-    whole = F.array_compact(F.array(F.when(F.col("is_license_file"), text)))
-    return F.array_union(notices, whole)
+    notices = F.filter(F.array_distinct(parts), lambda part: has_cue(part) & ~is_homonym(part))
+    notices = F.when(has_cue(text), notices).otherwise(F.array())
+    return F.transform(notices, lambda passage: F.lower(passage))
+
+
+def _within_reach(
+    passages: Column, index: DataFrame, rarest: float, min_similarity: float
+) -> Column:
+    """The passages in which the templates' terms weigh enough to reach ``min_similarity``.
+
+    A squared cosine is at most those terms' share of the passage's squared weights. Each has an
+    idf of at most ``rarest - ln 2``, and a squared tf of at most 4 / e per occurrence.
+    """
+    vocabulary = [term for (term,) in index.select("term").collect()]
+    per_occurrence = 4 / math.e * (1 - math.log(2) / rarest) ** 2
+    share = max(min_similarity - _ROUNDING, 0) ** 2
+
+    def weigh_enough(terms: Column) -> Column:
+        unknown = F.filter(terms, lambda term: ~term.isin(vocabulary))
+        known = (F.size(terms) - F.size(unknown)) * per_occurrence
+        return known >= share * (known + F.size(F.array_distinct(unknown)))
 
+    def is_within_reach(passage: Column) -> Column:
+        # Arrays of one element let the words and the terms be computed only once.
+        return F.exists(F.transform(F.array(_words(passage)), _terms), weigh_enough)
 
-def _own_matches(listed: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
+    return F.filter(passages, is_within_reach)
+
+
+def _own_matches(
+    listed: DataFrame, index: DataFrame, rarest: float, min_similarity: float
+) -> DataFrame:
     """Each row's best ``match``. A notice that many files share is compared only once."""
     passages = listed.select("row", F.explode("passages").alias("text"))
     passages = passages.withColumn("passage", F.unhex(F.sha2("text", 256)))
@@ -110,7 +181,7 @@ def _own_matches(listed: DataFrame, templates: DataFrame, min_similarity: float)
         "similarity",
     )
     best = (
-        _similarities(distinct, templates)
+        _similarities(distinct, index, rarest)
         .where(F.col("similarity") >= min_similarity)
         .groupBy("passage")
         .agg(F.min(match).alias("match"))
@@ -121,13 +192,9 @@ def _own_matches(listed: DataFrame, templates: DataFrame, min_similarity: float)
 
 def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
     """The damped frequency ``tf`` of each word and pair of words in each lower-cased text."""
-    words = F.regexp_extract_all(
-        F.replace("text", F.lit("licenc"), F.lit("licens")), F.lit(r"[\p{L}\p{N}]+"), 0
-    )
-    pairs = "transform(words, (word, i) -> concat(word, ' ', get(words, i + 1)))"
     return (
-        texts.select(*key, words.alias("words"))
-        .selectExpr(*key, f"explode(concat(words, array_compact({pairs}))) AS term")
+        texts.select(*key, _words("text").alias("words"))
+        .select(*key, F.explode(_terms(F.col("words"))).alias("term"))
         .groupBy(*key, "term")
         .agg((1 + F.log(F.count("*"))).alias("tf"))
     )
@@ -147,9 +214,8 @@ def _template_index(templates: DataFrame) -> tuple[DataFrame, float]:
     return materialize(index.agg(F.collect_list(use).alias("uses"))), rarest
 
 
-def _similarities(passages: DataFrame, templates: DataFrame) -> DataFrame:
+def _similarities(passages: DataFrame, index: DataFrame, rarest: float) -> DataFrame:
     """The cosine of each passage to each template with which it shares a term."""
-    index, rarest = _template_index(templates)
     terms = lookup(_term_frequencies(passages, "passage"), index, "term", "left", "passage")
     terms = terms.withColumn("own", F.col("tf") * F.coalesce("idf", F.lit(rarest)))
     known = F.when(F.col("uses").isNotNull(), F.struct("own", "uses"))
