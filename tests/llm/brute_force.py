@@ -73,7 +73,10 @@ def kept_bytes(texts_in_order: list[str | None], window: int) -> list[tuple[byte
 
 
 def overlapping_tokens(text: str | None, items: list[str | None]) -> int:
-    """Tokens under 13 that differ from an item's in at most 2, or under a whole item of 8 to 12."""
+    """Tokens under 13 that differ from an item's in at most 2, or under a whole shorter item.
+
+    That may differ in one token if it has 8 or more.
+    """
 
     def tokens(of: str | None) -> np.ndarray:
         return np.array([hash(token) for token in re.findall(r"[^\W_]+", (of or "").casefold())])
@@ -82,12 +85,12 @@ def overlapping_tokens(text: str | None, items: list[str | None]) -> int:
     covered = set()
     for theirs in map(tokens, items):
         size = min(13, len(theirs))
-        if not 8 <= size <= len(ours):
+        if not 1 <= size <= len(ours):
             continue
         differs = ours[:, None] != theirs
         rows, columns = len(ours) - size + 1, len(theirs) - size + 1
         changes = sum(differs[k : k + rows, k : k + columns].view(np.int8) for k in range(size))
-        for start in np.flatnonzero(changes.min(axis=1) <= (2 if size == 13 else 0)):
+        for start in np.flatnonzero(changes.min(axis=1) <= (2 if size == 13 else int(size >= 8))):
             covered.update(range(start, start + size))
     return len(covered)
 

@@ -31,6 +31,26 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     ]
 
 
+def test_short_items_match_whole_and_from_eight_tokens_with_any_one_substitution(spark):
+    items = {size: prose(size, size).split() for size in range(1, 13)}
+    cases = [
+        (size, changed)
+        for size in items
+        for count in range(3)
+        for changed in combinations(range(size), count)
+    ]
+    texts = [
+        " ".join("other" if at in changed else word for at, word in enumerate(items[size]))
+        for size, changed in cases
+    ]
+    docs = documents(spark, enumerate(texts))
+    result = benchmark_overlaps(docs, benchmark(spark, map(" ".join, items.values())))
+    assert values(result, "doc_id", "n_overlap_tokens") == [
+        (number, size if len(changed) <= int(size >= 8) else 0)
+        for number, (size, changed) in enumerate(cases)
+    ]
+
+
 def test_overlaps_equal_brute_force(spark):
     words = prose(1, 400).split()
     items = [" ".join(words[start : start + size]) for start, size in [(0, 60), (90, 7), (120, 8)]]
@@ -76,3 +96,5 @@ def test_empty_tables_on_either_side(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss a window"):
         SpacedSeeds(masks=("1111111", "111010111"))
+    with pytest.raises(ValueError, match="miss a window of 8 tokens"):
+        SpacedSeeds(short_masks=("111011",))

@@ -11,7 +11,7 @@ greatest size and never rejects a real hit, so the benchmark itself may be of an
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -49,38 +49,59 @@ class SpacedSeeds:
     Attributes:
         window: How many consecutive benchmark tokens must line up with a document's.
         substitutions: How many of them may differ.
-        min_tokens: Items shorter than a window must appear whole and unchanged, and those shorter
-            than this are no evidence at all.
+        min_tokens: Items shorter than a window must appear whole, and those shorter than this
+            also unchanged.
         masks: ``1`` for a token that is hashed, ``0`` for one that is ignored.
+        short_substitutions: How many tokens may differ in an item that has ``min_tokens`` but is
+            shorter than a window. It counts as ``substitutions`` at most.
+        short_masks: The masks for those items.
     """
 
     window: int = 13
     substitutions: int = 2
     min_tokens: int = 8
     masks: tuple[str, ...] = ("1111111", "111010111", "111010000111")
+    short_substitutions: int = 1
+    short_masks: tuple[str, ...] = ("1011111", "1110111", "1111101")
 
     def __post_init__(self) -> None:
         if not min(map(len, self.masks)) <= self.min_tokens <= self.window:
             raise ValueError("min_tokens must lie between the shortest mask and the window")
-        placements = [
-            {shift + offset for offset in _hashed_offsets(mask)}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(hashed.isdisjoint(changed) for hashed in placements):
-                raise ValueError(f"the masks miss a window with substitutions at {changed}")
-
-    def hashes(self, tokens: np.ndarray) -> Iterator[np.ndarray]:
-        """For each mask, the seed at every position where it fits."""
-        wide = tokens.astype(np.uint64)
-        for number, mask in enumerate(self.masks):
-            if (count := len(tokens) - len(mask) + 1) > 0:
-                seeds = np.full(count, number << 32, np.uint64)
-                for offset in _hashed_offsets(mask):
-                    seeds ^= wide[offset : offset + count]
-                    seeds *= _MIXER
-                yield seeds.view(np.int64)
+        for size in range(self.window, 0, -1):
+            placements = [
+                {shift + offset for offset in _hashed_offsets(mask)}
+                for mask in self.masks_for(size)
+                for shift in range(size - len(mask) + 1)
+            ]
+            for changed in combinations(range(size), self.tolerance(size)):
+                if not any(hashed.isdisjoint(changed) for hashed in placements):
+                    raise ValueError(
+                        f"the masks miss a window of {size} tokens with substitutions at {changed}"
+                    )
+
+    def tolerance(self, size: int) -> int:
+        """How many substitutions a benchmark window of so many tokens may have."""
+        if size == self.window:
+            return self.substitutions
+        return min(self.short_substitutions, self.substitutions) if size >= self.min_tokens else 0
+
+    def masks_for(self, size: int) -> tuple[str, ...]:
+        """The masks that find a benchmark window of so many tokens."""
+        if size == self.window:
+            return self.masks
+        return self.short_masks if self.tolerance(size) else ("1" * size,)
+
+
+def _seed_hashes(masks: Iterable[str], tokens: np.ndarray) -> Iterator[np.ndarray]:
+    """For each mask, the seed at every position where it fits."""
+    wide = tokens.astype(np.uint64)
+    for mask in masks:
+        if (count := len(tokens) - len(mask) + 1) > 0:
+            seeds = np.full(count, xxh32_intdigest(mask.encode()) << 32, np.uint64)
+            for offset in _hashed_offsets(mask):
+                seeds ^= wide[offset : offset + count]
+                seeds *= _MIXER
+            yield seeds.view(np.int64)
 
 
 def _hashed_offsets(mask: str) -> list[int]:
@@ -104,6 +125,8 @@ def benchmark_overlaps(
     ``item_ids``; and ``windows``, the ``start`` and ``end`` token, ``substitutions`` and
     ``item_id`` of the longest, then closest, match at each start. Ties go to the smallest item id.
 
+    Every item counts, however short: one of a single word matches every text that holds the word.
+
     Null and empty texts, on either side, match nothing, and so does an empty benchmark. Every row
     is judged by its own text, whatever its id, and repeated items change nothing. Other columns
     are ignored, and an empty corpus gives no rows.
@@ -153,15 +176,18 @@ def _matching_windows(
 ) -> DataFrame:
     index = materialize(_seed_index(benchmark, seeds))
     bits = docs.sparkSession.sparkContext.broadcast(_build_filter(index))
+    sizes = index.select(F.size("tokens")).distinct().collect()
+    masks = sorted({mask for (size,) in sizes for mask in seeds.masks_for(size)})
     texts = docs.select(
         row_identity(id_col, text_col).alias("row"), text_bytes(text_col).alias("text")
     )
     row_type = texts.schema["row"].dataType.simpleString()
     hit_type = f"row {row_type}, position int, seed long, context array<int>"
-    hits = materialize(map_blocks(texts, partial(_find_hits, seeds, bits), hit_type))
+    hits = materialize(map_blocks(texts, partial(_find_hits, seeds.window, masks, bits), hit_type))
     # The context begins a window before the hit, and is null beyond the ends of the text.
     aligned = f"slice(context, {seeds.window} - offset + 1, size(tokens))"
     differing = f"zip_with({aligned}, tokens, (ours, theirs) -> int(ours <> theirs))"
+    tolerances = F.lit([seeds.tolerance(size) for size in range(seeds.window + 1)])
     return (
         salted_join(hits, index, ["seed"], hot_keys(hits, ["seed"]), spread_by="row")
         .selectExpr(
@@ -171,7 +197,7 @@ def _matching_windows(
             f"aggregate({differing}, 0, (total, one) -> total + one) AS substitutions",
             "item_id",
         )
-        .where(f"substitutions <= IF(end - start = {seeds.window}, {seeds.substitutions}, 0)")
+        .where(F.col("substitutions") <= tolerances[F.col("end") - F.col("start")])
     )
 
 
@@ -196,13 +222,13 @@ def _tokens(text: bytes) -> np.ndarray:
 
 def _windows(seeds: SpacedSeeds, text: bytes) -> list[list[int]]:
     tokens = _tokens(text)
-    if len(tokens) < seeds.min_tokens:
+    if not len(tokens):
         return []
     return sliding_window_view(tokens, min(seeds.window, len(tokens))).tolist()
 
 
 def _window_seeds(seeds: SpacedSeeds, tokens: list[int]) -> list[tuple[int, int]]:
-    per_mask = seeds.hashes(np.array(tokens, np.int32))
+    per_mask = _seed_hashes(seeds.masks_for(len(tokens)), np.array(tokens, np.int32))
     return [placed for hashes in per_mask for placed in enumerate(hashes.tolist())]
 
 
@@ -234,16 +260,16 @@ def _pass_filter(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return positions
 
 
-def _find_hits(seeds: SpacedSeeds, bits: Broadcast, blocks: Blocks) -> Iterator[tuple]:
+def _find_hits(window: int, masks: list[str], bits: Broadcast, blocks: Blocks) -> Iterator[tuple]:
     """The seeds that pass the filter, hashed over all the texts of a block laid end to end.
 
     A hit's context stops where its own text does, so a seed that spans two texts never verifies.
     """
-    around = np.arange(-seeds.window, seeds.window)
+    around = np.arange(-window, window)
     for block in blocks:
         texts = [_tokens(text) for text in block["text"].to_pylist()]
         tokens, bounds = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
-        for hashes in seeds.hashes(tokens):
+        for hashes in _seed_hashes(masks, tokens):
             passed = _pass_filter(bits.value, hashes)
             for first in range(0, len(passed), _HITS_PER_BLOCK):
                 hits = passed[first : first + _HITS_PER_BLOCK]
