@@ -69,12 +69,19 @@ def salted_join(
     """
     if is_hot is None:
         return join_back(rows, per_key, key, how)
-    salts = F.when(is_hot, _SALTS).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
-    copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted, copies = add_salt(rows, per_key, is_hot, spread_by)
     return join_back(salted, copies, [*key, "_salt"], how).drop("_salt")
 
 
+def add_salt(
+    rows: DataFrame, per_key: DataFrame, is_hot: Column | None, spread_by: Column | str
+) -> tuple[DataFrame, DataFrame]:
+    """Give both a ``_salt``: a hot key's rows are dealt out, and its ``per_key`` row is copied."""
+    salts = F.lit(1) if is_hot is None else F.when(is_hot, _SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    return salted, per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
 def spread_join(
     rows: DataFrame,
     per_key: DataFrame,

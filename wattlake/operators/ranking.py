@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.columns import ColumnLike
 from wattlake.operators.joins import join_back
+from wattlake.operators.skew import hot_keys
 
 _BANDS_PER_DOUBLING = 128
 
@@ -37,6 +38,17 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnLike])
     return first_rows(rows, key, order, 1, "_position").drop("_position")
 
 
+def thin_hot_keys(rows: DataFrame, key: Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
+    """:func:`keep_first` for just the keys that are too large for one task. Other rows all stay.
+
+    This goes before an explicit repartition, across which Spark reduces nothing by itself.
+    """
+    is_hot = hot_keys(rows, key)
+    if is_hot is None:
+        return rows
+    return rows.where(~is_hot).union(keep_first(rows.where(is_hot), key, order))
+
+
 def value_ranks(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     """One row per key and distinct value, with how many rows lie ``below``, ``at`` and ``above``.
 

@@ -6,6 +6,7 @@ report. Unlike in Silver energy, reports of unknown facilities stay.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from wattlake.functions.numbers import finite, parse_number, percent
 from wattlake.functions.times import parse_wall_clock
 from wattlake.operators.facilities import add_facility, keep_known
 from wattlake.operators.promotion import row_counts, tally_keys
-from wattlake.operators.ranking import keep_first
+from wattlake.operators.ranking import keep_first, thin_hot_keys
 
 REPORT_KEY = ("facility_id", "report_timestamp", "rack_type")
 
@@ -54,14 +55,22 @@ def add_flags(reports: DataFrame) -> DataFrame:
     return reports.withColumns({name: F.expr(f"({rule}) IS TRUE") for name, rule in _FLAGS.items()})
 
 
-def winning_lines(typed: DataFrame) -> DataFrame:
-    """The line that counts for each report, usable or not."""
-    return keep_first(typed, REPORT_KEY, [rank.desc() for rank in _precedence()])
+def winning_lines(typed: DataFrame, layout: Sequence[str] = ()) -> DataFrame:
+    """The line that counts for each report, usable or not.
 
+    ``layout`` names columns that follow from a report's key, such as its date. The lines then come
+    out in even ranges of those, so a table partitioned by them needs no shuffle of its own.
+    """
+    key, order = [*layout, *REPORT_KEY], [rank.desc() for rank in _precedence()]
+    if layout:
+        typed = thin_hot_keys(typed, REPORT_KEY, order).repartitionByRange(*key)
+    return keep_first(typed, key, order)
 
-def usable_reports(typed: DataFrame) -> DataFrame:
+
+def usable_reports(typed: DataFrame, layout: Sequence[str] = ()) -> DataFrame:
     """The winning line of each report, if it is usable, with availability and flags."""
-    return winning_lines(typed).where(_is_usable()).transform(add_availability).transform(add_flags)
+    usable = winning_lines(typed, layout).where(_is_usable())
+    return usable.transform(add_availability).transform(add_flags)
 
 
 def known_reports(typed: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -69,9 +78,14 @@ def known_reports(typed: DataFrame, facilities: DataFrame) -> DataFrame:
     return keep_known(usable_reports(typed), facilities, "report_timestamp")
 
 
-def promote_reports(typed: DataFrame, facilities: DataFrame, run_time: datetime) -> DataFrame:
-    """The full Silver capacity table. Other columns of the input, such as audit columns, stay."""
-    return add_facility(usable_reports(typed), facilities, "report_timestamp").withColumns(
+def promote_reports(
+    typed: DataFrame, facilities: DataFrame, run_time: datetime, layout: Sequence[str] = ()
+) -> DataFrame:
+    """The full Silver capacity table. Other columns of the input, such as audit columns, stay.
+
+    The ``layout`` of :func:`winning_lines` holds as long as the facilities can be broadcast.
+    """
+    return add_facility(usable_reports(typed, layout), facilities, "report_timestamp").withColumns(
         {
             "_silver_promotion_timestamp": F.lit(run_time.isoformat()),
             "_silver_layer": F.lit("silver"),

@@ -9,16 +9,16 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.columns import all_present, with_column_once
 from wattlake.functions.numbers import parse_number, percent
 from wattlake.functions.times import parse_wall_clock
 from wattlake.operators.facilities import add_facility, keep_known
-from wattlake.operators.joins import salted_join
+from wattlake.operators.joins import add_salt
 from wattlake.operators.promotion import row_counts, tally_keys
-from wattlake.operators.ranking import keep_first
+from wattlake.operators.ranking import keep_first, thin_hot_keys
 from wattlake.operators.skew import hot_keys
 
 SERIES_KEY = ("facility_id", "source_region")
@@ -103,22 +103,22 @@ def is_usable() -> Column:
 
 def latest_readings(typed: DataFrame, *within: str) -> DataFrame:
     """The winning reading of each hour and series, and of any further columns, usable or not."""
-    return keep_first(typed, [*READING_KEY, *within], [rank.desc() for rank in _precedence(typed)])
+    return keep_first(typed, list(dict.fromkeys([*within, *READING_KEY])), _winner_first(typed))
 
 
-def usable_readings(typed: DataFrame) -> DataFrame:
+def usable_readings(typed: DataFrame, *within: str) -> DataFrame:
     """The usable winning readings, of any facility, with calendar columns and demand tier."""
-    usable = add_calendar(latest_readings(typed).where(is_usable()))
+    usable = add_calendar(latest_readings(typed, *within).where(is_usable()))
     return usable.withColumn("demand_tier", demand_tier(F.col("energy_demand_mwh")))
 
 
-def known_readings(typed: DataFrame, facilities: DataFrame) -> DataFrame:
+def known_readings(typed: DataFrame, facilities: DataFrame, *within: str) -> DataFrame:
     """The Silver rows, with every column that depends only on the row itself.
 
     Reports start here, which spares them the extra pass that the daily mean and the audit counts
     of :func:`promote_readings` need.
     """
-    return keep_known(usable_readings(typed), facilities, "measurement_timestamp")
+    return keep_known(usable_readings(typed, *within), facilities, "measurement_timestamp")
 
 
 def essentials(typed: DataFrame) -> DataFrame:
@@ -150,21 +150,27 @@ def promotion_report(typed: DataFrame, facilities: DataFrame) -> DataFrame:
 
 
 def promote_readings(
-    typed: DataFrame, facilities: DataFrame, report: DataFrame, run_time: datetime
+    typed: DataFrame,
+    facilities: DataFrame,
+    report: DataFrame,
+    run_time: datetime,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """The full Silver energy table.
 
     ``report`` is the :func:`promotion_report` of the same rows, best read from storage since it
-    is used four times. Daily means are joined from it, because a window over facility and date
+    is used four times. Daily means are taken from it, because a window over facility and date
     would put each day of the largest site into one task.
+
+    As long as the facilities can be broadcast, the readings are shuffled once. They then come out
+    in even ranges of their date and of ``bucket``, a value that follows from the facility, so a
+    table partitioned by those needs no shuffle of its own.
     """
-    readings = known_readings(typed, facilities)
-    day = ["facility_id", "measurement_date"]
+    arranged, group = _with_daily_means(typed, report, bucket)
+    readings = known_readings(arranged, facilities, *group)
     above_mean = F.col("energy_demand_mwh") - F.col("mean_demand_mwh")
-    means = report.select(*day, "mean_demand_mwh")
-    is_hot = hot_keys(report, day, weight="records_in")
-    return salted_join(readings, means, day, is_hot, F.struct(*READING_KEY), "left").select(
-        *readings.drop("demand_tier").columns,
+    return readings.select(
+        *readings.drop("_bucket", "_salt", "mean_demand_mwh", "demand_tier").columns,
         "demand_tier",
         percent(above_mean, "mean_demand_mwh", 2).alias("demand_vs_daily_avg"),
         F.lit(run_time.isoformat()).alias("_silver_promotion_timestamp"),
@@ -175,6 +181,38 @@ def promote_readings(
     )
 
 
+def _with_daily_means(
+    typed: DataFrame, report: DataFrame, bucket: Column | None
+) -> tuple[DataFrame, list[str]]:
+    """Readings with their ``mean_demand_mwh``, and the columns by which they lie in ranges.
+
+    There are too many means to broadcast, and a join would shuffle the readings once more. So each
+    mean travels among its readings as an extra row, which has no time and thus is never usable.
+    """
+    day, order = ["facility_id", "measurement_date"], _winner_first(typed)
+    is_hot = hot_keys(report, day, weight="records_in")
+    if is_hot is not None:
+        typed = thin_hot_keys(typed, READING_KEY, order)
+    dated = typed.withColumn("measurement_date", F.to_date("measurement_timestamp"))
+    means = report.select(*day, "mean_demand_mwh")
+    salted, copies = add_salt(dated, means, is_hot, F.struct(*READING_KEY))
+    buckets = {} if bucket is None else {"_bucket": bucket}
+    group = ["measurement_date", *buckets, "facility_id", "_salt"]
+    # In this order, one sort also serves the choice of the winners.
+    whole_group = (
+        Window.partitionBy(*group)
+        .orderBy(*[column for column in READING_KEY if column not in group], *order)
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    rows = salted.unionByName(copies, allowMissingColumns=True).withColumns(buckets)
+    mean = F.max("mean_demand_mwh").over(whole_group)
+    return rows.repartitionByRange(*group).withColumn("mean_demand_mwh", mean), group
+
+
+def _winner_first(typed: DataFrame) -> list[Column]:
+    return [rank.desc() for rank in _precedence(typed)]
+
+
 def _precedence(typed: DataFrame) -> list[Column]:
     """Greatest first, nulls last: the newest ingestion, then the earliest landing."""
     landing = [F.bitwise_not(column) for column in LANDING_ORDER if column in typed.columns]

@@ -46,7 +46,7 @@ def capacity_csv_ingest(
     ``days_back`` limits the load to that many days, today included.
     """
     lake, views = Lakehouse(spark, output_dir), Views(spark, data_dir)
-    bronze = load_exports(lake, views, "bronze_capacity", export_dir, days_back)
+    bronze = load_exports(lake, views, "bronze_capacity", export_dir, days_back, compressed=False)
     return bronze.select(*CAPACITY_EXPORTS.schema.names, *AUDIT_COLUMNS)
 
 
@@ -64,7 +64,7 @@ def billing_csv_ingest(
     ``days_back`` limits the load to that many days, today included.
     """
     lake, views = Lakehouse(spark, output_dir), Views(spark, data_dir)
-    bronze = load_exports(lake, views, "bronze_billing", export_dir, days_back)
+    bronze = load_exports(lake, views, "bronze_billing", export_dir, days_back, compressed=False)
     return bronze.select(*BILLING_EXPORTS.schema.names, *AUDIT_COLUMNS)
 
 
@@ -96,14 +96,21 @@ def load_responses(lake: Lakehouse, views: Views, days_back: int) -> DataFrame:
 
 
 def load_exports(
-    lake: Lakehouse, views: Views, table: str, export_dir: str | None, days_back: int | None = None
+    lake: Lakehouse,
+    views: Views,
+    table: str,
+    export_dir: str | None,
+    days_back: int | None = None,
+    *,
+    compressed: bool = True,
 ) -> DataFrame:
     """Load a Bronze table from a folder of daily exports, and return it.
 
-    Without such a folder, the exports are first written from the input table to ``exports``.
+    Without such a folder, the exports are first written from the input table to ``exports``,
+    ``compressed`` unless they are meant to be handed on.
     """
     source, feed = _CSV_SOURCES[table]
     if export_dir is None:
         export_dir = lake.path("exports")
-        write_exports(views.input(source), feed, export_dir)
+        write_exports(views.input(source), feed, export_dir, compressed=compressed)
     return stages.store_bronze_lines(lake, table, feed, export_dir, views.run_time, days_back)

@@ -98,8 +98,7 @@ def _capacity_layers(
     lake: Lakehouse, views: Views, export_dir: str | None
 ) -> tuple[DataFrame, DataFrame]:
     bronze = load_exports(lake, views, "bronze_capacity", export_dir)
-    silver = stages.dated_silver_capacity(bronze, views.facilities, views.run_time)
-    return bronze, lake.table("silver_capacity").replace(silver)
+    return bronze, stages.store_silver_capacity(lake, bronze, views.facilities, views.run_time)
 
 
 def _profile_layer(**tables: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wattlake.functions.hashing import row_hash
 from wattlake.operators import demand_responses, gold, silver_capacity, silver_energy, suites
 from wattlake.operators.export_lines import bronze_lines
+from wattlake.operators.joins import fits_broadcast
 from wattlake.operators.promotion import COUNTS
 from wattlake.operators.quality import add_suite_summary, run_checks
 from wattlake.operators.quarantine import add_quarantine_audit
@@ -111,7 +112,7 @@ def store_silver_energy(
 ) -> DataFrame:
     """Replace Silver energy with the promotion of Bronze rows, and return it."""
     silver = promote_energy(lake, silver_energy.cast_readings(bronze), facilities, run_time)
-    return lake.table("silver_energy").replace(silver)
+    return lake.table("silver_energy").replace(silver, clustered=fits_broadcast(facilities))
 
 
 def energy_log(lake: Lakehouse, name: str = "silver_energy_log") -> CellLog:
@@ -171,8 +172,17 @@ def dated_silver_capacity(
 ) -> DataFrame:
     """The Silver rows of Bronze capacity lines, with the ``report_date`` they are stored under."""
     typed = silver_capacity.cast_reports(bronze)
-    silver = silver_capacity.promote_reports(typed, facilities, run_time)
-    return silver.withColumn("report_date", F.to_date("report_timestamp"))
+    dated = typed.withColumn("report_date", F.to_date("report_timestamp"))
+    silver = silver_capacity.promote_reports(dated, facilities, run_time, ["report_date"])
+    return silver.select(*silver.drop("report_date").columns, "report_date")
+
+
+def store_silver_capacity(
+    lake: Lakehouse, bronze: DataFrame, facilities: DataFrame, run_time: datetime
+) -> DataFrame:
+    """Replace Silver capacity with the promotion of Bronze lines, and return it."""
+    silver = dated_silver_capacity(bronze, facilities, run_time)
+    return lake.table("silver_capacity").replace(silver, clustered=fits_broadcast(facilities))
 
 
 def store_gold(

@@ -73,8 +73,13 @@ NUMBERED_CAPACITY_EXPORTS = ExportFeed(
 BILLING_EXPORTS = ExportFeed("billing", schemas.BILLING_LINE, "billing_date")
 
 
-def write_exports(rows: DataFrame, feed: ExportFeed, folder: str) -> None:
-    """Write one export per day in ``rows``, replacing the earlier exports of only those days."""
+def write_exports(
+    rows: DataFrame, feed: ExportFeed, folder: str, *, compressed: bool = False
+) -> None:
+    """Write one export per day in ``rows``, replacing the earlier exports of only those days.
+
+    ``compressed`` part files are gzipped. That costs no parallelism, since files are read whole.
+    """
     name = feed.export_name(F.date_format(feed.date_column, "yyyyMMdd"))
     if feed.keeps_order:
         ranges = rows.repartitionByRange(feed.date_column, "line_id")
@@ -87,7 +92,7 @@ def write_exports(rows: DataFrame, feed: ExportFeed, folder: str) -> None:
         .mode("overwrite")
         .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_MAX_LINES_PER_FILE)
         .options(**_DIALECT)
-        .csv(folder)
+        .csv(folder, compression="gzip" if compressed else None)
     )
 
 

@@ -19,6 +19,8 @@ BUCKET = "key_bucket"
 
 _SCHEMA_FILE = "_schema.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Snappy, the default, cannot shrink hex fingerprints and ids, which are most of a stored line.
+_COMPRESSION = "zstd"
 
 # Dates are few and large. With fewer buckets than this, several would collide in one task.
 _MIN_BUCKETS = 200
@@ -124,7 +126,7 @@ class Table:
         if not clustered:
             rows = cluster_by(rows, self.partition_by)
         writer = rows.write.partitionBy(*self.partition_by).mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(self.path)
+        writer.options(partitionOverwriteMode="static").parquet(self.path, compression=_COMPRESSION)
         self._declare(rows.schema)
         return self.read()
 
@@ -163,7 +165,8 @@ class Table:
         names = F.collect_set(F.concat_ws("/", *map(partition_name, levels)))
         observed = rows.observe(seen, F.count("*").alias("rows"), names.alias("partitions"))
         writer = observed.write.partitionBy(*self.partition_by).mode(mode)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        writer = writer.options(partitionOverwriteMode="dynamic")
+        writer.parquet(self.path, compression=_COMPRESSION)
         figures = seen.get
         return Written(figures["rows"], sorted(figures["partitions"]))
 
