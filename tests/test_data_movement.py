@@ -26,6 +26,7 @@ from wattlake.operators import ranking, silver_energy
 from wattlake.operators.skew import hot_keys
 from wattlake.plans import stages
 from wattlake.schemas import INPUT_TABLES
+from wattlake.sources.exports import NUMBERED_CAPACITY_EXPORTS, write_exports
 from wattlake.sources.lakehouse import Lakehouse
 
 REPORTS = [report(n, f"2025-03-1{n % 2}T00:00:00", n) for n in range(6)]
@@ -93,3 +94,19 @@ def test_hot_keys_and_days_keep_their_winners_and_means(spark, lake, monkeypatch
     lines = input_frame(spark, "capacity_reports", [*REPORTS, report(6, "2025-03-10T01")])
     capacity = stages.store_silver_capacity(lake, lines, facilities, RUN_TIME)
     assert values(capacity, "line_id") == [0, 1, 6]
+
+
+def test_the_pickup_reads_gzipped_parts_and_shuffles_once_a_layer(
+    spark, tmp_path, run, lake, plans
+):
+    lines, folder = input_frame(spark, "capacity_reports", REPORTS), tmp_path / "capacity_exports"
+    write_exports(lines, NUMBERED_CAPACITY_EXPORTS, str(folder), compressed=True)
+    # The broken file is made up for the test.
+    (folder / "export=server_capacity_20250310.csv" / "broken.csv.gz").write_text("no archive")
+    counts = run("capacity_file_pickup_stream")
+    assert values(counts, "lines", "silver_lines", "superseded_lines") == [(6, 2, 4)]
+    assert shuffles(plans["silver_capacity"]) == [1]
+    [(after_shuffle, before_shuffle)] = plans["bronze_capacity_log"]
+    assert "_row_hash" in after_shuffle and "_row_hash" not in before_shuffle
+    [refused] = values(lake.table("capacity_pickup_rejects").read(), "path")
+    assert refused.endswith("broken.csv.gz")

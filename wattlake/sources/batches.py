@@ -73,11 +73,12 @@ class CellLog(BatchLog):
 
     def __init__(self, spark: SparkSession, path: str, day: str, key: str) -> None:
         super().__init__(spark, path, day)
+        self.layout = (day, BUCKET)
         self._key = key
         self._table = replace(self._table, partition_by=(day, BUCKET, _BATCH))
 
     def append(self, rows: DataFrame, batch_id: int | str, *, clustered: bool = False) -> list[str]:
-        return super().append(self._with_bucket(rows), batch_id, clustered=clustered)
+        return super().append(self.with_bucket(rows), batch_id, clustered=clustered)
 
     def cells_of(self, batch_id: int | str) -> list[str]:
         """The cells that a stored batch touches."""
@@ -90,33 +91,44 @@ class CellLog(BatchLog):
 
     def by_cell(self, table: Table) -> Table:
         """A table that is built from this log, addressed by cell."""
-        return replace(table, partition_by=(self.day, BUCKET))
+        return replace(table, partition_by=self.layout)
 
     def builds(self, table: Table) -> bool:
         """Whether a table is stored in cells; not so if it is missing or a full run wrote it."""
         return table.exists() and BUCKET in table.schema().names
 
-    def refresh(self, table: Table, cells: Scope, build: Callable[[Scope], DataFrame]) -> Scope:
+    def refresh(
+        self,
+        table: Table,
+        cells: Scope,
+        build: Callable[[Scope], DataFrame],
+        *,
+        clustered: bool = False,
+    ) -> Scope:
         """Rebuild some cells of a table, or all of one that is not stored in cells yet.
 
-        ``build`` gives the table's rows in a scope. Returns the scope that was rebuilt.
+        ``build`` gives the table's rows in a scope, which are ``clustered`` if each task holds few
+        cells. Returns the scope that was rebuilt.
         """
         if cells is not None and self.builds(table):
             if cells:
-                self.by_cell(table).rebuild_partitions(self._with_bucket(build(cells)), cells)
+                rows = self.with_bucket(build(cells))
+                self.by_cell(table).rebuild_partitions(rows, cells, clustered=clustered)
             return cells
-        self.by_cell(table).replace(self._with_bucket(build(None)))
+        self.by_cell(table).replace(self.with_bucket(build(None)), clustered=clustered)
         return None
 
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BUCKET, self._bucket())
+    def with_bucket(self, rows: DataFrame) -> DataFrame:
+        """Dated rows with both ``layout`` columns. Rows that have them keep their sort order."""
+        return rows if BUCKET in rows.columns else rows.withColumn(BUCKET, self.bucket())
 
-    def _cell_name(self) -> Column:
-        return F.concat_ws("/", partition_name(self.day), self._bucket())
-
-    def _bucket(self) -> Column:
+    def bucket(self) -> Column:
+        """Which of its day's cells a row lies in."""
         return F.pmod(F.xxhash64(self._key), F.lit(self._buckets))
 
+    def _cell_name(self) -> Column:
+        return F.concat_ws("/", partition_name(self.day), self.bucket())
+
     @cached_property
     def _buckets(self) -> int:
         spark, path = self._table.spark, f"{posixpath.dirname(self._table.path)}/_buckets"

@@ -2,7 +2,8 @@
 
 A day's export is named ``<prefix>_<yyyyMMdd>.csv``. It is either one file of that name, as the
 source systems deliver it, or a folder ``export=<name>`` of part files, as written here so that no
-day has to pass through a single task. Both forms can lie side by side in one folder.
+day has to pass through a single task. Both forms can lie side by side in one folder. Part files
+may be gzipped.
 """
 
 from __future__ import annotations
@@ -136,7 +137,7 @@ def read_export_files(spark: SparkSession, feed: ExportFeed, paths: list[str]) -
 def watch_exports(spark: SparkSession, feed: ExportFeed, folder: str) -> DataFrame:
     """A stream of the ``path`` of each file of one feed that appears in a folder."""
     reader = bounded_stream_reader(spark, _FILE_LISTING).format("binaryFile")
-    listed = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(folder)
+    listed = reader.options(pathGlobFilter="*.{csv,csv.gz}", recursiveFileLookup=True).load(folder)
     own = rf"/(?:export=)?{re.escape(feed.prefix)}_\d{{8}}\.csv(?:/[^/]+)?$"
     return listed.select("path").where(F.col("path").rlike(own))
 

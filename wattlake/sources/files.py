@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
+import zlib
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_GZIP_WINDOW_BITS = 16 + zlib.MAX_WBITS
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -52,14 +55,19 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def first_line(spark: SparkSession, path: str, max_bytes: int = 4096) -> str:
-    """The start of a UTF-8 file, up to its first line break."""
+    """The start of a UTF-8 file, plain or gzipped, up to its first line break."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        start = bytes(stream.readNBytes(max_bytes)).decode("utf-8-sig", errors="replace")
+        start = bytes(stream.readNBytes(max_bytes))
     finally:
         stream.close()
-    return next(iter(start.splitlines()), "")
+    if path.endswith(".gz"):
+        try:
+            start = zlib.decompressobj(_GZIP_WINDOW_BITS).decompress(start, max_bytes)
+        except zlib.error:
+            return ""
+    return next(iter(start.decode("utf-8-sig", errors="replace").splitlines()), "")
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:

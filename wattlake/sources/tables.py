@@ -136,9 +136,11 @@ class Table:
             rows = cluster_by(rows, self.partition_by)
         return self._write(rows, "overwrite")
 
-    def rebuild_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+    def rebuild_partitions(
+        self, rows: DataFrame, partitions: Collection[str], *, clustered: bool = False
+    ) -> None:
         """Make ``rows`` the content of these partitions, emptying those without rows."""
-        written = self.overwrite_partitions(rows)
+        written = self.overwrite_partitions(rows, clustered=clustered)
         for folder in self._stored_folders(set(partitions).difference(written.partitions)):
             rows.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(folder)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wattlake.functions.times import parse_wall_clock
 from wattlake.operators import gold, silver_capacity
 from wattlake.operators.export_lines import bronze_lines
+from wattlake.operators.joins import fits_broadcast
 from wattlake.operators.silver_energy import cast_readings
 from wattlake.operators.unions import union_all
 from wattlake.plans import stages
@@ -19,6 +20,7 @@ from wattlake.sources import exports
 from wattlake.sources.batches import Scope, content_name
 from wattlake.sources.inputs import read_input, stream_input
 from wattlake.sources.lakehouse import Lakehouse
+from wattlake.sources.tables import cluster_by
 from wattlake.streaming.runner import run_batches
 
 log = logging.getLogger(__name__)
@@ -76,15 +78,19 @@ def capacity_file_pickup_stream(
         return typed.union(same_days.where(bronze.in_cells(cells)).select(*typed.columns))
 
     def promote(cells: Scope) -> DataFrame:
-        return silver_capacity.promote_reports(typed_lines(cells), facilities, run_time)
+        typed = bronze.with_bucket(typed_lines(cells))
+        return silver_capacity.promote_reports(typed, facilities, run_time, bronze.layout)
 
     def handle(new_files: DataFrame, number: int) -> None:
         if silver.exists() and not bronze.builds(silver):
             adopted.append(silver.read(), content_name(silver.read()))
         lines = _read_dropped(lake, [row.path for row in new_files.collect()])
         dated = lines.withColumn("report_date", F.to_date(parse_wall_clock("report_timestamp")))
-        audited = bronze_lines(dated, CAPACITY_LINE, run_time)
-        bronze.refresh(silver, bronze.append(audited, number), promote)
+        # Fingerprints hardly compress, so they are added after the shuffle.
+        gathered = cluster_by(bronze.with_bucket(dated), bronze.layout)
+        audited = bronze_lines(gathered, CAPACITY_LINE, run_time)
+        touched = bronze.append(audited, number, clustered=True)
+        bronze.refresh(silver, touched, promote, clustered=fits_broadcast(facilities))
 
     folder = export_dir or f"{data_dir}/capacity_exports"
     arriving = exports.watch_exports(spark, exports.CAPACITY_EXPORTS, folder)
