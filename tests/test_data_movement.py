@@ -110,3 +110,9 @@ def test_the_pickup_reads_gzipped_parts_and_shuffles_once_a_layer(
     assert "_row_hash" in after_shuffle and "_row_hash" not in before_shuffle
     [refused] = values(lake.table("capacity_pickup_rejects").read(), "path")
     assert refused.endswith("broken.csv.gz")
+
+
+def test_the_separate_silver_job_shuffles_each_table_once(run, plans):
+    written = run("stored_layers_run").where("item = 'silver_capacity'")
+    assert values(written, "records") == [2]
+    assert shuffles(plans["silver_capacity"]) == shuffles(plans["silver_energy"]) == [1]

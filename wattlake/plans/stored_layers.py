@@ -81,11 +81,10 @@ def build_silver(spark: SparkSession, lake_dir: str, data_dir: str) -> DataFrame
     lines = lake.table("bronze_capacity").read()
     if not lake.table("quarantine_energy").exists():
         raise MissingTableError(f"the Bronze energy in {lake_dir} has not passed the gate")
-    reports = stages.dated_silver_capacity(lines, views.facilities, views.run_time)
     energy, capacity = run_together(
         spark,
         lambda: stages.store_silver_energy(lake, clean, views.facilities, views.run_time),
-        lambda: lake.table("silver_capacity").replace(reports),
+        lambda: stages.store_silver_capacity(lake, lines, views.facilities, views.run_time),
     )
     return _written(silver_energy=energy, silver_capacity=capacity)
 
