@@ -116,3 +116,16 @@ def test_the_separate_silver_job_shuffles_each_table_once(run, plans):
     written = run("stored_layers_run").where("item = 'silver_capacity'")
     assert values(written, "records") == [2]
     assert shuffles(plans["silver_capacity"]) == shuffles(plans["silver_energy"]) == [1]
+
+
+def test_a_merge_shuffles_whole_readings_once_and_joins_no_daily_means(spark, lake, plans):
+    facilities = input_frame(spark, "facilities", FACILITIES)
+    for number, batch in enumerate([READINGS[2:], READINGS[:4]]):
+        typed = silver_energy.cast_readings(input_frame(spark, "energy_readings", batch))
+        stages.merge_silver_energy(lake, typed, number, facilities, RUN_TIME)
+    assert shuffles(plans["silver_energy"]) == [1, 1]
+    first_report, later_report = shuffles(plans["energy_promotion_report"])
+    assert later_report == first_report
+    assert ["".join(steps).count("Join ") for steps in plans["silver_energy"]] == [1, 1]
+    stored = lake.table("silver_energy").read()
+    assert values(stored, "reading_id", "demand_vs_daily_avg") == [(0, -50), (1, -30)]

@@ -116,7 +116,7 @@ def known_readings(typed: DataFrame, facilities: DataFrame, *within: str) -> Dat
     """The Silver rows, with every column that depends only on the row itself.
 
     Reports start here, which spares them the extra pass that the daily mean and the audit counts
-    of :func:`promote_readings` need.
+    of :func:`promote_readings` need. ``within`` is passed to :func:`latest_readings`.
     """
     return keep_known(usable_readings(typed, *within), facilities, "measurement_timestamp")
 
@@ -127,6 +127,17 @@ def essentials(typed: DataFrame) -> DataFrame:
     return typed.select(*READING_KEY, "bronze_ingestion_timestamp", "energy_demand_mwh", *landing)
 
 
+def distinct_essentials(typed: DataFrame) -> DataFrame:
+    """The :func:`essentials` without exact copies.
+
+    Unless a key is hot, they are shuffled by key alone, which then serves a tally per key as well.
+    """
+    rows = essentials(typed)
+    if hot_keys(rows, READING_KEY) is None:
+        rows = rows.repartition(*READING_KEY)
+    return rows.distinct()
+
+
 def promotion_report(typed: DataFrame, facilities: DataFrame) -> DataFrame:
     """Per facility and date: the rows that come in, are removed and go out, and the mean demand.
 

@@ -156,15 +156,16 @@ def merge_silver_energy(
     def account(cells: Scope) -> DataFrame:
         history = received.read(cells)
         # A row that came with two batches is still one row in the daily mean and the counts.
-        counted = silver_energy.essentials(history).distinct() if may_repeat else history
+        counted = silver_energy.distinct_essentials(history) if may_repeat else history
         return silver_energy.promotion_report(counted, facilities)
 
     def promote(cells: Scope) -> DataFrame:
         figures = _logged(received.by_cell(report).read(cells))
-        return silver_energy.promote_readings(received.read(cells), facilities, figures, run_time)
+        history, bucket = received.read(cells), received.bucket()
+        return silver_energy.promote_readings(history, facilities, figures, run_time, bucket)
 
     received.refresh(report, touched if is_own else None, account)
-    return received.refresh(silver, touched, promote)
+    return received.refresh(silver, touched, promote, clustered=fits_broadcast(facilities))
 
 
 def dated_silver_capacity(
