@@ -9,7 +9,7 @@ import pytest
 from tests.helpers import frame, values
 from tests.llm import brute_force
 from tests.llm.corpora import documents, prose, with_clashing_columns
-from wattlake.llm import jobs, toxicity
+from wattlake.llm import jobs, licenses, toxicity
 from wattlake.llm.license_notices import RESERVED, standard_notices
 from wattlake.llm.licenses import scan_licenses
 from wattlake.llm.url_filter import judge_urls, rule_table
@@ -130,6 +130,20 @@ def test_a_lone_word_names_a_licence_by_its_acronym_only_in_capitals(spark):
     assert found == [(1, None), (2, "MIT"), (3, "MIT"), (4, "MIT")]
 
 
+def test_picking_passages_splits_each_into_words_once(spark, monkeypatch):
+    plans, materialize = [], licenses.materialize
+
+    def recording(rows):
+        if "passages" in rows.columns:
+            plans.append(rows._jdf.queryExecution().analyzed().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(licenses, "materialize", recording)
+    text = f"{prose(0, 200)}\nReleased under the MIT License."
+    assert values(scan_licenses(files(spark, [(1, "a.c", text)])), "license") == ["MIT"]
+    assert [plan.count("regexp_extract_all(") for plan in plans] == [1]
+
+
 @pytest.mark.parametrize("min_similarity", [0.3, 0.6])
 def test_headers_score_as_licence_files_do_which_skip_the_prefilter(spark, min_similarity):
     draw = random.Random(0)

@@ -9,10 +9,12 @@ result does not depend on which other files are scanned with it.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.functions.columns import bind
 from wattlake.llm.corpus import row_identity
 from wattlake.llm.license_notices import RESERVED, standard_notices
 from wattlake.llm.literals import literal_table
@@ -58,8 +60,8 @@ def scan_licenses(
     if templates is None:
         templates = literal_table(files.sparkSession, standard_notices(), ("license", "text"))
     index, rarest = _template_index(templates)
-    passages = _passages(_cues(index, min_similarity), _acronyms(templates))
-    passages = _within_reach(passages, index, rarest, min_similarity)
+    is_within_reach = _within_reach(index, rarest, min_similarity)
+    passages = _passages(_cues(index, min_similarity), _acronyms(templates), is_within_reach)
     path = F.col(path_col)
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
     whole = F.array_compact(F.array(F.when(F.col("is_license_file"), F.lower("text"))))
@@ -128,43 +130,61 @@ def _terms(words: Column) -> Column:
     return F.concat(words, F.array_compact(pairs))
 
 
-def _passages(cues: list[str], acronyms: list[str]) -> Column:
-    def has_cue(passage: Column) -> Column:
-        return F.exists(_words(F.lower(passage)), lambda word: word.isin(cues))
+def _passages(
+    cues: list[str], acronyms: list[str], is_within_reach: Callable[[Column], Column]
+) -> Column:
+    """In lower case, the paragraphs, lines and sentences of ``text`` that could be a notice."""
+
+    def could_match(passage: Column) -> Column:
+        def judge(words: Column) -> Column:
+            has_cue = F.exists(words, lambda word: word.isin(cues))
+            is_homonym = F.array_join(words, " ").isin(acronyms) & (passage != F.upper(passage))
+            return has_cue & is_within_reach(words) & ~is_homonym
 
-    def is_homonym(passage: Column) -> Column:
-        words = F.array_join(_words(F.lower(passage)), " ")
-        return words.isin(acronyms) & (passage != F.upper(passage))
+        return bind(_words(F.lower(passage)), judge)
 
-    text = F.col("text")
-    parts = F.concat(*(F.split(text, gap) for gap in (r"\n\s*\n", r"\n", r"\n|\.\s")))
-    notices = F.filter(F.array_distinct(parts), lambda part: has_cue(part) & ~is_homonym(part))
-    notices = F.when(has_cue(text), notices).otherwise(F.array())
+    parts = F.concat(*(F.split("text", gap) for gap in (r"\n\s*\n", r"\n", r"\n|\.\s")))
+    notices = F.coalesce(F.filter(F.array_distinct(parts), could_match), F.array())
     return F.transform(notices, lambda passage: F.lower(passage))
 
 
 def _within_reach(
-    passages: Column, index: DataFrame, rarest: float, min_similarity: float
-) -> Column:
-    """The passages in which the templates' terms weigh enough to reach ``min_similarity``.
+    index: DataFrame, rarest: float, min_similarity: float
+) -> Callable[[Column], Column]:
+    """A test of a passage's words: do the templates' terms weigh enough for ``min_similarity``?
 
     A squared cosine is at most those terms' share of the passage's squared weights. Each has an
     idf of at most ``rarest - ln 2``, and a squared tf of at most 4 / e per occurrence.
+
+    Most prose fails on its words alone, before any pair is built: a known pair starts with a known
+    word, and each distinct unknown word, unless it comes last, starts a distinct unknown pair.
     """
     vocabulary = [term for (term,) in index.select("term").collect()]
+    known_words = [term for term in vocabulary if " " not in term]
     per_occurrence = 4 / math.e * (1 - math.log(2) / rarest) ** 2
     share = max(min_similarity - _ROUNDING, 0) ** 2
 
-    def weigh_enough(terms: Column) -> Column:
-        unknown = F.filter(terms, lambda term: ~term.isin(vocabulary))
-        known = (F.size(terms) - F.size(unknown)) * per_occurrence
-        return known >= share * (known + F.size(F.array_distinct(unknown)))
-
-    def is_within_reach(passage: Column) -> Column:
-        # Arrays of one element let the words and the terms be computed only once.
-        return F.exists(F.transform(F.array(_words(passage)), _terms), weigh_enough)
-
-    return F.filter(passages, is_within_reach)
+    def weigh_enough(known: Column, distinct_unknown: Column) -> Column:
+        weight = known * per_occurrence
+        return weight >= share * (weight + distinct_unknown)
+
+    def by_words(words: Column) -> Column:
+        return bind(
+            F.filter(words, lambda word: ~word.isin(known_words)),
+            lambda unknown: weigh_enough(
+                2 * (F.size(words) - F.size(unknown)), 2 * F.size(F.array_distinct(unknown)) - 1
+            ),
+        )
+
+    def by_terms(terms: Column) -> Column:
+        return bind(
+            F.filter(terms, lambda term: ~term.isin(vocabulary)),
+            lambda unknown: weigh_enough(
+                F.size(terms) - F.size(unknown), F.size(F.array_distinct(unknown))
+            ),
+        )
+
+    return lambda words: by_words(words) & bind(_terms(words), by_terms)
 
 
 def _own_matches(
