@@ -181,7 +181,7 @@ def promote_readings(
     readings = known_readings(arranged, facilities, *group)
     above_mean = F.col("energy_demand_mwh") - F.col("mean_demand_mwh")
     return readings.select(
-        *readings.drop("_bucket", "_salt", "mean_demand_mwh", "demand_tier").columns,
+        *readings.drop("_bucket", "_day_salt", "mean_demand_mwh", "demand_tier").columns,
         "demand_tier",
         percent(above_mean, "mean_demand_mwh", 2).alias("demand_vs_daily_avg"),
         F.lit(run_time.isoformat()).alias("_silver_promotion_timestamp"),
@@ -208,7 +208,7 @@ def _with_daily_means(
     means = report.select(*day, "mean_demand_mwh")
     salted, copies = add_salt(dated, means, is_hot, F.struct(*READING_KEY))
     buckets = {} if bucket is None else {"_bucket": bucket}
-    group = ["measurement_date", *buckets, "facility_id", "_salt"]
+    group = ["measurement_date", *buckets, "facility_id", "_day_salt"]
     # In this order, one sort also serves the choice of the winners.
     whole_group = (
         Window.partitionBy(*group)
@@ -216,6 +216,8 @@ def _with_daily_means(
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     rows = salted.unionByName(copies, allowMissingColumns=True).withColumns(buckets)
+    # The facility lookup may add a salt of its own.
+    rows = rows.withColumnRenamed("_salt", "_day_salt")
     mean = F.max("mean_demand_mwh").over(whole_group)
     return rows.repartitionByRange(*group).withColumn("mean_demand_mwh", mean), group
 
